@@ -1,0 +1,40 @@
+"""Small metadata questions about a path, put to the same file system that Spark uses."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes the path to mean."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """Names directly in a folder, fetched lazily. A missing folder has none."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location):
+        children = filesystem.listStatusIterator(location)
+        while children.hasNext():
+            yield children.next().getPath().getName()
+
+
+def create_temporary(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)

@@ -1,0 +1,58 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+What is kept here outlives any executor, so losing one never restarts a long job from its source.
+"""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from studylog.sources import folders
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder the session names for checkpoints. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="studylog-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside a new folder that lasts as long as the application."""
+    folder = f"{shared_folder(spark).rstrip('/')}/studylog-{uuid.uuid4().hex}"
+    folders.create_temporary(spark, folder)
+    return f"{folder}/{label}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a Parquet table that later steps can scan column by column."""
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. Cheaper than `stage` for rows read back whole.
+
+    Loops use `stage` instead: a checkpoint keeps the optimiser's size estimate, which explodes
+    over repeated joins, whereas a table's size is known.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`stage` the rows, and take some aggregates over them in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stage(rows.observe(observation, *named)), observation.get
