@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studylog.functions.arithmetic import divide_toward_zero
 from studylog.functions.entries import SECOND_MS, rollover_day
-from studylog.functions.reviews import FIRST_STEP, NO_GAP, is_first_step
+from studylog.functions.reviews import FIRST_STEP, NO_GAP
 from studylog.operators.measures import group_min, position, previous, running_count
 from studylog.operators.sequences import is_last_start, over_valid_reviews, surviving_reviews
 from studylog.operators.windows import Windows
@@ -29,7 +29,10 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
     belongs to. In an export that goes card by card, this is the card's own previous review.
     """
     rows = surviving_reviews(reviews, windows).select(
-        *review_fields(), _state().alias("state"), rollover_day().alias("day")
+        *review_fields(),
+        is_last_start().alias("is_start"),
+        _state().alias("state"),
+        rollover_day().alias("day"),
     )
     rows = windows.add(
         windows.settle(rows),
@@ -38,9 +41,9 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
         first_day=group_min("day"),
         previous_day=previous("day"),
         previous_time=previous("review_time"),
-        cards_so_far=running_count(is_first_step()),
+        cards_so_far=running_count(F.col("is_start")),
     )
-    # A card's first step is its first surviving row, so the count there is the card's rank.
+    # A card's start is its first surviving row, so the count there is the card's rank.
     rows = windows.add(rows, RAW_CARD, ["pos"], card_rank=group_min("cards_so_far"))
     rows = windows.add(rows, USER, ["review_time", "pos"], review_th=position())
 
@@ -53,8 +56,8 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
             "day_offset": F.col("day") - F.col("first_day"),
             "gap_days": gap_days,
             "gap_seconds": gap_seconds,
-            "elapsed_days": _unless_first_step(gap_days),
-            "elapsed_seconds": _unless_first_step(gap_seconds),
+            "elapsed_days": _unless_start(gap_days),
+            "elapsed_seconds": _unless_start(gap_seconds),
         }
     )
 
@@ -75,5 +78,5 @@ def _state() -> Column:
     return F.when(is_last_start(), FIRST_STEP).otherwise(F.col("review_kind").cast("long") + 1)
 
 
-def _unless_first_step(gap: Column) -> Column:
-    return F.when(is_first_step(), NO_GAP).otherwise(gap)
+def _unless_start(gap: Column) -> Column:
+    return F.when(F.col("is_start"), NO_GAP).otherwise(gap)

@@ -183,5 +183,5 @@ def _add_by_slice(
     return (
         _join_bounded(sliced.drop("_cuts"), checkpoint(carries), slice_keys, "left")
         .withColumns({name: m.resume(window, F.col(carried[name])) for name, m in measures.items()})
-        .drop(*carried.values())
+        .drop("_slice", *carried.values())
     )

@@ -126,14 +126,15 @@ def _require_distinct(source: Release, target: Release) -> None:
 
 def extract_user_subset_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the reviews of users 1 to 10 out of the stored release, and return the subset."""
-    target = scratch_release(spark)
-    extract_user_subset(import_release(spark, data_dir, "revlogs"), target)
+    source = import_release(spark, data_dir, "revlogs")
+    target = scratch_release(spark, source.order)
+    extract_user_subset(source, target)
     return target.read("revlogs")
 
 
 def extract_requested_subset_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all that the request list asks for out of the stored release, and return the subset."""
-    target = scratch_release(spark)
-    requests = read_table(spark, data_dir, "subset_requests")
-    extract_requested_subset(import_release(spark, data_dir), target, requests)
+    source = import_release(spark, data_dir)
+    target = scratch_release(spark, source.order)
+    extract_requested_subset(source, target, read_table(spark, data_dir, "subset_requests"))
     return target.read_stacked()

@@ -29,10 +29,15 @@ class UnknownOrderError(ValueError):
 
 @dataclass(frozen=True)
 class Release:
-    """Reads and writes the tables under ``root``. A table that was never written is empty."""
+    """Reads and writes the tables under ``root``. A table that was never written is empty.
+
+    Attributes:
+        order: The column that orders the reviews, if known. Otherwise a stored file is consulted.
+    """
 
     spark: SparkSession
     root: str
+    order: str | None = None
 
     def path(self, table: str) -> str:
         """The folder of a table."""
@@ -109,7 +114,9 @@ class Release:
         run_together(self.spark, lambda table: self.write(table, tables[table]), tables)
 
     def order_column(self) -> str | None:
-        """The column that orders the stored reviews, going by one of their files."""
+        """The column that orders the stored reviews, or None if they have none."""
+        if self.order:
+            return self.order
         file = self._any_file("revlogs")
         return file and order_column_of(self.spark.read.parquet(file).columns)
 

@@ -50,13 +50,13 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files if len(files.inputFiles()) >= cores else files.repartition(cores, "file_path")
 
 
-def scratch_release(spark: SparkSession) -> Release:
+def scratch_release(spark: SparkSession, order: str | None = "review_th") -> Release:
     """An empty release that lasts as long as the application."""
-    return Release(spark, scratch_path(spark, "release"))
+    return Release(spark, scratch_path(spark, "release"), order)
 
 
 def import_release(spark: SparkSession, data_dir: str, *tables: str) -> Release:
     """Store a data folder's published tables, all three by default, as a scratch release."""
-    release = scratch_release(spark)
+    release = scratch_release(spark, order="row_pos")
     release.write_tables({t: read_table(spark, data_dir, f"pub_{t}") for t in tables or TABLES})
     return release
