@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylog.operators.measures import group_min, running_count
-from studylog.operators.sequences import is_last_start, locate_last_starts, over_valid_reviews
+from studylog.operators.sequences import last_starts, over_valid_reviews
 from studylog.operators.windows import Windows, plan_windows
 from studylog.schemas import USER
 
@@ -101,8 +101,7 @@ def _mentions(rows: DataFrame, columns: Sequence[IdColumn]) -> DataFrame:
 
 def _reviewed_cards(raw_reviews: DataFrame) -> DataFrame:
     """One mention per surviving card, at its first surviving review."""
-    starts = over_valid_reviews(raw_reviews, locate_last_starts).where(is_last_start())
-    return _mentions(starts, [REVIEWED_CARD])
+    return _mentions(over_valid_reviews(raw_reviews, last_starts), [REVIEWED_CARD])
 
 
 def _code_mentions(mentions: DataFrame, windows: Windows) -> DataFrame:

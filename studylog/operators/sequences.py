@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylog.functions.entries import LEARNING, is_answer, is_learning
-from studylog.operators.measures import group_max, position, previous, running_count
+from studylog.operators.measures import group_max, group_min, position, previous, running_count
 from studylog.operators.windows import Windows, plan_windows
 from studylog.schemas import RAW_CARD, USER
 
@@ -30,23 +30,52 @@ def over_valid_reviews(
     return plan_windows(raw_reviews, USER).chain(reviews, steps)
 
 
-def flag_learn_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``card_index``, the review's place in its card, and ``is_learn_start``.
+def locate_last_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
+    """Add ``card_index``, ``is_learn_start`` and the ``last_start_pos`` of the review's card.
 
     A learning review starts a sequence if it is its card's first review, or if the user's
-    previous review, of whichever card, was not a learning review.
+    previous review, of whichever card, was not a learning review. ``last_start_pos`` is null for
+    a card that has no start.
     """
+    rows = windows.add(
+        _mark_candidates(reviews, windows),
+        RAW_CARD,
+        ["pos"],
+        card_index=position(),
+        first_pos=group_min("pos"),
+        first_learning_pos=group_min("learning_pos"),
+        last_restart_pos=group_max("restart_pos"),
+    )
+    opens_card = is_learning() & (F.col("pos") == F.col("first_pos"))
+    is_learn_start = opens_card | F.col("restart_pos").isNotNull()
+    return rows.withColumns({"is_learn_start": is_learn_start, "last_start_pos": _last_start_pos()})
+
+
+def last_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
+    """One row per card that has a start, with the ``pos`` of its last one."""
+    cards = (
+        _mark_candidates(reviews, windows)
+        .groupBy(*RAW_CARD)
+        .agg(
+            F.min("pos").alias("first_pos"),
+            F.min("learning_pos").alias("first_learning_pos"),
+            F.max("restart_pos").alias("last_restart_pos"),
+        )
+    )
+    return cards.select(*RAW_CARD, _last_start_pos().alias("pos")).dropna()
+
+
+def _mark_candidates(reviews: DataFrame, windows: Windows) -> DataFrame:
+    """Add the ``pos`` again for learning reviews, and again for those that follow another kind."""
     rows = windows.add(reviews, USER, ["pos"], previous_kind=previous("review_kind"))
-    rows = windows.add(rows, RAW_CARD, ["pos"], card_index=position())
-    opens = (F.col("card_index") == 1) | (F.col("previous_kind") != LEARNING)
-    return rows.withColumn("is_learn_start", is_learning() & opens).drop("previous_kind")
+    learning_pos = F.when(is_learning(), F.col("pos"))
+    restart_pos = F.when(F.col("previous_kind") != LEARNING, learning_pos)
+    return rows.withColumns({"learning_pos": learning_pos, "restart_pos": restart_pos})
 
 
-def locate_last_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
-    """Flag the starts and add ``last_start_pos``, which is null for a card that has no start."""
-    start_pos = F.when(F.col("is_learn_start"), F.col("pos"))
-    flagged = flag_learn_starts(reviews, windows)
-    return windows.add(flagged, RAW_CARD, ["pos"], last_start_pos=group_max(start_pos))
+def _last_start_pos() -> Column:
+    opening_pos = F.when(F.col("first_learning_pos") == F.col("first_pos"), F.col("first_pos"))
+    return F.coalesce("last_restart_pos", opening_pos)
 
 
 def survives() -> Column:

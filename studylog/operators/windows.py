@@ -1,25 +1,21 @@
 """Ordered windows that stay parallel when one user or card holds a large share of all rows.
 
 Spark sends a whole window partition to one task. `plan_windows` therefore first looks for *hot*
-groups, those too large for a task. If there are none, every window is Spark's own. Otherwise:
-
-1. A sample of the rows gives cut points that divide each hot group into consecutive slices.
-2. Each slice is reduced to one summary row, and a window over those few rows works out what to
-   carry into each slice: the count so far, the last value, and so on.
-3. The real window runs per slice and picks up from what was carried.
-
-Sampling only decides where the cuts fall. Any cuts give the same, exact result.
+groups, those too large for a task. If there are none, every window is Spark's own. Otherwise the
+hot groups are spread over many tasks by `studylog.operators.slices`, with the same exact result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studylog.operators.measures import Measure
+from studylog.operators.slices import SAMPLING_SEED, Cuts, add_by_slice, find_cuts
+from studylog.operators.stacking import union_all
 from studylog.session import core_count, shuffle_partitions
-from studylog.sources.scratch import checkpoint, stage
+from studylog.sources.scratch import stage
 
 # Session setting that fixes the size of a hot group instead of deriving it from the cluster.
 HOT_GROUP_SETTING = "spark.studylog.hotGroupRows"
@@ -28,14 +24,11 @@ HOT_GROUP_SETTING = "spark.studylog.hotGroupRows"
 MIN_HOT_GROUP_ROWS = 250_000
 MAX_HOT_GROUP_ROWS = 20_000_000
 
-# On very large input the threshold rises so that at most this many groups can reach it. That
-# bounds all that is broadcast here by a small multiple of MAX_HOT_GROUPS narrow rows.
-MAX_HOT_GROUPS = 50_000
+# On very large input the threshold rises so that at most this many groups can reach it. With a
+# fixed number of slices per threshold, that bounds all that is collected or sent to every task.
+MAX_HOT_GROUPS = 10_000
 
-_SLICES_PER_THRESHOLD = 4
-_SAMPLES_PER_SLICE = 32
 _SAMPLES_PER_THRESHOLD = 1_000
-_SEED = 17
 
 
 @dataclass(frozen=True)
@@ -45,12 +38,13 @@ class Windows:
     Attributes:
         keys: The grouping that was measured. Windows may use it or any finer grouping.
         threshold: The number of rows above which a group is hot.
-        hot_groups: The keys of the hot groups, or None if there are none.
+        maybe_hot: A condition on the first key that all hot groups meet; None if there are none.
     """
 
     keys: tuple[str, ...]
     threshold: int
-    hot_groups: DataFrame | None
+    maybe_hot: Column | None = None
+    _cuts: dict[tuple, Cuts] = field(default_factory=dict)
 
     def add(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
@@ -60,36 +54,35 @@ class Windows:
         The order must be free of ties within a group. With hot groups ``rows`` is read up to
         three times, so pass it through `settle` first if it is costly or not repeatable.
         """
-        if self.hot_groups is not None:
-            cuts = checkpoint(_cut_points(rows, keys, order, self.threshold))
-            most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-            if most_cuts:
-                sliced = _assign_slices(rows, keys, order, cuts, most_cuts)
-                return _add_by_slice(sliced, keys, order, measures)
+        if self.maybe_hot is not None:
+            layout = (tuple(keys), tuple(order))
+            if layout not in self._cuts:
+                self._cuts[layout] = find_cuts(rows.where(self.maybe_hot), *layout, self.threshold)
+            if self._cuts[layout].counts:
+                return add_by_slice(rows, *layout, measures, self._cuts[layout], self.maybe_hot)
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store the rows if `add` would read them more than once."""
-        return rows if self.hot_groups is None else stage(rows)
+        return rows if self.maybe_hot is None else stage(rows)
 
-    def chain(
-        self, rows: DataFrame, steps: Callable[[DataFrame, "Windows"], DataFrame]
-    ) -> DataFrame:
-        """Apply a series of windows and aggregations that all stay within the measured groups.
+    def split(self, rows: DataFrame) -> list[tuple[DataFrame, "Windows"]]:
+        """The ordinary groups, then the hot ones if there are any, each with the windows to use.
 
-        Ordinary groups are shuffled once for the whole series. Only the rows of hot groups pay
-        for a shuffle per step.
+        The ordinary groups come partitioned by the keys, so any series of windows and aggregations
+        within them takes no further shuffle. Only the hot groups pay for one per step.
         """
-        ordinary = rows if self.hot_groups is None else self._match_hot(rows, "left_anti")
+        ordinary = rows if self.maybe_hot is None else rows.where(~self.maybe_hot)
         ordinary = ordinary.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
-        result = steps(ordinary, replace(self, hot_groups=None))
-        if self.hot_groups is None:
-            return result
-        return result.unionByName(steps(self._match_hot(rows, "left_semi"), self))
+        parts = [(ordinary, Windows(self.keys, self.threshold))]
+        return parts if self.maybe_hot is None else [*parts, (rows.where(self.maybe_hot), self)]
 
-    def _match_hot(self, rows: DataFrame, how: str) -> DataFrame:
-        return _join_bounded(rows, self.hot_groups, self.keys, how)
+    def chain(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "Windows"], DataFrame]
+    ) -> DataFrame:
+        """Apply a series of steps to each part of a `split`, and unite the results."""
+        return union_all(steps(*part) for part in self.split(rows))
 
 
 def plan_windows(source: DataFrame, keys: Sequence[str]) -> Windows:
@@ -97,14 +90,16 @@ def plan_windows(source: DataFrame, keys: Sequence[str]) -> Windows:
     spark = source.sparkSession
     lowest, highest = _threshold_range(spark)
     rate = min(1.0, _SAMPLES_PER_THRESHOLD / lowest)
-    sample = source.select(*keys).sample(rate, _SEED)
+    sample = source.select(*keys).sample(rate, SAMPLING_SEED)
     sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
     n_rows, largest = (size or 0 for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
 
     even_share = n_rows / core_count(spark)
     threshold = int(max(lowest, min(even_share, highest), n_rows / MAX_HOT_GROUPS))
-    hot_groups = checkpoint(sizes.where(sizes["_rows"] > threshold)) if largest > threshold else None
-    return Windows(tuple(keys), threshold, hot_groups)
+    if largest <= threshold:
+        return Windows(tuple(keys), threshold)
+    hot_groups = sizes.where(F.col("_rows") > threshold)
+    return Windows(tuple(keys), threshold, _is_among(hot_groups, keys[0]) if keys else F.lit(True))
 
 
 def add_windows(
@@ -119,69 +114,7 @@ def _threshold_range(spark: SparkSession) -> tuple[int, int]:
     return (int(fixed), int(fixed)) if fixed else (MIN_HOT_GROUP_ROWS, MAX_HOT_GROUP_ROWS)
 
 
-def _sort_key(order: Sequence[str]) -> Column:
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
-
-
-def _join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a table with one row per hot group or slice. Null keys match, as they do in windows."""
-    twins = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(twins)), matches, how)
-    return joined.drop(*twins.values())
-
-
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], threshold: int
-) -> DataFrame:
-    """One row per hot group, with the ascending sort keys at which a new slice begins."""
-    samples_if_hot = min(threshold, _SLICES_PER_THRESHOLD * _SAMPLES_PER_SLICE)
-    stride = max(1, samples_if_hot // _SLICES_PER_THRESHOLD)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
-    return (
-        rows.select(*keys, _sort_key(order).alias("_cut"))
-        .sample(samples_if_hot / threshold, _SEED)
-        .withColumn("_place", place)
-        .where(F.col("_place") % stride == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .where(F.size("_cuts") >= _SLICES_PER_THRESHOLD)
-    )
-
-
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add ``_slice``: how many of its group's cuts a row has reached, null in uncut groups."""
-    rows = _join_bounded(rows, cuts, keys, "left")
-    rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search, unrolled so that it stays in generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= _sort_key(order)
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows
-
-
-def _add_by_slice(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    slice_keys = [*keys, "_slice"]
-    carried = {name: f"_carried_{name}" for name in measures}
-
-    summaries = (
-        sliced.where(F.col("_cuts").isNotNull())
-        .groupBy(*slice_keys)
-        .agg(*(m.summary(_sort_key(order)).alias(carried[name]) for name, m in measures.items()))
-    )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carries = summaries.withColumns(
-        {carried[name]: m.carry(F.col(carried[name]), slices) for name, m in measures.items()}
-    )
-
-    window = Window.partitionBy(*slice_keys).orderBy(*order)
-    return (
-        _join_bounded(sliced.drop("_cuts"), checkpoint(carries), slice_keys, "left")
-        .withColumns({name: m.resume(window, F.col(carried[name])) for name, m in measures.items()})
-        .drop("_slice", *carried.values())
-    )
+def _is_among(groups: DataFrame, key: str) -> Column:
+    """A never-null test for the groups' values of a key, which scans can skip data by."""
+    values = [value for (value,) in groups.select(key).dropna().collect()]
+    return F.col(key).isNull() | F.col(key).isin(values)

@@ -11,6 +11,13 @@ from studylog.session import core_count, set_default, shuffle_partitions
 ROWS_PER_FILE_SETTING = "spark.studylog.maxRowsPerUserFile"
 DEFAULT_ROWS_PER_FILE = 100_000_000
 
+# On a local or mounted disk Hadoop would put a hidden checksum file beside every data file, which
+# doubles the number of files. Parquet has checksums of its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def user_partition_reader(spark: SparkSession, path: str, schema: StructType) -> DataFrameReader:
     """A reader for the table at a path, or for some of its folders.
@@ -38,19 +45,19 @@ def user_partition_writer(
     """
     giants = _oversized_users(rows if sized_by is None else sized_by)
     width = shuffle_partitions(rows.sparkSession)
-    sort_columns = ["user_id", order] if order else ["user_id"]
+    sort_keys = ["user_id", order] if order else ["user_id"]
     if giants:
         is_giant = F.col("user_id").isin(giants)
         large = rows.where(is_giant)
-        large = large.repartitionByRange(width, *sort_columns) if order else large.repartition(width)
+        large = large.repartitionByRange(width, *sort_keys) if order else large.repartition(width)
         laid_out = rows.where(~is_giant).repartition(width, "user_id").unionByName(large)
     else:
         laid_out = rows.repartition(width, "user_id")
     return (
-        laid_out.sortWithinPartitions(*sort_columns)
+        laid_out.sortWithinPartitions(*sort_keys)
         .write.partitionBy("user_id")
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
     )
 
 
