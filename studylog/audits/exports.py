@@ -87,8 +87,9 @@ def export_changes(files: DataFrame) -> DataFrame:
     pages = stage(decode_pages(files.where(is_delivery())).where(is_usable()))
     exports = pages.where(F.col("first_pos") == 0).select("file_path", "user_id", "modified_at")
     comparison = ("file_path", "user_id", "previous_path")
+    oldest_first = ["modified_at", "file_path"]
     sides = (
-        add_windows(exports, USER, ["modified_at", "file_path"], previous_path=previous("file_path"))
+        add_windows(exports, USER, oldest_first, previous_path=previous("file_path"))
         .where(F.col("previous_path").isNotNull())
         .select(
             *comparison, F.posexplode(F.array("previous_path", "file_path")).alias("newer", "side")

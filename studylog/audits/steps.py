@@ -20,8 +20,8 @@ from studylog.operators.keys import (
     rekey_decks,
 )
 from studylog.operators.sequences import (
-    flag_learn_starts,
     is_last_start,
+    locate_last_starts,
     number_sequences,
     over_valid_reviews,
     surviving_reviews,
@@ -70,13 +70,13 @@ def project_decks_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_review_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's valid reviews from 1, in export order."""
-    reviews = over_valid_reviews(_raw_reviews(spark, data_dir), flag_learn_starts)
+    reviews = over_valid_reviews(_raw_reviews(spark, data_dir), locate_last_starts)
     return reviews.select(*_ENTRY, "card_index")
 
 
 def flag_learn_start_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each valid review whether it starts a learning sequence."""
-    reviews = over_valid_reviews(_raw_reviews(spark, data_dir), flag_learn_starts)
+    reviews = over_valid_reviews(_raw_reviews(spark, data_dir), locate_last_starts)
     return reviews.select(*_ENTRY, "review_kind", "is_learn_start")
 
 

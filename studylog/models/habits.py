@@ -90,11 +90,11 @@ def _fill_empty_clusters(members: DataFrame, n_clusters: int) -> DataFrame:
     """Give each unused cluster one user from the largest, which can only lower the total cost."""
     sizes = dict(members.groupBy("cluster_id").count().collect())
     largest = max(sizes, key=sizes.get)
-    unused = [cluster for cluster in range(n_clusters) if cluster not in sizes][: sizes[largest] - 1]
+    unused = [cluster for cluster in range(n_clusters) if cluster not in sizes]
     cluster_id = F.col("cluster_id")
     if unused:
-        movers = members.where(cluster_id == largest).orderBy("user_id").take(len(unused))
-        for mover, cluster in zip(movers, unused):
+        movers = members.where(cluster_id == largest).orderBy("user_id").take(len(unused) + 1)
+        for mover, cluster in zip(movers[1:], unused):
             cluster_id = F.when(F.col("user_id") == mover.user_id, cluster).otherwise(cluster_id)
     return members.withColumn("cluster_id", cluster_id)
 

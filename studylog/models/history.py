@@ -10,7 +10,7 @@ from studylog.operators.measures import group_sum, last_before, running_sum
 from studylog.operators.windows import Windows
 from studylog.schemas import CARD, USER
 
-# The last one in this many of a user's rows is held out to judge a forecast by.
+# The last one in this many of a user's rows is held out to score forecasts on.
 HOLDOUT_DIVISOR = 5
 
 _EASY = 4

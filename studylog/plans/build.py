@@ -7,21 +7,39 @@ loses all old rows there; everyone else keeps theirs, even a user whose rebuild
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studylog.operators.features import build_revlogs
+from studylog.operators.features import derive_features
 from studylog.operators.keys import id_dictionary, rekey_cards, rekey_decks
+from studylog.operators.sequences import valid_reviews
+from studylog.operators.stacking import union_all
 from studylog.operators.views import number_reviews
-from studylog.schemas import TABLES
+from studylog.operators.windows import Windows, plan_windows
+from studylog.schemas import TABLES, USER
 from studylog.session import run_together
 from studylog.sources.exports import RawTables
 from studylog.sources.release import Release
-from studylog.sources.tables import read_published, read_raw, scratch_release
+from studylog.sources.scratch import checkpoint
+from studylog.sources.tables import import_release, read_published, read_raw, scratch_release
+
+
+def write_revlogs(raw_reviews: DataFrame, release: Release) -> None:
+    """Build the review table and store it, replacing the partitions of the users that get rows.
+
+    Hot users are written by a job of their own, so all others go from scan to file in one shuffle.
+    """
+
+    def write(part: tuple[DataFrame, Windows]) -> None:
+        release.write("revlogs", derive_features(*part), sized_by=raw_reviews)
+
+    parts = plan_windows(raw_reviews, USER).split(valid_reviews(raw_reviews))
+    run_together(release.spark, write, parts)
 
 
 def write_table(raw: RawTables, release: Release, table: str) -> None:
     """Build one table and store it, replacing the partitions of the users that get rows."""
     if table == "revlogs":
-        release.write(table, build_revlogs(raw.reviews), sized_by=raw.reviews)
+        write_revlogs(raw.reviews, release)
     elif table == "cards":
         release.write(table, rekey_cards(raw.reviews, raw.cards), sized_by=raw.cards)
     else:
@@ -71,3 +89,26 @@ def rebuild_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_together(spark, store_and_rebuild, TABLES)
     return release.read_stacked()
+
+
+def overwrite_user_partitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the deck table over the published one, and say whose stored file is a new one."""
+    release = import_release(spark, data_dir, "decks")
+
+    def stored_files() -> DataFrame:
+        decks = release.read_with_files("decks")
+        return decks.groupBy("user_id", "file_name").agg(F.count("*").alias("n_rows"))
+
+    before = checkpoint(stored_files().withColumnRenamed("n_rows", "old_rows"))
+    write_table(read_raw(spark, data_dir), release, "decks")
+    after = stored_files().join(before, ["user_id", "file_name"], "left")
+    return after.select("user_id", "n_rows", F.col("old_rows").isNull().alias("is_new_file"))
+
+
+def skip_empty_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three tables, and list the users and tables that were left without a partition."""
+    raw, release = read_raw(spark, data_dir), scratch_release(spark)
+    rebuild_users(raw, release)
+    users = union_all(table.select("user_id") for table in raw).distinct()
+    possible = users.select(F.explode(F.lit(list(TABLES))).alias("table_name"), "user_id")
+    return possible.join(release.partition_sizes(), ["table_name", "user_id"], "left_anti")

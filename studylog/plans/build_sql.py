@@ -114,3 +114,20 @@ WITH fresh AS (
 SELECT * FROM fresh
 UNION ALL BY NAME SELECT * FROM stored ANTI JOIN fresh USING (table_name, user_id)
 """
+
+OVERWRITTEN_DECK_PARTITIONS = """
+SELECT user_id, count(*) AS n_rows, true AS is_new_file FROM raw_decks GROUP BY user_id
+UNION ALL
+SELECT user_id, count(*), false FROM pub_decks ANTI JOIN raw_decks USING (user_id) GROUP BY user_id
+"""
+
+SKIPPED_PARTITIONS = f"""
+WITH written(table_name, user_id) AS (
+    SELECT 'revlogs', user_id FROM ({BUILT_REVLOGS})
+    UNION SELECT 'cards', user_id FROM raw_cards
+    UNION SELECT 'decks', user_id FROM raw_decks
+)
+SELECT unnest(['revlogs', 'cards', 'decks']) AS table_name, user_id
+FROM (SELECT user_id FROM raw_reviews UNION SELECT user_id FROM written)
+EXCEPT SELECT * FROM written
+"""

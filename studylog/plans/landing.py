@@ -86,6 +86,13 @@ def user_id_from_path_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attach_user_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp every decoded entry with its file's owner, and count the entries per user and list."""
+    pages = stage(decode_pages(read_export_files(spark, data_dir)))
+    entries = stack_tables({name: unnest(pages, name) for name in RAW_TABLE_OF_LIST}, "list_name")
+    return entries.groupBy("user_id", "list_name").agg(F.count("*").alias("n_entries"))
+
+
 def validate_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed file whether a build can use it, and if not, why."""
     return validate_exports(read_export_files(spark, data_dir), scratch_path(spark, "quarantine"))

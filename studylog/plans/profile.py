@@ -12,7 +12,7 @@ from studylog.operators.windows import plan_windows
 from studylog.schemas import PUBLISHED_COLUMNS
 from studylog.session import run_together
 from studylog.sources.release import Release
-from studylog.sources.tables import import_release, read_published, read_table
+from studylog.sources.tables import open_release, read_published, read_table
 
 # An estimated quartile is off by at most one in this many rows.
 QUARTILE_ACCURACY = 5_000
@@ -80,8 +80,8 @@ def describe_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the published tables as a release, and report their shapes and exact statistics."""
-    return profile_dataset(import_release(spark, data_dir))
+    """Report the shape and exact summary statistics of the three tables of the stored release."""
+    return profile_dataset(open_release(spark, data_dir))
 
 
 def approx_profile_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def copy_dataset(source: Release, target: Release) -> int:
     )
     for (table,) in cluttered.select("table_name").distinct().collect():
         target.write(table, source.read(table, cluttered.where(F.col("table_name") == table)))
-    return copy_files(pairs.join(cluttered, list(_PARTITION), "left_anti"), source.root, target.root)
+    remaining = pairs.join(cluttered, list(_PARTITION), "left_anti")
+    return copy_files(remaining, source.root, target.root)
 
 
 def extract_user_subset(

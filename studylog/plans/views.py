@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studylog.operators.profiles import describe_columns
 from studylog.operators.views import first_reviews, review_view
@@ -13,7 +12,7 @@ from studylog.session import run_together
 from studylog.sources.csv_files import read_user_csv, write_user_csv
 from studylog.sources.release import Release
 from studylog.sources.scratch import scratch_path
-from studylog.sources.tables import import_release, read_published
+from studylog.sources.tables import open_release, read_published
 
 PREVIEW_ROWS = 5
 EXAMPLE_USER = 42
@@ -86,5 +85,5 @@ def export_review_views_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_review_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join, preview, profile and save the example user's reviews, and return the joined view."""
-    release = import_release(spark, data_dir)
+    release = open_release(spark, data_dir)
     return user_review_view(release, EXAMPLE_USER, scratch_path(spark, "report")).view

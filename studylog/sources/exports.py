@@ -38,7 +38,7 @@ class RawTables(NamedTuple):
 def read_export_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The files in a folder whose names end in ``.revlog``, empty and unreadable ones included."""
     if not folders.exists(spark, folder):
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"There is no folder {folder}.")
     listing = list_tree(spark, folder) if recursive else list_folder(spark, folder)
     return read_files(listing.where(has_export_suffix()), folder)
 

@@ -39,6 +39,18 @@ class Release:
     root: str
     order: str | None = None
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Release":
+        """A release to read from, so that a mistyped root is an error and not an empty result."""
+        release = cls(spark, root)
+        if not release.exists():
+            raise FileNotFoundError(f"There is no release at {root}.")
+        return release
+
+    def exists(self) -> bool:
+        """Whether any of the tables has been written."""
+        return any(folders.exists(self.spark, self.path(table)) for table in TABLES)
+
     def path(self, table: str) -> str:
         """The folder of a table."""
         if table not in TABLES:
@@ -149,7 +161,8 @@ class Release:
         schema = longs(*columns)
         paths = [path for path in paths if folders.exists(self.spark, path)]
         if not paths:
-            return empty_table(self.spark, schema.add("file_name", "string").add("file_row", "long"))
+            with_files = schema.add("file_name", "string").add("file_row", "long")
+            return empty_table(self.spark, with_files)
         reader = user_partition_reader(self.spark, self.path(table), schema)
         return reader.parquet(*paths, pathGlobFilter=f"*{DATA_SUFFIX}").select(
             *columns,

@@ -18,14 +18,10 @@ from studylog.sources.scratch import scratch_path
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `studylog.schemas.FLAT_TABLES`, with its declared schema."""
     schema = FLAT_TABLES[name]
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    published = name.removeprefix("pub_")
-    if published in TABLES and not folders.exists(spark, path):
-        release = Release(spark, data_dir)
-        if any(folders.exists(spark, release.path(table)) for table in TABLES):
-            rows = release.read(published).withColumnRenamed("review_th", "row_pos")
-            return rows.select(*schema.names)
-    return spark.read.schema(schema).parquet(path)
+    if name.startswith("pub_") and _is_release(spark, data_dir):
+        rows = Release(spark, data_dir).read(name.removeprefix("pub_"))
+        return rows.withColumnRenamed("review_th", "row_pos").select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -60,3 +56,15 @@ def import_release(spark: SparkSession, data_dir: str, *tables: str) -> Release:
     release = scratch_release(spark, order="row_pos")
     release.write_tables({t: read_table(spark, data_dir, f"pub_{t}") for t in tables or TABLES})
     return release
+
+
+def open_release(spark: SparkSession, data_dir: str) -> Release:
+    """A release to read: the data folder itself if it is one, otherwise `import_release`."""
+    if _is_release(spark, data_dir):
+        return Release(spark, data_dir)
+    return import_release(spark, data_dir)
+
+
+def _is_release(spark: SparkSession, data_dir: str) -> bool:
+    is_flat = folders.exists(spark, f"{data_dir}/pub_revlogs.parquet")
+    return not is_flat and Release(spark, data_dir).exists()

@@ -19,7 +19,10 @@ _DAY_AND_KIND = ("review_date", "review_kind")
 
 
 def _start_upserts(changes: DataFrame, table: UpsertTable, every: str | None) -> StreamingQuery:
-    return start_batches(changes, lambda rows, number: table.upsert(number, rows), table.root, every)
+    def upsert(changed_rows: DataFrame, number: int) -> None:
+        table.upsert(number, changed_rows)
+
+    return start_batches(changes, upsert, table.root, every)
 
 
 def card_state_table(spark: SparkSession, root: str) -> UpsertTable:
@@ -32,7 +35,7 @@ def card_state_table(spark: SparkSession, root: str) -> UpsertTable:
 
 
 def stream_card_state(entries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep each card's schedule, latest rating and counts; a batch writes only the cards it changed.
+    """Keep each card's schedule, latest rating and counts, writing only the cards that change.
 
     The schedule comes from the latest entry of any kind, the rating from the latest answer. Latest
     goes by the entries' own times, so the order of arrival does not matter.
@@ -160,7 +163,7 @@ def profile_table(spark: SparkSession, root: str) -> UpsertTable:
 
 
 def stream_profile(revlogs: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep count, mean, sample deviation and extremes of each review column, in one row of state."""
+    """Keep count, mean, sample deviation and extremes of each column, in one row of state."""
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -49,6 +49,8 @@ SQL_OF_QUERY = {
     build.build_decks_query: build_sql.BUILT_DECKS,
     build.shared_id_dictionary_query: build_sql.SHARED_ID_DICTIONARY,
     build.rebuild_users_query: build_sql.REBUILT_RELEASE,
+    build.overwrite_user_partitions_query: build_sql.OVERWRITTEN_DECK_PARTITIONS,
+    build.skip_empty_tables_query: build_sql.SKIPPED_PARTITIONS,
     landing.scan_export_files_query: landing_sql.FIRST_DELIVERY_FILES,
     landing.user_id_from_path_query: landing_sql.USER_IDS_FROM_PATHS,
     transfer.extract_user_subset_query: transfer_sql.USER_SUBSET,
@@ -132,16 +134,7 @@ SQL_OF_QUERY = {
     totals.stream_profile_query: totals_sql.RUNNING_PROFILE,
 }
 
-pytestmark = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 
-
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF_QUERY[query], sample_dir)
-
-
-def test_on_odd_rows_with_hot_groups_split(spark, odd_dir, small_hot_groups, query):
-    assert_matches_sql(query(spark, odd_dir), SQL_OF_QUERY[query], odd_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL_OF_QUERY[query], empty_dir)
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)

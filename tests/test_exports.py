@@ -1,7 +1,7 @@
 """Reading, checking, decoding and comparing export files."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -81,6 +81,10 @@ def test_unnested_entries_keep_file_owner_and_place(spark, data_dir):
                 expected.append((file.path, list_name, pos, file.user_id, *fields))
     assert_same_rows(actual, expected)
 
+    owned = Counter((user_id, list_name) for _, list_name, _, user_id, *_ in expected)
+    counts = [(*key, n_entries) for key, n_entries in owned.items()]
+    assert_same_rows(landing.attach_user_id_query(spark, data_dir), counts)
+
 
 @pytest.mark.parametrize("page_entries", [1, 7, 60, 61])
 def test_places_run_on_from_page_to_page(spark, page_entries):
@@ -102,7 +106,7 @@ def test_an_export_longer_than_a_page_is_one_record(spark):
 
 
 def test_a_folder_is_read_with_its_empty_hidden_and_unreadable_files(spark, tmp_path):
-    top = {"1.revlog": b"a", "2.revlog": b"", "3.revlog": None, "._4.revlog": b"b", "é%.revlog": b"c"}
+    top = {"é%20.revlog": b"a", "2.revlog": b"", "3.revlog": None, "._4.revlog": b"b"}
     below = {"old/5.revlog": b"d", "old/er/6.revlog": b"e"}
     folder = str(tmp_path / "landing area")
     write_files(files_of(spark, {**top, **below, "notes.txt": b"f"}), folder)

@@ -1,4 +1,4 @@
-"""Fits are compared with dense brute-force solutions, and forecasts judged on held-out rows."""
+"""Fits are compared with dense brute-force solutions, and forecasts scored on held-out rows."""
 
 import numpy as np
 import pandas as pd
@@ -125,7 +125,8 @@ def test_answer_times_beat_the_median_and_use_no_held_out_duration(spark, sample
     def error(predicted):
         return np.abs(np.log(predicted / predictions.duration)).mean()
 
-    assert error(predictions.predicted_ms) < 0.8 * error(timed[~last_fifth(timed)].duration.median())
+    baseline = error(timed[~last_fifth(timed)].duration.median())
+    assert error(predictions.predicted_ms) < 0.8 * baseline
 
     hidden = timed.assign(duration=timed.duration.mask(last_fifth(timed), 1))
     again = answer_time.predict_answer_time(spark.createDataFrame(hidden))
