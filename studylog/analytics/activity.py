@@ -22,9 +22,9 @@ from studylog.functions.reviews import (
 )
 from studylog.functions.sketches import distinct_estimate, distinct_sketch
 from studylog.operators.quantiles import median_by
-from studylog.operators.sequences import valid_reviews
-from studylog.operators.sessions import answer_spans, merge_spans, number_sessions, time_slot
-from studylog.operators.windows import plan_windows
+from studylog.operators.sequences import over_valid_reviews, valid_reviews
+from studylog.operators.sessions import merge_spans, number_answers
+from studylog.operators.windows import Windows, plan_windows
 from studylog.schemas import USER
 from studylog.sources.tables import read_table
 
@@ -128,29 +128,18 @@ def study_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_sessions(raw_reviews: DataFrame) -> DataFrame:
     """One row per sitting; a pause of more than 30 minutes between two answers ends one."""
-    answers = valid_reviews(raw_reviews)
-    spans = number_sessions(answer_spans(answers, F.count_if(is_failed()).alias("n_failed")))
-    cards = (
-        answers.select("user_id", time_slot(), "cid")
-        .distinct()
-        .join(spans, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(F.count_distinct("cid").alias("n_cards"))
-    )
-    return (
-        merge_spans(spans, *totals("n_failed"))
-        .join(cards, ["user_id", "session_no"])
-        .select(
-            "user_id",
-            "session_no",
-            "start_ms",
-            "end_ms",
-            "n_reviews",
-            "n_cards",
-            "n_failed",
-            "total_ms",
+
+    def summarise(answers: DataFrame, windows: Windows) -> DataFrame:
+        numbered = number_answers(answers, by_slot=windows.has_hot_groups)
+        return merge_spans(
+            numbered,
+            F.count("*").alias("n_reviews"),
+            F.count_distinct("cid").alias("n_cards"),
+            F.count_if(is_failed()).alias("n_failed"),
+            F.sum("taken_millis").alias("total_ms"),
         )
-    )
+
+    return over_valid_reviews(raw_reviews, summarise)
 
 
 def study_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from studylog.operators.measures import position, previous, running_xor
 from studylog.operators.quantiles import median_by, quantile, rank_values
 from studylog.operators.windows import add_windows, plan_windows
 from studylog.schemas import CARD, USER
-from studylog.sources.scratch import checkpoint
+from studylog.sources.scratch import stage
 from studylog.sources.tables import read_table
 
 DURATION_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -137,7 +137,7 @@ def frequent_rating_patterns(revlogs: DataFrame, support: float = PATTERN_SUPPOR
 
     card_hash = F.xxhash64(*CARD)
     n_cards = revlogs.select(*CARD).distinct().count()
-    frequent = checkpoint(
+    frequent = stage(
         steps.groupBy("pattern_length", "fingerprint")
         .agg(
             F.count("*").alias("n_cards"),

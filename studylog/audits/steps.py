@@ -28,6 +28,7 @@ from studylog.operators.sequences import (
     valid_reviews,
 )
 from studylog.operators.views import attach_attributes, card_attributes, number_reviews
+from studylog.operators.windows import plan_by_user
 from studylog.schemas import REVLOG_COLUMNS
 from studylog.sources.tables import read_table, read_tables
 
@@ -162,12 +163,14 @@ def factorize_first_seen_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the codes that each entry of the card list is published with."""
-    return rekey_cards(*read_tables(spark, data_dir, "raw_reviews", "raw_cards"))
+    tables = read_tables(spark, data_dir, "raw_reviews", "raw_cards")
+    return rekey_cards(*tables, plan_by_user(*tables))
 
 
 def rekey_decks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the codes that each entry of the deck list is published with."""
-    return rekey_decks(*read_tables(spark, data_dir, "raw_cards", "raw_decks"))
+    tables = read_tables(spark, data_dir, "raw_cards", "raw_decks")
+    return rekey_decks(*tables, plan_by_user(*tables))
 
 
 def review_ordinal_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,11 @@ def is_learning() -> Column:
     return F.col("review_kind") == LEARNING
 
 
+def is_valid_learning(entry: Column) -> Column:
+    """`is_answer` and `is_learning`, for an entry that is still a struct inside its list."""
+    return (entry["button_chosen"] >= AGAIN) & (entry["review_kind"] == LEARNING)
+
+
 def since_rollover_ms() -> Column:
     """Milliseconds from the user's rollover instant to the entry; usually negative."""
     return F.col("id") - F.col("next_day_at") * SECOND_MS

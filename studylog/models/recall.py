@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studylog.functions.arithmetic import indicator
 from studylog.functions.memory import DECAY_AT_STABILITY, STABILITY_RANGE, clamp, sigmoid
 from studylog.functions.reviews import is_recalled, is_test
 from studylog.models.history import with_card_history, with_holdout
 from studylog.models.logistic import INTERCEPT, fit_logistic
+from studylog.operators.stacking import small_table
 from studylog.operators.windows import Windows, plan_windows
 from studylog.schemas import CARD, USER
 from studylog.sources.scratch import stage
@@ -83,7 +85,8 @@ def fit_recall_model(revlogs: DataFrame) -> DataFrame:
     tests = with_card_history(revlogs, plan_windows(revlogs, CARD)).where(is_test())
     weights, n_tests = fit_logistic(tests, _card_features(), is_recalled())
     terms = [(term, weight, n_tests) for term, weight in (weights or {}).items()]
-    return revlogs.sparkSession.createDataFrame(terms, "term string, weight double, n_tests long")
+    schema = StructType.fromDDL("term string, weight double, n_tests long")
+    return small_table(revlogs.sparkSession, schema, terms)
 
 
 def fit_recall_model_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ preset  the presets in the deck list
 
 Every appearance of an id becomes one *mention* row. All kinds are coded in the same two windows
 and then folded back into their tables, so no dictionary has to be joined or broadcast.
+
+Where a function takes `Windows`, they are planned by user over the raw tables that it is given.
 """
 
 from collections.abc import Sequence
@@ -21,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylog.operators.measures import group_min, running_count
-from studylog.operators.sequences import last_starts, over_valid_reviews
-from studylog.operators.windows import Windows, plan_windows
+from studylog.operators.sequences import last_starts, valid_reviews
+from studylog.operators.windows import Windows, plan_by_user
 from studylog.schemas import USER
 
 
@@ -47,46 +49,40 @@ CARD_IDS = (LISTED_CARD, NOTE_OF_CARD, DECK_OF_CARD)
 DECK_IDS = (LISTED_DECK, PARENT_OF_DECK, PRESET_OF_DECK)
 
 
-def rekey_cards(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
+def rekey_cards(raw_reviews: DataFrame, raw_cards: DataFrame, windows: Windows) -> DataFrame:
     """Each entry of the card list by ``pos``, with the card codes that the review table has."""
-    mentions = _reviewed_cards(raw_reviews).unionByName(_mentions(raw_cards, CARD_IDS))
-    return _rekey(mentions, CARD_IDS, _plan(raw_reviews, raw_cards))
+    mentions = _reviewed_cards(raw_reviews, windows).unionByName(_mentions(raw_cards, CARD_IDS))
+    return _rekey(windows.settle(mentions), CARD_IDS, windows)
 
 
-def rekey_decks(raw_cards: DataFrame, raw_decks: DataFrame) -> DataFrame:
+def rekey_decks(raw_cards: DataFrame, raw_decks: DataFrame, windows: Windows) -> DataFrame:
     """Each entry of the deck list by ``pos``, with the deck codes that the card table has.
 
     Raw id 0 is not special, so the parent of a top deck gets a code that matches no deck.
     """
     decks_in_use = raw_cards.groupBy("user_id", "deck_id").agg(F.min("pos").alias("pos"))
     mentions = _mentions(decks_in_use, [DECK_OF_CARD]).unionByName(_mentions(raw_decks, DECK_IDS))
-    return _rekey(mentions, DECK_IDS, _plan(raw_cards, raw_decks))
+    return _rekey(windows.settle(mentions), DECK_IDS, windows)
 
 
 def id_dictionary(raw_reviews: DataFrame, raw_cards: DataFrame, raw_decks: DataFrame) -> DataFrame:
     """The code of every raw id, per user and kind. It undoes the pseudonyms: keep it private."""
-    mentions = (
-        _reviewed_cards(raw_reviews)
+    windows = plan_by_user(raw_reviews, raw_cards, raw_decks)
+    mentions = windows.settle(
+        _reviewed_cards(raw_reviews, windows)
         .unionByName(_mentions(raw_cards, CARD_IDS))
         .unionByName(_mentions(raw_decks, DECK_IDS))
     )
-    coded = _plan(raw_reviews, raw_cards, raw_decks).chain(mentions, _code_mentions)
+    coded = windows.remeasure(mentions).chain(mentions, _code_mentions)
     return coded.where("is_first").select("user_id", "id_kind", "raw_id", "code")
 
 
 def first_seen_codes(rows: DataFrame, column: IdColumn) -> DataFrame:
     """Code one column on its own: ``user_id``, ``pos``, ``raw_id`` and ``code`` for every row."""
-    coded = _plan(rows).chain(_mentions(rows, [column]), _code_mentions)
+    coded = plan_by_user(rows).chain(_mentions(rows, [column]), _code_mentions)
     return coded.select("user_id", "pos", "raw_id", "code")
 
 
-def _plan(first: DataFrame, *others: DataFrame) -> Windows:
-    owners = first.select(*USER)
-    for table in others:
-        owners = owners.union(table.select(*USER))
-    return plan_windows(owners, USER)
-
-
 def _mentions(rows: DataFrame, columns: Sequence[IdColumn]) -> DataFrame:
     mentions = [
         F.struct(
@@ -99,9 +95,9 @@ def _mentions(rows: DataFrame, columns: Sequence[IdColumn]) -> DataFrame:
     return rows.select("user_id", "pos", F.inline(F.array(*mentions)))
 
 
-def _reviewed_cards(raw_reviews: DataFrame) -> DataFrame:
+def _reviewed_cards(raw_reviews: DataFrame, windows: Windows) -> DataFrame:
     """One mention per surviving card, at its first surviving review."""
-    return _mentions(over_valid_reviews(raw_reviews, last_starts), [REVIEWED_CARD])
+    return _mentions(windows.chain(valid_reviews(raw_reviews), last_starts), [REVIEWED_CARD])
 
 
 def _code_mentions(mentions: DataFrame, windows: Windows) -> DataFrame:
@@ -131,4 +127,4 @@ def _rekey(mentions: DataFrame, columns: Sequence[IdColumn], windows: Windows) -
         coded = _code_mentions(rows, windows).where(F.greatest(*is_column.values()))
         return coded.groupBy("user_id", "pos").agg(*codes)
 
-    return windows.chain(windows.settle(mentions), steps)
+    return windows.remeasure(mentions).chain(mentions, steps)

@@ -1,6 +1,9 @@
 """Narrowing a large stored table down to the keys that a smaller one mentions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many keys are named one by one; more are matched by a join.
@@ -13,9 +16,15 @@ def few_values(rows: DataFrame, column: str) -> list | None:
     return [value for (value,) in values] if len(values) <= MAX_NAMED_KEYS else None
 
 
+def is_among(column: str, values: Iterable[int | date]) -> Column:
+    """`Column.isin` for long lists, which it would hand to the JVM one value at a time."""
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}L" for value in values]
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
 def matching_rows(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """A semi-join that, for few keys, becomes a filter by which Parquet can skip row groups."""
     values = few_values(wanted, column)
     if values is None:
         return stored.join(wanted.select(column).distinct(), column, "left_semi")
-    return stored.where(F.col(column).isin(values))
+    return stored.where(is_among(column, values))

@@ -1,30 +1,22 @@
 """Study sessions: runs of a user's answers without a long pause between them.
 
-Answers are first reduced to *spans*, one per user and time slot. A slot is as long as the longest
-pause within a session, so it never holds two sessions, and however many answers a user has, the
-calendar bounds the number of spans that a window has to walk.
+Sessions are found by walking a user's *spans*, rows with a ``start_ms`` and an ``end_ms``. A span
+may be one answer, a stored session, or a *slot*: all answers in a fixed stretch of time as long as
+the longest pause within a session. A slot never holds two sessions, and however many answers a user
+has, the calendar bounds the number of slots.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylog.functions.arithmetic import divide_down, totals
+from studylog.functions.arithmetic import divide_down
 from studylog.functions.entries import SESSION_GAP_MS
 
 
-def time_slot() -> Column:
-    """The slot that a raw entry falls in."""
-    return divide_down(F.col("id"), SESSION_GAP_MS).alias("slot")
-
-
-def answer_spans(answers: DataFrame, *extra: Column) -> DataFrame:
-    """Per user and slot: first and last time, number of answers, time taken and ``extra``."""
-    return answers.groupBy("user_id", time_slot()).agg(
-        F.min("id").alias("start_ms"),
-        F.max("id").alias("end_ms"),
-        F.count("*").alias("n_reviews"),
-        F.sum("taken_millis").alias("total_ms"),
-        *extra,
+def slot_spans(answers: DataFrame, *aggregates: Column) -> DataFrame:
+    """One span per user and ``slot``, with any further aggregates over its answers."""
+    return answers.groupBy("user_id", _slot()).agg(
+        F.min("id").alias("start_ms"), F.max("id").alias("end_ms"), *aggregates
     )
 
 
@@ -39,11 +31,23 @@ def number_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
-def merge_spans(numbered: DataFrame, *extra: Column) -> DataFrame:
-    """One span per user and ``session_no``."""
+def number_answers(answers: DataFrame, *, by_slot: bool) -> DataFrame:
+    """Each answer with a span that covers it and with its ``session_no``.
+
+    Going ``by_slot`` costs a join, and in return keeps a very large user out of a single task.
+    """
+    if by_slot:
+        slots = number_sessions(slot_spans(answers))
+        return answers.select("*", _slot()).join(slots, ["user_id", "slot"])
+    return number_sessions(answers.withColumns({"start_ms": F.col("id"), "end_ms": F.col("id")}))
+
+
+def merge_spans(numbered: DataFrame, *aggregates: Column) -> DataFrame:
+    """One span per user and ``session_no``, with any further aggregates over its parts."""
     return numbered.groupBy("user_id", "session_no").agg(
-        F.min("start_ms").alias("start_ms"),
-        F.max("end_ms").alias("end_ms"),
-        *totals("n_reviews", "total_ms"),
-        *extra,
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *aggregates
     )
+
+
+def _slot() -> Column:
+    return divide_down(F.col("id"), SESSION_GAP_MS).alias("slot")

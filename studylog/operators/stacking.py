@@ -1,10 +1,12 @@
-"""Several tables as one result."""
+"""Putting results together from several tables, or from none."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -18,7 +20,13 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "table_name") ->
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def small_table(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A handful of rows as a table. Passing them as Arrow spares starting Python workers."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)

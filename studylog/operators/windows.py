@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from studylog.operators.measures import Measure
 from studylog.operators.slices import SAMPLING_SEED, Cuts, add_by_slice, find_cuts
 from studylog.operators.stacking import union_all
+from studylog.schemas import USER
 from studylog.session import core_count, shuffle_partitions
 from studylog.sources.scratch import stage
 
@@ -38,14 +39,21 @@ class Windows:
     Attributes:
         keys: The grouping that was measured. Windows may use it or any finer grouping.
         threshold: The number of rows above which a group is hot.
+        largest: No group has more rows than about this.
         maybe_hot: A condition on the first key that all hot groups meet; None if there are none.
     """
 
     keys: tuple[str, ...]
     threshold: int
+    largest: int
     maybe_hot: Column | None = None
     _cuts: dict[tuple, Cuts] = field(default_factory=dict)
 
+    @property
+    def has_hot_groups(self) -> bool:
+        """Whether any group is too large for one task."""
+        return self.maybe_hot is not None
+
     def add(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
     ) -> DataFrame:
@@ -54,7 +62,7 @@ class Windows:
         The order must be free of ties within a group. With hot groups ``rows`` is read up to
         three times, so pass it through `settle` first if it is costly or not repeatable.
         """
-        if self.maybe_hot is not None:
+        if self.has_hot_groups:
             layout = (tuple(keys), tuple(order))
             if layout not in self._cuts:
                 self._cuts[layout] = find_cuts(rows.where(self.maybe_hot), *layout, self.threshold)
@@ -65,7 +73,11 @@ class Windows:
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store the rows if `add` would read them more than once."""
-        return rows if self.maybe_hot is None else stage(rows)
+        return stage(rows) if self.has_hot_groups else rows
+
+    def remeasure(self, settled: DataFrame) -> "Windows":
+        """Windows for settled rows that are far fewer than the source, and may not be hot."""
+        return plan_windows(settled, self.keys) if self.has_hot_groups else self
 
     def split(self, rows: DataFrame) -> list[tuple[DataFrame, "Windows"]]:
         """The ordinary groups, then the hot ones if there are any, each with the windows to use.
@@ -73,10 +85,10 @@ class Windows:
         The ordinary groups come partitioned by the keys, so any series of windows and aggregations
         within them takes no further shuffle. Only the hot groups pay for one per step.
         """
-        ordinary = rows if self.maybe_hot is None else rows.where(~self.maybe_hot)
+        ordinary = rows.where(~self.maybe_hot) if self.has_hot_groups else rows
         ordinary = ordinary.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
-        parts = [(ordinary, Windows(self.keys, self.threshold))]
-        return parts if self.maybe_hot is None else [*parts, (rows.where(self.maybe_hot), self)]
+        parts = [(ordinary, Windows(self.keys, self.threshold, largest=self.threshold))]
+        return [*parts, (rows.where(self.maybe_hot), self)] if self.has_hot_groups else parts
 
     def chain(
         self, rows: DataFrame, steps: Callable[[DataFrame, "Windows"], DataFrame]
@@ -87,19 +99,29 @@ class Windows:
 
 def plan_windows(source: DataFrame, keys: Sequence[str]) -> Windows:
     """Measure the groups of a table that is cheap to read, from a sample of its key columns."""
-    spark = source.sparkSession
-    lowest, highest = _threshold_range(spark)
+    lowest, _ = _threshold_range(source.sparkSession)
     rate = min(1.0, _SAMPLES_PER_THRESHOLD / lowest)
     sample = source.select(*keys).sample(rate, SAMPLING_SEED)
-    sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
-    n_rows, largest = (size or 0 for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
+    return plan_from_sizes(sample.groupBy(*keys).agg((F.count("*") / rate).alias("n_rows")), keys)
+
 
-    even_share = n_rows / core_count(spark)
-    threshold = int(max(lowest, min(even_share, highest), n_rows / MAX_HOT_GROUPS))
+def plan_by_user(*tables: DataFrame) -> Windows:
+    """Measure the users by their rows in all of the tables together."""
+    return plan_windows(union_all(table.select(*USER) for table in tables), USER)
+
+
+def plan_from_sizes(sizes: DataFrame, keys: Sequence[str]) -> Windows:
+    """Find the hot groups, given one row per group with its keys and ``n_rows``."""
+    spark = sizes.sparkSession
+    lowest, highest = _threshold_range(spark)
+    n_rows, largest = (int(n or 0) for n in sizes.agg(F.sum("n_rows"), F.max("n_rows")).first())
+    even_share = n_rows // core_count(spark)
+    threshold = max(lowest, min(even_share, highest), n_rows // MAX_HOT_GROUPS)
     if largest <= threshold:
-        return Windows(tuple(keys), threshold)
-    hot_groups = sizes.where(F.col("_rows") > threshold)
-    return Windows(tuple(keys), threshold, _is_among(hot_groups, keys[0]) if keys else F.lit(True))
+        return Windows(tuple(keys), threshold, largest=threshold)
+    hot_groups = sizes.where(F.col("n_rows") > threshold)
+    maybe_hot = _has_key_of(hot_groups, keys[0]) if keys else F.lit(True)
+    return Windows(tuple(keys), threshold, largest, maybe_hot)
 
 
 def add_windows(
@@ -114,7 +136,7 @@ def _threshold_range(spark: SparkSession) -> tuple[int, int]:
     return (int(fixed), int(fixed)) if fixed else (MIN_HOT_GROUP_ROWS, MAX_HOT_GROUP_ROWS)
 
 
-def _is_among(groups: DataFrame, key: str) -> Column:
+def _has_key_of(groups: DataFrame, key: str) -> Column:
     """A never-null test for the groups' values of a key, which scans can skip data by."""
     values = [value for (value,) in groups.select(key).dropna().collect()]
     return F.col(key).isNull() | F.col(key).isin(values)

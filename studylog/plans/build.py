@@ -4,8 +4,6 @@ The three tables are built and written independently. A user with at least one n
 loses all old rows there; everyone else keeps theirs, even a user whose rebuild came out empty.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,41 +12,49 @@ from studylog.operators.keys import id_dictionary, rekey_cards, rekey_decks
 from studylog.operators.sequences import valid_reviews
 from studylog.operators.stacking import union_all
 from studylog.operators.views import number_reviews
-from studylog.operators.windows import Windows, plan_windows
-from studylog.schemas import TABLES, USER
+from studylog.operators.windows import Windows, plan_by_user
+from studylog.schemas import TABLES
 from studylog.session import run_together
 from studylog.sources.exports import RawTables
 from studylog.sources.release import Release
-from studylog.sources.scratch import checkpoint
+from studylog.sources.scratch import checkpoint, scratch_scope
 from studylog.sources.tables import import_release, read_published, read_raw, scratch_release
 
 
-def write_revlogs(raw_reviews: DataFrame, release: Release) -> None:
+def write_revlogs(raw_reviews: DataFrame, release: Release, windows: Windows) -> None:
     """Build the review table and store it, replacing the partitions of the users that get rows.
 
     Hot users are written by a job of their own, so all others go from scan to file in one shuffle.
     """
 
     def write(part: tuple[DataFrame, Windows]) -> None:
-        release.write("revlogs", derive_features(*part), sized_by=raw_reviews)
+        reviews, own_windows = part
+        release.write("revlogs", derive_features(reviews, own_windows), own_windows.largest)
+
+    run_together(release.spark, write, windows.split(valid_reviews(raw_reviews)))
 
-    parts = plan_windows(raw_reviews, USER).split(valid_reviews(raw_reviews))
-    run_together(release.spark, write, parts)
 
+@scratch_scope()
+def write_table(
+    raw: RawTables, release: Release, table: str, windows: Windows | None = None
+) -> None:
+    """Build one table and store it, replacing the partitions of the users that get rows.
 
-def write_table(raw: RawTables, release: Release, table: str) -> None:
-    """Build one table and store it, replacing the partitions of the users that get rows."""
+    Pass ``windows`` if the users' sizes are known; otherwise the table's inputs are measured.
+    """
     if table == "revlogs":
-        write_revlogs(raw.reviews, release)
+        write_revlogs(raw.reviews, release, windows or plan_by_user(raw.reviews))
     elif table == "cards":
-        release.write(table, rekey_cards(raw.reviews, raw.cards), sized_by=raw.cards)
+        windows = windows or plan_by_user(raw.reviews, raw.cards)
+        release.write(table, rekey_cards(raw.reviews, raw.cards, windows), windows.largest)
     else:
-        release.write(table, rekey_decks(raw.cards, raw.decks), sized_by=raw.decks)
+        windows = windows or plan_by_user(raw.cards, raw.decks)
+        release.write(table, rekey_decks(raw.cards, raw.decks, windows), windows.largest)
 
 
-def rebuild_users(raw: RawTables, release: Release, tables: Sequence[str] = TABLES) -> None:
+def rebuild_users(raw: RawTables, release: Release) -> None:
     """Build the users of the raw tables into a release, leaving all other users' files alone."""
-    run_together(release.spark, lambda table: write_table(raw, release, table), tables)
+    run_together(release.spark, lambda table: write_table(raw, release, table), TABLES)
 
 
 def _built_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -84,7 +90,7 @@ def rebuild_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store_and_rebuild(table: str) -> None:
         old = published[table]
-        release.write(table, number_reviews(old) if table == "revlogs" else old, sized_by=old)
+        release.write(table, number_reviews(old) if table == "revlogs" else old)
         write_table(raw, release, table)
 
     run_together(spark, store_and_rebuild, TABLES)

@@ -8,6 +8,7 @@ from studylog.functions.paths import FIRST_DELIVERY_FOLDER, is_first_delivery, u
 from studylog.operators.stacking import stack_tables
 from studylog.schemas import FLAT_TABLES
 from studylog.session import run_together
+from studylog.sources import folders
 from studylog.sources.batch_log import BatchLog
 from studylog.sources.exports import (
     check_files,
@@ -18,8 +19,7 @@ from studylog.sources.exports import (
     unnest,
 )
 from studylog.sources.files import write_files
-from studylog.sources.folders import create_temporary
-from studylog.sources.scratch import checkpoint, scratch_path, stage
+from studylog.sources.scratch import checkpoint, scratch_path, scratch_scope, stage
 from studylog.sources.tables import read_export_files, read_table
 
 RAW_TABLE_OF_LIST = {"revlogs": "raw_reviews", "cards": "raw_cards", "decks": "raw_decks"}
@@ -41,6 +41,7 @@ def validate_exports(files: DataFrame, quarantine_path: str) -> DataFrame:
     return report
 
 
+@scratch_scope()
 def unnest_exports(files: DataFrame, data_dir: str) -> dict[str, DataFrame]:
     """Write the entries of all usable exports as the three raw tables of a new data folder.
 
@@ -60,11 +61,12 @@ def unnest_exports(files: DataFrame, data_dir: str) -> dict[str, DataFrame]:
 
 
 def restore_first_delivery(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the archived landing area into scratch files; returns its first-delivery folder."""
+    """Unpack the archived folder of first deliveries into scratch files, and return its path."""
     area = scratch_path(spark, "landing")
     folder = f"{area}/{FIRST_DELIVERY_FOLDER}"
-    create_temporary(spark, folder)
-    write_files(read_export_files(spark, data_dir), area)
+    folders.create(spark, folder)
+    in_folder = F.col("file_path").startswith(f"{FIRST_DELIVERY_FOLDER}/")
+    write_files(read_export_files(spark, data_dir).where(in_folder), area)
     return folder
 
 

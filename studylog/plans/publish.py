@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylog.functions.entries import is_answer, is_learning
+from studylog.functions.entries import is_valid_learning
 from studylog.functions.paths import has_export_suffix, is_delivery, is_first_delivery, is_update
 from studylog.operators.stacking import stack_tables
+from studylog.operators.windows import plan_from_sizes
 from studylog.plans.build import write_table
 from studylog.plans.landing import quarantine, restore_first_delivery
 from studylog.schemas import TABLES, USER
@@ -26,13 +27,14 @@ from studylog.sources.exports import (
     raw_tables,
     read_export_folder,
     rejected_files,
-    unnest,
 )
 from studylog.sources.release import Release
-from studylog.sources.scratch import stage
+from studylog.sources.scratch import scratch_scope, stage
 from studylog.sources.tables import read_export_files, scratch_release
 from studylog.sources.wire import LIST_SIZES
 
+Comparison = Callable[[Column, Column], Column]
+
 _FAULTS_TO_NAME = 10
 
 
@@ -51,6 +53,7 @@ def stored_versions(release: Release, table: str) -> UpsertTable:
     return UpsertTable(release.spark, f"{release.root}/_versions/{table}", columns, USER)
 
 
+@scratch_scope()
 def build_dataset(
     export_folder: str, release: Release, *, strict: bool = False, resume: bool = False
 ) -> DataFrame:
@@ -65,23 +68,17 @@ def build_dataset(
     Returns:
         The rejected files and their reasons, which are also kept in `rejected_log`.
     """
-    pages = stage(decode_pages(read_export_folder(release.spark, export_folder)))
+    pages = _decode_once(read_export_folder(release.spark, export_folder))
     rejected = rejected_files(file_report(pages, reject_duplicates=True))
     if strict:
         _raise_on_faults(rejected)
     rejected = rejected_log(release).append(rejected)
     accepted = pages.join(rejected, "file_path", "left_anti")
-
-    def publish(table: str) -> None:
-        if resume:
-            _publish_where(operator.ne, accepted, release, table)
-        else:
-            _publish(accepted, _newest_versions(accepted, table), release, table)
-
-    run_together(release.spark, publish, TABLES)
+    _publish(accepted, release, supersedes=operator.ne if resume else None)
     return rejected
 
 
+@scratch_scope()
 def merge_exports(files: DataFrame, release: Release, batch: int | None = None) -> DataFrame:
     """Bring a release up to date with any mix of first deliveries and later exports.
 
@@ -100,14 +97,13 @@ def merge_exports(files: DataFrame, release: Release, batch: int | None = None)
     """
     log = rejected_log(release)
     batch = log.next_batch() if batch is None else batch
-    pages = decode_deliveries(files, log, batch)
-    run_together(release.spark, lambda t: _publish_where(operator.gt, pages, release, t), TABLES)
+    _publish(decode_deliveries(files, log, batch), release, supersedes=operator.gt)
     return log.read_batch(batch)
 
 
 def decode_deliveries(files: DataFrame, rejected: BatchLog, batch: int) -> DataFrame:
     """Decode the delivered exports once, into stored pages, and record the rejected files."""
-    pages = stage(decode_pages(files.where(is_delivery() & has_export_suffix())))
+    pages = _decode_once(files.where(is_delivery() & has_export_suffix()))
     rejected.write(batch, rejected_files(file_report(pages, reject_duplicates=False)))
     return pages
 
@@ -120,41 +116,48 @@ def _raise_on_faults(rejected: DataFrame) -> None:
         raise RejectedExportError(f"{faults.count()} export file(s) cannot be used: {named}")
 
 
-def _version() -> Column:
-    return F.struct("modified_at", "file_path")
-
-
-def _newest_versions(pages: DataFrame, table: str) -> DataFrame:
-    """Per user, the newest export that gives the table any rows."""
-    if table == "revlogs":
+def _decode_once(files: DataFrame) -> DataFrame:
+    """Stored pages, each of which says in ``gives_rows`` for which tables it gives any."""
+    gives_rows = F.struct(
         # A user's first valid learning entry is always a start, so one such entry is enough.
-        productive = unnest(pages, table, "modified_at").where(is_answer() & is_learning())
-    else:
-        productive = pages.where(F.col(LIST_SIZES[table]) > 0)
-    exports = productive.select("user_id", "modified_at", "file_path").distinct()
-    newest = exports.groupBy("user_id").agg(F.max(_version()).alias("version"))
-    return newest.select("user_id", "version.*")
-
-
-def _publish_where(
-    supersedes: Callable[[Column, Column], Column], pages: DataFrame, release: Release, table: str
-) -> None:
-    """Publish each user's newest export, if there is no stored one or it supersedes that."""
-    stored = stored_versions(release, table).read().select("user_id", _version().alias("stored"))
-    pending = stage(
-        _newest_versions(pages, table)
-        .join(stored, "user_id", "left")
-        .where(F.col("stored").isNull() | supersedes(_version(), F.col("stored")))
-        .drop("stored")
+        F.exists("revlogs", is_valid_learning).alias("revlogs"),
+        (F.size("cards") > 0).alias("cards"),
+        (F.size("decks") > 0).alias("decks"),
     )
-    if not pending.isEmpty():
-        _publish(pages.join(pending, "file_path", "left_semi"), pending, release, table)
+    return stage(decode_pages(files).withColumn("gives_rows", gives_rows))
+
 
+def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None) -> None:
+    """Build and store, table by table, each user's newest export that gives the table any rows.
 
-def _publish(pages: DataFrame, versions: DataFrame, release: Release, table: str) -> None:
-    write_table(raw_tables(pages), release, table)
-    record = stored_versions(release, table)
-    record.upsert(record.changes.next_batch(), versions)
+    With ``supersedes``, a stored partition is replaced only if that holds between the export's
+    version and its own. Without it, the pages must hold at most one export per user.
+    """
+    n_entries = sum(F.col(size) for size in LIST_SIZES.values())
+    windows = plan_from_sizes(pages.groupBy(*USER).agg(F.max(n_entries).alias("n_rows")), USER)
+    version = F.struct("modified_at", "file_path")
+
+    def publish_table(table: str) -> None:
+        record = stored_versions(release, table)
+        versions = (
+            pages.where(F.col("gives_rows")[table])
+            .groupBy("user_id")
+            .agg(F.max(version).alias("newest"))
+        )
+        chosen = pages
+        if supersedes:
+            versions = stage(
+                versions.join(record.read().withColumn("stored", version), "user_id", "left")
+                .where(F.col("stored").isNull() | supersedes(F.col("newest"), F.col("stored")))
+                .select("user_id", "newest")
+            )
+            if versions.isEmpty():
+                return
+            chosen = pages.join(versions.select("newest.file_path"), "file_path", "left_semi")
+        write_table(raw_tables(chosen), release, table, windows)
+        record.upsert(record.changes.next_batch(), versions.select("user_id", "newest.*"))
+
+    run_together(release.spark, publish_table, TABLES)
 
 
 def build_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:

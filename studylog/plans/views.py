@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylog.operators.profiles import describe_columns
 from studylog.operators.views import first_reviews, review_view
-from studylog.operators.windows import plan_windows
+from studylog.operators.windows import Windows, plan_by_user
 from studylog.schemas import USER, VIEW_COLUMNS
 from studylog.session import run_together
 from studylog.sources.csv_files import read_user_csv, write_user_csv
@@ -35,14 +35,14 @@ def preview_reviews(
 
 def describe_joined(revlogs: DataFrame, cards: DataFrame, decks: DataFrame) -> DataFrame:
     """Exact statistics of every column of every user's view."""
-    windows = plan_windows(revlogs, USER)
-    view = review_view(revlogs, cards, decks, windows)
-    return describe_columns(view, VIEW_COLUMNS, windows, revlogs.select(*USER).distinct(), USER)
+    windows = plan_by_user(revlogs)
+    return _describe(review_view(revlogs, cards, decks, windows), revlogs, windows)
 
 
 def export_review_views(revlogs: DataFrame, cards: DataFrame, decks: DataFrame, path: str) -> None:
     """Write each user's view as one CSV file, in review order, under ``path/user_id=<n>``."""
-    write_user_csv(review_view(revlogs, cards, decks), path, "review_th", sized_by=revlogs)
+    windows = plan_by_user(revlogs)
+    write_user_csv(review_view(revlogs, cards, decks, windows), path, "review_th", windows.largest)
 
 
 def user_review_view(release: Release, user_id: int, path: str) -> UserReport:
@@ -51,21 +51,27 @@ def user_review_view(release: Release, user_id: int, path: str) -> UserReport:
     The parts of the report are saved as CSV under ``path/<part>/user_id=<n>``.
     """
     tables = release.read_tables([user_id])
-    view = review_view(**tables)
+    windows = plan_by_user(tables["revlogs"])
+    view = windows.settle(review_view(**tables, windows=windows))
     report = UserReport(
         view=view,
         preview=view.orderBy("review_th", *VIEW_COLUMNS).limit(PREVIEW_ROWS),
-        statistics=describe_joined(**tables),
+        statistics=_describe(view, tables["revlogs"], windows),
     )
 
     def save(part: str) -> None:
         order = "column_name" if part == "statistics" else "review_th"
-        write_user_csv(getattr(report, part), f"{path}/{part}", order, sized_by=tables["revlogs"])
+        n_rows = windows.largest if part == "view" else len(VIEW_COLUMNS)
+        write_user_csv(getattr(report, part), f"{path}/{part}", order, n_rows)
 
     run_together(release.spark, save, UserReport._fields)
     return UserReport(*(part.drop("user_id") for part in report))
 
 
+def _describe(view: DataFrame, revlogs: DataFrame, windows: Windows) -> DataFrame:
+    return describe_columns(view, VIEW_COLUMNS, windows, revlogs.select(*USER).distinct(), USER)
+
+
 def preview_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every user's first five reviews with their card and deck attributes."""
     return preview_reviews(**read_published(spark, data_dir))

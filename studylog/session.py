@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -44,11 +45,16 @@ def core_count(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for stages whose cost lies in files rather than in bytes.
+    """The shuffle width that the session's owner chose, or else one that suits the cluster.
 
-    Naming the width keeps adaptive execution from merging such a stage into a few slow tasks.
+    Stages whose cost lies in files rather than in bytes name their width, which keeps adaptive
+    execution from merging them into a few slow tasks.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        or 2 * core_count(spark)
+    )
 
 
 def run_together(
@@ -56,7 +62,10 @@ def run_together(
 ) -> list[Result]:
     """Run ``job`` for a handful of items at once, so that one's slow tail overlaps the others."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

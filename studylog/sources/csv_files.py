@@ -2,36 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studylog.operators.measures import position
-from studylog.operators.windows import plan_windows
-from studylog.schemas import USER, longs
+from studylog.schemas import longs
 from studylog.sources.partitions import user_partition_reader, user_partition_writer
 
 
 def write_user_csv(
-    rows: DataFrame, path: str, order: str, sized_by: DataFrame | None = None
+    rows: DataFrame, path: str, order: str, largest_user: int | None = None
 ) -> None:
     """Write one ordered file per user. A null is an empty field."""
-    user_partition_writer(rows, order, sized_by).csv(path, header=True)
+    user_partition_writer(rows, order, largest_user).csv(path, header=True)
 
 
 def read_user_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read such files of integers back, with ``line_no`` counting each user's lines from 1."""
+    """Read such files of integers back, with ``line_no`` counting each user's lines from 1.
+
+    Spark reads a large file in blocks. Lines are numbered within their block and then shifted by
+    the lines of the user's earlier blocks, so no task has to see a whole file.
+    """
+    block = ["user_id", "file_name", "file_block_start"]
     lines = (
         user_partition_reader(spark, path, longs(*columns, "user_id"))
         .csv(path, header=True, mode="FAILFAST")
-        .select(
-            "*",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            # One task reads a block from top to bottom, so within a block this rises by line.
-            F.monotonically_increasing_id().alias("read_order"),
-        )
+        .select("*", "_metadata.file_name", "_metadata.file_block_start")
+    )
+    lines_so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy(*block[1:]))
+    blocks = lines.groupBy(*block).count().withColumn("offset", lines_so_far - F.col("count"))
+    offset = F.coalesce("offset", F.raise_error(f"The blocks of {path} changed while it was read."))
+
+    # One task reads a block from top to bottom, so within a block this id rises line by line.
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .withColumn("in_block", in_block)
+        .join(blocks, block, "left")
+        .select("user_id", (offset + F.col("in_block")).alias("line_no"), *columns)
     )
-    windows = plan_windows(lines, USER)
-    order = ["file_name", "file_block_start", "read_order"]
-    numbered = windows.add(windows.settle(lines), USER, order, line_no=position())
-    return numbered.select("user_id", "line_no", *columns)

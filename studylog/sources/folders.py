@@ -1,12 +1,13 @@
 """Small metadata questions about a path, put to the same file system that Spark uses."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,10 +32,22 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield children.next().getPath().getName()
 
 
-def create_temporary(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def create(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder exists."""
     filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder that goes away when discarded or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/studylog-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made, with all that was put in it."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studylog.operators.lookups import is_among
 from studylog.session import core_count, set_default, shuffle_partitions
 
 # One task writes one file, so a user with more rows than this is written as several files of
@@ -31,7 +32,7 @@ def user_partition_reader(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def user_partition_writer(
-    rows: DataFrame, order: str | None, sized_by: DataFrame | None = None
+    rows: DataFrame, order: str | None, largest_user: int | None = None
 ) -> DataFrameWriter:
     """A writer that replaces the partitions of the users in ``rows`` and touches no others.
 
@@ -40,14 +41,13 @@ def user_partition_writer(
     Args:
         rows: The table, with a ``user_id`` column.
         order: The column that a user's rows are stored in order of, if any.
-        sized_by: A table that is cheaper to count than ``rows`` and has at least as many rows for
-            every user.
+        largest_user: The most rows that any user may have, if known. It spares counting them.
     """
-    giants = _oversized_users(rows if sized_by is None else sized_by)
+    giants = _oversized_users(rows, largest_user)
     width = shuffle_partitions(rows.sparkSession)
     sort_keys = ["user_id", order] if order else ["user_id"]
     if giants:
-        is_giant = F.col("user_id").isin(giants)
+        is_giant = is_among("user_id", giants)
         large = rows.where(is_giant)
         large = large.repartitionByRange(width, *sort_keys) if order else large.repartition(width)
         laid_out = rows.where(~is_giant).repartition(width, "user_id").unionByName(large)
@@ -61,10 +61,10 @@ def user_partition_writer(
     )
 
 
-def _oversized_users(rows: DataFrame) -> list[int]:
+def _oversized_users(rows: DataFrame, largest_user: int | None) -> list[int]:
     """The users too large for one file: at most one per ``limit`` rows of the table."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
-    if rows.count() <= limit:
+    if (largest_user or rows.count()) <= limit:
         return []
     sizes = rows.groupBy("user_id").count()
     return [row.user_id for row in sizes.where(F.col("count") > limit).collect()]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylog.operators.lookups import MAX_NAMED_KEYS, few_values
+from studylog.operators.lookups import MAX_NAMED_KEYS, few_values, is_among
 from studylog.operators.stacking import empty_table, stack_tables
 from studylog.schemas import PUBLISHED_COLUMNS, REVLOG_COLUMNS, TABLES, longs
 from studylog.session import run_together
@@ -105,10 +105,10 @@ class Release:
 
         return stack_tables(dict(zip(TABLES, run_together(self.spark, measure, TABLES))))
 
-    def write(self, table: str, rows: DataFrame, sized_by: DataFrame | None = None) -> None:
+    def write(self, table: str, rows: DataFrame, largest_user: int | None = None) -> None:
         """Replace the partitions of the users that have rows. All other users keep theirs.
 
-        ``sized_by`` is as for `studylog.sources.partitions.user_partition_writer`.
+        ``largest_user`` is as for `studylog.sources.partitions.user_partition_writer`.
         """
         path = self.path(table)
         order, columns = None, ("user_id", *PUBLISHED_COLUMNS[table])
@@ -119,7 +119,7 @@ class Release:
             if self._any_file(table) and order != (self.order_column() or "review_th"):
                 raise ValueError(f"The reviews in {path} are not ordered by {order}.")
             columns = _REVLOG_LAYOUTS[order]
-        user_partition_writer(rows.select(*columns), order, sized_by).parquet(path)
+        user_partition_writer(rows.select(*columns), order, largest_user).parquet(path)
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """`write` several tables at once."""
@@ -153,7 +153,7 @@ class Release:
             return self._scan_folders(table, columns, [self.path(table)])
         ids = sorted({int(user) for user in users})
         if len(ids) > MAX_NAMED_KEYS:
-            return self._scan(table, columns, None).where(F.col("user_id").isin(ids))
+            return self._scan(table, columns, None).where(is_among("user_id", ids))
         paths = [f"{self.path(table)}/user_id={user}" for user in ids]
         return self._scan_folders(table, columns, paths)
 

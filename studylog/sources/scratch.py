@@ -4,15 +4,19 @@ What is kept here outlives any executor, so losing one never restarts a long job
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from studylog.sources import folders
+from studylog.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names for checkpoints. Only a local session may leave it unset."""
@@ -28,10 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a new folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/studylog-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, folder)
-    return f"{folder}/{label}"
+    """An unused path that lasts as long as the enclosing `scratch_scope`, or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return f"{folder.path}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free on exit all scratch space taken inside, for a job whose results do not depend on it."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def stage(rows: DataFrame) -> DataFrame:

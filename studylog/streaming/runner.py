@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from studylog.schemas import FLAT_TABLES
 from studylog.session import core_count, set_default
-from studylog.sources.scratch import scratch_path
+from studylog.sources.scratch import scratch_path, scratch_scope
 from studylog.sources.tables import read_table
 
 REPLAY_BATCHES = 3
@@ -42,12 +42,17 @@ def read_stream(
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of several batches in no particular order, for a backfill."""
+    """A stored table as a stream of several batches, for a backfill.
+
+    The rows are copied, without a shuffle, into enough files for the batches to be cut from.
+    """
     rows = read_table(spark, data_dir, table)
     files_per_batch = math.ceil(max(len(rows.inputFiles()), core_count(spark)) / batches)
+    rows_per_file = math.ceil(rows.count() / (files_per_batch * batches))
     folder = scratch_path(spark, table)
-    rows.repartition(files_per_batch * batches).write.parquet(folder)
-    return read_stream(spark, folder, table, files_per_batch)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_stream(spark, folder, table, math.ceil(n_files / batches))
 
 
 def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
@@ -65,4 +70,5 @@ def start_batches(
     """`start` a job that hands each batch, or an aggregation's changed rows, to a function."""
     for key, value in _STATE_SETTINGS.items():
         set_default(stream.sparkSession, key, value)
-    return start(stream.writeStream.outputMode("update").foreachBatch(apply_batch), root, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply_batch))
+    return start(writer, root, every)

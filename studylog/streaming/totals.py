@@ -8,11 +8,11 @@ from studylog.functions.arithmetic import totals
 from studylog.functions.entries import REVIEW, in_time_order, is_answer, is_failed, utc_date
 from studylog.operators.lookups import matching_rows
 from studylog.operators.sequences import valid_reviews
-from studylog.operators.sessions import answer_spans, merge_spans, number_sessions
+from studylog.operators.sessions import merge_spans, number_sessions, slot_spans
 from studylog.operators.stacking import union_all
 from studylog.schemas import RAW_CARD, REVLOG_COLUMNS
 from studylog.sources.batch_log import BatchLog, UpsertTable
-from studylog.sources.scratch import checkpoint, scratch_path
+from studylog.sources.scratch import scratch_path, stage
 from studylog.streaming.runner import replay_table, start_batches
 
 _DAY_AND_KIND = ("review_date", "review_kind")
@@ -76,32 +76,32 @@ def daily_totals_table(spark: SparkSession, root: str) -> UpsertTable:
 def stream_daily_totals(entries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep totals over all users per UTC date and review kind, with exact numbers of users.
 
-    Sums are added to the stored ones. Users cannot be, so a log remembers who has been counted
-    for each date and kind, and a batch consults it only for the dates that it touches.
+    A batch is summed per user, logged, and added to the stored totals. A user counts as 1 only if
+    the log does not have them for that date and kind yet; just the batch's dates are looked up.
     """
     spark = entries.sparkSession
     table = daily_totals_table(spark, root)
-    counted = BatchLog(spark, f"{root}/_users", "review_date date, review_kind int, user_id long")
+    log = BatchLog(spark, f"{root}/_visits", f"{table.columns}, user_id long")
+    amounts = ("n_reviews", "n_users", "n_failed", "total_ms")
     visit = [*_DAY_AND_KIND, "user_id"]
 
     def add(answers: DataFrame, number: int) -> None:
-        visits = checkpoint(
-            answers.groupBy(*visit).agg(
-                F.count("*").alias("n_reviews"),
-                F.count_if(is_failed()).alias("n_failed"),
-                F.sum("taken_millis").alias("total_ms"),
-            )
+        visits = answers.groupBy(*visit).agg(
+            F.count("*").alias("n_reviews"),
+            F.count_if(is_failed()).alias("n_failed"),
+            F.sum("taken_millis").alias("total_ms"),
         )
-        known = matching_rows(counted.read(last=number - 1), visits, "review_date")
-        counted.write(number, visits.join(known, visit, "left_anti").sortWithinPartitions(*visit))
-        newcomers = counted.read_batch(number).withColumn("n_users", F.lit(1))
-        stored = table.read(before=number).join(visits, list(_DAY_AND_KIND), "left_semi")
-        table.upsert(
-            number,
-            union_all([stored, visits, newcomers])
+        earlier = matching_rows(log.read(last=number - 1), answers, "review_date")
+        known = earlier.where("n_users = 1").select(*visit, F.lit(0).cast("long").alias("n_users"))
+        marked = visits.join(known, visit, "left").fillna(1, ["n_users"])
+        log.write(number, marked.sortWithinPartitions(*visit))
+        gains = log.read_batch(number).withColumn("changed", F.lit(True))
+        sums = (
+            union_all([table.read(before=number), gains])
             .groupBy(*_DAY_AND_KIND)
-            .agg(*totals("n_reviews", "n_users", "n_failed", "total_ms")),
+            .agg(*totals(*amounts), F.bool_or("changed").alias("changed"))
         )
+        table.upsert(number, sums.where("changed"))
 
     dated = valid_reviews(entries).withColumn("review_date", utc_date())
     return start_batches(dated, add, root, every)
@@ -131,11 +131,13 @@ def stream_study_sessions(
     table = sessions_table(entries.sparkSession, root)
 
     def merge(answers: DataFrame, number: int) -> None:
-        spans = checkpoint(answer_spans(answers).withColumn("is_new", F.lit(True)))
+        amounts = F.count("*").alias("n_reviews"), F.sum("taken_millis").alias("total_ms")
+        spans = stage(slot_spans(answers, *amounts).withColumn("is_new", F.lit(True)))
         stored = matching_rows(table.read(before=number), spans, "user_id")
         pieces = union_all([spans, stored.withColumn("stored_start", F.col("start_ms"))])
         sessions = merge_spans(
             number_sessions(pieces),
+            *totals("n_reviews", "total_ms"),
             F.bool_or("is_new").alias("changed"),
             F.collect_list("stored_start").alias("stored_starts"),
         )

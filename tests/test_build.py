@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from studylog.operators.features import build_revlogs
 from studylog.operators.keys import rekey_cards, rekey_decks
 from studylog.operators.stacking import stack_tables
+from studylog.operators.windows import plan_by_user
 from studylog.plans.build import rebuild_users
 from studylog.plans.views import user_review_view
 from studylog.sources.release import Release
@@ -191,10 +192,11 @@ any_export = st.builds(
 def test_each_user_is_built_as_if_alone(spark, tmp_path_factory, exports):
     folder = write_data_folder(tmp_path_factory.mktemp("any"), **raw_rows(dict(enumerate(exports))))
     raw = read_raw(spark, folder)
+    windows = plan_by_user(*raw)
     built = {
         "revlogs": build_revlogs(raw.reviews),
-        "cards": rekey_cards(raw.reviews, raw.cards),
-        "decks": rekey_decks(raw.cards, raw.decks),
+        "cards": rekey_cards(raw.reviews, raw.cards, windows),
+        "decks": rekey_decks(raw.cards, raw.decks, windows),
     }
     expected = [
         (table, user, *map(row.get, STACKED_COLUMNS))

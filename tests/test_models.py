@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from studylog.models import ability, answer_time, habits, memory_states, recall
-from studylog.models.logistic import fit_logistic_by_group
+from studylog.models.logistic import fit_logistic, fit_logistic_by_group
 from studylog.schemas import FLAT_TABLES
 from tests.support.comparison import assert_same_rows
 
@@ -209,6 +209,18 @@ def test_abilities_converge_for_large_packs_that_share_no_user(spark):
     assert actual == pytest.approx(dense_abilities(entries.toPandas()), abs=ability.TOLERANCE)
 
 
+@pytest.mark.parametrize("separable", [False, True])
+def test_a_constant_feature_gets_no_weight(spark, separable):
+    rng = np.random.default_rng(1)
+    cases = pd.DataFrame({"one": 1.0, "fixed": np.log(3), "x": np.log1p(rng.integers(9, size=700))})
+    cases["passed"] = cases.x > (1 if separable else rng.random(700) * 3)
+    rows = spark.createDataFrame(cases)
+    weights, _ = fit_logistic(rows, {"fixed": rows.fixed, "x": rows.x}, rows.passed)
+    design = cases[["one", "fixed", "x"]].to_numpy()
+    expected = dense_logistic(design, cases.passed.to_numpy(), np.array([0, 1, 1]))
+    assert list(weights.values()) == pytest.approx(expected, abs=0.002)
+
+
 def test_each_groups_logistic_fit_equals_its_own_dense_fit(spark):
     rng = np.random.default_rng(0)
     cases = pd.DataFrame({"group": np.repeat([1, 2, 3], [400, 40, 1]), "x": rng.normal(size=441)})

@@ -57,9 +57,9 @@ def test_a_stopped_build_resumes_without_redoing_finished_tables(
 ):
     release, write = new_release(), Release.write
 
-    def stop_midway(self, table, rows, sized_by=None):
+    def stop_midway(self, table, rows, largest_user=None):
         if table != "cards":
-            write(self, table, rows if table == "decks" else rows.where("user_id = 1"), sized_by)
+            write(self, table, rows if table == "decks" else rows.where("user_id = 1"))
         if table != "decks":
             raise InterruptedError
 

@@ -1,10 +1,13 @@
 """Batch logs, upsert tables and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from studylog.operators.lookups import MAX_NAMED_KEYS, matching_rows
+from studylog.session import run_together
 from studylog.sources import scratch
 from studylog.sources.batch_log import BatchLog, UpsertTable
 from tests.support.comparison import assert_same_rows
@@ -51,3 +54,16 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_frees_its_own_scratch_space_and_nothing_else(spark):
+    def staged_file(_=None):
+        return Path(urlparse(scratch.stage(spark.range(3)).inputFiles()[0]).path)
+
+    outside = staged_file()
+    with pytest.raises(InterruptedError), scratch.scratch_scope():
+        inside = [staged_file(), *run_together(spark, staged_file, range(2))]
+        assert all(path.exists() for path in inside)
+        raise InterruptedError
+    assert outside.exists()
+    assert not any(path.exists() for path in inside)
