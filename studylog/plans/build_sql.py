@@ -77,18 +77,18 @@ REKEYED_CARDS = f"""
 WITH codes AS ({SHARED_ID_DICTIONARY})
 SELECT r.user_id, r.pos, c.code AS card_id, n.code AS note_id, d.code AS deck_id
 FROM raw_cards r
-JOIN codes c ON c.user_id = r.user_id AND c.id_kind = 'card' AND c.raw_id = r.id
-JOIN codes n ON n.user_id = r.user_id AND n.id_kind = 'note' AND n.raw_id = r.note_id
-JOIN codes d ON d.user_id = r.user_id AND d.id_kind = 'deck' AND d.raw_id = r.deck_id
+LEFT JOIN codes c ON c.user_id = r.user_id AND c.id_kind = 'card' AND c.raw_id = r.id
+LEFT JOIN codes n ON n.user_id = r.user_id AND n.id_kind = 'note' AND n.raw_id = r.note_id
+LEFT JOIN codes d ON d.user_id = r.user_id AND d.id_kind = 'deck' AND d.raw_id = r.deck_id
 """
 
 REKEYED_DECKS = f"""
 WITH codes AS ({SHARED_ID_DICTIONARY})
 SELECT r.user_id, r.pos, d.code AS deck_id, p.code AS parent_id, s.code AS preset_id
 FROM raw_decks r
-JOIN codes d ON d.user_id = r.user_id AND d.id_kind = 'deck' AND d.raw_id = r.id
-JOIN codes p ON p.user_id = r.user_id AND p.id_kind = 'deck' AND p.raw_id = r.parent_id
-JOIN codes s ON s.user_id = r.user_id AND s.id_kind = 'preset' AND s.raw_id = r.preset_id
+LEFT JOIN codes d ON d.user_id = r.user_id AND d.id_kind = 'deck' AND d.raw_id = r.id
+LEFT JOIN codes p ON p.user_id = r.user_id AND p.id_kind = 'deck' AND p.raw_id = r.parent_id
+LEFT JOIN codes s ON s.user_id = r.user_id AND s.id_kind = 'preset' AND s.raw_id = r.preset_id
 """
 
 BUILT_CARDS = f"SELECT * EXCLUDE (pos) FROM ({REKEYED_CARDS})"

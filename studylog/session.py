@@ -1,8 +1,9 @@
 """Session setup, and helpers for sharing one cluster among several jobs."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -39,6 +40,19 @@ def set_default(spark: SparkSession, key: str, value: str | int) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """`set_default` some options for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

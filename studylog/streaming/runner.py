@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from studylog.schemas import FLAT_TABLES
-from studylog.session import core_count, set_default
+from studylog.session import core_count, shuffle_partitions, temporary_defaults
 from studylog.sources.scratch import scratch_path, scratch_scope
 from studylog.sources.tables import read_table
 
@@ -68,7 +68,9 @@ def start_batches(
     every: str | None,
 ) -> StreamingQuery:
     """`start` a job that hands each batch, or an aggregation's changed rows, to a function."""
-    for key, value in _STATE_SETTINGS.items():
-        set_default(stream.sparkSession, key, value)
+    spark = stream.sparkSession
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
     writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply_batch))
-    return start(writer, root, every)
+    # A stream copies the session's settings when it starts.
+    with temporary_defaults(spark, settings):
+        return start(writer, root, every)
