@@ -54,8 +54,7 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Update a release from a landing area with revlogs/ and updates/ folders."""
-    files = read_export_folder(spark, args.landing, recursive=True)
-    return publish.merge_exports(files, Release(spark, args.release))
+    return publish.merge_landing_area(args.landing, Release(spark, args.release))
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame | None:

@@ -26,6 +26,7 @@ def write_revlogs(raw_reviews: DataFrame, release: Release, windows: Windows) ->
 
     Hot users are written by a job of their own, so all others go from scan to file in one shuffle.
     """
+    release = release.ordered_by("review_th")
 
     def write(part: tuple[DataFrame, Windows]) -> None:
         reviews, own_windows = part

@@ -1,41 +1,68 @@
 """From export files to a release: the first build, its restart, and later updates.
 
-Next to its tables a release keeps two private records. ``_rejected`` lists the files that gave no
-data, and ``_versions`` names the export behind each partition. A version is recorded only after
-its rows are in place, so a stopped run is completed by running it again.
+Files are taken in *waves* of whole users. A wave is decoded, built and committed before the next
+begins, which bounds the scratch space, the shuffle, and what a stop can cost.
+
+Next to its tables a release keeps three private records:
+
+``_rejected``
+    The files that gave no data, and why.
+``_versions``
+    The export that each partition was built from.
+``_finished``
+    The files whose wave is complete, and which need not be read again.
+
+The last two are written only after the rows are in place, so a stopped run is completed by running
+it again.
 """
 
+import math
 import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylog.functions.arithmetic import total
 from studylog.functions.entries import is_valid_learning
-from studylog.functions.paths import has_export_suffix, is_delivery, is_first_delivery, is_update
+from studylog.functions.paths import (
+    has_export_suffix,
+    is_delivery,
+    is_first_delivery,
+    is_update,
+    user_id_from_path,
+)
 from studylog.operators.stacking import stack_tables
 from studylog.operators.windows import plan_from_sizes
 from studylog.plans.build import write_table
 from studylog.plans.landing import quarantine, restore_first_delivery
 from studylog.schemas import TABLES, USER
 from studylog.session import run_together
+from studylog.sources import folders
 from studylog.sources.batch_log import BatchLog, UpsertTable
 from studylog.sources.exports import (
     FAULTS,
+    check_files,
     decode_pages,
     file_report,
+    list_exports,
     raw_tables,
-    read_export_folder,
     rejected_files,
 )
+from studylog.sources.files import read_files
 from studylog.sources.release import Release
-from studylog.sources.scratch import scratch_scope, stage
+from studylog.sources.scratch import scratch_scope, stage, stage_and_measure
 from studylog.sources.tables import read_export_files, scratch_release
 from studylog.sources.wire import LIST_SIZES
 
+# Session setting for how many bytes of exports go into one wave.
+WAVE_BYTES_SETTING = "spark.studylog.waveBytes"
+DEFAULT_WAVE_BYTES = 1 << 40
+
 Comparison = Callable[[Column, Column], Column]
 
 _FAULTS_TO_NAME = 10
+_FILE_IDENTITY = ["file_path", "modified_at", "n_bytes"]
 
 
 class RejectedExportError(ValueError):
@@ -53,6 +80,12 @@ def stored_versions(release: Release, table: str) -> UpsertTable:
     return UpsertTable(release.spark, f"{release.root}/_versions/{table}", columns, USER)
 
 
+def finished_files(release: Release) -> BatchLog:
+    """The files that have gone into a release in full."""
+    columns = "file_path string, modified_at timestamp, n_bytes long"
+    return BatchLog(release.spark, f"{release.root}/_finished", columns)
+
+
 @scratch_scope()
 def build_dataset(
     export_folder: str, release: Release, *, strict: bool = False, resume: bool = False
@@ -63,23 +96,39 @@ def build_dataset(
         export_folder: The folder to read. Its subfolders are left alone.
         release: Where the tables go. Users that get no rows in a table keep what they had.
         strict: Raise `RejectedExportError` for a faulty file, before anything is written.
-        resume: Skip the partitions that an earlier run finished from the same files.
+        resume: Skip the files and partitions that an earlier run finished.
 
     Returns:
         The rejected files and their reasons, which are also kept in `rejected_log`.
     """
-    pages = _decode_once(read_export_folder(release.spark, export_folder))
-    rejected = rejected_files(file_report(pages, reject_duplicates=True))
+    area, folder_name = folders.split(release.spark, export_folder)
+    listing = list_exports(release.spark, area, folder_name)
+    if resume:
+        listing = _unfinished_users(listing, release)
     if strict:
-        _raise_on_faults(rejected)
-    rejected = rejected_log(release).append(rejected)
-    accepted = pages.join(rejected, "file_path", "left_anti")
-    _publish(accepted, release, supersedes=operator.ne if resume else None)
-    return rejected
+        _raise_on_faults(check_files(read_files(listing, area)))
+
+    def build(files: DataFrame) -> DataFrame:
+        pages = _decode_once(files)
+        report = file_report(pages, reject_duplicates=True)
+        rejected = rejected_log(release).append(rejected_files(report))
+        accepted = pages.join(rejected, "file_path", "left_anti")
+        _publish(accepted, release, supersedes=operator.ne if resume else None)
+        return rejected
+
+    return _in_waves(build, listing, area, release)
 
 
 @scratch_scope()
-def merge_exports(files: DataFrame, release: Release, batch: int | None = None) -> DataFrame:
+def merge_landing_area(area: str, release: Release) -> DataFrame:
+    """`merge_exports` for those files of a landing area that the release has not taken in yet."""
+    listing = list_exports(release.spark, area, recursive=True).where(is_delivery())
+    unseen = listing.join(finished_files(release).read(), _FILE_IDENTITY, "left_anti")
+    return _in_waves(lambda files: merge_exports(files, release), unseen, area, release)
+
+
+@scratch_scope()
+def merge_exports(files: DataFrame, release: Release) -> DataFrame:
     """Bring a release up to date with any mix of first deliveries and later exports.
 
     Each table keeps, per user, the newest export that gives it any rows: the latest
@@ -90,26 +139,53 @@ def merge_exports(files: DataFrame, release: Release, batch: int | None = None)
     Args:
         files: Landed files, with paths relative to the landing area.
         release: The release to update; it may be empty.
-        batch: The number to record rejected files under; by default the next one.
 
     Returns:
         The rejected files and their reasons, which are also kept in `rejected_log`.
     """
-    log = rejected_log(release)
-    batch = log.next_batch() if batch is None else batch
-    _publish(decode_deliveries(files, log, batch), release, supersedes=operator.gt)
-    return log.read_batch(batch)
+    pages, rejected = decode_deliveries(files)
+    rejected = rejected_log(release).append(rejected)
+    publish_newer(pages, release)
+    return rejected
 
 
-def decode_deliveries(files: DataFrame, rejected: BatchLog, batch: int) -> DataFrame:
-    """Decode the delivered exports once, into stored pages, and record the rejected files."""
+def decode_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivered exports, decoded once into stored pages, and the rejected files among them."""
     pages = _decode_once(files.where(is_delivery() & has_export_suffix()))
-    rejected.write(batch, rejected_files(file_report(pages, reject_duplicates=False)))
-    return pages
+    return pages, rejected_files(file_report(pages, reject_duplicates=False))
+
 
+def publish_newer(pages: DataFrame, release: Release) -> None:
+    """Replace the partitions for which `decode_deliveries` found a newer export."""
+    _publish(pages, release, supersedes=operator.gt)
 
-def _raise_on_faults(rejected: DataFrame) -> None:
-    faults = rejected.where(F.col("status").isin(*FAULTS))
+
+def _in_waves(
+    take_in: Callable[[DataFrame], DataFrame], listing: DataFrame, area: str, release: Release
+) -> DataFrame:
+    """Read the listed files wave by wave into a function that returns those it rejected."""
+    first_batch = rejected_log(release).next_batch()
+    listing, measured = stage_and_measure(listing, n_bytes=total("n_bytes"))
+    wave_bytes = int(release.spark.conf.get(WAVE_BYTES_SETTING, str(DEFAULT_WAVE_BYTES)))
+    n_waves = max(1, math.ceil(measured["n_bytes"] / wave_bytes))
+    wave_of_file = F.pmod(F.xxhash64(user_id_from_path()), n_waves)
+    for number in range(n_waves):
+        wave = listing.where(wave_of_file == number)
+        with scratch_scope():
+            rejected = take_in(read_files(wave, area))
+        finished_files(release).append(wave.join(rejected, "file_path", "left_anti"))
+    return rejected_log(release).read(first_batch).drop("batch")
+
+
+def _unfinished_users(listing: DataFrame, release: Release) -> DataFrame:
+    """The unfinished files, and with them any namesakes, which decide whether they are rejected."""
+    listing = stage(listing.withColumn("user_id", F.coalesce(user_id_from_path(), F.lit(-1))))
+    unfinished = listing.join(finished_files(release).read(), _FILE_IDENTITY, "left_anti")
+    return listing.join(unfinished.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def _raise_on_faults(report: DataFrame) -> None:
+    faults = stage(report.where(F.col("status").isin(*FAULTS)))
     examples = faults.orderBy("file_path").take(_FAULTS_TO_NAME)
     if examples:
         named = ", ".join(f"{file.file_path} ({file.status})" for file in examples)
@@ -124,7 +200,7 @@ def _decode_once(files: DataFrame) -> DataFrame:
         (F.size("cards") > 0).alias("cards"),
         (F.size("decks") > 0).alias("decks"),
     )
-    return stage(decode_pages(files).withColumn("gives_rows", gives_rows))
+    return stage(decode_pages(files).withColumn("gives_rows", gives_rows), large_rows=True)
 
 
 def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None) -> None:
@@ -146,12 +222,13 @@ def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None)
         )
         chosen = pages
         if supersedes:
-            versions = stage(
+            versions, pending = stage_and_measure(
                 versions.join(record.read().withColumn("stored", version), "user_id", "left")
                 .where(F.col("stored").isNull() | supersedes(F.col("newest"), F.col("stored")))
-                .select("user_id", "newest")
+                .select("user_id", "newest"),
+                n_users=F.count("*"),
             )
-            if versions.isEmpty():
+            if not pending["n_users"]:
                 return
             chosen = pages.join(versions.select("newest.file_path"), "file_path", "left_semi")
         write_table(raw_tables(chosen), release, table, windows)

@@ -35,12 +35,19 @@ class RawTables(NamedTuple):
     decks: DataFrame
 
 
+def list_exports(
+    spark: SparkSession, root: str, subfolder: str = "", *, recursive: bool = False
+) -> DataFrame:
+    """The listing of all that is named ``*.revlog`` in a folder, with paths from the root."""
+    if not folders.exists(spark, f"{root}/{subfolder}"):
+        raise FileNotFoundError(f"There is no folder {root}/{subfolder}.")
+    listing = (list_tree if recursive else list_folder)(spark, root, [subfolder])
+    return listing.where(has_export_suffix())
+
+
 def read_export_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The files in a folder whose names end in ``.revlog``, empty and unreadable ones included."""
-    if not folders.exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder {folder}.")
-    listing = list_tree(spark, folder) if recursive else list_folder(spark, folder)
-    return read_files(listing.where(has_export_suffix()), folder)
+    return read_files(list_exports(spark, folder, recursive=recursive), folder)
 
 
 def decode_pages(files: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A path's parent folder and its last name. A file system's root is its own parent."""
+    filesystem, location = _resolve(spark, path)
+    location = filesystem.makeQualified(location)
+    return (location if location.isRoot() else location.getParent()).toString(), location.getName()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _resolve(spark, path)

@@ -1,7 +1,7 @@
 """A release: the three published tables under one root, as ``<table>/user_id=<n>/*.parquet``."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,11 +113,7 @@ class Release:
         path = self.path(table)
         order, columns = None, ("user_id", *PUBLISHED_COLUMNS[table])
         if table == "revlogs":
-            order = order_column_of(rows.columns)
-            if order is None:
-                raise ValueError("Reviews can only be stored with review_th or row_pos.")
-            if self._any_file(table) and order != (self.order_column() or "review_th"):
-                raise ValueError(f"The reviews in {path} are not ordered by {order}.")
+            order = self.ordered_by(_order_column_of(rows.columns) or "review_th").order
             columns = _REVLOG_LAYOUTS[order]
         user_partition_writer(rows.select(*columns), order, largest_user).parquet(path)
 
@@ -125,12 +121,19 @@ class Release:
         """`write` several tables at once."""
         run_together(self.spark, lambda table: self.write(table, tables[table]), tables)
 
+    def ordered_by(self, order: str) -> "Release":
+        """This release with its order settled, provided that its stored reviews agree."""
+        if self.order or self._any_file("revlogs"):
+            if order != (self.order_column() or "review_th"):
+                raise ValueError(f"The reviews in {self.root} are not ordered by {order}.")
+        return replace(self, order=order)
+
     def order_column(self) -> str | None:
         """The column that orders the stored reviews, or None if they have none."""
         if self.order:
             return self.order
         file = self._any_file("revlogs")
-        return file and order_column_of(self.spark.read.parquet(file).columns)
+        return file and _order_column_of(self.spark.read.parquet(file).columns)
 
     def _any_file(self, table: str) -> str | None:
         for partition in folders.child_names(self.spark, self.path(table)):
@@ -171,7 +174,7 @@ class Release:
         )
 
 
-def order_column_of(columns: Iterable[str]) -> str | None:
+def _order_column_of(columns: Iterable[str]) -> str | None:
     """Which of a review table's columns gives the order of a user's reviews."""
     return next((name for name in _REVLOG_LAYOUTS if name in columns), None)
 

@@ -15,6 +15,14 @@ from studylog.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Readers decode up to a row group at once, so rows that hold long lists or whole files are written
+# in small groups, whose size is checked after every few rows.
+LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -52,10 +60,10 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
     """Compute rows once, into a Parquet table that later steps can scan column by column."""
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

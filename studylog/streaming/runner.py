@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from studylog.schemas import FLAT_TABLES
 from studylog.session import core_count, shuffle_partitions, temporary_defaults
-from studylog.sources.scratch import scratch_path, scratch_scope
+from studylog.sources.scratch import LARGE_ROW_OPTIONS, scratch_path, scratch_scope
 from studylog.sources.tables import read_table
 
 REPLAY_BATCHES = 3
@@ -50,7 +50,8 @@ def replay_table(
     files_per_batch = math.ceil(max(len(rows.inputFiles()), core_count(spark)) / batches)
     rows_per_file = math.ceil(rows.count() / (files_per_batch * batches))
     folder = scratch_path(spark, table)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    layout = LARGE_ROW_OPTIONS if "payload" in rows.columns else {}
+    rows.write.options(maxRecordsPerFile=rows_per_file, **layout).parquet(folder)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, table, math.ceil(n_files / batches))
 

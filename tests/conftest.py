@@ -14,8 +14,10 @@ pytest.register_assert_rewrite("tests.support.comparison")
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC exposes any date that depends on the session.
+    # A zone far from UTC exposes any date that depends on the session. The JVM's quick compiler
+    # alone suits many short jobs.
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",

@@ -7,6 +7,7 @@ import pytest
 from studylog.functions.paths import is_first_delivery, is_update
 from studylog.plans import publish
 from studylog.plans.landing import restore_first_delivery
+from studylog.sources.files import read_files
 from studylog.sources.release import Release
 from studylog.sources.tables import read_export_files
 from tests.support import brute_force
@@ -20,6 +21,31 @@ def odd_folder(spark, odd_dir):
     return restore_first_delivery(spark, odd_dir)
 
 
+class ReadSpy:
+    """Notes which files are read, and can stop a job when it comes to a certain wave."""
+
+    def __init__(self):
+        self.waves, self.stop_after = [], None
+
+    def __call__(self, listing, root):
+        if len(self.waves) == self.stop_after:
+            raise InterruptedError
+        self.waves.append({row.file_path for row in listing.collect()})
+        return read_files(listing, root)
+
+    def take(self):
+        paths = set().union(*self.waves)
+        self.waves, self.stop_after = [], None
+        return paths
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    spy = ReadSpy()
+    monkeypatch.setattr(publish, "read_files", spy)
+    return spy
+
+
 def test_a_first_build_stores_the_accepted_files(spark, data_dir):
     expected = brute_force.release_rows(brute_force.first_delivery(data_dir))
     assert_same_rows(publish.build_dataset_query(spark, data_dir), expected)
@@ -28,10 +54,7 @@ def test_a_first_build_stores_the_accepted_files(spark, data_dir):
 def test_each_rejected_file_is_reported_with_its_reason(odd_dir, odd_folder, new_release):
     release = new_release()
     files = [file for file in brute_force.landed_files(odd_dir) if file.folder == "revlogs"]
-    expected = [
-        (path.removeprefix("revlogs/"), status)
-        for path, status in brute_force.rejections(files, reject_duplicates=True)
-    ]
+    expected = brute_force.rejections(files, reject_duplicates=True)
     assert_same_rows(publish.build_dataset(odd_folder, release), expected)
     assert_same_rows(publish.rejected_log(release).read().drop("batch"), expected)
     assert {row.n_files for row in release.partition_sizes().collect()} == {1}
@@ -78,6 +101,42 @@ def test_a_stopped_build_resumes_without_redoing_finished_tables(
     assert data_files(release.root) == complete
 
 
+def test_a_build_in_waves_resumes_without_reading_finished_files(
+    odd_dir, odd_folder, new_release, set_option, files_read
+):
+    exports = filter(Path.is_file, Path(odd_folder).glob("*.revlog"))
+    set_option(publish.WAVE_BYTES_SETTING, sum(path.stat().st_size for path in exports) // 3 + 1)
+    release = new_release()
+    files_read.stop_after = 2
+    with pytest.raises(InterruptedError):
+        publish.build_dataset(odd_folder, release)
+    accepted = brute_force.first_delivery(odd_dir)
+    finished = files_read.take() & {file.path for file in accepted}
+    assert 0 < len(finished) < len(accepted)
+
+    publish.build_dataset(odd_folder, release, resume=True)
+    assert not finished & files_read.take()
+    assert_same_rows(release.read_stacked(), brute_force.release_rows(accepted))
+
+
+def test_a_merge_reads_only_new_and_changed_files(tmp_path, new_release, files_read):
+    def land(name, n_cards):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(encode(Export([], [Card(1, 2, 3)] * n_cards, [], 0)))
+
+    release = new_release()
+    for user in (1, 2, 3):
+        land(f"revlogs/{user}.revlog", n_cards=1)
+    publish.build_dataset(str(tmp_path / "revlogs"), release)
+    files_read.take()
+
+    land("revlogs/2.revlog", n_cards=2)
+    land("updates/3.revlog", n_cards=3)
+    publish.merge_landing_area(str(tmp_path), release)
+    assert files_read.take() == {"revlogs/2.revlog", "updates/3.revlog"}
+    assert_same_rows(release.partition_sizes(), [("cards", n, n, 1) for n in (1, 2, 3)])
+
+
 def test_each_partition_comes_from_the_newest_export_that_gives_it_rows(spark, data_dir):
     stored = brute_force.partitions(brute_force.deliveries(data_dir))
     expected = [(*partition, path, len(rows)) for partition, (path, rows) in stored.items()]

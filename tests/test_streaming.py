@@ -6,7 +6,6 @@ import pytest
 
 from studylog.audits.steps_sql import REVIEWS_WITH_DECKS
 from studylog.plans.build_sql import BUILT_REVLOGS
-from studylog.plans.landing import quarantine
 from studylog.sources.release import Release
 from studylog.sources.tables import read_tables
 from studylog.streaming import builds, totals, totals_sql
@@ -68,7 +67,7 @@ def distinct_reviews(data_dir):
 
 def assert_rejects_recorded_once(spark, root, data_dir):
     expected = brute_force.rejections(brute_force.deliveries(data_dir), reject_duplicates=False)
-    assert_same_rows(quarantine(spark, f"{root}/_rejected").read().drop("batch"), expected)
+    assert_same_rows(builds.stream_quarantine(spark, root).read().drop("batch"), expected)
 
 
 @pytest.mark.parametrize(
