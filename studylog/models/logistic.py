@@ -41,8 +41,9 @@ def fit_logistic(
         ).count(),
         lowest=F.min("label"),
         highest=F.max("label"),
+        n_rows=F.sum("count"),
     )
-    n_rows = cases.agg(F.sum("count")).first()[0] or 0
+    n_rows = seen["n_rows"] or 0
     if seen["lowest"] == seen["highest"]:
         return None, n_rows
     # MLlib averages the loss, so the penalty is divided by the number of rows as well.

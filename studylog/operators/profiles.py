@@ -1,59 +1,51 @@
-"""Exact summary statistics of integer columns."""
+"""Exact summary statistics of integer columns, from one pass that counts their values."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylog.operators.measures import group_sum
-from studylog.operators.quantiles import quantile, rank_values
+from studylog.operators.quantiles import quantile, rank_counts
 from studylog.operators.windows import Windows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
-def describe_columns(
-    rows: DataFrame,
-    columns: Sequence[str],
-    windows: Windows,
-    groups: DataFrame,
-    keys: Sequence[str] = (),
+def count_column_values(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of each column, skipping nulls.
-
-    Args:
-        rows: The table to describe.
-        columns: Its columns to describe, all in a single pass.
-        windows: Windows planned by ``keys``.
-        groups: One row per group to report, with the keys and any columns to pass along. Each
-            gets a row per ``column_name``, even one for which it has no values.
-        keys: The grouping; none for the table as a whole.
+    """Per group, ``column_no`` and distinct ``value``, null included, its number of rows."""
+    values = F.posexplode(F.array(*columns)).alias("column_no", "value")
+    return rows.select(*keys, values).groupBy(*keys, "column_no", "value").count()
+
+
+def describe_counts(
+    counts: DataFrame, columns: Sequence[str], windows: Windows, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and ``column_name`` of settled counts: ``n_rows``, and the `STATISTICS`.
+
+    The statistics skip nulls. ``std`` is the sample deviation, taken around the exact mean.
     """
     column_keys = [*keys, "column_no"]
-    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value"))
-    weighted = F.col("value").cast("double") * F.col("frequency")
-    ranked = rank_values(values, column_keys, "value", windows, value_sum=group_sum(weighted))
-    statistics = ranked.groupBy(*column_keys).agg(*_statistics())
-
-    names = F.posexplode(F.lit(list(columns))).alias("column_no", "column_name")
-    return (
-        groups.select("*", names)
-        .join(statistics, column_keys, "left")
-        .fillna(0, ["n_values"])
-        .select(*keys, "column_name", *groups.drop(*keys).columns, *STATISTICS)
+    value, frequency = F.col("value"), F.col("frequency")
+    ranked = rank_counts(
+        counts.withColumn("frequency", F.when(value.isNull(), 0).otherwise(F.col("count"))),
+        column_keys,
+        windows,
+        value_sum=group_sum(value.cast("double") * frequency),
     )
-
-
-def _statistics() -> list[Column]:
-    mean = F.col("value_sum") / F.col("population")
-    n_values = F.sum("frequency")
-    squares = F.sum(F.col("frequency") * (F.col("value") - mean) ** 2)
-    return [
-        n_values.alias("n_values"),
+    mean = F.try_divide("value_sum", "population")
+    variance = F.try_divide(F.sum(frequency * (value - mean) ** 2), F.sum(frequency) - 1)
+    described = ranked.groupBy(*column_keys).agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(frequency).alias("n_values"),
         F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(squares, n_values - 1)).alias("std"),
-        F.min("value").alias("min_value"),
+        F.sqrt(variance).alias("std"),
+        F.min(value).alias("min_value"),
         *(quantile(q).alias(name) for name, q in QUARTILES.items()),
-        F.max("value").alias("max_value"),
-    ]
+        F.max(value).alias("max_value"),
+    )
+    column_name = F.get(F.lit(list(columns)), "column_no").alias("column_name")
+    return described.select(*keys, column_name, "n_rows", *STATISTICS)

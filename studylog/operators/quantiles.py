@@ -13,22 +13,26 @@ from studylog.operators.measures import Measure, group_sum, running_sum
 from studylog.operators.windows import Windows
 
 
-def rank_values(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, windows: Windows, **extra: Measure
-) -> DataFrame:
-    """One row per group and distinct non-null ``value``, ready for aggregating with `quantile`.
-
-    ``frequency`` counts the value's rows, ``cumulative`` those up to and including it, and
-    ``population`` all of the group's. Any ``extra`` measures share the same window.
-    """
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str, windows: Windows) -> DataFrame:
+    """Count a column's distinct non-null values per group, and `rank_counts` them."""
     counts = (
-        rows.withColumn("value", F.col(value) if isinstance(value, str) else value)
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("frequency"))
     )
+    return rank_counts(windows.settle(counts), keys, windows)
+
+
+def rank_counts(
+    counts: DataFrame, keys: Sequence[str], windows: Windows, **extra: Measure
+) -> DataFrame:
+    """Prepare rows of a distinct ``value`` and its ``frequency`` for aggregating with `quantile`.
+
+    ``cumulative`` adds up the frequencies as far as the value, and ``population`` all of the
+    group's. Any ``extra`` measures share the same window.
+    """
     return windows.add(
-        windows.settle(counts),
+        counts,
         keys,
         ["value"],
         cumulative=running_sum("frequency"),
@@ -38,7 +42,7 @@ def rank_values(
 
 
 def quantile(q: float) -> Column:
-    """Aggregate over `rank_values`: the value at 0-based place q * (n - 1), interpolated."""
+    """Aggregate over `rank_counts`: the value at 0-based place q * (n - 1), interpolated."""
 
     def value_at(place: Column) -> Column:
         return F.min(F.when(F.col("cumulative") > place, F.col("value"))).cast("double")

@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.functions.sketches import distinct_estimate, distinct_sketch
-from studylog.operators.profiles import QUARTILES, describe_columns
-from studylog.operators.stacking import stack_tables
+from studylog.operators.profiles import QUARTILES, STATISTICS, count_column_values, describe_counts
+from studylog.operators.stacking import stack_tables, union_all
 from studylog.operators.windows import plan_windows
 from studylog.schemas import PUBLISHED_COLUMNS
 from studylog.session import run_together
 from studylog.sources.release import Release
+from studylog.sources.scratch import stage
 from studylog.sources.tables import open_release, read_published, read_table
 
 # An estimated quartile is off by at most one in this many rows.
@@ -19,15 +20,21 @@ QUARTILE_ACCURACY = 5_000
 
 
 def table_shape(table: str, rows: DataFrame) -> DataFrame:
-    """One row with a table's ``n_rows`` and ``n_columns``; the stored order is not a column."""
-    n_columns = F.lit(1 + len(PUBLISHED_COLUMNS[table])).cast("long")
-    return rows.agg(F.count("*").alias("n_rows"), n_columns.alias("n_columns"))
+    """One row with a table's ``n_rows`` and ``n_columns``."""
+    return rows.agg(F.count("*").alias("n_rows"), _n_columns(table))
 
 
 def describe_table(table: str, rows: DataFrame) -> DataFrame:
-    """A table's shape next to the exact statistics of each of its data columns."""
-    windows = plan_windows(rows, keys=())
-    return describe_columns(rows, PUBLISHED_COLUMNS[table], windows, table_shape(table, rows))
+    """A table's shape next to the exact statistics of each data column, from a single scan."""
+    columns = PUBLISHED_COLUMNS[table]
+    # A count of zero for each column keeps its row in the result even if the table is empty.
+    every_column = rows.sparkSession.range(0, len(columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
+    )
+    counts = stage(count_column_values(rows, columns))
+    windows = plan_windows(counts, ["column_no"])
+    described = describe_counts(union_all([counts, every_column]), columns, windows)
+    return described.select("column_name", "n_rows", _n_columns(table), *STATISTICS)
 
 
 def profile_dataset(release: Release) -> DataFrame:
@@ -48,6 +55,11 @@ def approx_profile_dataset(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_tables({table: _sketch_columns(table, rows) for table, rows in tables.items()})
 
 
+def _n_columns(table: str) -> Column:
+    """The data columns and ``user_id``. The stored order does not count as a column."""
+    return F.lit(len(PUBLISHED_COLUMNS[table]) + 1).cast("long").alias("n_columns")
+
+
 def _sketch_columns(table: str, rows: DataFrame) -> DataFrame:
     summaries = [
         F.struct(

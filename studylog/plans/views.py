@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylog.operators.profiles import describe_columns
+from studylog.operators.profiles import count_column_values, describe_counts
 from studylog.operators.views import first_reviews, review_view
 from studylog.operators.windows import Windows, plan_by_user
 from studylog.schemas import USER, VIEW_COLUMNS
@@ -36,7 +36,7 @@ def preview_reviews(
 def describe_joined(revlogs: DataFrame, cards: DataFrame, decks: DataFrame) -> DataFrame:
     """Exact statistics of every column of every user's view."""
     windows = plan_by_user(revlogs)
-    return _describe(review_view(revlogs, cards, decks, windows), revlogs, windows)
+    return _describe(review_view(revlogs, cards, decks, windows), windows)
 
 
 def export_review_views(revlogs: DataFrame, cards: DataFrame, decks: DataFrame, path: str) -> None:
@@ -56,7 +56,7 @@ def user_review_view(release: Release, user_id: int, path: str) -> UserReport:
     report = UserReport(
         view=view,
         preview=view.orderBy("review_th", *VIEW_COLUMNS).limit(PREVIEW_ROWS),
-        statistics=_describe(view, tables["revlogs"], windows),
+        statistics=_describe(view, windows),
     )
 
     def save(part: str) -> None:
@@ -68,8 +68,12 @@ def user_review_view(release: Release, user_id: int, path: str) -> UserReport:
     return UserReport(*(part.drop("user_id") for part in report))
 
 
-def _describe(view: DataFrame, revlogs: DataFrame, windows: Windows) -> DataFrame:
-    return describe_columns(view, VIEW_COLUMNS, windows, revlogs.select(*USER).distinct(), USER)
+def _describe(view: DataFrame, windows: Windows) -> DataFrame:
+    def describe(rows: DataFrame, windows: Windows) -> DataFrame:
+        counts = windows.settle(count_column_values(rows, VIEW_COLUMNS, USER))
+        return describe_counts(counts, VIEW_COLUMNS, windows, USER).drop("n_rows")
+
+    return windows.chain(view, describe)
 
 
 def preview_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from studylog.sources.folders import TemporaryFolder
 
@@ -77,8 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`stage` the rows, and take some aggregates over them in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return stage(rows.observe(observation, *named)), observation.get
+def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """`stage` the rows, and take some aggregates over what was stored."""
+    stored = stage(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()
