@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylog.audits.checksums import compare_releases
 from studylog.audits.release import plan_rebuild
 from studylog.catalog import find_queries
 from studylog.plans import build, landing, layout, profile, publish, transfer, views
@@ -92,6 +93,11 @@ def _copy(spark: SparkSession, args: Arguments) -> None:
     print(f"{transfer.copy_dataset(*_source_and_target(spark, args))} file(s) copied.")
 
 
+def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the partitions whose content differs between two releases."""
+    return compare_releases(*_source_and_target(spark, args))
+
+
 def _subset(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Copy some users and tables of a release, named here or in a CSV list of requests."""
     source, target = _source_and_target(spark, args)
@@ -166,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("profile", _profile, "release")
     command.add_argument("--approximate", action="store_true", help="use sketches, in one pass")
     add("copy", _copy, "source", "target")
+    add("compare", _compare, "source", "target")
     command = add("subset", _subset, "source", "target")
     command.add_argument("--tables", nargs="+", choices=TABLES, default=transfer.SAMPLE_TABLES)
     command.add_argument("--users", nargs="+", type=int, default=transfer.SAMPLE_USERS)

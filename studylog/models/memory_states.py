@@ -16,6 +16,7 @@ a user with few tests stays close to the typical learner.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ INITIAL_WEIGHTS = {
 }
 USER_PRIOR_STRENGTH = 25.0
 
+# Levels of recall, in percent, that a user might choose to review at.
+RETENTION_TARGETS = (80, 85, 90, 95)
+
 _FEATURES = tuple(INITIAL_WEIGHTS)
 _ODDS_AT_STABILITY = RECALL_AT_STABILITY / (1 - RECALL_AT_STABILITY)
 _DIFFICULTY_OF_GOOD = 4
@@ -114,3 +118,28 @@ def _difficulty() -> Column:
 def fit_memory_states_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a memory model per user, and give each card's stability, difficulty and recall."""
     return fit_memory_states(read_table(spark, data_dir, "pub_revlogs"))
+
+
+def retention_workload(states: DataFrame, targets: Sequence[int] = RETENTION_TARGETS) -> DataFrame:
+    """Per user, what it would cost to review each card when its recall falls to a target percent.
+
+    ``n_due`` counts the cards that are already there, and ``reviews_per_day`` is the pace at the
+    cards' present stabilities. No card is reviewed more than once a day.
+    """
+    target = F.col("target_percent")
+    days_to_target = F.col("stability_days") * _ODDS_AT_STABILITY * (100 - target) / target
+    wait = F.greatest(days_to_target, F.lit(1.0))
+    return (
+        states.withColumn("target_percent", F.explode(F.lit(list(targets))))
+        .groupBy("user_id", "target_percent")
+        .agg(
+            F.count("*").alias("n_cards"),
+            F.count_if(F.col("days_since_review") >= wait).alias("n_due"),
+            F.sum(1 / wait).alias("reviews_per_day"),
+        )
+    )
+
+
+def retention_workload_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each user's backlog and daily reviews at several target levels of retention."""
+    return retention_workload(fit_memory_states(read_table(spark, data_dir, "pub_revlogs")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studylog.functions.arithmetic import indicator
+from studylog.functions.arithmetic import indicator, share
 from studylog.functions.memory import DECAY_AT_STABILITY, STABILITY_RANGE, clamp, sigmoid
 from studylog.functions.reviews import is_recalled, is_test
 from studylog.models.history import with_card_history, with_holdout
@@ -15,6 +15,8 @@ from studylog.schemas import CARD, USER
 from studylog.sources.scratch import stage
 from studylog.sources.tables import read_table
 
+CALIBRATION_BINS = 20
+
 _BISECTIONS = 56
 _FORECAST_RANGE = (0.001, 0.999)
 
@@ -133,3 +135,22 @@ def predict_recall(revlogs: DataFrame) -> DataFrame:
 def predict_recall_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast from a card's history whether each user's latest tests will be passed."""
     return predict_recall(read_table(spark, data_dir, "pub_revlogs"))
+
+
+def recall_calibration(forecasts: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
+    """The output of `predict_recall` in equal bins of forecast, next to what really happened.
+
+    A scheduler can rely on the forecasts where ``mean_forecast`` is close to ``retention``.
+    """
+    forecast, passed = F.col("p_recall"), F.col("passed")
+    return forecasts.groupBy(F.floor(forecast * n_bins).alias("bin_no")).agg(
+        F.count("*").alias("n_tests"),
+        F.avg(forecast).alias("mean_forecast"),
+        share(passed).alias("retention"),
+        F.avg(-F.log(F.when(passed, forecast).otherwise(1 - forecast))).alias("log_loss"),
+    )
+
+
+def recall_calibration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on held-out tests whether a forecast chance of recall comes true that often."""
+    return recall_calibration(predict_recall(read_table(spark, data_dir, "pub_revlogs")))

@@ -14,6 +14,8 @@ from studylog.schemas import ATTRIBUTE_COLUMNS, CARD, DECK, REVLOG_COLUMNS, USER
 
 def number_reviews(revlogs: DataFrame, windows: Windows | None = None) -> DataFrame:
     """Replace ``row_pos``, which may have gaps, by ``review_th``, which counts from 1 per user."""
+    if "review_th" in revlogs.columns:
+        return revlogs
     windows = windows or plan_windows(revlogs, USER)
     numbered = windows.add(revlogs, USER, ["row_pos"], review_th=position())
     return numbered.select("user_id", *REVLOG_COLUMNS, "review_th")
@@ -48,5 +50,4 @@ def review_view(
     revlogs: DataFrame, cards: DataFrame, decks: DataFrame, windows: Windows | None = None
 ) -> DataFrame:
     """The view of all users in the tables. Reviews that have no ``review_th`` get it here."""
-    numbered = revlogs if "review_th" in revlogs.columns else number_reviews(revlogs, windows)
-    return attach_attributes(numbered, card_attributes(cards, decks))
+    return attach_attributes(number_reviews(revlogs, windows), card_attributes(cards, decks))

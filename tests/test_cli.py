@@ -93,6 +93,8 @@ def test_views_are_saved_as_csv(run, work):
         ("query user_summaries ~/release", 2),
         ("query cleaning_funnel ~/raw", 2),
         ("rebuild ~/raw ~/release --dry-run", 6),
+        ("compare ~/release ~/release", 0),
+        ("compare ~/release ~/nowhere", 6),
     ],
 )
 def test_a_result_can_be_written_whole(spark, run, tmp_path, command, n_rows):

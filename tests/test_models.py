@@ -254,3 +254,25 @@ def test_memory_states_forecast_each_cards_next_test(spark, sample_dir):
     baseline = log_loss(tests.passed, past.query("elapsed_days >= 1").passed.mean())
     assert len(tests) > 500
     assert log_loss(tests.passed, forecast) < 0.9 * baseline
+
+
+def test_calibration_bins_summarise_the_forecasts(spark, data_dir):
+    forecasts = recall.predict_recall_query(spark, data_dir).toPandas()
+    expected = [
+        (int(n), len(of), of.p_recall.mean(), of.passed.mean(), log_loss(of.passed, of.p_recall))
+        for n, of in forecasts.groupby(np.floor(forecasts.p_recall * 20))
+    ]
+    assert_same_rows(recall.recall_calibration_query(spark, data_dir), expected)
+
+
+def test_a_higher_retention_target_costs_more_reviews(spark, odd_dir):
+    columns = "user_id long, stability_days double, days_since_review long"
+    states = spark.createDataFrame([(1, 10.0, 12), (1, 40.0, 5), (1, 0.1, 0)], columns)
+    expected = [(1, 75, 3, 0, 1 / 30 + 1 / 120 + 1), (1, 90, 3, 1, 1 / 10 + 1 / 40 + 1)]
+    assert_same_rows(memory_states.retention_workload(states, [75, 90]), expected)
+
+    fitted = memory_states.retention_workload_query(spark, odd_dir).toPandas()
+    users = fitted.sort_values("target_percent").groupby("user_id")
+    assert set(fitted.user_id) == set(reviews_in(odd_dir).user_id)
+    assert users.reviews_per_day.is_monotonic_increasing.all()
+    assert users.n_due.is_monotonic_increasing.all()

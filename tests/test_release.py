@@ -10,9 +10,10 @@ import pytest
 
 from studylog.analytics import answers_sql
 from studylog.analytics.answers import state_transitions_query
+from studylog.audits import checksums
 from studylog.operators.lookups import MAX_NAMED_KEYS
 from studylog.plans import layout, transfer, transfer_sql, views, views_sql
-from studylog.schemas import REVLOG_COLUMNS, VIEW_COLUMNS
+from studylog.schemas import FLAT_TABLES, REVLOG_COLUMNS, VIEW_COLUMNS
 from studylog.sources.partitions import ROWS_PER_FILE_SETTING
 from studylog.sources.release import UnknownOrderError
 from studylog.sources.tables import import_release, read_published
@@ -209,3 +210,24 @@ def test_all_views_come_back_from_csv_line_by_line(spark, data_dir, set_option):
             assert line.review_th >= earlier.review_th
         else:
             assert line.line_no == 1
+
+
+def test_checksums_notice_content_and_order_but_not_layout(spark, new_release):
+    first, second = new_release("first"), new_release("second")
+    for user in (1, 2, 3, 4):
+        write_reviews(first, user, "a.parquet", [10], row_pos=[5])
+        write_reviews(first, user, "b.parquet", [20], row_pos=[90])
+    for user, durations in {1: [10, 20], 2: [20, 10], 3: [10, 21], 5: [10]}.items():
+        write_reviews(second, user, "data.parquet", durations)
+    for release, card in ((first, 1), (second, 2)):
+        twice = spark.createDataFrame([(1, card, 0, 0)] * 2, FLAT_TABLES["pub_cards"])
+        release.write("cards", twice)
+    differences = [(2, 2, 2), (3, 2, 2), (4, 2, 0), (5, 0, 1)]
+    expected = [*(("revlogs", *difference) for difference in differences), ("cards", 1, 2, 2)]
+    assert_same_rows(checksums.compare_releases(first, second), expected)
+
+
+def test_a_stored_release_has_the_checksums_of_its_tables(spark, source, odd_dir):
+    flat = checksums.partition_checksums_query(spark, odd_dir)
+    assert_same_rows(checksums.partition_checksums_query(spark, source.root), flat)
+    assert_same_rows(flat.drop("checksum"), source.partition_sizes().drop("n_files"))
