@@ -21,7 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name.startswith("pub_") and _is_release(spark, data_dir):
         rows = Release(spark, data_dir).read(name.removeprefix("pub_"))
         return rows.withColumnRenamed("review_th", "row_pos").select(*schema.names)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -115,6 +115,7 @@ def test_streams_run_until_they_have_caught_up(spark, run, stored, work):
         ("build ~/landing/revlogs ~/strict --strict", "3.revlog (corrupt)"),
         ("build ~/nowhere ~/release", "There is no folder"),
         ("copy ~/nowhere ~/release", "There is no release"),
+        ("query cleaning_funnel ~/release", "There is no table raw_reviews"),
     ],
 )
 def test_a_failure_is_explained_and_sets_the_exit_status(run, capsys, command, message):
