@@ -70,7 +70,7 @@ def user_summaries(revlogs: DataFrame) -> DataFrame:
 
 
 def user_summaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each user's volume, regularity, pace and retention."""
+    """Describe each user in one row: how much, how often, how fast and how well they study."""
     return user_summaries(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -97,7 +97,7 @@ def daily_activity(revlogs: DataFrame) -> DataFrame:
 
 
 def daily_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's daily review counts by state, time spent and trailing workload."""
+    """Lay out each user's study calendar, with the load of the past week and month."""
     return daily_activity(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -122,7 +122,7 @@ def study_streaks(revlogs: DataFrame) -> DataFrame:
 
 
 def study_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each user's unbroken runs of study days and the breaks between them."""
+    """Measure how steadily users study, as streaks of consecutive days and the pauses between."""
     return study_streaks(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -143,7 +143,7 @@ def study_sessions(raw_reviews: DataFrame) -> DataFrame:
 
 
 def study_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each user's reviews into sittings."""
+    """Reconstruct when users sat down to study, for how long, and what they got through."""
     return study_sessions(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -160,7 +160,7 @@ def hourly_breakdown(raw_reviews: DataFrame) -> DataFrame:
 
 
 def hourly_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when in their own day users study, and how well they answer then."""
+    """Spread each user's answers over the hours of their day, to find their best time to study."""
     return hourly_breakdown(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -183,7 +183,7 @@ def monthly_cohorts(raw_reviews: DataFrame) -> DataFrame:
 
 
 def monthly_cohorts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow users by their starting month to see how many keep studying."""
+    """Measure drop-off: the share of each month's newcomers who are active in later months."""
     return monthly_cohorts(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -215,5 +215,5 @@ def approx_active_counts(raw_reviews: DataFrame) -> DataFrame:
 
 
 def approx_active_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct active users and cards per month, per year and overall."""
+    """Size the audience from sketches: active users and cards by month, by year and in all."""
     return approx_active_counts(read_table(spark, data_dir, "raw_reviews"))

@@ -9,7 +9,7 @@ from studylog.operators.measures import position, previous, running_xor
 from studylog.operators.quantiles import median_by, quantile, rank_values
 from studylog.operators.windows import add_windows, plan_windows
 from studylog.schemas import CARD, USER
-from studylog.sources.scratch import stage
+from studylog.scratch import stage
 from studylog.sources.tables import read_table
 
 DURATION_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -44,7 +44,7 @@ def answer_button_counts(revlogs: DataFrame) -> DataFrame:
 
 
 def answer_button_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the answer buttons are used in each state, pooled and with users weighing alike."""
+    """Tell which buttons are pressed in which state, with and without heavy users dominating."""
     return answer_button_counts(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -60,7 +60,7 @@ def approx_duration_quantiles(revlogs: DataFrame) -> DataFrame:
 
 
 def approx_duration_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each user's typical and slow answer times per rating."""
+    """Sketch the median and the slow tail of answer times, for each user and rating."""
     return approx_duration_quantiles(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -87,7 +87,7 @@ def state_transitions(revlogs: DataFrame) -> DataFrame:
 
 
 def state_transitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how cards move between states after each rating."""
+    """Estimate the Markov chain of card states, given the rating, with the wait for each move."""
     return state_transitions(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -119,7 +119,7 @@ def interval_growth(revlogs: DataFrame) -> DataFrame:
 
 
 def interval_growth_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by what factor each user's review gaps grow after each rating."""
+    """Reveal each user's effective scheduling: how a rating stretches or shrinks the next gap."""
     return interval_growth(read_table(spark, data_dir, "pub_revlogs"))
 
 

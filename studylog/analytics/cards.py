@@ -33,7 +33,7 @@ def card_summaries(revlogs: DataFrame) -> DataFrame:
 
 
 def card_summaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reviewed card's lifetime statistics."""
+    """Condense every studied card to one row of counts, first and last ratings, and time spent."""
     return card_summaries(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -57,7 +57,7 @@ def card_histories(revlogs: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def card_histories_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each card's whole review log as one record, with the decks that hold the card."""
+    """Pack each card's reviews into ordered lists, the shape that sequence models take."""
     return card_histories(*read_tables(spark, data_dir, "pub_revlogs", "pub_cards"))
 
 
@@ -90,7 +90,7 @@ def hardest_cards(revlogs: DataFrame, cards: DataFrame, count: int = HARDEST_PER
 
 
 def hardest_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten existing cards that each user forgets most often."""
+    """Pick each user's ten most troublesome cards, as candidates for rewriting or suspending."""
     return hardest_cards(*read_tables(spark, data_dir, "pub_revlogs", "pub_cards"))
 
 
@@ -118,5 +118,5 @@ def shared_card_difficulty(raw_reviews: DataFrame) -> DataFrame:
 
 
 def shared_card_difficulty_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how hard the cards of ready-made packs are across the users who study them."""
+    """Rate the cards that several users share by how often those users fail them."""
     return shared_card_difficulty(read_table(spark, data_dir, "raw_reviews"))

@@ -44,7 +44,7 @@ def deck_summaries(revlogs: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def deck_summaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size, progress, effort and retention of each deck."""
+    """Show for each deck how much of it has been studied, at what cost, and with what success."""
     return deck_summaries(*read_tables(spark, data_dir, "pub_revlogs", "pub_cards"))
 
 
@@ -74,14 +74,14 @@ def preset_summaries(revlogs: DataFrame, cards: DataFrame, decks: DataFrame) ->
 
 
 def preset_summaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare workload and retention under each preset with the user's overall retention."""
+    """Tell whether a user does better or worse than usual under each of their presets."""
     return preset_summaries(**read_published(spark, data_dir))
 
 
 def deck_ancestry(decks: DataFrame) -> DataFrame:
     """Each deck's root, depth and path from the root; all null for a deck in or below a cycle."""
     path = F.when(~F.col("cyclic"), F.reverse("lineage"))
-    return deck_lineage(decks).select(
+    return deck_lineage(decks, trace_cycles=False).select(
         *DECK,
         F.get(path, 0).alias("root_id"),
         (F.array_size(path) - 1).cast("long").alias("depth"),
@@ -91,7 +91,7 @@ def deck_ancestry(decks: DataFrame) -> DataFrame:
 
 
 def deck_ancestry_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each deck's root, depth and full path, and expose broken hierarchies."""
+    """Trace every deck up to its top-level deck, and flag those whose parents form a loop."""
     return deck_ancestry(read_table(spark, data_dir, "pub_decks"))
 
 
@@ -102,7 +102,7 @@ def deck_subtree_totals(revlogs: DataFrame, cards: DataFrame, decks: DataFrame)
     Only cards listed in several decks climb one by one, so that each ancestor counts them once.
     """
     amounts = ("n_cards", "n_reviews", "total_ms")
-    lineage = deck_lineage(decks)
+    lineage = deck_lineage(decks, trace_cycles=True)
     ancestor = F.explode("lineage").alias("deck_id")
     listed = (
         cards.groupBy(*CARD)
@@ -128,7 +128,7 @@ def deck_subtree_totals(revlogs: DataFrame, cards: DataFrame, decks: DataFrame)
 
 
 def deck_subtree_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll cards, reviews and study time up the deck tree."""
+    """Total each deck's cards, reviews and time together with those of all its subdecks."""
     return deck_subtree_totals(**read_published(spark, data_dir))
 
 
@@ -164,5 +164,5 @@ def linked_deck_groups(cards: DataFrame) -> DataFrame:
 
 
 def linked_deck_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the decks that share notes, and so cannot be studied or analysed apart."""
+    """Find the sets of decks that are not independent, because sibling cards tie them together."""
     return linked_deck_groups(read_table(spark, data_dir, "pub_cards"))

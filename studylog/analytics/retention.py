@@ -51,7 +51,7 @@ def true_retention(revlogs: DataFrame) -> DataFrame:
 
 
 def true_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's passed and failed tests of young and mature cards over recent periods."""
+    """Report recent test results per user, from today to all time, for short and long gaps."""
     return true_retention(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -77,7 +77,7 @@ def forgetting_curve(revlogs: DataFrame) -> DataFrame:
 
 
 def forgetting_curve_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure recall against the gap, separately for a card's first, second and later tests."""
+    """Chart how recall fades as the gap grows, and how that changes with each further test."""
     return forgetting_curve(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -104,7 +104,7 @@ def first_rating_retention(revlogs: DataFrame) -> DataFrame:
 
 
 def first_rating_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how a card's first rating and early repetitions bear on its first test."""
+    """Tell how well the way a card was first learned foretells its first real test."""
     return first_rating_retention(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -137,7 +137,7 @@ def time_to_first_lapse(revlogs: DataFrame) -> DataFrame:
 
 
 def time_to_first_lapse_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long cards last before they are first forgotten, by first rating."""
+    """Draw survival curves of cards up to their first lapse, one for each first rating."""
     return time_to_first_lapse(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -179,5 +179,5 @@ def sibling_interference(revlogs: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def sibling_interference_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether recently seeing another card of the same note changes recall."""
+    """Check whether a test goes better when a sibling card has just given the answer away."""
     return sibling_interference(*read_tables(spark, data_dir, "pub_revlogs", "pub_cards"))

@@ -48,7 +48,7 @@ def future_due(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
 
 
 def future_due_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cards that fall due on each day around a user's export, backlog included."""
+    """Lay out each user's overdue and upcoming cards by day, as of the moment of the export."""
     return future_due(*read_tables(spark, data_dir, "raw_reviews", "raw_cards"))
 
 
@@ -73,7 +73,7 @@ def card_maturity_counts(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFr
 
 
 def card_maturity_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each user's collection down into new, learning, young and mature cards."""
+    """Show how far along each user's cards are, from never studied to mature."""
     return card_maturity_counts(*read_tables(spark, data_dir, "raw_reviews", "raw_cards"))
 
 
@@ -104,7 +104,7 @@ def review_lateness(raw_reviews: DataFrame) -> DataFrame:
 
 
 def review_lateness_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare when reviews happened with when they were due, and what lateness costs in recall."""
+    """Tell how punctually users review, and how their recall fares when they are early or late."""
     return review_lateness(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -137,5 +137,5 @@ def score_scheduler(raw_reviews: DataFrame) -> DataFrame:
 
 
 def score_scheduler_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the logged schedule as a recall forecast: the baseline a learned model must beat."""
+    """Rate per user how well the application's own intervals foretell passes and lapses."""
     return score_scheduler(read_table(spark, data_dir, "raw_reviews"))

@@ -45,7 +45,7 @@ def label_learning_sequences(raw_reviews: DataFrame) -> DataFrame:
 
 
 def label_learning_sequences_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every valid review with its place in its card and its learning sequence."""
+    """Explain the fate of each valid review: its card's starts, and whether it is published."""
     return label_learning_sequences(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -71,7 +71,7 @@ def cleaning_funnel(raw_reviews: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw review: how many each cleaning rule drops, per user."""
+    """Show per user where entries are lost between the export and the review table."""
     return cleaning_funnel(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -100,5 +100,5 @@ def learning_episodes(raw_reviews: DataFrame) -> DataFrame:
 
 
 def learning_episodes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each time a card was learned afresh, to show what history the build discards."""
+    """Summarise every attempt at learning a card, including those that a reset made obsolete."""
     return learning_episodes(read_table(spark, data_dir, "raw_reviews"))

@@ -9,8 +9,8 @@ from studylog.functions.paths import is_delivery
 from studylog.operators.measures import previous
 from studylog.operators.windows import Windows, add_windows, plan_windows
 from studylog.schemas import RAW_CARD, USER
+from studylog.scratch import stage
 from studylog.sources.exports import decode_pages, is_usable
-from studylog.sources.scratch import stage
 from studylog.sources.tables import read_export_files, read_table
 
 _CHANGE_NAMES = {"revlogs": "reviews", "cards": "cards", "decks": "decks"}
@@ -46,7 +46,7 @@ def audit_export_order(raw_reviews: DataFrame) -> DataFrame:
 
 
 def audit_export_order_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that exports are grouped by card and in time order within a card."""
+    """Flag the users whose review list is so disordered that their gaps cannot be trusted."""
     return audit_export_order(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -74,7 +74,7 @@ def interval_chain_breaks(raw_reviews: DataFrame) -> DataFrame:
 
 
 def interval_chain_breaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find entries whose previous interval does not continue from the card's entry before."""
+    """Point to holes in card histories, where one entry's wait does not lead on to the next."""
     return interval_chain_breaks(read_table(spark, data_dir, "raw_reviews"))
 
 
@@ -128,5 +128,5 @@ def _item_keys() -> Column:
 
 
 def export_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each re-export with the user's export before it: what was added and what was lost."""
+    """Count what appeared and vanished between a user's successive exports, to catch data loss."""
     return export_changes(read_export_files(spark, data_dir))

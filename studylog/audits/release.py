@@ -63,7 +63,7 @@ def audit_references(revlogs: DataFrame, cards: DataFrame, decks: DataFrame) ->
 
 
 def audit_references_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's published rows, broken links and repeated keys."""
+    """Check per user that reviews, cards and decks join cleanly, without orphans or repeats."""
     return audit_references(**read_published(spark, data_dir))
 
 
@@ -102,7 +102,7 @@ def audit_published_revlogs(revlogs: DataFrame) -> DataFrame:
 
 
 def audit_published_revlogs_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a published review table against the invariants that its readers rely on."""
+    """Pass or fail each user's published reviews on their starts, gaps, ratings and day order."""
     return audit_published_revlogs(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -122,7 +122,7 @@ def elapsed_corrections(revlogs: DataFrame) -> DataFrame:
 
 
 def elapsed_corrections_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published reviews whose day gap was measured against the wrong review."""
+    """List the fixes that would make every published day gap refer to the review's own card."""
     return elapsed_corrections(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -159,5 +159,5 @@ def plan_rebuild(raw: RawTables, published: Mapping[str, DataFrame]) -> DataFram
 
 
 def plan_rebuild_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry-run a rebuild: show which partitions would be added, replaced, kept or left stale."""
+    """Preview the effect of a rebuild on each partition, without writing anything."""
     return plan_rebuild(read_raw(spark, data_dir), read_published(spark, data_dir))

@@ -1,4 +1,6 @@
-"""Mergeable sketches for counting distinct values."""
+"""Mergeable sketches of bounded size, for distinct counts and quantiles."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,9 @@ from pyspark.sql import functions as F
 # HyperLogLog with 2**14 registers: 16 kB per sketch, and a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
+# A KLL sketch of this width holds about 400 kB, and misplaces a quantile by 0.02% of the rows.
+_QUANTILE_WIDTH = 16_384
+
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate: a sketch of the distinct values of an integer."""
@@ -15,3 +20,9 @@ def distinct_sketch(value: Column | str) -> Column:
 def distinct_estimate(sketch: Column) -> Column:
     """The number of distinct values that went into a sketch, estimated."""
     return F.hll_sketch_estimate(sketch)
+
+
+def quantile_estimates(value: Column | str, levels: Iterable[float]) -> Column:
+    """Aggregate: for each level, a value that occurs near it. Null if there are no values."""
+    sketch = F.kll_sketch_agg_bigint(value, _QUANTILE_WIDTH)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(levels))))

@@ -18,7 +18,7 @@ from studylog.functions.memory import clamp, sigmoid
 from studylog.operators.sequences import valid_reviews
 from studylog.operators.stacking import stack_tables
 from studylog.schemas import RAW_CARD
-from studylog.sources.scratch import stage, stage_and_measure
+from studylog.scratch import stage, stage_and_measure
 from studylog.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -83,6 +83,7 @@ def fit_ability_difficulty(raw_reviews: DataFrame, tolerance: float = TOLERANCE)
         sums[side] = measured["estimates"], measured["subjects"]
         if len(sums) == len(_SIDES):
             estimates, subjects = map(sum, zip(*sums.values()))
+            leftover += abs(estimates / subjects - centre)
             centre = estimates / subjects
     else:
         logger.warning("Abilities and difficulties may still be off by %.3f.", error_bound)
@@ -123,5 +124,5 @@ def _newton_update(
 
 
 def fit_ability_difficulty_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate users' prior knowledge from the difficulty of shared cards, using first answers."""
+    """Put users and shared cards on one scale, to tell a hard card from an unprepared user."""
     return fit_ability_difficulty(read_table(spark, data_dir, "raw_reviews"))

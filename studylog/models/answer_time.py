@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studylog.models.history import with_holdout
 from studylog.operators.windows import plan_windows
 from studylog.schemas import USER
-from studylog.sources.scratch import stage
+from studylog.scratch import stage
 from studylog.sources.tables import read_table
 
 _ANSWER_KIND = ["state", "rating"]
@@ -51,5 +51,5 @@ def predict_answer_time(revlogs: DataFrame) -> DataFrame:
 
 
 def predict_answer_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how long an answer takes, given the user and the rating, to cost future study."""
+    """Predict the time taken by each user's latest answers, as a basis for planning study time."""
     return predict_answer_time(read_table(spark, data_dir, "pub_revlogs"))

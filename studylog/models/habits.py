@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.functions.arithmetic import ratio_of_sums, totals
+from studylog.scratch import stage
 from studylog.session import run_together
-from studylog.sources.scratch import stage
 from studylog.sources.tables import read_table
 
 N_CLUSTERS = 4
@@ -100,5 +100,5 @@ def _fill_empty_clusters(members: DataFrame, n_clusters: int) -> DataFrame:
 
 
 def cluster_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users into four kinds of study habit."""
+    """Segment users into four groups by their choice of buttons, speed and regularity."""
     return cluster_users(read_table(spark, data_dir, "pub_revlogs"))

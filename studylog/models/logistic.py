@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylog.functions.memory import sigmoid
+from studylog.scratch import stage_and_measure
 from studylog.session import ship_with_tasks
-from studylog.sources.scratch import stage_and_measure
 
 ship_with_tasks(__name__)
 logger = logging.getLogger(__name__)

@@ -28,7 +28,7 @@ from studylog.models.logistic import fit_logistic_by_group, weighted_sum
 from studylog.operators.stacking import union_all
 from studylog.operators.windows import plan_windows
 from studylog.schemas import CARD
-from studylog.sources.scratch import stage
+from studylog.scratch import stage
 from studylog.sources.tables import read_table
 
 # Where the fit over all users starts, and all that is known if there are no tests.
@@ -116,7 +116,7 @@ def _difficulty() -> Column:
 
 
 def fit_memory_states_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a memory model per user, and give each card's stability, difficulty and recall."""
+    """Estimate how firmly each card is known today, from a memory model fitted to its user."""
     return fit_memory_states(read_table(spark, data_dir, "pub_revlogs"))
 
 

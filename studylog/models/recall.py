@@ -12,7 +12,7 @@ from studylog.models.logistic import INTERCEPT, fit_logistic
 from studylog.operators.stacking import small_table
 from studylog.operators.windows import Windows, plan_windows
 from studylog.schemas import CARD, USER
-from studylog.sources.scratch import stage
+from studylog.scratch import stage
 from studylog.sources.tables import read_table
 
 CALIBRATION_BINS = 20
@@ -67,7 +67,7 @@ def _most_likely_log_stability() -> Column:
 
 
 def fit_forgetting_curves_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one forgetting curve per user, to compare how long their memories last."""
+    """Give each user one number for their memory: the days until recall falls to 90%."""
     return fit_forgetting_curves(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -92,7 +92,7 @@ def fit_recall_model(revlogs: DataFrame) -> DataFrame:
 
 
 def fit_recall_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn over all users how the gap and a card's earlier results bear on recall."""
+    """Quantify, across all users, what a longer gap and a card's track record do to recall."""
     return fit_recall_model(read_table(spark, data_dir, "pub_revlogs"))
 
 
@@ -133,7 +133,7 @@ def predict_recall(revlogs: DataFrame) -> DataFrame:
 
 
 def predict_recall_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast from a card's history whether each user's latest tests will be passed."""
+    """Give the chance of passing each user's most recent tests, learned from the earlier ones."""
     return predict_recall(read_table(spark, data_dir, "pub_revlogs"))
 
 

@@ -8,21 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylog.schemas import DECK
-from studylog.sources.scratch import stage, stage_and_measure
+from studylog.scratch import stage, stage_and_measure
 
 
-def deck_lineage(decks: DataFrame) -> DataFrame:
+def deck_lineage(decks: DataFrame, *, trace_cycles: bool) -> DataFrame:
     """One row per deck with its ``lineage``: itself, then every deck above it, each once.
 
     If a deck is listed twice, its smallest parent counts. A deck whose parent is not listed is a
-    root. ``cyclic`` is true when following parents runs into a cycle instead of a root.
+    root. ``cyclic`` is true when following parents runs into a cycle instead of a root. The lineage
+    of such a deck is complete only with ``trace_cycles``, which costs as much as the cycle is long.
     """
     links = decks.groupBy(*DECK).agg(F.min("parent_id").alias("next_id"))
     paths = links.select("*", F.array("deck_id").alias("lineage"), F.lit(False).alias("cyclic"))
+    is_rooted = F.col("next_id").isNull() & ~F.col("cyclic")
+    n_rooted = 0
     while True:
-        paths, measured = stage_and_measure(_double_paths(paths), n_open=F.count("next_id"))
-        if not measured["n_open"]:
-            return paths.drop("next_id")
+        paths, found = stage_and_measure(
+            _double_paths(paths), n_open=F.count("next_id"), n_rooted=F.count_if(is_rooted)
+        )
+        # Depths have no gaps, so once a pass leads no further deck to a root, none ever will.
+        if not found.n_open or (found.n_rooted == n_rooted and not trace_cycles):
+            return paths.withColumn("cyclic", ~is_rooted).drop("next_id")
+        n_rooted = found.n_rooted
 
 
 def _double_paths(paths: DataFrame) -> DataFrame:

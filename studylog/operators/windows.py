@@ -15,8 +15,8 @@ from studylog.operators.measures import Measure
 from studylog.operators.slices import SAMPLING_SEED, Cuts, add_by_slice, find_cuts
 from studylog.operators.stacking import union_all
 from studylog.schemas import USER
+from studylog.scratch import stage
 from studylog.session import core_count, shuffle_partitions
-from studylog.sources.scratch import stage
 
 # Session setting that fixes the size of a hot group instead of deriving it from the cluster.
 HOT_GROUP_SETTING = "spark.studylog.hotGroupRows"
@@ -59,8 +59,9 @@ class Windows:
     ) -> DataFrame:
         """Add one column per measure, taken within ``keys`` in ascending ``order``.
 
-        The order must be free of ties within a group. With hot groups ``rows`` is read up to
-        three times, so pass it through `settle` first if it is costly or not repeatable.
+        The order must be free of ties within a group, and a group with a null key is never split.
+        With hot groups ``rows`` is read up to three times, so pass it through `settle` first if it
+        is costly or not repeatable.
         """
         if self.has_hot_groups:
             layout = (tuple(keys), tuple(order))

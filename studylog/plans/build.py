@@ -14,10 +14,10 @@ from studylog.operators.stacking import union_all
 from studylog.operators.views import number_reviews
 from studylog.operators.windows import Windows, plan_by_user
 from studylog.schemas import TABLES
+from studylog.scratch import checkpoint, scratch_scope
 from studylog.session import run_together
 from studylog.sources.exports import RawTables
 from studylog.sources.release import Release
-from studylog.sources.scratch import checkpoint, scratch_scope
 from studylog.sources.tables import import_release, read_published, read_raw, scratch_release
 
 
@@ -80,7 +80,7 @@ def build_decks_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_id_dictionary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the code that a build gives to every raw card, note, deck and preset id."""
+    """Show which code each raw card, note, deck and preset id gets, to trace a published row."""
     return id_dictionary(*read_raw(spark, data_dir))
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from studylog import folders
 from studylog.functions.paths import FIRST_DELIVERY_FOLDER, is_first_delivery, user_id_from_path
 from studylog.operators.stacking import stack_tables
 from studylog.schemas import FLAT_TABLES
+from studylog.scratch import checkpoint, scratch_path, scratch_scope, stage
 from studylog.session import run_together
-from studylog.sources import folders
 from studylog.sources.batch_log import BatchLog
 from studylog.sources.exports import (
     check_files,
@@ -19,7 +20,6 @@ from studylog.sources.exports import (
     unnest,
 )
 from studylog.sources.files import write_files
-from studylog.sources.scratch import checkpoint, scratch_path, scratch_scope, stage
 from studylog.sources.tables import read_export_files, read_table
 
 RAW_TABLE_OF_LIST = {"revlogs": "raw_reviews", "cards": "raw_cards", "decks": "raw_decks"}
@@ -96,17 +96,17 @@ def attach_user_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every landed file whether a build can use it, and if not, why."""
+    """Give every landed file a status, so that faulty exports surface before a build does."""
     return validate_exports(read_export_files(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def decode_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every usable export into one nested record."""
+    """Parse each usable payload into a record, for looking at an export as it was delivered."""
     return decode_exports(read_export_files(spark, data_dir))
 
 
 def unnest_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all usable exports as three flat raw tables, and return every stored entry."""
+    """Flatten the exports into raw review, card and deck tables, and return what was stored."""
     tables = unnest_exports(read_export_files(spark, data_dir), scratch_path(spark, "raw"))
     entries = stack_tables(tables, label="list_name")
     first = ["file_path", "list_name", "pos", "user_id"]

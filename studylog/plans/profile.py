@@ -5,19 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylog.functions.sketches import distinct_estimate, distinct_sketch
+from studylog.functions.sketches import distinct_estimate, distinct_sketch, quantile_estimates
 from studylog.operators.profiles import QUARTILES, STATISTICS, count_column_values, describe_counts
 from studylog.operators.stacking import stack_tables, union_all
 from studylog.operators.windows import plan_windows
 from studylog.schemas import PUBLISHED_COLUMNS
+from studylog.scratch import stage
 from studylog.session import run_together
 from studylog.sources.release import Release
-from studylog.sources.scratch import stage
 from studylog.sources.tables import open_release, read_published, read_table
 
-# An estimated quartile is off by at most one in this many rows.
-QUARTILE_ACCURACY = 5_000
-
 
 def table_shape(table: str, rows: DataFrame) -> DataFrame:
     """One row with a table's ``n_rows`` and ``n_columns``."""
@@ -66,7 +63,7 @@ def _sketch_columns(table: str, rows: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_values"),
             F.min(name).alias("min_value"),
-            F.percentile_approx(name, list(QUARTILES.values()), QUARTILE_ACCURACY).alias("cuts"),
+            quantile_estimates(name, QUARTILES.values()).alias("cuts"),
             F.max(name).alias("max_value"),
             distinct_estimate(distinct_sketch(name)).alias("n_distinct"),
         )
@@ -92,10 +89,10 @@ def describe_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the shape and exact summary statistics of the three tables of the stored release."""
+    """Describe a stored release exactly: table sizes, and each column's moments and quartiles."""
     return profile_dataset(open_release(spark, data_dir))
 
 
 def approx_profile_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the published tables cheaply, with estimated quartiles and distinct counts."""
+    """Describe the published tables from sketches, when exact quartiles would cost too much."""
     return approx_profile_dataset(read_published(spark, data_dir))

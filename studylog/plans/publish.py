@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylog import folders
 from studylog.functions.arithmetic import total
 from studylog.functions.entries import is_valid_learning
 from studylog.functions.paths import (
@@ -37,8 +38,8 @@ from studylog.operators.windows import plan_from_sizes
 from studylog.plans.build import write_table
 from studylog.plans.landing import quarantine, restore_first_delivery
 from studylog.schemas import TABLES, USER
+from studylog.scratch import scratch_scope, stage, stage_and_measure
 from studylog.session import run_together
-from studylog.sources import folders
 from studylog.sources.batch_log import BatchLog, UpsertTable
 from studylog.sources.exports import (
     FAULTS,
@@ -51,7 +52,6 @@ from studylog.sources.exports import (
 )
 from studylog.sources.files import read_files
 from studylog.sources.release import Release
-from studylog.sources.scratch import scratch_scope, stage, stage_and_measure
 from studylog.sources.tables import read_export_files, scratch_release
 from studylog.sources.wire import LIST_SIZES
 

@@ -5,14 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studylog.folders import qualify
 from studylog.operators.stacking import stack_tables
 from studylog.schemas import TABLES
+from studylog.scratch import checkpoint
 from studylog.session import run_together
 from studylog.sources.batch_log import BatchLog
 from studylog.sources.files import copy_files, list_tree
-from studylog.sources.folders import qualify
 from studylog.sources.release import Release
-from studylog.sources.scratch import checkpoint
 from studylog.sources.tables import import_release, read_table, scratch_release
 
 # The sample that newcomers are pointed to: the reviews of the first ten users.

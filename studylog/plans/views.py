@@ -8,10 +8,10 @@ from studylog.operators.profiles import count_column_values, describe_counts
 from studylog.operators.views import first_reviews, review_view
 from studylog.operators.windows import Windows, plan_by_user
 from studylog.schemas import USER, VIEW_COLUMNS
+from studylog.scratch import scratch_path
 from studylog.session import run_together
 from studylog.sources.csv_files import read_user_csv, write_user_csv
 from studylog.sources.release import Release
-from studylog.sources.scratch import scratch_path
 from studylog.sources.tables import open_release, read_published
 
 PREVIEW_ROWS = 5
@@ -77,23 +77,23 @@ def _describe(view: DataFrame, windows: Windows) -> DataFrame:
 
 
 def preview_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every user's first five reviews with their card and deck attributes."""
+    """Give a quick look at a release: each user's five earliest reviews, joined to their cards."""
     return preview_reviews(**read_published(spark, data_dir))
 
 
 def describe_joined_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every user's joined review view, column by column."""
+    """Compute exact statistics of the joined view per user, to spot users with unusual data."""
     return describe_joined(**read_published(spark, data_dir))
 
 
 def export_review_views_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every user's joined view as a CSV file, and return the lines read back."""
+    """Save the joined view as one CSV file per user, and return the lines read back."""
     path = scratch_path(spark, "views")
     export_review_views(**read_published(spark, data_dir), path=path)
     return read_user_csv(spark, path, VIEW_COLUMNS)
 
 
 def user_review_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join, preview, profile and save the example user's reviews, and return the joined view."""
+    """Make the CSV, preview and statistics of example user 42, and return that user's view."""
     release = open_release(spark, data_dir)
     return user_review_view(release, EXAMPLE_USER, scratch_path(spark, "report")).view

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from studylog.sources.folders import TemporaryFolder
+from studylog.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

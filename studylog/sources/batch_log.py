@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studylog import folders
 from studylog.operators.stacking import empty_table
-from studylog.sources import folders
 
 
 @dataclass(frozen=True)

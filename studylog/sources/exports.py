@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studylog import folders
 from studylog.functions.paths import folder_of_file, has_export_suffix, user_id_from_path
 from studylog.schemas import TABLES
-from studylog.sources import folders
 from studylog.sources.files import MAX_PAYLOAD_BYTES, list_folder, list_tree, read_files
 from studylog.sources.wire import LIST_SIZES, decode_payloads
 

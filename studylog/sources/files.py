@@ -18,8 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylog.folders import qualify
 from studylog.session import ship_with_tasks, shuffle_partitions
-from studylog.sources.folders import qualify
 
 ship_with_tasks(__name__)
 
@@ -143,12 +143,19 @@ def _list_each(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
             for folder in folders.to_pylist():
                 selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
                 for found in batched(store.get_file_info(selector), _BATCH_ROWS):
-                    rows = [(info.path, info.is_file, info.size, info.mtime) for info in found]
-                    yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
+                    yield pa.record_batch(list(zip(*map(_listing_row, found))), schema=_LISTING)
 
     return entries.mapInArrow(descend, _LISTING_DDL)
 
 
+def _listing_row(info: fs.FileInfo) -> tuple:
+    try:
+        path = info.path
+    except UnicodeDecodeError as error:
+        path = error.object.decode(errors="backslashreplace")
+    return path, info.is_file, info.size, info.mtime
+
+
 def _read_or_none(store: fs.FileSystem, path: str) -> bytes | None:
     try:
         with store.open_input_file(path) as file:

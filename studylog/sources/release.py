@@ -6,11 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylog import folders
 from studylog.operators.lookups import MAX_NAMED_KEYS, few_values, is_among
 from studylog.operators.stacking import empty_table, stack_tables
 from studylog.schemas import PUBLISHED_COLUMNS, REVLOG_COLUMNS, TABLES, longs
 from studylog.session import run_together
-from studylog.sources import folders
 from studylog.sources.partitions import user_partition_reader, user_partition_writer
 
 DATA_SUFFIX = ".parquet"

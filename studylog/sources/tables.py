@@ -7,12 +7,12 @@ release also counts as one: its tables then stand in for ``pub_revlogs``, ``pub_
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylog import folders
 from studylog.schemas import FLAT_TABLES, TABLES
+from studylog.scratch import scratch_path
 from studylog.session import core_count
-from studylog.sources import folders
 from studylog.sources.exports import RawTables
 from studylog.sources.release import Release
-from studylog.sources.scratch import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

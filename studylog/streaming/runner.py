@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from studylog.schemas import FLAT_TABLES
+from studylog.scratch import LARGE_ROW_OPTIONS, scratch_path, scratch_scope
 from studylog.session import core_count, shuffle_partitions, temporary_defaults
-from studylog.sources.scratch import LARGE_ROW_OPTIONS, scratch_path, scratch_scope
 from studylog.sources.tables import read_table
 
 REPLAY_BATCHES = 3

@@ -11,8 +11,8 @@ from studylog.operators.sequences import valid_reviews
 from studylog.operators.sessions import merge_spans, number_sessions, slot_spans
 from studylog.operators.stacking import union_all
 from studylog.schemas import RAW_CARD, REVLOG_COLUMNS
+from studylog.scratch import scratch_path, stage
 from studylog.sources.batch_log import BatchLog, UpsertTable
-from studylog.sources.scratch import scratch_path, stage
 from studylog.streaming.runner import replay_table, start_batches
 
 _DAY_AND_KIND = ("review_date", "review_kind")

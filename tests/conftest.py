@@ -14,10 +14,8 @@ pytest.register_assert_rewrite("tests.support.comparison")
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC exposes any date that depends on the session. The JVM's quick compiler
-    # alone suits many short jobs.
+    # A zone far from UTC exposes any date that depends on the session.
     settings = {
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
@@ -31,15 +29,18 @@ def spark():
 @pytest.fixture
 def set_option(spark):
     """A function that sets a session option for the length of one test."""
-    keys = []
+    originals = {}
 
     def set_option(key, value):
-        keys.append(key)
+        originals.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield set_option
-    for key in keys:
-        spark.conf.unset(key)
+    for key, original in originals.items():
+        if original is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, original)
 
 
 @pytest.fixture

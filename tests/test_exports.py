@@ -1,5 +1,6 @@
 """Reading, checking, decoding and comparing export files."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -118,6 +119,12 @@ def test_a_folder_is_read_with_its_empty_hidden_and_unreadable_files(spark, tmp_
     assert read(recursive=True) == top | below
 
 
+def test_a_name_in_a_foreign_encoding_is_rejected_and_stops_nothing(spark, tmp_path):
+    (tmp_path / os.fsdecode(b"caf\xe9.revlog")).write_bytes(b"")
+    report = check_files(read_export_folder(spark, str(tmp_path)))
+    assert report.select("file_path", "status").collect() == [(r"caf\xe9.revlog", "bad_name")]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_export_folder(spark, str(tmp_path / "absent"))

@@ -23,6 +23,12 @@ def test_a_deep_chain_resolves_and_a_long_cycle_is_recognised(spark):
     assert_same_rows(deck_ancestry(decks), expected)
 
 
+def test_a_huge_cycle_is_recognised_without_being_walked(spark):
+    size = 200_000
+    ring = spark.range(size).selectExpr("1L user_id", "id deck_id", f"(id + 1) % {size} parent_id")
+    assert deck_ancestry(ring).groupBy("cyclic", "depth").count().collect() == [(True, None, size)]
+
+
 def test_a_long_chain_of_notes_and_a_note_in_every_deck_each_form_one_group(spark):
     decks = random.Random(2).sample(range(500), 500)
     chained = [(1, 0, note, deck) for note in range(499) for deck in decks[note : note + 2]]

@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from studylog import scratch
 from studylog.operators.lookups import MAX_NAMED_KEYS, matching_rows
 from studylog.session import run_together
-from studylog.sources import scratch
 from studylog.sources.batch_log import BatchLog, UpsertTable
 from tests.support.comparison import assert_same_rows
 

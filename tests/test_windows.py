@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from studylog.operators import measures
 from studylog.operators.quantiles import quantile, rank_values
+from studylog.operators.views import review_view
 from studylog.operators.windows import HOT_GROUP_SETTING, add_windows, plan_windows
 from tests.support.comparison import assert_same_rows
 from tests.support.storage import physical_plan
@@ -94,6 +95,21 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, set_opti
     assert max(task.n_rows for task in tasks) < 30_000
 
 
+def test_the_view_join_lets_spark_split_a_hot_card(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    set_option("spark.sql.shuffle.partitions", 32)
+    reviews = spark.range(300_000).selectExpr(
+        "1L user_id", "if(id % 3 = 0, 0, id % 1000) card_id", "xxhash64(id) review_th"
+    )
+    cards = spark.range(1000).selectExpr("1L user_id", "id card_id", "id note_id", "0L deck_id")
+    decks = spark.range(1).selectExpr("1L user_id", "id deck_id", "9L parent_id", "0L preset_id")
+    view = review_view(reviews, cards, decks).agg(F.count("preset_id"), F.max("review_th"))
+    assert view.collect()[0][0] == 300_000
+    assert "skew=true" in physical_plan(view)
+
+
 def test_without_hot_groups_a_window_is_one_shuffle_and_no_join(event_table):
     plan = physical_plan(add_windows(event_table, ["key"], ["place"], number=measures.position()))
     assert plan.count("Exchange") == 1
