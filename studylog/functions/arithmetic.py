@@ -14,6 +14,16 @@ def divide_down(value: Column, divisor: int) -> Column:
     return divide_toward_zero(value - F.pmod(value, F.lit(divisor)), divisor)
 
 
+def whole_units_between(start: Column, end: Column, unit: int, start_scale: int = 1) -> Column:
+    """``(end - start * start_scale) / unit``, truncated toward zero.
+
+    A difference too large for 64 bits is taken in decimals, so one absurd time cannot fail a job.
+    """
+    narrow = F.try_subtract(end, F.try_multiply(start, F.lit(start_scale)))
+    wide = end - start.cast("decimal(20, 0)") * start_scale
+    return F.coalesce(divide_toward_zero(narrow, unit), divide_toward_zero(wide, unit))
+
+
 def power_of_two_floor(value: Column) -> Column:
     """The greatest power of two that does not exceed a positive integer."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(value)) - 1)

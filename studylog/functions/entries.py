@@ -7,7 +7,7 @@ seconds, at which the user's day rolls over. Nothing here depends on the session
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studylog.functions.arithmetic import divide_down, divide_toward_zero
+from studylog.functions.arithmetic import divide_down, whole_units_between
 
 SECOND_MS = 1_000
 HOUR_MS = 3_600_000
@@ -70,7 +70,7 @@ def rollover_day() -> Column:
 
     Published days truncate toward zero, so day 0 stretches to both sides of the rollover.
     """
-    return divide_toward_zero(since_rollover_ms(), DAY_MS)
+    return whole_units_between(F.col("next_day_at"), F.col("id"), DAY_MS, start_scale=SECOND_MS)
 
 
 def utc_date() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylog.functions.memory import sigmoid
+from studylog.operators.stacking import union_all
 from studylog.scratch import stage_and_measure
 from studylog.session import ship_with_tasks
 
@@ -80,46 +81,49 @@ def fit_logistic_by_group(
         features: The feature columns; include a constant one for an intercept.
         prior: The weights to start from and to shrink toward.
         prior_strength: The weight of half the squared distance from the prior.
-        tolerance: Stop after a step that moves no weight by more than this. What error is left
-            then is about its square.
+        tolerance: A group is done after a step that moves none of its weights by more than this.
+            What error is left then is about its square.
     """
-    start = F.lit([float(weight) for weight in prior])
-    chance, n_cases = F.col("chance"), F.col("n_cases")
-    surprise, spread = F.col("surprise"), F.col("spread")
-    newton_step = F.pandas_udf(_newton_steps, "array<double>")
+    current, done = cases.withColumn("weights", F.lit([float(w) for w in prior])), []
+    is_moving = F.exists("step", lambda step: F.abs(step) > tolerance)
+    for _ in range(_MAX_NEWTON_STEPS):
+        groups, measured = stage_and_measure(
+            _improve_weights(current, key, features, prior, prior_strength),
+            n_moving=F.count_if(is_moving),
+        )
+        moving = groups.where(is_moving).select(key, "weights")
+        done.append(groups.where(~is_moving).select(key, "weights"))
+        if not measured.n_moving:
+            return union_all(done)
+        current = cases.join(moving, key)
+    logger.warning("The weights of %d group(s) have not settled.", measured.n_moving)
+    return union_all([*done, moving])
+
+
+def _improve_weights(
+    cases: DataFrame, key: str, features: Sequence[str], prior: Sequence[float], strength: float
+) -> DataFrame:
+    """Per group, a Newton ``step`` from the cases' ``weights``, and the weights after it."""
+    chance, places = F.col("chance"), range(len(features))
+    weights = [F.max(F.col("weights")[i]) for i in places]
+    values = [F.col(name) for name in features]
     gradient = [
-        F.sum(surprise * F.col(name)) + prior_strength * (start[i] - F.max(F.col("weights")[i]))
-        for i, name in enumerate(features)
+        F.sum(F.col("surprise") * values[i]) + strength * (prior[i] - weights[i]) for i in places
     ]
     curvature = [
-        F.sum(spread * F.col(features[i]) * F.col(features[j])) + prior_strength * (i == j)
-        for i in range(len(features))
+        F.sum(F.col("spread") * values[i] * values[j]) + (strength if i == j else 0.0)
+        for i in places
         for j in range(i + 1)
     ]
-
-    current = cases.withColumn("weights", start)
-    for _ in range(_MAX_NEWTON_STEPS):
-        groups = (
-            current.withColumn("chance", sigmoid(F.col("offset") + weighted_sum(features)))
-            .withColumn("surprise", F.col("n_passed") - n_cases * chance)
-            .withColumn("spread", n_cases * chance * (1 - chance))
-            .groupBy(key)
-            .agg(
-                F.array(*(F.max(F.col("weights")[i]) for i in range(len(features)))).alias("old"),
-                newton_step(F.array(*gradient), F.array(*curvature)).alias("step"),
-            )
-        )
-        fitted, measured = stage_and_measure(
-            groups.withColumn("weights", F.zip_with("old", "step", lambda old, step: old + step)),
-            moved=F.max(F.greatest(F.array_max("step"), -F.array_min("step"))),
-        )
-        weights = fitted.select(key, "weights")
-        if (measured["moved"] or 0) <= tolerance:
-            break
-        current = cases.join(weights, key)
-    else:
-        logger.warning("Weights still moved by %.3f in the last Newton step.", measured["moved"])
-    return weights
+    step = F.pandas_udf(_newton_steps, "array<double>")(F.array(*gradient), F.array(*curvature))
+    return (
+        cases.withColumn("chance", sigmoid(F.col("offset") + weighted_sum(features)))
+        .withColumn("surprise", F.col("n_passed") - F.col("n_cases") * chance)
+        .withColumn("spread", F.col("n_cases") * chance * (1 - chance))
+        .groupBy(key)
+        .agg(F.array(*weights).alias("weights"), step.alias("step"))
+        .withColumn("weights", F.zip_with("weights", "step", lambda old, change: old + change))
+    )
 
 
 def _newton_steps(gradients: pd.Series, lower_triangles: pd.Series) -> pd.Series:

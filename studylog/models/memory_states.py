@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylog.functions.arithmetic import totals
 from studylog.functions.memory import RECALL_AT_STABILITY, STABILITY_RANGE, clamp
 from studylog.functions.reviews import is_recalled, is_test
 from studylog.models.history import with_card_history
@@ -59,10 +60,7 @@ def fit_memory_states(revlogs: DataFrame) -> DataFrame:
         .groupBy("user_id", "offset", *_FEATURES)
         .agg(F.count("*").alias("n_cases"), F.count_if(is_recalled()).alias("n_passed"))
     )
-    initial = list(INITIAL_WEIGHTS.values())
-    everyone = cases.withColumn("everyone", F.lit(True))
-    pooled = fit_logistic_by_group(everyone, "everyone", _FEATURES, initial, 1.0).first()
-    typical = pooled.weights if pooled else initial
+    typical = _typical_weights(cases)
     users = fit_logistic_by_group(cases, "user_id", _FEATURES, typical, USER_PRIOR_STRENGTH)
 
     today = revlogs.groupBy("user_id").agg(F.max("day_offset").alias("today"))
@@ -84,6 +82,18 @@ def fit_memory_states(revlogs: DataFrame) -> DataFrame:
     )
 
 
+def _typical_weights(cases: DataFrame) -> list[float]:
+    """The fit over all users. Their cases are pooled first, which leaves few distinct ones."""
+    initial = list(INITIAL_WEIGHTS.values())
+    pooled = stage(
+        cases.groupBy(F.lit(True).alias("everyone"), "offset", *_FEATURES).agg(
+            *totals("n_cases", "n_passed")
+        )
+    )
+    fitted = fit_logistic_by_group(pooled, "everyone", _FEATURES, initial, 1.0).collect()
+    return fitted[0].weights if fitted else initial
+
+
 def _states(revlogs: DataFrame) -> DataFrame:
     """A card's features before each of its tests, and, as ``is_current``, after its last review."""
     ends = revlogs.groupBy(*CARD).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylog.functions.arithmetic import divide_toward_zero
+from studylog.functions.arithmetic import whole_units_between
 from studylog.functions.entries import SECOND_MS, rollover_day
 from studylog.functions.reviews import FIRST_STEP, NO_GAP
 from studylog.operators.measures import group_min, position, previous, running_count
@@ -47,9 +47,9 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
     rows = windows.add(rows, RAW_CARD, ["pos"], card_rank=group_min("cards_so_far"))
     rows = windows.add(rows, USER, ["review_time", "pos"], review_th=position())
 
-    gap_ms = F.coalesce(F.col("review_time") - F.col("previous_time"), F.lit(0))
-    gap_days = F.coalesce(F.col("day") - F.col("previous_day"), F.lit(0))
-    gap_seconds = divide_toward_zero(gap_ms, SECOND_MS)
+    seconds = whole_units_between(F.col("previous_time"), F.col("review_time"), SECOND_MS)
+    gap_seconds = F.zeroifnull(seconds)
+    gap_days = F.zeroifnull(F.col("day") - F.col("previous_day"))
     return rows.withColumns(
         {
             "card_id": F.col("card_rank") - 1,

@@ -159,6 +159,15 @@ def test_a_rebuild_replaces_only_the_partitions_that_get_rows(spark, tmp_path, n
     assert reviews_of(release, 2, "card_id", "state") == reviews_of(release, 3, "card_id", "state")
 
 
+@pytest.mark.parametrize("next_day_at", [-(2**63), ROLLOVER, 2**63 - 1])
+def test_absurd_times_are_built_exactly_instead_of_failing_the_job(spark, tmp_path, next_day_at):
+    times = [-(2**63), 2**63 - 1, 5, -(2**63) + 1]
+    export = Export([review(time, 1, kind=0) for time in times], [], [], next_day_at)
+    raw = read_raw(spark, write_data_folder(tmp_path, **raw_rows({1: export})))
+    expected = [(1, *map(row.get, STACKED_COLUMNS[:8])) for row in built_tables(export)["revlogs"]]
+    assert_same_rows(build_revlogs(raw.reviews), expected)
+
+
 def test_the_review_table_takes_one_shuffle_and_reads_only_what_it_needs(spark, sample_dir):
     plan = physical_plan(build_revlogs(read_raw(spark, sample_dir).reviews))
     assert plan.count("Exchange") == 1

@@ -227,6 +227,7 @@ def test_each_groups_logistic_fit_equals_its_own_dense_fit(spark):
     cases["n_passed"] = (rng.random(441) < sigmoid(cases.group * cases.x - 1)).astype(int)
     cases = cases.assign(one=1.0, offset=0.0, n_cases=1)
     fits = fit_logistic_by_group(spark.createDataFrame(cases), "group", ["one", "x"], [0, 0], 2.0)
+    assert sorted(row.group for row in fits.collect()) == [1, 2, 3]
     for group, weights in fits.collect():
         own = cases[cases.group == group]
         design, outcome = own[["one", "x"]].to_numpy(), own.n_passed.to_numpy()
