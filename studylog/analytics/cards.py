@@ -1,18 +1,19 @@
 """Reports with one row per card."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studylog.functions.arithmetic import share, totals
+from studylog.functions.arithmetic import divide_toward_zero, share, totals
 from studylog.functions.entries import AGAIN, in_time_order, is_failed
 from studylog.functions.reviews import is_lapse, is_passed_test, is_recalled, is_test
-from studylog.operators.measures import running_count
+from studylog.operators.measures import position, running_count
 from studylog.operators.sequences import valid_reviews
 from studylog.operators.windows import add_windows
 from studylog.schemas import CARD, RAW_CARD
 from studylog.sources.tables import read_table, read_tables
 
 HARDEST_PER_USER = 10
+HISTORY_PAGE_SIZE = 64
 
 _HISTORY_COLUMNS = ("day_offset", "rating", "state", "duration")
 
@@ -40,19 +41,15 @@ def card_summaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_histories(revlogs: DataFrame, cards: DataFrame) -> DataFrame:
     """Per reviewed card: its log as parallel lists in review order, and the decks that list it.
 
-    A record is as long as its card's log. ``deck_ids`` is empty for a deleted card.
+    ``deck_ids`` is empty for a deleted card. A record is as long as its card's log; where that may
+    be too long for one row, use `card_history_pages`.
     """
-    log = F.sort_array(F.collect_list(F.struct("row_pos", *_HISTORY_COLUMNS)))
     decks = cards.groupBy(*CARD).agg(F.sort_array(F.collect_set("deck_id")).alias("deck_ids"))
     return (
         revlogs.groupBy(*CARD)
-        .agg(log.alias("log"))
+        .agg(_ordered_log())
         .join(decks, list(CARD), "left")
-        .select(
-            *CARD,
-            *(F.col(f"log.{name}").alias(f"{name}s") for name in _HISTORY_COLUMNS),
-            F.coalesce("deck_ids", F.array()).alias("deck_ids"),
-        )
+        .select(*CARD, *_log_lists(), F.coalesce("deck_ids", F.array()).alias("deck_ids"))
     )
 
 
@@ -61,6 +58,27 @@ def card_histories_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_histories(*read_tables(spark, data_dir, "pub_revlogs", "pub_cards"))
 
 
+def card_history_pages(revlogs: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """The lists of `card_histories` in pages numbered from 0, so that no record outgrows a task."""
+    page_no = divide_toward_zero(F.col("place") - 1, page_size).alias("page_no")
+    reviews = add_windows(revlogs, CARD, ["row_pos"], place=position())
+    pages = reviews.groupBy(*CARD, page_no).agg(_ordered_log())
+    return pages.select(*CARD, "page_no", *_log_lists())
+
+
+def card_history_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack each card's reviews into ordered lists of bounded length, however long its history."""
+    return card_history_pages(read_table(spark, data_dir, "pub_revlogs"))
+
+
+def _ordered_log() -> Column:
+    return F.sort_array(F.collect_list(F.struct("row_pos", *_HISTORY_COLUMNS))).alias("log")
+
+
+def _log_lists() -> list[Column]:
+    return [F.col(f"log.{name}").alias(f"{name}s") for name in _HISTORY_COLUMNS]
+
+
 def hardest_cards(revlogs: DataFrame, cards: DataFrame, count: int = HARDEST_PER_USER) -> DataFrame:
     """Each user's listed cards with the most lapses; ties go to fewer tests, then the lower id."""
     tests = revlogs.where(is_test())

@@ -26,6 +26,18 @@ WITH logs AS (
 SELECT logs.*, coalesce(decks, []) AS deck_ids FROM logs LEFT JOIN homes USING (user_id, card_id)
 """
 
+CARD_HISTORY_PAGES = """
+WITH paged AS (
+    SELECT *,
+        (row_number() OVER (PARTITION BY user_id, card_id ORDER BY row_pos) - 1) // 64 AS page_no
+    FROM pub_revlogs
+)
+SELECT user_id, card_id, page_no,
+    list(day_offset ORDER BY row_pos) AS day_offsets, list(rating ORDER BY row_pos) AS ratings,
+    list(state ORDER BY row_pos) AS states, list(duration ORDER BY row_pos) AS durations
+FROM paged GROUP BY user_id, card_id, page_no
+"""
+
 HARDEST_CARDS = """
 WITH cards AS (
     SELECT user_id, card_id, count(*) FILTER (rating <= 1) AS n_lapses, count(*) AS n_tests,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.functions.entries import rollover_day
-from studylog.operators.features import derive_features, review_fields
+from studylog.operators.features import build_revlogs, derive_features, review_fields
 from studylog.operators.keys import (
     CARD_IDS,
     DECK_IDS,
@@ -29,7 +29,6 @@ from studylog.operators.sequences import (
 )
 from studylog.operators.views import attach_attributes, card_attributes, number_reviews
 from studylog.operators.windows import plan_by_user
-from studylog.schemas import REVLOG_COLUMNS
 from studylog.sources.tables import read_table, read_tables
 
 _ENTRY = ("user_id", "pos", "cid")
@@ -152,8 +151,8 @@ def sort_reviews_by_time_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_public_revlogs_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every published review back to the raw entry that it was made from."""
-    return _features(spark, data_dir, *REVLOG_COLUMNS)
+    """Show the review table as it would be published, without raw ids or times, storing nothing."""
+    return build_revlogs(_raw_reviews(spark, data_dir))
 
 
 def factorize_first_seen_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,6 @@ REVIEW_CARD_CODES = f"SELECT user_id, pos, cid, card_id FROM {_SURVIVORS}"
 
 TIME_ORDER = f"SELECT user_id, pos, cid, review_time, review_th FROM {_SURVIVORS}"
 
-TRACED_REVLOGS = f"""
-SELECT user_id, pos, cid, card_id, day_offset, rating, state, duration, elapsed_days,
-    elapsed_seconds
-FROM {_SURVIVORS}
-"""
-
 NOTE_CODES = """
 SELECT user_id, pos, note_id AS raw_id,
     dense_rank() OVER (PARTITION BY user_id ORDER BY first_pos) - 1 AS code

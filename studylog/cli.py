@@ -15,7 +15,7 @@ from studylog.sources.exports import read_export_folder
 from studylog.sources.release import Release, UnknownOrderError
 from studylog.sources.tables import read_raw
 from studylog.streaming import builds, totals
-from studylog.streaming.runner import read_stream
+from studylog.streaming.runner import read_landing_stream, read_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -119,10 +119,15 @@ def _number(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a release or a summary current from Parquet files that arrive in a folder."""
+    """Keep a release or a summary current from the files that arrive in a folder."""
     table, start_job = (_RELEASE_STREAMS | _TABLE_STREAMS)[args.job]
     target = Release(spark, args.root) if args.job in _RELEASE_STREAMS else args.root
-    stream = read_stream(spark, args.inbox, table, args.files_per_batch)
+    if not args.landing_area:
+        stream = read_stream(spark, args.inbox, table, args.files_per_batch)
+    elif table == "export_files":
+        stream = read_landing_stream(spark, args.inbox, args.files_per_batch)
+    else:
+        raise SystemExit(f"studylog: the {args.job} stream reads {table}, not export files.")
     start_job(stream, target, args.every).awaitTermination()
 
 
@@ -153,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument, values in choices.items():
-            command.add_argument(argument, choices=values, metavar=argument)
+            command.add_argument(argument, choices=values, metavar=argument, help="%(choices)s")
         for path in paths:
             command.add_argument(path)
         return command
@@ -179,10 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--requests", help="a CSV file of request_id, table_name and user_id")
     add("compact", _compact, "source", "target")
     add("number", _number, "source", "target")
-    for command in (
-        add("stream", _stream, "inbox", "root", job=[*_RELEASE_STREAMS, *_TABLE_STREAMS]),
-        add("stream-view", _stream_view, "release", "inbox", "root"),
-    ):
+    stream = add("stream", _stream, "inbox", "root", job=[*_RELEASE_STREAMS, *_TABLE_STREAMS])
+    stream.add_argument("--landing-area", action="store_true", help="the inbox holds export files")
+    for command in (stream, add("stream-view", _stream_view, "release", "inbox", "root")):
         command.add_argument("--every", help='keep polling, for example every "1 minute"')
         command.add_argument("--files-per-batch", type=int)
     add("query", _query, "data_dir", query=list(find_queries()))

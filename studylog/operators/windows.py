@@ -121,8 +121,7 @@ def plan_from_sizes(sizes: DataFrame, keys: Sequence[str]) -> Windows:
     if largest <= threshold:
         return Windows(tuple(keys), threshold, largest=threshold)
     hot_groups = sizes.where(F.col("n_rows") > threshold)
-    maybe_hot = _has_key_of(hot_groups, keys[0]) if keys else F.lit(True)
-    return Windows(tuple(keys), threshold, largest, maybe_hot)
+    return Windows(tuple(keys), threshold, largest, _has_key_of(hot_groups, keys[0]))
 
 
 def add_windows(

@@ -8,11 +8,15 @@ No job sets a watermark: an export may hold reviews from years ago, and none is
 """
 
 import math
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from studylog import folders
+from studylog.functions.paths import EXPORT_SUFFIX
 from studylog.schemas import FLAT_TABLES
 from studylog.scratch import LARGE_ROW_OPTIONS, scratch_path, scratch_scope
 from studylog.session import core_count, shuffle_partitions, temporary_defaults
@@ -34,9 +38,31 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files arriving in a folder, with the declared schema of a flat table."""
     reader = spark.readStream.schema(FLAT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.options(**_batch_limit(files_per_batch)).parquet(folder)
+
+
+def read_landing_stream(
+    spark: SparkSession, area: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The export files arriving anywhere in a landing area, in the shape of ``export_files``.
+
+    Spark takes each path once, and passes over empty and dot files, which hold no data anyway.
+    """
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary"
+    )
+    files = reader.load(
+        area,
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{EXPORT_SUFFIX}",
+        **_batch_limit(files_per_batch),
+    )
+    prefix = posixpath.join(*folders.split(spark, area), "")
+    return files.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("payload"),
+    )
 
 
 def replay_table(
@@ -75,3 +101,7 @@ def start_batches(
     # A stream copies the session's settings when it starts.
     with temporary_defaults(spark, settings):
         return start(writer, root, every)
+
+
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -91,7 +91,7 @@ SQL_OF_QUERY = {
     steps.first_review_sentinel_query: steps_sql.PUBLISHED_GAPS,
     steps.rekey_review_cards_query: steps_sql.REVIEW_CARD_CODES,
     steps.sort_reviews_by_time_query: steps_sql.TIME_ORDER,
-    steps.project_public_revlogs_query: steps_sql.TRACED_REVLOGS,
+    steps.project_public_revlogs_query: build_sql.BUILT_REVLOGS,
     steps.factorize_first_seen_query: steps_sql.NOTE_CODES,
     steps.rekey_cards_query: build_sql.REKEYED_CARDS,
     steps.rekey_decks_query: build_sql.REKEYED_DECKS,
@@ -110,6 +110,7 @@ SQL_OF_QUERY = {
     answers.frequent_rating_patterns_query: answers_sql.FREQUENT_RATING_PATTERNS,
     cards.card_summaries_query: cards_sql.CARD_SUMMARIES,
     cards.card_histories_query: cards_sql.CARD_HISTORIES,
+    cards.card_history_pages_query: cards_sql.CARD_HISTORY_PAGES,
     cards.hardest_cards_query: cards_sql.HARDEST_CARDS,
     cards.shared_card_difficulty_query: cards_sql.SHARED_CARD_DIFFICULTY,
     decks.deck_summaries_query: decks_sql.DECK_SUMMARIES,

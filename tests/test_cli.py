@@ -60,11 +60,13 @@ def test_other_routes_lead_to_the_same_release(run, stored, command):
     assert_same_rows(stored(target), stored("release"))
 
 
-def test_validate_and_merge_look_at_the_whole_landing_area(run, stored, capsys):
+def test_validate_merge_and_stream_look_at_the_whole_landing_area(run, stored, capsys):
     run("validate ~/landing ~/quarantine")
     assert re.search(r"revlogs/3\.revlog\|\s*corrupt", capsys.readouterr().out)
     run("merge ~/landing ~/merged")
     assert users_of(stored("merged")) == {1, 3, 20}
+    run("stream dataset ~/landing/ ~/followed --landing-area")
+    assert_same_rows(stored("followed"), stored("merged"))
 
 
 def test_subsets_by_default_by_name_and_by_request(run, stored, work):

@@ -9,10 +9,11 @@ from studylog.plans.build_sql import BUILT_REVLOGS
 from studylog.sources.release import Release
 from studylog.sources.tables import read_tables
 from studylog.streaming import builds, totals, totals_sql
-from studylog.streaming.runner import read_stream
+from studylog.streaming.runner import read_landing_stream, read_stream
 from tests.support import brute_force
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.tables import read_rows, write_table
+from tests.support.wire import Export, Review, encode
 
 MINUTE = 60_000
 
@@ -120,6 +121,18 @@ def test_replayed_exports_give_each_review_once(spark, data_dir):
     assert_same_rows(builds.stream_new_reviews_query(spark, data_dir), distinct_reviews(data_dir))
 
 
+def test_export_files_can_be_streamed_from_where_they_land(spark, tmp_path):
+    area, root = tmp_path / "landing area é", str(tmp_path / "log")
+    reviews = [Review(id=time, cid=1, button_chosen=3) for time in (10, 20, 30)]
+    arrivals = {"revlogs": 1, "updates/day=1": 2, "revlogs/old": 3}
+    for folder, n_reviews in arrivals.items():
+        (area / folder).mkdir(parents=True)
+        (area / folder / "7.revlog").write_bytes(encode(Export(reviews[:n_reviews], [], [], 0)))
+        builds.stream_new_reviews(read_landing_stream(spark, str(area)), root).awaitTermination()
+    logged = builds.review_log(spark, root).read().select("user_id", "review_time", "batch")
+    assert_same_rows(logged, [(7, 10, 0), (7, 20, 1)])
+
+
 def test_late_answers_join_and_extend_stored_sessions(spark, feed):
     job = feed("raw_reviews", totals.stream_study_sessions)
 
