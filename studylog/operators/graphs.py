@@ -7,8 +7,9 @@ is stored, so a lost executor costs one pass at most. No user is gathered in one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studylog.operators.lookups import join_summary
 from studylog.schemas import DECK
-from studylog.scratch import stage, stage_and_measure
+from studylog.scratch import PassStore, stage_and_measure
 
 
 def deck_lineage(decks: DataFrame, *, trace_cycles: bool) -> DataFrame:
@@ -54,41 +55,43 @@ def _double_paths(paths: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Link every node to the smallest node that it is connected to, within its user.
+    """Link every node to the smallest node that it is connected to.
 
-    Both the input and the result are edges ``(user_id, high, low)`` with ``high > low``; the
-    smallest node of a component never appears as ``high``. This is the alternating large-star and
-    small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    Both the input and the result are edges ``(high, low)`` with ``high > low``; the smallest node
+    of a component never appears as ``high``. Any other columns, such as ``user_id``, tell separate
+    graphs apart. This is the alternating large-star and small-star method of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = stage(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = stage(_small_star(_large_star(edges)))
+    graph = [name for name in edges.columns if name not in ("high", "low")]
+    passes = PassStore()
+    edges = passes.stage(edges.distinct())
+    while not _is_star_forest(edges, graph):
+        edges = passes.stage(_small_star(_large_star(edges, graph), graph))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, graph: list[str]) -> DataFrame:
     """Move each edge's low end down to that node's own smallest neighbour."""
-    lowest = edges.groupBy("user_id", "high").agg(F.min("low").alias("lowest"))
-    return edges.join(lowest.withColumnRenamed("high", "low"), ["user_id", "low"], "left").select(
-        "user_id", "high", F.coalesce("lowest", "low").alias("low")
-    )
+    lowest = edges.groupBy(*graph, "high").agg(F.min("low").alias("lowest"))
+    lowered = join_summary(edges, lowest.withColumnRenamed("high", "low"), [*graph, "low"], "left")
+    return lowered.select(*graph, "high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, graph: list[str]) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("user_id", "high").agg(F.min("low").alias("lowest"))
+    lowest = edges.groupBy(*graph, "high").agg(F.min("low").alias("lowest"))
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(lowest, ["user_id", "high"])
-        .select("user_id", node.alias("high"), F.col("lowest").alias("low"))
+        join_summary(edges, lowest, [*graph, "high"])
+        .select(*graph, node.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def _is_star_forest(edges: DataFrame, graph: list[str]) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour at all."""
-    ends = edges.select("user_id", F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("user_id", "node").agg(
+    ends = edges.select(*graph, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy(*graph, "node").agg(
         ((F.max("is_high") == 1) & (F.count("*") > 1)).alias("unsettled")
     )
     return nodes.where("unsettled").isEmpty()

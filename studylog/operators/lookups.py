@@ -1,4 +1,4 @@
-"""Narrowing a large stored table down to the keys that a smaller one mentions."""
+"""Looking rows up by key: narrowing a stored table, and joining rows to their group's summary."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -28,3 +28,15 @@ def matching_rows(stored: DataFrame, wanted: DataFrame, column: str) -> DataFram
     if values is None:
         return stored.join(wanted.select(column).distinct(), column, "left_semi")
     return stored.where(is_among(column, values))
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate on its grouping key, without sending a hot key to one task.
+
+    Spark would run such a join in the aggregate's own tasks, where it cannot split a skewed
+    partition. Dealing the aggregate out again gives the join shuffles of its own, which adaptive
+    execution does split, and lets it broadcast an aggregate that it finds to be small.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)

@@ -3,8 +3,9 @@
 What is kept here outlives any executor, so losing one never restarts a long job from its source.
 """
 
+import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="studylog-")
+        own = tempfile.TemporaryDirectory(prefix="studylog-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -40,10 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the enclosing `scratch_scope`, or the application."""
+    return f"{_new_folder(spark).path}/{label}"
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    return f"{folder.path}/{label}"
+    return folder
 
 
 @contextmanager
@@ -61,7 +68,33 @@ def scratch_scope() -> Iterator[None]:
 
 def stage(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
     """Compute rows once, into a Parquet table that later steps can scan column by column."""
-    path = scratch_path(rows.sparkSession, "stage")
+    return _store(rows, scratch_path(rows.sparkSession, "stage"), large_rows=large_rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what ``compute`` returns, and free all the scratch space that it took on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope():
+        return _store(compute(), path)
+
+
+class PassStore:
+    """Holds the latest pass of a loop, so that scratch space does not grow with the passes."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """`stage` the rows, then free the pass before them, which must not be read again."""
+        folder = _new_folder(rows.sparkSession)
+        stored = _store(rows, f"{folder.path}/pass")
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame, path: str, *, large_rows: bool = False) -> DataFrame:
     rows.write.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,5 +1,6 @@
 """Session setup, and helpers for sharing one cluster among several jobs."""
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_BYTES_SETTING = "spark.studylog.inputBytesPerTask"
+DEFAULT_TASK_BYTES = 32 << 20
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,6 +76,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     )
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows are computed from, known without a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(
+        source.relation().sizeInBytes()
+        for source in sources
+        if source.nodeName() == "LogicalRelation"
+    )
+
+
+def width_for_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks to give each a bounded share of some input, and `shuffle_partitions` at least."""
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
+    return max(shuffle_partitions(spark), math.ceil(n_bytes / task_bytes))
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """A width for shuffling the rows that grows with their `input_bytes`."""
+    return width_for_bytes(rows.sparkSession, input_bytes(rows))
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
