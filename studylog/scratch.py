@@ -73,9 +73,7 @@ def stage(rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`stage` what ``compute`` returns, and free all the scratch space that it took on the way."""
-    path = scratch_path(spark, "result")
-    with scratch_scope():
-        return _store(compute(), path)
+    return PassStore().stage_result(spark, compute)
 
 
 class PassStore:
@@ -86,8 +84,13 @@ class PassStore:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """`stage` the rows, then free the pass before them, which must not be read again."""
-        folder = _new_folder(rows.sparkSession)
-        stored = _store(rows, f"{folder.path}/pass")
+        return self.stage_result(rows.sparkSession, lambda: rows)
+
+    def stage_result(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Like `stage`, for a pass that takes scratch space of its own, which is freed too."""
+        folder = _new_folder(spark)
+        with scratch_scope():
+            stored = _store(compute(), f"{folder.path}/pass")
         if self._latest:
             self._latest.discard()
         self._latest = folder
