@@ -11,6 +11,9 @@ from studylog.llm.arrays import byte_rows, offsets_of
 
 N_CODE_POINTS = sys.maxunicode + 1
 
+# All other planes are empty or for private use.
+_ASSIGNED = (range(0x40000), range(0xE0000, 0xE1000))
+
 # The code points with Unicode's White_Space property.
 _WHITE_SPACE = "9-D 20 85 A0 1680 2000-200A 2028-2029 202F 205F 3000"
 
@@ -25,8 +28,10 @@ _RECENT = {
 
 def character_kinds() -> np.ndarray:
     """For each code point, the first letter of its Unicode category, or W for white space."""
-    initials = "".join(unicodedata.category(chr(code))[0] for code in range(N_CODE_POINTS))
-    kinds = np.frombuffer(bytearray(initials, "ascii"), "S1")
+    kinds = np.full(N_CODE_POINTS, b"C")
+    for codes in _ASSIGNED:
+        initials = "".join(map(unicodedata.category, map(chr, codes)))[::2]
+        kinds[codes.start : codes.stop] = np.frombuffer(initials.encode(), "S1")
     for kind, spans in {**_RECENT, "W": _WHITE_SPACE}.items():
         for span in spans.split():
             first, _, last = span.partition("-")

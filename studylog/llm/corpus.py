@@ -59,6 +59,11 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
 
 
+def random_share() -> Column:
+    """A number from 0 to 1 that is fixed for each document, so that a retry samples the same."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
+
+
 def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """Add results whose ``doc`` is the rows' `document_key`. Absent results are null."""
     name = unused_name()

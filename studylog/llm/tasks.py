@@ -14,6 +14,7 @@ from studylog.llm.arrays import bounded_slices
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's caches.
 CHUNK_BYTES = 512 << 10
+CHUNK_ROWS = 1024
 
 _VALUES_PER_SUM_BLOCK = 1 << 14
 
@@ -33,10 +34,10 @@ class WorkerLocal[Value]:
         return slot["built"]
 
 
-def chunk_slices(texts: pa.Array, max_rows: int = 1024) -> Iterator[slice]:
-    """Runs of whole texts of about `CHUNK_BYTES`. A longer text is a run of its own."""
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts within `CHUNK_BYTES` and `CHUNK_ROWS`. A longer text is a run alone."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    return bounded_slices(np.maximum(sizes, CHUNK_BYTES // max_rows), CHUNK_BYTES)
+    return bounded_slices(np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS), CHUNK_BYTES)
 
 
 def text_chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
