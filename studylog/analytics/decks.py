@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from studylog.functions.arithmetic import ratio_of_sums, totals
 from studylog.functions.reviews import is_passed_test, is_test
 from studylog.operators.graphs import connected_components, deck_lineage
+from studylog.operators.lookups import join_summary
+from studylog.operators.measures import previous
 from studylog.operators.stacking import union_all
+from studylog.operators.trees import Forest, deck_forest
+from studylog.operators.windows import add_windows
 from studylog.schemas import CARD, DECK, NOTE
+from studylog.scratch import stage
 from studylog.sources.tables import read_published, read_table, read_tables
 
 
@@ -81,7 +86,7 @@ def preset_summaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def deck_ancestry(decks: DataFrame) -> DataFrame:
     """Each deck's root, depth and path from the root; all null for a deck in or below a cycle."""
     path = F.when(~F.col("cyclic"), F.reverse("lineage"))
-    return deck_lineage(decks, trace_cycles=False).select(
+    return deck_lineage(decks).select(
         *DECK,
         F.get(path, 0).alias("root_id"),
         (F.array_size(path) - 1).cast("long").alias("depth"),
@@ -98,33 +103,32 @@ def deck_ancestry_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def deck_subtree_totals(revlogs: DataFrame, cards: DataFrame, decks: DataFrame) -> DataFrame:
     """Decks, distinct cards, reviews and time in each deck together with all decks below it.
 
-    Nearly every card sits in one deck, and those are summed per deck before they climb the tree.
-    Only cards listed in several decks climb one by one, so that each ancestor counts them once.
+    Each cycle counts as one node, and sums climb the resulting forest in jumps of doubling length.
+    A card that is listed in several decks is taken off again wherever two of its copies meet.
     """
-    amounts = ("n_cards", "n_reviews", "total_ms")
-    lineage = deck_lineage(decks, trace_cycles=True)
-    ancestor = F.explode("lineage").alias("deck_id")
-    listed = (
-        cards.groupBy(*CARD)
-        .agg(F.min("deck_id").alias("deck_id"), F.max("deck_id").alias("last_deck_id"))
-        .join(_card_totals(revlogs), list(CARD), "left")
-        .withColumn("n_cards", F.lit(1))
-    )
-    in_one_deck = F.col("deck_id") == F.col("last_deck_id")
-
-    own = listed.where(in_one_deck).groupBy(*DECK).agg(*totals(*amounts))
-    by_deck = lineage.join(own, list(DECK), "left").select(
-        "user_id", ancestor, F.lit(1).alias("n_decks"), *amounts
+    amounts = ("n_decks", "n_cards", "n_reviews", "total_ms")
+    nodes, forest = deck_forest(decks)
+    placed = stage(cards.join(nodes, list(DECK)).select(*CARD, "node").distinct())
+    copies = placed.withColumn("n_cards", F.lit(1)).unionByName(
+        _meetings_of_copies(placed, forest).withColumn("n_cards", F.lit(-1))
     )
-    by_card = (
-        listed.where(~in_one_deck)
-        .drop("deck_id")
-        .join(cards.select(*DECK, "card_id").distinct(), list(CARD))
-        .join(lineage, list(DECK))
-        .select(*CARD, ancestor, *amounts)
-        .distinct()
+    of_cards = copies.join(_card_totals(revlogs), list(CARD), "left").withColumns(
+        {name: F.col("n_cards") * F.col(name) for name in ("n_reviews", "total_ms")}
     )
-    return union_all([by_deck, by_card]).groupBy(*DECK).agg(*totals("n_decks", *amounts))
+    sums = forest.sum_below(union_all([nodes.withColumn("n_decks", F.lit(1)), of_cards]), amounts)
+    return join_summary(nodes, sums, ["user_id", "node"]).select(*DECK, *amounts)
+
+
+def _meetings_of_copies(placed: DataFrame, forest: Forest) -> DataFrame:
+    """The ``node`` where each copy of a card meets the one before it in depth-first order."""
+    repeated = placed.groupBy(*CARD).count().where(F.col("count") > 1)
+    copies = stage(join_summary(placed, repeated, list(CARD), "left_semi"))
+    if copies.isEmpty():
+        return copies
+    ordered = forest.in_depth_first_order()
+    located = copies.join(ordered.nodes, ["user_id", "node"])
+    pairs = add_windows(located, CARD, ["place"], earlier_place=previous("place"))
+    return ordered.common_ancestors(pairs.dropna(subset=["earlier_place"])).select(*CARD, "node")
 
 
 def deck_subtree_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:

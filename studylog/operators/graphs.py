@@ -1,7 +1,8 @@
 """Graph operators over each user's decks, as repeated joins.
 
 Each pass shortens the remaining distances by a factor, so long chains take few passes, and each
-is stored, so a lost executor costs one pass at most. No user is gathered in one task.
+is stored in place of the last, so a lost executor costs one pass at most. No user is gathered in
+one task.
 """
 
 from pyspark.sql import DataFrame
@@ -9,28 +10,27 @@ from pyspark.sql import functions as F
 
 from studylog.operators.lookups import join_summary
 from studylog.schemas import DECK
-from studylog.scratch import PassStore, stage_and_measure
+from studylog.scratch import PassStore
 
 
-def deck_lineage(decks: DataFrame, *, trace_cycles: bool) -> DataFrame:
+def deck_lineage(decks: DataFrame) -> DataFrame:
     """One row per deck with its ``lineage``: itself, then every deck above it, each once.
 
     If a deck is listed twice, its smallest parent counts. A deck whose parent is not listed is a
     root. ``cyclic`` is true when following parents runs into a cycle instead of a root. The lineage
-    of such a deck is complete only with ``trace_cycles``, which costs as much as the cycle is long.
+    of such a deck is left incomplete, since walking a cycle costs as much as it is long.
     """
     links = decks.groupBy(*DECK).agg(F.min("parent_id").alias("next_id"))
     paths = links.select("*", F.array("deck_id").alias("lineage"), F.lit(False).alias("cyclic"))
     is_rooted = F.col("next_id").isNull() & ~F.col("cyclic")
-    n_rooted = 0
+    passes, n_rooted_before = PassStore(), 0
     while True:
-        paths, found = stage_and_measure(
-            _double_paths(paths), n_open=F.count("next_id"), n_rooted=F.count_if(is_rooted)
-        )
+        paths = passes.stage(_double_paths(paths))
+        n_open, n_rooted = paths.agg(F.count("next_id"), F.count_if(is_rooted)).first()
         # Depths have no gaps, so once a pass leads no further deck to a root, none ever will.
-        if not found.n_open or (found.n_rooted == n_rooted and not trace_cycles):
+        if not n_open or n_rooted == n_rooted_before:
             return paths.withColumn("cyclic", ~is_rooted).drop("next_id")
-        n_rooted = found.n_rooted
+        n_rooted_before = n_rooted
 
 
 def _double_paths(paths: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from studylog.analytics.decks import deck_ancestry, linked_deck_groups
+from studylog.analytics.decks import deck_ancestry, deck_subtree_totals, linked_deck_groups
 from studylog.schemas import FLAT_TABLES
 from tests.support.comparison import assert_same_rows
 
@@ -29,6 +29,51 @@ def test_a_huge_cycle_is_recognised_without_being_walked(spark):
     assert deck_ancestry(ring).groupBy("cyclic", "depth").count().collect() == [(True, None, size)]
 
 
+def tables_with_cards(spark, placements):
+    """Reviews and cards, given (user, card, deck). Each card has two reviews of 5 ms."""
+    reviews = [(user, 0, card, 0, 3, 2, 5, 1, 1) for user, card in {p[:2] for p in placements}]
+    cards = [(user, card, 0, deck) for user, card, deck in placements]
+    return (
+        spark.createDataFrame(reviews * 2, FLAT_TABLES["pub_revlogs"]),
+        spark.createDataFrame(cards, FLAT_TABLES["pub_cards"]),
+    )
+
+
+def test_a_very_long_ring_and_chain_get_exact_totals(spark):
+    size = 30_000
+    ring = spark.range(size).selectExpr("1L user_id", "id deck_id", f"(id + 1) % {size} parent_id")
+    chain = spark.range(size).selectExpr("2L user_id", "id deck_id", "id + 1 parent_id")
+    placements = [
+        (user, *place) for user in (1, 2) for place in ((1, 10), (1, 20_000), (2, 25_000))
+    ]
+    totals = deck_subtree_totals(*tables_with_cards(spark, placements), ring.union(chain))
+    below = [(deck, (deck >= 10) + (deck >= 25_000)) for deck in range(size)]
+    expected = [(1, deck, size, 2, 4, 20) for deck in range(size)]
+    assert_same_rows(
+        totals, expected + [(2, deck, deck + 1, n, 2 * n, 10 * n) for deck, n in below]
+    )
+
+
+def test_cards_in_many_decks_count_once_in_any_tangle(spark):
+    rng = random.Random(3)
+    parents = {(user, deck): deck + rng.randint(-1, 7) for user in range(6) for deck in range(50)}
+    placements = [(rng.randrange(6), rng.randrange(12), rng.randrange(52)) for _ in range(300)]
+    subtrees = {deck: set() for deck in parents}
+    for user, deck in parents:
+        above = deck
+        while (user, above) in parents and deck not in subtrees[user, above]:
+            subtrees[user, above].add(deck)
+            above = parents[user, above]
+    expected = []
+    for (user, deck), subtree in subtrees.items():
+        n_cards = len({card for owner, card, at in placements if owner == user and at in subtree})
+        expected.append((user, deck, len(subtree), n_cards, 2 * n_cards, 10 * n_cards))
+    decks = spark.createDataFrame(
+        [(*d, p, 0) for d, p in parents.items()], FLAT_TABLES["pub_decks"]
+    )
+    assert_same_rows(deck_subtree_totals(*tables_with_cards(spark, placements), decks), expected)
+
+
 def test_a_long_chain_of_notes_and_a_note_in_every_deck_each_form_one_group(spark):
     decks = random.Random(2).sample(range(500), 500)
     chained = [(1, 0, note, deck) for note in range(499) for deck in decks[note : note + 2]]
