@@ -1 +1,5 @@
 """Statistical models of memory, effort and study habits."""
+
+
+class ConvergenceError(ArithmeticError):
+    """A fit did not reach its tolerance, so it has no result to give."""

@@ -3,9 +3,14 @@
 The log-odds that a user's first answer to a card is right are the user's ability minus the card's
 difficulty, with a unit ridge penalty on both. Neither side's estimates are ever gathered in one
 place: they are tables, improved in turn by a join and an aggregation.
+
+The answers are dealt once into a grid of blocks by user and card, which also splits a hot user or
+card, and stay there. An update only sends estimates to the blocks that need them, and sums back.
 """
 
-import logging
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -15,19 +20,20 @@ from pyspark.sql import functions as F
 from studylog.functions.arithmetic import indicator, total
 from studylog.functions.entries import AGAIN, in_time_order
 from studylog.functions.memory import clamp, sigmoid
+from studylog.models import ConvergenceError
 from studylog.operators.sequences import valid_reviews
 from studylog.operators.stacking import stack_tables
 from studylog.schemas import RAW_CARD
-from studylog.scratch import stage, stage_and_measure
+from studylog.scratch import PassStore, stage
+from studylog.session import shuffle_width, temporary_defaults
 from studylog.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 # The objective's Hessian is the identity plus a graph Laplacian, so no estimate is further from
 # the optimum than the largest gradient. The fit stops when that is below this.
 TOLERANCE = 0.04
 
-_MAX_UPDATES = 400
+# Fits end far sooner. One that gets here has gone wrong, and raises `ConvergenceError`.
+MAX_UPDATES = 2_000
 
 
 class _Side(NamedTuple):
@@ -41,6 +47,14 @@ class _Side(NamedTuple):
 _SIDES = {"user": _Side("user_id", "ability", 1), "card": _Side("cid", "difficulty", -1)}
 
 
+class _Grid(NamedTuple):
+    """Answers partitioned by ``block``, and for each side the blocks that each key is in."""
+
+    answers: DataFrame
+    routes: dict[_Side, DataFrame]
+    width: int
+
+
 def shared_first_answers(raw_reviews: DataFrame) -> DataFrame:
     """Whether each user's earliest answer was ``right``, for the cards that several answered."""
     first = (
@@ -60,19 +74,42 @@ def shared_first_answers(raw_reviews: DataFrame) -> DataFrame:
 
 def fit_ability_difficulty(raw_reviews: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per user and per shared card, with its number of answers and its ``estimate``."""
-    answers = stage(shared_first_answers(raw_reviews))
+    with _in_grid(stage(shared_first_answers(raw_reviews))) as grid:
+        return _take_turns(grid, tolerance)
+
+
+@contextmanager
+def _in_grid(answers: DataFrame) -> Iterator[_Grid]:
+    width = shuffle_width(answers)
+    n_bands = math.isqrt(8 * width)
+    row, column = (F.pmod(F.xxhash64(side.key), F.lit(n_bands)) for side in _SIDES.values())
+    blocked = answers.withColumn("block", row * n_bands + column)
+    routes = {side: stage(blocked.select("block", side.key).distinct()) for side in _SIDES.values()}
+    cached = blocked.repartition(width, "block").persist()
+    # This lets a join on the block and a key use the partitioning by block alone.
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    try:
+        with temporary_defaults(answers.sparkSession, settings):
+            cached.count()
+            yield _Grid(cached, routes, width)
+    finally:
+        cached.unpersist()
+
+
+def _take_turns(grid: _Grid, tolerance: float) -> DataFrame:
+    passes = {side: PassStore() for side in _SIDES.values()}
     tables: dict[_Side, DataFrame] = {}
     sums: dict[_Side, tuple[float, int]] = {}
     centre, leftover = 0.0, float("inf")
 
-    for side in islice(cycle(_SIDES.values()), _MAX_UPDATES):
-        tables[side], measured = stage_and_measure(
-            _newton_update(answers, tables, side, centre),
-            estimates=total(side.estimate),
-            subjects=F.count("*"),
-            gradient=F.max(F.abs("gradient")),
-            leftover=F.max(F.col("gradient") ** 2 / F.col("curvature")),
-        )
+    for side in islice(cycle(_SIDES.values()), MAX_UPDATES):
+        tables[side] = passes[side].stage(_newton_update(grid, tables, side, centre))
+        measured = tables[side].agg(
+            total(side.estimate).alias("estimates"),
+            F.count("*").alias("subjects"),
+            F.max(F.abs("gradient")).alias("gradient"),
+            F.max(F.col("gradient") ** 2 / F.col("curvature")).alias("leftover"),
+        ).first()
         # A Newton update leaves its own side a gradient of at most curvature * step ** 2.
         error_bound = max(leftover, measured["gradient"] or 0.0)
         if error_bound <= tolerance:
@@ -86,7 +123,7 @@ def fit_ability_difficulty(raw_reviews: DataFrame, tolerance: float = TOLERANCE)
             leftover += abs(estimates / subjects - centre)
             centre = estimates / subjects
     else:
-        logger.warning("Abilities and difficulties may still be off by %.3f.", error_bound)
+        raise ConvergenceError(f"Abilities and difficulties may still be off by {error_bound:.3f}.")
 
     return stack_tables(
         {
@@ -102,12 +139,16 @@ def fit_ability_difficulty(raw_reviews: DataFrame, tolerance: float = TOLERANCE)
 
 
 def _newton_update(
-    answers: DataFrame, tables: dict[_Side, DataFrame], side: _Side, centre: float
+    grid: _Grid, tables: dict[_Side, DataFrame], side: _Side, centre: float
 ) -> DataFrame:
     """Improve one side's estimates while the other's stand still."""
+    answers = grid.answers
     for known in _SIDES.values():
         if known in tables:
-            answers = answers.join(tables[known].select(known.key, known.estimate), known.key)
+            sent = grid.routes[known].join(
+                tables[known].select(known.key, known.estimate), known.key
+            )
+            answers = answers.join(sent.repartition(grid.width, "block"), ["block", known.key])
         else:
             answers = answers.withColumn(known.estimate, F.lit(0.0))
     chance = sigmoid(F.col("ability") - F.col("difficulty"))

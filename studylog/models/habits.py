@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.functions.arithmetic import ratio_of_sums, totals
+from studylog.models import ConvergenceError
 from studylog.scratch import stage
 from studylog.session import run_together
 from studylog.sources.tables import read_table
@@ -16,6 +17,7 @@ SLOW_ANSWER_MS = 10_000
 
 # K-means stops at a local optimum, so the best of several differently seeded runs is taken.
 RESTARTS = 6
+MAX_ITERATIONS = 1_000
 
 _FEATURES = ("again", "hard", "easy", "slow", "regularity")
 
@@ -79,7 +81,11 @@ def _assign_clusters(users: DataFrame, n_clusters: int) -> DataFrame:
     points = users.withColumn("features", array_to_vector(F.array(*_FEATURES)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
+        learner = KMeans(k=n_clusters, seed=seed, tol=0.01, maxIter=MAX_ITERATIONS)
+        model = learner.setPredictionCol("cluster_id").fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise ConvergenceError(f"The centres have not settled in {MAX_ITERATIONS} passes.")
+        return model
 
     models = run_together(users.sparkSession, fit, range(RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -1,6 +1,5 @@
 """Logistic regression, once over all rows or separately for each of many groups."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -11,25 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylog.functions.memory import sigmoid
+from studylog.models import ConvergenceError
 from studylog.operators.stacking import union_all
 from studylog.scratch import stage_and_measure
 from studylog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
-logger = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 
-_MAX_NEWTON_STEPS = 30
+# Fits end far sooner. One that gets here has gone wrong, and raises `ConvergenceError`.
+MAX_NEWTON_STEPS = 200
+MAX_ITERATIONS = 5_000
 
 
 def fit_logistic(
-    rows: DataFrame, features: Mapping[str, Column], outcome: Column
+    rows: DataFrame, features: Mapping[str, Column], outcome: Column, tolerance: float = 1e-9
 ) -> tuple[dict[str, float] | None, int]:
     """Minimise the summed log loss plus half the squared feature weights.
 
     Rows with equal features and outcome are counted first, so the solver's passes run over the
-    distinct cases only.
+    distinct cases only. It stops once a pass improves the loss by less than ``tolerance`` of it.
 
     Returns:
         The weights by name, the intercept first, or None unless both outcomes occur; and the
@@ -49,9 +50,15 @@ def fit_logistic(
         return None, n_rows
     # MLlib averages the loss, so the penalty is divided by the number of rows as well.
     learner = LogisticRegression(
-        weightCol="count", regParam=1 / n_rows, standardization=False, tol=1e-9, maxIter=500
+        weightCol="count",
+        regParam=1 / n_rows,
+        standardization=False,
+        tol=tolerance,
+        maxIter=MAX_ITERATIONS,
     )
     model = learner.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"The weights have not settled in {MAX_ITERATIONS} passes.")
     weights = [model.intercept, *model.coefficients.toArray().tolist()]
     return dict(zip([INTERCEPT, *features], weights)), n_rows
 
@@ -66,7 +73,7 @@ def fit_logistic_by_group(
     key: str,
     features: Sequence[str],
     prior: Sequence[float],
-    prior_strength: float,
+    prior_strength: float | Sequence[float],
     tolerance: float = 0.05,
 ) -> DataFrame:
     """Fit every group's own ``weights`` at once, by Newton's method.
@@ -80,49 +87,80 @@ def fit_logistic_by_group(
         key: The column that names the group.
         features: The feature columns; include a constant one for an intercept.
         prior: The weights to start from and to shrink toward.
-        prior_strength: The weight of half the squared distance from the prior.
+        prior_strength: The weight of half the squared distance from the prior, for all features
+            or for each.
         tolerance: A group is done after a step that moves none of its weights by more than this.
             What error is left then is about its square.
     """
-    current, done = cases.withColumn("weights", F.lit([float(w) for w in prior])), []
+    strengths = np.broadcast_to(prior_strength, len(features)).astype(float).tolist()
+    state = {
+        "weights": F.lit([float(weight) for weight in prior]),
+        "step": F.lit([0.0] * len(features)),
+        "loss": F.lit(float("inf")),
+    }
+    current, done = cases.withColumns(state), []
     is_moving = F.exists("step", lambda step: F.abs(step) > tolerance)
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(MAX_NEWTON_STEPS):
         groups, measured = stage_and_measure(
-            _improve_weights(current, key, features, prior, prior_strength),
+            _improve_weights(current, key, features, prior, strengths),
             n_moving=F.count_if(is_moving),
         )
-        moving = groups.where(is_moving).select(key, "weights")
+        moving = groups.where(is_moving).select(key, *state)
         done.append(groups.where(~is_moving).select(key, "weights"))
         if not measured.n_moving:
             return union_all(done)
         current = cases.join(moving, key)
-    logger.warning("The weights of %d group(s) have not settled.", measured.n_moving)
-    return union_all([*done, moving])
+    raise ConvergenceError(f"The weights of {measured.n_moving} group(s) have not settled.")
 
 
 def _improve_weights(
-    cases: DataFrame, key: str, features: Sequence[str], prior: Sequence[float], strength: float
+    cases: DataFrame,
+    key: str,
+    features: Sequence[str],
+    prior: Sequence[float],
+    strengths: list[float],
 ) -> DataFrame:
-    """Per group, a Newton ``step`` from the cases' ``weights``, and the weights after it."""
-    chance, places = F.col("chance"), range(len(features))
-    weights = [F.max(F.col("weights")[i]) for i in places]
+    """Per group, the ``weights`` to try next, the ``step`` to them and the ``loss`` before it.
+
+    If the last step overshot and raised the loss, half of it is tried instead of a new one.
+    """
+    chance, log_odds, places = F.col("chance"), F.col("log_odds"), range(len(features))
+    weights, last_step = ([F.max(F.col(name)[i]) for i in places] for name in ("weights", "step"))
     values = [F.col(name) for name in features]
     gradient = [
-        F.sum(F.col("surprise") * values[i]) + strength * (prior[i] - weights[i]) for i in places
+        F.sum(F.col("surprise") * values[i]) + strengths[i] * (prior[i] - weights[i])
+        for i in places
     ]
     curvature = [
-        F.sum(F.col("spread") * values[i] * values[j]) + (strength if i == j else 0.0)
+        F.sum(F.col("spread") * values[i] * values[j]) + (strengths[i] if i == j else 0.0)
         for i in places
         for j in range(i + 1)
     ]
-    step = F.pandas_udf(_newton_steps, "array<double>")(F.array(*gradient), F.array(*curvature))
-    return (
-        cases.withColumn("chance", sigmoid(F.col("offset") + weighted_sum(features)))
+    loss_of_lapse = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    penalty = sum(strengths[i] * (prior[i] - weights[i]) ** 2 / 2 for i in places)
+    loss = F.sum(F.col("n_cases") * loss_of_lapse - F.col("n_passed") * log_odds) + penalty
+    newton = F.pandas_udf(_newton_steps, "array<double>")(F.array(*gradient), F.array(*curvature))
+    groups = (
+        cases.withColumn("log_odds", F.col("offset") + weighted_sum(features))
+        .withColumn("chance", sigmoid(log_odds))
         .withColumn("surprise", F.col("n_passed") - F.col("n_cases") * chance)
         .withColumn("spread", F.col("n_cases") * chance * (1 - chance))
         .groupBy(key)
-        .agg(F.array(*weights).alias("weights"), step.alias("step"))
-        .withColumn("weights", F.zip_with("weights", "step", lambda old, change: old + change))
+        .agg(
+            F.array(*weights).alias("weights"),
+            F.array(*(step / 2 for step in last_step)).alias("half_step"),
+            newton.alias("step"),
+            (loss > F.max("loss") * (1 + 1e-9)).alias("overshot"),
+            F.least(loss, F.max("loss")).alias("loss"),
+        )
+    )
+    back = F.zip_with("weights", "half_step", lambda old, change: old - change)
+    onward = F.zip_with("weights", "step", lambda old, change: old + change)
+    return groups.select(
+        key,
+        F.when(F.col("overshot"), back).otherwise(onward).alias("weights"),
+        F.when(F.col("overshot"), F.col("half_step")).otherwise(F.col("step")).alias("step"),
+        "loss",
     )
 
 

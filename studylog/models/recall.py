@@ -16,9 +16,9 @@ from studylog.scratch import stage
 from studylog.sources.tables import read_table
 
 CALIBRATION_BINS = 20
+FORECAST_RANGE = (0.001, 0.999)
 
 _BISECTIONS = 56
-_FORECAST_RANGE = (0.001, 0.999)
 
 # Passes and lapses credited to every user up front, so that a short record says little.
 _PRIOR_PASSES, _PRIOR_LAPSES = 8, 2
@@ -27,20 +27,20 @@ _PRIOR_PASSES, _PRIOR_LAPSES = 8, 2
 _WEIGHT_DECIMALS = 3
 
 
-def fit_forgetting_curves(revlogs: DataFrame) -> DataFrame:
+def fit_forgetting_curves(revlogs: DataFrame, key: str = "user_id") -> DataFrame:
     """Per user, the most likely stability S if a test is passed with chance 0.9 ** (gap / S).
 
     The likelihood depends only on the total gap of the passed tests and on the number of lapses
     per gap in days, so a user shrinks to a list that the calendar bounds. Its slope changes sign
-    once, and bisection finds where.
+    once, and bisection finds where. Another ``key`` fits other groups than users.
     """
     lapse_gap = F.when(~is_recalled(), F.col("elapsed_days")).alias("gap")
     is_passed = F.col("gap").isNull()
     users = (
         revlogs.where(is_test())
-        .groupBy("user_id", lapse_gap)
+        .groupBy(key, lapse_gap)
         .agg(F.count("*").alias("n"), F.sum(F.col("elapsed_days").cast("double")).alias("days"))
-        .groupBy("user_id")
+        .groupBy(key)
         .agg(
             F.sum("n").alias("n_tests"),
             F.sum(F.when(is_passed, F.col("n")).otherwise(0)).alias("n_passed"),
@@ -49,7 +49,7 @@ def fit_forgetting_curves(revlogs: DataFrame) -> DataFrame:
         )
     )
     stability = clamp(F.exp(_most_likely_log_stability()), *STABILITY_RANGE)
-    return users.select("user_id", "n_tests", "n_passed", stability.alias("stability_days"))
+    return users.select(key, "n_tests", "n_passed", stability.alias("stability_days"))
 
 
 def _most_likely_log_stability() -> Column:
@@ -71,7 +71,8 @@ def fit_forgetting_curves_query(spark: SparkSession, data_dir: str) -> DataFrame
     return fit_forgetting_curves(read_table(spark, data_dir, "pub_revlogs"))
 
 
-def _card_features() -> dict[str, Column]:
+def card_features() -> dict[str, Column]:
+    """What a recall model knows of a test, after `with_card_history`."""
     return {
         "log_gap": F.log("elapsed_days"),
         "log_passes": F.log1p("passes"),
@@ -85,7 +86,7 @@ def fit_recall_model(revlogs: DataFrame) -> DataFrame:
     One ridge logistic regression over all users' tests. No rows unless both outcomes occur.
     """
     tests = with_card_history(revlogs, plan_windows(revlogs, CARD)).where(is_test())
-    weights, n_tests = fit_logistic(tests, _card_features(), is_recalled())
+    weights, n_tests = fit_logistic(tests, card_features(), is_recalled())
     terms = [(term, weight, n_tests) for term, weight in (weights or {}).items()]
     schema = StructType.fromDDL("term string, weight double, n_tests long")
     return small_table(revlogs.sparkSession, schema, terms)
@@ -110,7 +111,7 @@ def predict_recall(revlogs: DataFrame) -> DataFrame:
     user_lapses = F.col("n_earlier") - F.col("user_passes")
     user_odds = (F.col("user_passes") + _PRIOR_PASSES) / (user_lapses + _PRIOR_LAPSES)
     features = {
-        **_card_features(),
+        **card_features(),
         "log_tests_passed": F.log1p("tests_passed"),
         "log_proven_days": F.log1p("proven_days"),
         "user_log_odds": F.rint(F.log(user_odds) * 10) / 10,
@@ -122,13 +123,14 @@ def predict_recall(revlogs: DataFrame) -> DataFrame:
         .select("user_id", "row_pos", "card_id", "passed", "held_out", *features)
     )
     training = tests.where(~F.col("held_out"))
-    weights, _ = fit_logistic(training, {name: F.col(name) for name in features}, F.col("passed"))
+    columns = {name: F.col(name) for name in features}
+    weights, _ = fit_logistic(training, columns, F.col("passed"), tolerance=1e-6)
     if weights is None:
         log_odds = F.col("user_log_odds")
     else:
         weights = {name: round(weight, _WEIGHT_DECIMALS) for name, weight in weights.items()}
         log_odds = weights[INTERCEPT] + sum(weights[name] * F.col(name) for name in features)
-    p_recall = clamp(sigmoid(log_odds), *_FORECAST_RANGE).alias("p_recall")
+    p_recall = clamp(sigmoid(log_odds), *FORECAST_RANGE).alias("p_recall")
     return tests.where("held_out").select("user_id", "row_pos", "card_id", "passed", p_recall)
 
 

@@ -4,7 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from studylog.models import ability, answer_time, habits, memory_states, recall
+from studylog.models import (
+    ConvergenceError,
+    ability,
+    answer_time,
+    backtest,
+    habits,
+    logistic,
+    memory_states,
+    recall,
+)
 from studylog.models.logistic import fit_logistic, fit_logistic_by_group
 from studylog.schemas import FLAT_TABLES
 from tests.support.comparison import assert_same_rows
@@ -277,3 +286,56 @@ def test_a_higher_retention_target_costs_more_reviews(spark, odd_dir):
     assert set(fitted.user_id) == set(reviews_in(odd_dir).user_id)
     assert users.reviews_per_day.is_monotonic_increasing.all()
     assert users.n_due.is_monotonic_increasing.all()
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "query"),
+    [
+        (ability, "MAX_UPDATES", ability.fit_ability_difficulty_query),
+        (logistic, "MAX_NEWTON_STEPS", memory_states.fit_memory_states_query),
+        (logistic, "MAX_ITERATIONS", recall.fit_recall_model_query),
+        (habits, "MAX_ITERATIONS", habits.cluster_users_query),
+    ],
+)
+def test_a_fit_that_misses_its_tolerance_raises(
+    spark, sample_dir, monkeypatch, module, limit, query
+):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(ConvergenceError):
+        query(spark, sample_dir)
+
+
+def test_backtests_equal_a_separate_fit_for_every_user_and_fold(spark, data_dir):
+    def best_stability(past):
+        bounds = np.log([0.1, 36_500])
+        for _ in range(60):
+            decay = -np.log(0.9) * past.elapsed_days.to_numpy() / np.exp(bounds.mean())
+            slope = np.where(past.passed, decay, decay * np.exp(-decay) / np.expm1(-decay)).sum()
+            bounds[int(slope <= 0)] = bounds.mean()
+        return np.exp(bounds.mean())
+
+    def design(rows):
+        counts = [rows.elapsed_days, rows.passes + 1, rows.earlier - rows.passes + 1]
+        return np.column_stack([np.ones(len(rows)), *map(np.log, counts)])
+
+    reviews, expected = reviews_in(data_dir), []
+    cards = reviews.groupby(CARD)
+    reviews = reviews.assign(
+        earlier=cards.cumcount(), passes=cards.passed.cumsum() - reviews.passed
+    )
+    for user, tests in reviews.query("elapsed_days >= 1").groupby("user_id"):
+        folds = 6 * np.arange(len(tests)) // len(tests)
+        for fold in range(1, 6) if len(tests) >= 6 else ():
+            past, now = tests[folds < fold], tests[folds == fold]
+            forecasts = dict.fromkeys(["average", "history"], np.full(len(now), past.passed.mean()))
+            forecasts["curve"] = 0.9 ** (now.elapsed_days.to_numpy() / best_stability(past))
+            if past.passed.nunique() == 2:
+                weights = dense_logistic(
+                    design(past), past.passed.to_numpy(), np.array([0, 1, 1, 1])
+                )
+                forecasts["history"] = sigmoid(design(now) @ weights)
+            for name, raw in forecasts.items():
+                chances = np.clip(raw, 0.001, 0.999)
+                scores = log_loss(now.passed, chances), chances.mean()
+                expected.append((int(user), fold, name, len(now), *map(float, scores)))
+    assert_same_rows(backtest.backtest_recall_models_query(spark, data_dir), expected)
