@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studylog.functions.arithmetic import divide_toward_zero, ratio_of_sums, totals
-from studylog.functions.entries import (
-    DAY_MS,
-    HOUR_MS,
-    is_correct,
-    is_failed,
-    since_rollover_ms,
-    utc_date,
-)
+from studylog.functions.arithmetic import ratio_of_sums, totals
+from studylog.functions.entries import hour_of_day, is_correct, is_failed, utc_date
 from studylog.functions.reviews import (
     FIRST_STEP,
     LEARNING_STEP,
@@ -149,11 +142,10 @@ def study_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_breakdown(raw_reviews: DataFrame) -> DataFrame:
     """Answers per user and hour, counting hours from the user's own daily rollover."""
-    day_hour = divide_toward_zero(F.pmod(since_rollover_ms(), F.lit(DAY_MS)), HOUR_MS)
     user_total = F.sum("n_reviews").over(Window.partitionBy("user_id"))
     return (
         valid_reviews(raw_reviews)
-        .groupBy("user_id", day_hour.alias("day_hour"))
+        .groupBy("user_id", hour_of_day().alias("day_hour"))
         .agg(F.count("*").alias("n_reviews"), F.count_if(is_correct()).alias("n_correct"))
         .withColumn("review_share", F.col("n_reviews") / user_total)
     )
@@ -165,14 +157,18 @@ def hourly_breakdown_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_cohorts(raw_reviews: DataFrame) -> DataFrame:
-    """For the users who began in each UTC month, how many were active in each month since."""
+    """For the users who began in each UTC month, how many were active in each month since.
+
+    Entries whose time no date can hold are counted under a null ``months_since``.
+    """
     user_months = (
         valid_reviews(raw_reviews)
         .groupBy("user_id", F.trunc(utc_date(), "month").alias("month"))
         .agg(F.count("*").alias("n_reviews"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
     )
-    months_since = F.months_between("month", "cohort_month").cast("long").alias("months_since")
+    month, first = (12 * F.year(name) + F.month(name) for name in ("month", "cohort_month"))
+    months_since = (month - first).cast("long").alias("months_since")
     # Everyone in a cohort is active in its first month, so no later month has more users.
     cohort_size = F.max("n_users").over(Window.partitionBy("cohort_month"))
     return (
@@ -190,7 +186,8 @@ def monthly_cohorts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_counts(raw_reviews: DataFrame) -> DataFrame:
     """Answers and estimated distinct users and cards per UTC month, per year and overall.
 
-    The entries are sketched once, by month. Years and the total merge those sketches.
+    The entries are sketched once, by month. Years and the total merge those sketches. Entries whose
+    time no date can hold count in the total, and under a null ``period_name``.
     """
     months = (
         valid_reviews(raw_reviews)
@@ -202,7 +199,8 @@ def approx_active_counts(raw_reviews: DataFrame) -> DataFrame:
         )
     )
     year = F.format_string("%04d", F.year("month"))
-    periods = F.array(F.format_string("%s-%02d", year, F.month("month")), year, F.lit("all"))
+    dated = F.array(F.format_string("%s-%02d", year, F.month("month")), year, F.lit("all"))
+    periods = F.when(F.isnull("month"), F.array(F.lit(None), F.lit("all"))).otherwise(dated)
     return (
         months.withColumn("period_name", F.explode(periods))
         .groupBy("period_name")

@@ -1,18 +1,10 @@
 """What the application scheduled, and how that compares with what happened."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studylog.functions.arithmetic import divide_down, ratio_of_sums, share
-from studylog.functions.entries import (
-    DAY_MS,
-    REVIEW,
-    in_time_order,
-    is_correct,
-    rollover_day,
-    scheduled_wait_ms,
-    since_rollover_ms,
-)
+from studylog.functions.arithmetic import indicator, ratio_of_sums, share, totals
+from studylog.functions.entries import REVIEW, due_day, in_time_order, is_correct, rollover_day
 from studylog.functions.memory import clamp, recall_probability
 from studylog.functions.reviews import MATURE_DAYS
 from studylog.operators.measures import previous, running_sum
@@ -36,12 +28,11 @@ def _listed_cards(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
 
 def future_due(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
     """Cards falling due per user and day; day 0 is that of the export and earlier is overdue."""
-    due_day = divide_down(since_rollover_ms() + scheduled_wait_ms(), DAY_MS) + 1
     by_day = Window.partitionBy("user_id").orderBy("due_day")
     return (
         _listed_cards(raw_reviews, raw_cards)
         .where(F.col("new_interval") != 0)
-        .groupBy("user_id", due_day.alias("due_day"))
+        .groupBy("user_id", due_day().alias("due_day"))
         .agg(F.count("*").alias("n_cards"))
         .withColumn("due_so_far", F.sum("n_cards").over(by_day))
     )
@@ -52,6 +43,56 @@ def future_due_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return future_due(*read_tables(spark, data_dir, "raw_reviews", "raw_cards"))
 
 
+def replay_collections(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
+    """Each user's listed cards by stage, and those overdue, at the end of each day with entries.
+
+    No card is spelled out day by day. Its last entry of a day changes the counts on three days at
+    most: then, when it falls due, and when the card is next seen. Running sums do the rest.
+    """
+    listed = raw_cards.select("user_id", F.col("id").alias("cid"))
+    next_day = F.lead("day").over(Window.partitionBy(*RAW_CARD).orderBy("day"))
+    standings = (
+        raw_reviews.groupBy(*RAW_CARD, rollover_day().alias("day"))
+        .agg(F.max(in_time_order("new_interval"))["new_interval"].alias("wait"))
+        .join(listed, list(RAW_CARD), "left_semi")
+        .withColumn("next_day", next_day)
+    )
+    wait, due = F.col("wait"), F.col("day") + F.col("wait")
+    stages = {
+        "n_learning": wait < 0,
+        "n_young": wait.between(1, MATURE_DAYS - 1),
+        "n_mature": wait >= MATURE_DAYS,
+    }
+    falls_due = (wait > 0) & F.coalesce(due < F.col("next_day"), F.lit(True))
+
+    def change(day: Column, to_stage: int, to_backlog: int) -> Column:
+        return F.struct(
+            day.alias("log_day"),
+            F.lit(to_stage > 0).alias("has_entries"),
+            *((to_stage * indicator(holds)).alias(name) for name, holds in stages.items()),
+            (to_backlog * indicator(falls_due)).alias("n_backlog"),
+        )
+
+    changes = F.array(
+        change(F.col("day"), 1, 0), change(due, 0, 1), change(F.col("next_day"), -1, -1)
+    )
+    counts, so_far = [*stages, "n_backlog"], Window.partitionBy("user_id").orderBy("log_day")
+    return (
+        standings.select("user_id", F.inline(changes))
+        .dropna(subset=["log_day"])
+        .groupBy("user_id", "log_day")
+        .agg(*totals(*counts), F.bool_or("has_entries").alias("has_entries"))
+        .withColumns({name: F.sum(name).over(so_far) for name in counts})
+        .where("has_entries")
+        .drop("has_entries")
+    )
+
+
+def replay_collections_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct how each user's collection and backlog stood at the end of every study day."""
+    return replay_collections(*read_tables(spark, data_dir, "raw_reviews", "raw_cards"))
+
+
 def card_maturity_counts(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
     """Listed cards per user and stage, going by the wait that each card's latest entry set."""
     wait, ease = F.col("new_interval"), F.col("ease_factor")

@@ -66,3 +66,19 @@ SELECT user_id, count(*) AS n_reviews, avg(passed::INT) AS retention,
     any_value(auc) AS auc
 FROM forecasts LEFT JOIN pairs USING (user_id) GROUP BY user_id
 """
+
+REPLAYED_COLLECTIONS = """
+WITH entries AS (
+    SELECT *, (id - next_day_at * 1000) // 86400000 AS day FROM raw_reviews r
+    WHERE EXISTS (FROM raw_cards c WHERE c.user_id = r.user_id AND c.id = r.cid)
+), lasting AS (
+    SELECT *, lead(day) OVER (PARTITION BY user_id, cid ORDER BY day, id, pos) AS until FROM entries
+)
+SELECT user_id, log_day,
+    count(*) FILTER (new_interval < 0) AS n_learning,
+    count(*) FILTER (new_interval BETWEEN 1 AND 20) AS n_young,
+    count(*) FILTER (new_interval >= 21) AS n_mature,
+    count(*) FILTER (new_interval > 0 AND day + new_interval <= log_day) AS n_backlog
+FROM (SELECT DISTINCT user_id, day AS log_day FROM entries) JOIN lasting USING (user_id)
+WHERE day <= log_day AND coalesce(log_day < until, true) GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.functions.arithmetic import totals
-from studylog.functions.entries import since_rollover_ms
+from studylog.functions.entries import is_after_rollover
 from studylog.functions.paths import is_delivery
 from studylog.operators.measures import previous
 from studylog.operators.windows import Windows, add_windows, plan_windows
@@ -31,7 +31,7 @@ def audit_export_order(raw_reviews: DataFrame) -> DataFrame:
             F.count_if(~F.col("cid").eqNullSafe(F.col("previous_cid"))).alias("n_runs"),
             F.count_if(F.col("id") < F.col("previous_id")).alias("backward_steps"),
             (F.count("*") - F.count_distinct("id")).alias("repeated_entries"),
-            F.count_if(since_rollover_ms() >= 0).alias("after_rollover"),
+            F.count_if(is_after_rollover()).alias("after_rollover"),
         )
         return cards.groupBy("user_id").agg(
             *totals("n_entries"),

@@ -55,7 +55,8 @@ def filter_valid_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the valid reviews to the fields that the build uses."""
-    return valid_reviews(_raw_reviews(spark, data_dir)).select(*review_fields(), "review_kind")
+    fields = valid_reviews(_raw_reviews(spark, data_dir)).select(*review_fields(), "review_kind")
+    return fields.withColumnsRenamed({"cid": "card_id", "review_kind": "state"})
 
 
 def project_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ _LABELS = f"({LABELLED_REVIEWS})"
 _SURVIVORS = f"({SURVIVING_REVIEWS})"
 
 PROJECTED_REVIEWS = f"""
-SELECT user_id, pos, cid, id AS review_time, button_chosen AS rating, taken_millis AS duration,
-    review_kind
+SELECT user_id, pos, cid AS card_id, id AS review_time, button_chosen AS rating,
+    taken_millis AS duration, review_kind AS state
 FROM ({VALID_REVIEWS})
 """
 
@@ -30,7 +30,7 @@ REVIEWS_WITH_LAST_START = f"SELECT user_id, pos, cid, last_learn_start FROM {_LA
 
 LAST_SEQUENCES = f"SELECT user_id, pos, cid FROM {_LABELS} WHERE kept OR start_pos IS NULL"
 
-COMPLETE_HISTORIES = f"SELECT user_id, pos, cid FROM {_LABELS} WHERE kept"
+COMPLETE_HISTORIES = f"SELECT user_id, pos, cid FROM {_SURVIVORS}"
 
 PUBLISHED_STATES = f"SELECT user_id, pos, cid, state FROM {_SURVIVORS}"
 

@@ -8,20 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from studylog.audits.checksums import compare_releases
 from studylog.audits.release import plan_rebuild
 from studylog.catalog import find_queries
-from studylog.plans import build, landing, layout, profile, publish, transfer, views
+from studylog.plans import build, codes, landing, layout, profile, publish, transfer, views
 from studylog.schemas import FLAT_TABLES, TABLES
 from studylog.session import create_session
 from studylog.sources.exports import read_export_folder
 from studylog.sources.release import Release, UnknownOrderError
 from studylog.sources.tables import read_raw
 from studylog.streaming import builds, totals
-from studylog.streaming.runner import read_landing_stream, read_stream
+from studylog.streaming.runner import LandingArea, read_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 SHOWN_ROWS = 40
 
+_EXPLAINED_ERRORS = (
+    FileNotFoundError,
+    publish.RejectedExportError,
+    transfer.SurplusPartitionsError,
+    UnknownOrderError,
+)
+
 # The streaming jobs: the table whose rows arrive, and the function that starts the job.
 _RELEASE_STREAMS = {
     "dataset": ("export_files", builds.stream_build_dataset),
@@ -88,9 +95,21 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     return profile.profile_dataset(release)
 
 
-def _copy(spark: SparkSession, args: Arguments) -> None:
-    """Publish or fetch a release by copying its data files."""
-    print(f"{transfer.copy_dataset(*_source_and_target(spark, args))} file(s) copied.")
+def _copy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish or fetch a release's data files, and list the partitions only the target has."""
+    report = transfer.copy_dataset(*_source_and_target(spark, args), exact=args.exact)
+    print(f"{report.n_copied} file(s) copied. Partitions that only the target has:")
+    return report.only_in_target
+
+
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a release in its public form, and list the partitions only the target has."""
+    return transfer.publish_release(*_source_and_target(spark, args))
+
+
+def _map_codes(spark: SparkSession, args: Arguments) -> None:
+    """Store a table that translates the codes of older exports into those of the newest."""
+    codes.map_release_codes(read_export_folder(spark, args.landing, recursive=True), args.target)
 
 
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -121,14 +140,18 @@ def _number(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a release or a summary current from the files that arrive in a folder."""
     table, start_job = (_RELEASE_STREAMS | _TABLE_STREAMS)[args.job]
-    target = Release(spark, args.root) if args.job in _RELEASE_STREAMS else args.root
+    targets = [Release(spark, args.root) if args.job in _RELEASE_STREAMS else args.root]
+    if args.job == "revlogs":
+        if not args.state:
+            raise SystemExit("studylog: the revlogs stream needs a private --state folder.")
+        targets.append(args.state)
     if not args.landing_area:
         stream = read_stream(spark, args.inbox, table, args.files_per_batch)
     elif table == "export_files":
-        stream = read_landing_stream(spark, args.inbox, args.files_per_batch)
+        stream = LandingArea(spark, args.inbox)
     else:
         raise SystemExit(f"studylog: the {args.job} stream reads {table}, not export files.")
-    start_job(stream, target, args.every).awaitTermination()
+    start_job(stream, *targets, args.every).awaitTermination()
 
 
 def _stream_view(spark: SparkSession, args: Arguments) -> None:
@@ -176,7 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "release", "target")
     command = add("profile", _profile, "release")
     command.add_argument("--approximate", action="store_true", help="use sketches, in one pass")
-    add("copy", _copy, "source", "target")
+    command = add("copy", _copy, "source", "target")
+    command.add_argument("--exact", action="store_true", help="refuse a target with other users")
+    add("publish", _publish, "source", "target")
+    add("map-codes", _map_codes, "landing", "target")
     add("compare", _compare, "source", "target")
     command = add("subset", _subset, "source", "target")
     command.add_argument("--tables", nargs="+", choices=TABLES, default=transfer.SAMPLE_TABLES)
@@ -185,7 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "source", "target")
     add("number", _number, "source", "target")
     stream = add("stream", _stream, "inbox", "root", job=[*_RELEASE_STREAMS, *_TABLE_STREAMS])
-    stream.add_argument("--landing-area", action="store_true", help="the inbox holds export files")
+    stream.add_argument(
+        "--landing-area", action="store_true", help="take all new export files in each batch"
+    )
+    stream.add_argument("--state", help="where the revlogs stream keeps raw entries")
     for command in (stream, add("stream-view", _stream_view, "release", "inbox", "root")):
         command.add_argument("--every", help='keep polling, for example every "1 minute"')
         command.add_argument("--files-per-batch", type=int)
@@ -203,7 +232,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.run(create_session(), args)
-    except (FileNotFoundError, publish.RejectedExportError, UnknownOrderError) as error:
+    except _EXPLAINED_ERRORS as error:
         parser.exit(1, f"studylog: {error}\n")
     if result is not None and args.output:
         result.write.parquet(args.output)

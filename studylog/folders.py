@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,15 +46,45 @@ def create(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small file so that it appears whole or not at all, as Spark's checkpoint files do."""
+    managers = "org.apache.spark.sql.execution.streaming.checkpointing.CheckpointFileManager"
+    _, location = _resolve(spark, path)
+    manager = getattr(spark._jvm, managers).create(location, spark._jsc.hadoopConfiguration())
+    manager.mkdirs(location.getParent())
+    stream = manager.createAtomic(location, True)
+    stream.write(text.encode())
+    stream.close()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that goes away when discarded or when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/studylog-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "studylog") -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder that this object made, with all that was put in it."""
         self._filesystem.delete(self._location, True)

@@ -11,7 +11,7 @@ def divide_toward_zero(value: Column, divisor: int) -> Column:
 
 def divide_down(value: Column, divisor: int) -> Column:
     """Integer division that floors, without a detour through floating point."""
-    return divide_toward_zero(value - F.pmod(value, F.lit(divisor)), divisor)
+    return divide_toward_zero(value, divisor) - (value % divisor < 0).cast("long")
 
 
 def whole_units_between(start: Column, end: Column, unit: int, start_scale: int = 1) -> Column:

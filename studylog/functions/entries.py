@@ -12,6 +12,10 @@ from studylog.functions.arithmetic import divide_down, whole_units_between
 SECOND_MS = 1_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+DAY_SECONDS = 86_400
+
+# Dates are 32-bit numbers of days. This leaves room to go back to the start of a month.
+_FURTHEST_DAY = 2**31 - 32
 
 # A longer pause between two answers ends a study session.
 SESSION_GAP_MS = 1_800_000
@@ -21,6 +25,9 @@ LEARNING = 0
 REVIEW = 1
 FILTERED = 3
 
+# An unknown kind whose published state, being the kind plus 1, looks like a first learning step.
+KINDLESS = -1
+
 # The button that means "forgotten". Lower is unrated; higher is hard, good or easy.
 AGAIN = 1
 
@@ -55,14 +62,30 @@ def is_learning() -> Column:
     return F.col("review_kind") == LEARNING
 
 
-def is_valid_learning(entry: Column) -> Column:
-    """`is_answer` and `is_learning`, for an entry that is still a struct inside its list."""
-    return (entry["button_chosen"] >= AGAIN) & (entry["review_kind"] == LEARNING)
+def has_rated(entries: str, kind: int) -> Column:
+    """A list of entries holds a rated one of this kind."""
+    return F.exists(entries, lambda e: (e["button_chosen"] >= AGAIN) & (e["review_kind"] == kind))
+
+
+def is_after_rollover() -> Column:
+    """The entry is from the user's rollover instant or later, so from after its own export."""
+    return divide_down(F.col("id"), SECOND_MS) >= F.col("next_day_at")
+
+
+def hour_of_day() -> Column:
+    """Whole hours from the user's latest daily rollover to the entry."""
+    return divide_down(F.pmod(_seconds_on_own_clock(), F.lit(DAY_SECONDS)), HOUR_MS // SECOND_MS)
+
+
+def due_day() -> Column:
+    """The day on which the entry's wait ends: 0 for the day of the export, and less if before."""
+    due = _seconds_on_own_clock() + divide_down(scheduled_wait_ms(), SECOND_MS)
+    return divide_down(due, DAY_SECONDS) - divide_down(F.col("next_day_at"), DAY_SECONDS) + 1
 
 
-def since_rollover_ms() -> Column:
-    """Milliseconds from the user's rollover instant to the entry; usually negative."""
-    return F.col("id") - F.col("next_day_at") * SECOND_MS
+def _seconds_on_own_clock() -> Column:
+    """The entry's time on a clock whose days begin at the rollover. No input can overflow it."""
+    return divide_down(F.col("id"), SECOND_MS) - F.pmod("next_day_at", F.lit(DAY_SECONDS))
 
 
 def rollover_day() -> Column:
@@ -74,8 +97,9 @@ def rollover_day() -> Column:
 
 
 def utc_date() -> Column:
-    """The entry's calendar date in UTC."""
-    return F.date_from_unix_date(divide_down(F.col("id"), DAY_MS).cast("int"))
+    """The entry's calendar date in UTC, or null if its clock was too wrong for any date."""
+    day = divide_down(F.col("id"), DAY_MS)
+    return F.date_from_unix_date(F.when(F.abs(day) <= _FURTHEST_DAY, day).cast("int"))
 
 
 def scheduled_wait_ms() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studylog.functions.arithmetic import whole_units_between
 from studylog.functions.entries import SECOND_MS, rollover_day
-from studylog.functions.reviews import FIRST_STEP, NO_GAP
+from studylog.functions.reviews import FIRST_STEP, NO_GAP, is_first_step
 from studylog.operators.measures import group_min, position, previous, running_count
 from studylog.operators.sequences import is_last_start, over_valid_reviews, surviving_reviews
 from studylog.operators.windows import Windows
@@ -30,7 +30,7 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
     """
     rows = surviving_reviews(reviews, windows).select(
         *review_fields(),
-        is_last_start().alias("is_start"),
+        (F.col("pos") == F.col("history_pos")).alias("is_start"),
         _state().alias("state"),
         rollover_day().alias("day"),
     )
@@ -56,8 +56,8 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
             "day_offset": F.col("day") - F.col("first_day"),
             "gap_days": gap_days,
             "gap_seconds": gap_seconds,
-            "elapsed_days": _unless_start(gap_days),
-            "elapsed_seconds": _unless_start(gap_seconds),
+            "elapsed_days": _unless_first_step(gap_days),
+            "elapsed_seconds": _unless_first_step(gap_seconds),
         }
     )
 
@@ -78,5 +78,5 @@ def _state() -> Column:
     return F.when(is_last_start(), FIRST_STEP).otherwise(F.col("review_kind").cast("long") + 1)
 
 
-def _unless_start(gap: Column) -> Column:
-    return F.when(F.col("is_start"), NO_GAP).otherwise(gap)
+def _unless_first_step(gap: Column) -> Column:
+    return F.when(is_first_step(), NO_GAP).otherwise(gap)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylog.operators.measures import group_min, running_count
-from studylog.operators.sequences import last_starts, valid_reviews
+from studylog.operators.sequences import history_starts, valid_reviews
 from studylog.operators.windows import Windows, plan_by_user
 from studylog.schemas import USER
 
@@ -51,7 +51,12 @@ DECK_IDS = (LISTED_DECK, PARENT_OF_DECK, PRESET_OF_DECK)
 
 def rekey_cards(raw_reviews: DataFrame, raw_cards: DataFrame, windows: Windows) -> DataFrame:
     """Each entry of the card list by ``pos``, with the card codes that the review table has."""
-    mentions = _reviewed_cards(raw_reviews, windows).unionByName(_mentions(raw_cards, CARD_IDS))
+    return rekey_cards_after(_starts(raw_reviews, windows), raw_cards, windows)
+
+
+def rekey_cards_after(starts: DataFrame, raw_cards: DataFrame, windows: Windows) -> DataFrame:
+    """`rekey_cards`, given the ``cid`` and ``pos`` of every card's first surviving review."""
+    mentions = _mentions(starts, [REVIEWED_CARD]).unionByName(_mentions(raw_cards, CARD_IDS))
     return _rekey(windows.settle(mentions), CARD_IDS, windows)
 
 
@@ -69,7 +74,7 @@ def id_dictionary(raw_reviews: DataFrame, raw_cards: DataFrame, raw_decks: DataF
     """The code of every raw id, per user and kind. It undoes the pseudonyms: keep it private."""
     windows = plan_by_user(raw_reviews, raw_cards, raw_decks)
     mentions = windows.settle(
-        _reviewed_cards(raw_reviews, windows)
+        _mentions(_starts(raw_reviews, windows), [REVIEWED_CARD])
         .unionByName(_mentions(raw_cards, CARD_IDS))
         .unionByName(_mentions(raw_decks, DECK_IDS))
     )
@@ -95,9 +100,8 @@ def _mentions(rows: DataFrame, columns: Sequence[IdColumn]) -> DataFrame:
     return rows.select("user_id", "pos", F.inline(F.array(*mentions)))
 
 
-def _reviewed_cards(raw_reviews: DataFrame, windows: Windows) -> DataFrame:
-    """One mention per surviving card, at its first surviving review."""
-    return _mentions(windows.chain(valid_reviews(raw_reviews), last_starts), [REVIEWED_CARD])
+def _starts(raw_reviews: DataFrame, windows: Windows) -> DataFrame:
+    return windows.chain(valid_reviews(raw_reviews), history_starts)
 
 
 def _code_mentions(mentions: DataFrame, windows: Windows) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylog.functions.entries import LEARNING, is_answer, is_learning
+from studylog.functions.entries import KINDLESS, LEARNING, is_answer, is_learning
 from studylog.operators.measures import group_max, group_min, position, previous, running_count
 from studylog.operators.windows import Windows, plan_windows
 from studylog.schemas import RAW_CARD, USER
@@ -35,7 +35,8 @@ def locate_last_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
 
     A learning review starts a sequence if it is its card's first review, or if the user's
     previous review, of whichever card, was not a learning review. ``last_start_pos`` is null for
-    a card that has no start.
+    a card that has no start. ``history_pos`` is where the card's published history begins: at its
+    last start or, if it has none and its first review is of the unknown kind -1, at that review.
     """
     rows = windows.add(
         _mark_candidates(reviews, windows),
@@ -44,33 +45,39 @@ def locate_last_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
         card_index=position(),
         first_pos=group_min("pos"),
         first_learning_pos=group_min("learning_pos"),
+        first_kindless_pos=group_min("kindless_pos"),
         last_restart_pos=group_max("restart_pos"),
     )
     opens_card = is_learning() & (F.col("pos") == F.col("first_pos"))
     is_learn_start = opens_card | F.col("restart_pos").isNotNull()
-    return rows.withColumns({"is_learn_start": is_learn_start, "last_start_pos": _last_start_pos()})
+    places = {"last_start_pos": _last_start_pos(), "history_pos": _history_pos()}
+    return rows.withColumns({"is_learn_start": is_learn_start, **places})
 
 
-def last_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
-    """One row per card that has a start, with the ``pos`` of its last one."""
+def history_starts(reviews: DataFrame, windows: Windows) -> DataFrame:
+    """One row per card that survives, with the ``pos`` of its first surviving review."""
     cards = (
         _mark_candidates(reviews, windows)
         .groupBy(*RAW_CARD)
         .agg(
             F.min("pos").alias("first_pos"),
             F.min("learning_pos").alias("first_learning_pos"),
+            F.min("kindless_pos").alias("first_kindless_pos"),
             F.max("restart_pos").alias("last_restart_pos"),
         )
     )
-    return cards.select(*RAW_CARD, _last_start_pos().alias("pos")).dropna()
+    return cards.select(*RAW_CARD, _history_pos().alias("pos")).dropna()
 
 
 def _mark_candidates(reviews: DataFrame, windows: Windows) -> DataFrame:
-    """Add the ``pos`` again for learning reviews, and again for those that follow another kind."""
+    """Repeat the ``pos`` of learning reviews, of those after another kind, and of kindless ones."""
     rows = windows.add(reviews, USER, ["pos"], previous_kind=previous("review_kind"))
     learning_pos = F.when(is_learning(), F.col("pos"))
     restart_pos = F.when(F.col("previous_kind") != LEARNING, learning_pos)
-    return rows.withColumns({"learning_pos": learning_pos, "restart_pos": restart_pos})
+    kindless_pos = F.when(F.col("review_kind") == KINDLESS, F.col("pos"))
+    return rows.withColumns(
+        {"learning_pos": learning_pos, "restart_pos": restart_pos, "kindless_pos": kindless_pos}
+    )
 
 
 def _last_start_pos() -> Column:
@@ -78,6 +85,11 @@ def _last_start_pos() -> Column:
     return F.coalesce("last_restart_pos", opening_pos)
 
 
+def _history_pos() -> Column:
+    opening_pos = F.when(F.col("first_kindless_pos") == F.col("first_pos"), F.col("first_pos"))
+    return F.coalesce(_last_start_pos(), opening_pos)
+
+
 def survives() -> Column:
     """After `locate_last_starts`: the review belongs to its card's latest learning sequence."""
     return F.coalesce(F.col("pos") >= F.col("last_start_pos"), F.lit(False))
@@ -89,8 +101,8 @@ def is_last_start() -> Column:
 
 
 def surviving_reviews(reviews: DataFrame, windows: Windows) -> DataFrame:
-    """Keep each card from its last start on. A card that never starts disappears."""
-    return locate_last_starts(reviews, windows).where(survives())
+    """Keep each card from its ``history_pos`` on. A card without one disappears."""
+    return locate_last_starts(reviews, windows).where(F.col("pos") >= F.col("history_pos"))
 
 
 def number_sequences(reviews: DataFrame, windows: Windows) -> DataFrame:

@@ -25,7 +25,9 @@ def number_sessions(spans: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("user_id").orderBy("start_ms")
     busy_until = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("after_pause", F.col("start_ms") - busy_until > SESSION_GAP_MS)
+        spans.withColumn(
+            "after_pause", F.col("start_ms") > F.try_add(busy_until, F.lit(SESSION_GAP_MS))
+        )
         .withColumn("session_no", F.count_if("after_pause").over(in_time) + 1)
         .drop("after_pause")
     )

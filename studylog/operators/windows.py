@@ -16,7 +16,7 @@ from studylog.operators.slices import SAMPLING_SEED, Cuts, add_by_slice, find_cu
 from studylog.operators.stacking import union_all
 from studylog.schemas import USER
 from studylog.scratch import stage
-from studylog.session import core_count, shuffle_partitions
+from studylog.session import core_count, shuffle_width
 
 # Session setting that fixes the size of a hot group instead of deriving it from the cluster.
 HOT_GROUP_SETTING = "spark.studylog.hotGroupRows"
@@ -39,13 +39,11 @@ class Windows:
     Attributes:
         keys: The grouping that was measured. Windows may use it or any finer grouping.
         threshold: The number of rows above which a group is hot.
-        largest: No group has more rows than about this.
         maybe_hot: A condition on the first key that all hot groups meet; None if there are none.
     """
 
     keys: tuple[str, ...]
     threshold: int
-    largest: int
     maybe_hot: Column | None = None
     _cuts: dict[tuple, Cuts] = field(default_factory=dict)
 
@@ -87,8 +85,8 @@ class Windows:
         within them takes no further shuffle. Only the hot groups pay for one per step.
         """
         ordinary = rows.where(~self.maybe_hot) if self.has_hot_groups else rows
-        ordinary = ordinary.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
-        parts = [(ordinary, Windows(self.keys, self.threshold, largest=self.threshold))]
+        ordinary = ordinary.repartition(shuffle_width(rows), *self.keys)
+        parts = [(ordinary, Windows(self.keys, self.threshold))]
         return [*parts, (rows.where(self.maybe_hot), self)] if self.has_hot_groups else parts
 
     def chain(
@@ -119,9 +117,9 @@ def plan_from_sizes(sizes: DataFrame, keys: Sequence[str]) -> Windows:
     even_share = n_rows // core_count(spark)
     threshold = max(lowest, min(even_share, highest), n_rows // MAX_HOT_GROUPS)
     if largest <= threshold:
-        return Windows(tuple(keys), threshold, largest=threshold)
+        return Windows(tuple(keys), threshold)
     hot_groups = sizes.where(F.col("n_rows") > threshold)
-    return Windows(tuple(keys), threshold, largest, _has_key_of(hot_groups, keys[0]))
+    return Windows(tuple(keys), threshold, _has_key_of(hot_groups, keys[0]))
 
 
 def add_windows(

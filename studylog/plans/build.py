@@ -1,19 +1,21 @@
 """From raw tables to a release.
 
-The three tables are built and written independently. A user with at least one new row in a table
+The three tables are written independently. A user with at least one new row in a table
 loses all old rows there; everyone else keeps theirs, even a user whose rebuild came out empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.operators.features import derive_features
-from studylog.operators.keys import id_dictionary, rekey_cards, rekey_decks
+from studylog.operators.keys import id_dictionary, rekey_cards, rekey_cards_after, rekey_decks
 from studylog.operators.sequences import valid_reviews
 from studylog.operators.stacking import union_all
 from studylog.operators.views import number_reviews
 from studylog.operators.windows import Windows, plan_by_user
-from studylog.schemas import TABLES
+from studylog.schemas import REVLOG_COLUMNS, TABLES
 from studylog.scratch import checkpoint, scratch_scope
 from studylog.session import run_together
 from studylog.sources.exports import RawTables
@@ -26,13 +28,18 @@ def write_revlogs(raw_reviews: DataFrame, release: Release, windows: Windows) ->
 
     Hot users are written by a job of their own, so all others go from scan to file in one shuffle.
     """
-    release = release.ordered_by("review_th")
+    _write_review_parts(_review_parts(raw_reviews, windows), release)
+
 
-    def write(part: tuple[DataFrame, Windows]) -> None:
-        reviews, own_windows = part
-        release.write("revlogs", derive_features(reviews, own_windows), own_windows.largest)
+def _review_parts(raw_reviews: DataFrame, windows: Windows) -> list[DataFrame]:
+    columns = ("user_id", *REVLOG_COLUMNS, "review_th", "cid", "pos", "is_start")
+    parts = windows.split(valid_reviews(raw_reviews))
+    return [derive_features(*part).select(*columns) for part in parts]
 
-    run_together(release.spark, write, windows.split(valid_reviews(raw_reviews)))
+
+def _write_review_parts(parts: list[DataFrame], release: Release) -> None:
+    release = release.ordered_by("review_th")
+    run_together(release.spark, lambda part: release.write("revlogs", part), parts)
 
 
 @scratch_scope()
@@ -47,15 +54,42 @@ def write_table(
         write_revlogs(raw.reviews, release, windows or plan_by_user(raw.reviews))
     elif table == "cards":
         windows = windows or plan_by_user(raw.reviews, raw.cards)
-        release.write(table, rekey_cards(raw.reviews, raw.cards, windows), windows.largest)
+        release.write(table, rekey_cards(raw.reviews, raw.cards, windows))
     else:
         windows = windows or plan_by_user(raw.cards, raw.decks)
-        release.write(table, rekey_decks(raw.cards, raw.decks, windows), windows.largest)
+        release.write(table, rekey_decks(raw.cards, raw.decks, windows))
 
 
-def rebuild_users(raw: RawTables, release: Release) -> None:
-    """Build the users of the raw tables into a release, leaving all other users' files alone."""
-    run_together(release.spark, lambda table: write_table(raw, release, table), TABLES)
+@scratch_scope()
+def rebuild_users(
+    raw: RawTables,
+    release: Release,
+    windows: Windows | None = None,
+    on_stored: Callable[[str], None] = lambda table: None,
+) -> None:
+    """Build the users of the raw tables into a release, leaving all other users' files alone.
+
+    The reviews are shuffled once. Their survivors are cached, and give both the review table and
+    the first card codes. ``on_stored`` is told the name of each table as soon as it is in place.
+    """
+    windows = windows or plan_by_user(*raw)
+    parts = [part.persist() for part in _review_parts(raw.reviews, windows)]
+
+    def write(table: str) -> None:
+        if table == "revlogs":
+            _write_review_parts(parts, release)
+        elif table == "cards":
+            starts = union_all(parts).where("is_start")
+            release.write(table, rekey_cards_after(starts, raw.cards, windows))
+        else:
+            write_table(raw, release, table, windows)
+        on_stored(table)
+
+    try:
+        run_together(release.spark, write, TABLES)
+    finally:
+        for part in parts:
+            part.unpersist()
 
 
 def _built_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -101,15 +135,12 @@ def rebuild_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_user_partitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the deck table over the published one, and say whose stored file is a new one."""
     release = import_release(spark, data_dir, "decks")
-
-    def stored_files() -> DataFrame:
-        decks = release.read_with_files("decks")
-        return decks.groupBy("user_id", "file_name").agg(F.count("*").alias("n_rows"))
-
-    before = checkpoint(stored_files().withColumnRenamed("n_rows", "old_rows"))
+    before = checkpoint(release.data_files().select("user_id", F.col("modified_at").alias("old")))
     write_table(read_raw(spark, data_dir), release, "decks")
-    after = stored_files().join(before, ["user_id", "file_name"], "left")
-    return after.select("user_id", "n_rows", F.col("old_rows").isNull().alias("is_new_file"))
+    sizes = release.read("decks").groupBy("user_id").agg(F.count("*").alias("n_rows"))
+    after = sizes.join(release.data_files(), "user_id").join(before, "user_id", "left")
+    is_new_file = ~F.col("modified_at").eqNullSafe(F.col("old"))
+    return after.select("user_id", "n_rows", is_new_file.alias("is_new_file"))
 
 
 def skip_empty_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,17 @@ FROM numbered LEFT JOIN starts USING (user_id, cid)
 """
 
 SURVIVING_REVIEWS = f"""
-WITH survivors AS (
-    SELECT user_id, pos, cid, start_pos, id AS review_time,
+WITH opened AS (
+    SELECT *, arg_min(review_kind, pos) OVER (PARTITION BY user_id, cid) AS first_kind
+    FROM ({LABELLED_REVIEWS})
+), survivors AS (
+    SELECT user_id, pos, cid, min(pos) OVER (PARTITION BY user_id, cid) AS first_pos,
+        id AS review_time,
         button_chosen AS rating,
         taken_millis AS duration,
         CASE WHEN pos = start_pos THEN 0 ELSE review_kind::BIGINT + 1 END AS state,
         (id - next_day_at * 1000) // 86400000 AS day
-    FROM ({LABELLED_REVIEWS}) WHERE kept
+    FROM opened WHERE kept OR (start_pos IS NULL AND first_kind = -1)
 ), gaps AS (
     SELECT *,
         coalesce(day - lag(day) OVER in_list, 0) AS gap_days,
@@ -41,10 +45,10 @@ WITH survivors AS (
     FROM survivors WINDOW in_list AS (PARTITION BY user_id ORDER BY pos)
 )
 SELECT *,
-    dense_rank() OVER (PARTITION BY user_id ORDER BY start_pos) - 1 AS card_id,
+    dense_rank() OVER (PARTITION BY user_id ORDER BY first_pos) - 1 AS card_id,
     day - min(day) OVER (PARTITION BY user_id) AS day_offset,
-    CASE WHEN pos = start_pos THEN -1 ELSE gap_days END AS elapsed_days,
-    CASE WHEN pos = start_pos THEN -1 ELSE gap_seconds END AS elapsed_seconds,
+    CASE WHEN state = 0 THEN -1 ELSE gap_days END AS elapsed_days,
+    CASE WHEN state = 0 THEN -1 ELSE gap_seconds END AS elapsed_seconds,
     row_number() OVER (PARTITION BY user_id ORDER BY review_time, pos) AS review_th
 FROM gaps
 """
@@ -57,7 +61,7 @@ FROM ({SURVIVING_REVIEWS})
 
 SHARED_ID_DICTIONARY = f"""
 WITH mentions(user_id, id_kind, turn, pos, raw_id) AS (
-    SELECT user_id, 'card', 0, pos, cid FROM ({LABELLED_REVIEWS}) WHERE kept
+    SELECT user_id, 'card', 0, pos, cid FROM ({SURVIVING_REVIEWS})
     UNION ALL SELECT user_id, 'card', 1, pos, id FROM raw_cards
     UNION ALL SELECT user_id, 'note', 0, pos, note_id FROM raw_cards
     UNION ALL SELECT user_id, 'deck', 0, pos, deck_id FROM raw_cards

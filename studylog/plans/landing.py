@@ -1,6 +1,6 @@
 """Jobs on a landing area of export files, to run before or instead of a build."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,12 +15,13 @@ from studylog.sources.exports import (
     check_files,
     decode_exports,
     decode_pages,
+    is_usable,
     read_export_folder,
     rejected_files,
     unnest,
 )
 from studylog.sources.files import write_files
-from studylog.sources.tables import read_export_files, read_table
+from studylog.sources.tables import SUPERSEDED_FILES, read_export_files, read_table
 
 RAW_TABLE_OF_LIST = {"revlogs": "raw_reviews", "cards": "raw_cards", "decks": "raw_decks"}
 
@@ -45,10 +46,18 @@ def validate_exports(files: DataFrame, quarantine_path: str) -> DataFrame:
 def unnest_exports(files: DataFrame, data_dir: str) -> dict[str, DataFrame]:
     """Write the entries of all usable exports as the three raw tables of a new data folder.
 
-    Payloads are decoded once for all three. Returns the stored tables by list name.
+    Payloads are decoded once for all three. Where a user has several exports, all but the newest
+    are listed beside the tables, and `read_table` leaves them out, so that no job mixes two.
+
+    Returns:
+        The stored tables by list name, with the entries of every export.
     """
     spark = files.sparkSession
     pages = stage(decode_pages(files.where(user_id_from_path().isNotNull())))
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("modified_at"), F.desc("file_path"))
+    exports = pages.where(is_usable() & (F.col("first_pos") == 0))
+    superseded = exports.withColumn("age", F.row_number().over(newest_first)).where("age > 1")
+    superseded.select("user_id", "file_path").write.parquet(f"{data_dir}/{SUPERSEDED_FILES}")
 
     def store(list_name: str) -> DataFrame:
         name = RAW_TABLE_OF_LIST[list_name]

@@ -10,7 +10,8 @@ Next to its tables a release keeps three private records:
 ``_versions``
     The export that each partition was built from.
 ``_finished``
-    The files whose wave is complete, and which need not be read again.
+    The files whose wave is complete, and which need not be read again. A build withdraws those of
+    the users that it is about to replace, so that a later merge takes their updates in again.
 
 The last two are written only after the rows are in place, so a stopped run is completed by running
 it again.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from studylog import folders
 from studylog.functions.arithmetic import total
-from studylog.functions.entries import is_valid_learning
+from studylog.functions.entries import KINDLESS, LEARNING, has_rated
 from studylog.functions.paths import (
     has_export_suffix,
     is_delivery,
@@ -33,14 +34,16 @@ from studylog.functions.paths import (
     is_update,
     user_id_from_path,
 )
-from studylog.operators.stacking import stack_tables
+from studylog.operators.sequences import valid_reviews
+from studylog.operators.stacking import stack_tables, union_all
 from studylog.operators.windows import plan_from_sizes
-from studylog.plans.build import write_table
+from studylog.plans.build import rebuild_users, write_table
 from studylog.plans.landing import quarantine, restore_first_delivery
 from studylog.schemas import TABLES, USER
 from studylog.scratch import scratch_scope, stage, stage_and_measure
 from studylog.session import run_together
-from studylog.sources.batch_log import BatchLog, UpsertTable
+from studylog.sources.batch_log import BatchLog
+from studylog.sources.bucketed import UpsertTable
 from studylog.sources.exports import (
     FAULTS,
     check_files,
@@ -49,6 +52,7 @@ from studylog.sources.exports import (
     list_exports,
     raw_tables,
     rejected_files,
+    unnest,
 )
 from studylog.sources.files import read_files
 from studylog.sources.release import Release
@@ -80,10 +84,10 @@ def stored_versions(release: Release, table: str) -> UpsertTable:
     return UpsertTable(release.spark, f"{release.root}/_versions/{table}", columns, USER)
 
 
-def finished_files(release: Release) -> BatchLog:
+def finished_files(release: Release) -> UpsertTable:
     """The files that have gone into a release in full."""
     columns = "file_path string, modified_at timestamp, n_bytes long"
-    return BatchLog(release.spark, f"{release.root}/_finished", columns)
+    return UpsertTable(release.spark, f"{release.root}/_finished", columns, ["file_path"])
 
 
 @scratch_scope()
@@ -105,18 +109,22 @@ def build_dataset(
     listing = list_exports(release.spark, area, folder_name)
     if resume:
         listing = _unfinished_users(listing, release)
-    if strict:
-        _raise_on_faults(check_files(read_files(listing, area)))
+    waves = _waves(listing)
+    if strict and len(waves) > 1:
+        _raise_on_faults(check_files(read_files(union_all(waves), area)))
 
     def build(files: DataFrame) -> DataFrame:
         pages = _decode_once(files)
         report = file_report(pages, reject_duplicates=True)
+        if strict:
+            _raise_on_faults(report)
         rejected = rejected_log(release).append(rejected_files(report))
         accepted = pages.join(rejected, "file_path", "left_anti")
+        _withdraw_finished(accepted, release)
         _publish(accepted, release, supersedes=operator.ne if resume else None)
         return rejected
 
-    return _in_waves(build, listing, area, release)
+    return _take_in(waves, build, area, release)
 
 
 @scratch_scope()
@@ -124,7 +132,7 @@ def merge_landing_area(area: str, release: Release) -> DataFrame:
     """`merge_exports` for those files of a landing area that the release has not taken in yet."""
     listing = list_exports(release.spark, area, recursive=True).where(is_delivery())
     unseen = listing.join(finished_files(release).read(), _FILE_IDENTITY, "left_anti")
-    return _in_waves(lambda files: merge_exports(files, release), unseen, area, release)
+    return _take_in(_waves(unseen), lambda files: merge_exports(files, release), area, release)
 
 
 @scratch_scope()
@@ -160,23 +168,36 @@ def publish_newer(pages: DataFrame, release: Release) -> None:
     _publish(pages, release, supersedes=operator.gt)
 
 
-def _in_waves(
-    take_in: Callable[[DataFrame], DataFrame], listing: DataFrame, area: str, release: Release
-) -> DataFrame:
-    """Read the listed files wave by wave into a function that returns those it rejected."""
-    first_batch = rejected_log(release).next_batch()
+def _waves(listing: DataFrame) -> list[DataFrame]:
+    """The listing, stored, and cut by user into parts of bounded size."""
     listing, measured = stage_and_measure(listing, n_bytes=total("n_bytes"))
-    wave_bytes = int(release.spark.conf.get(WAVE_BYTES_SETTING, str(DEFAULT_WAVE_BYTES)))
+    wave_bytes = int(listing.sparkSession.conf.get(WAVE_BYTES_SETTING, str(DEFAULT_WAVE_BYTES)))
     n_waves = max(1, math.ceil(measured["n_bytes"] / wave_bytes))
     wave_of_file = F.pmod(F.xxhash64(user_id_from_path()), n_waves)
-    for number in range(n_waves):
-        wave = listing.where(wave_of_file == number)
+    return [listing.where(wave_of_file == number) for number in range(n_waves)]
+
+
+def _take_in(
+    waves: list[DataFrame], job: Callable[[DataFrame], DataFrame], area: str, release: Release
+) -> DataFrame:
+    """Read the listed files wave by wave into a job that returns those it rejected."""
+    first_batch = rejected_log(release).next_batch()
+    for wave in waves:
         with scratch_scope():
-            rejected = take_in(read_files(wave, area))
-        finished_files(release).append(wave.join(rejected, "file_path", "left_anti"))
+            rejected = job(read_files(wave, area))
+        finished_files(release).upsert(None, wave.join(rejected, "file_path", "left_anti"))
     return rejected_log(release).read(first_batch).drop("batch")
 
 
+def _withdraw_finished(pages: DataFrame, release: Release) -> None:
+    """Forget the finished files of the pages' users."""
+    record = finished_files(release)
+    if record.changes.next_batch():
+        finished = record.read().withColumn("user_id", user_id_from_path())
+        theirs = finished.join(pages.select("user_id"), "user_id", "left_semi")
+        record.upsert(None, theirs.withColumn("deleted", F.lit(True)))
+
+
 def _unfinished_users(listing: DataFrame, release: Release) -> DataFrame:
     """The unfinished files, and with them any namesakes, which decide whether they are rejected."""
     listing = stage(listing.withColumn("user_id", F.coalesce(user_id_from_path(), F.lit(-1))))
@@ -196,13 +217,29 @@ def _decode_once(files: DataFrame) -> DataFrame:
     """Stored pages, each of which says in ``gives_rows`` for which tables it gives any."""
     gives_rows = F.struct(
         # A user's first valid learning entry is always a start, so one such entry is enough.
-        F.exists("revlogs", is_valid_learning).alias("revlogs"),
+        has_rated("revlogs", LEARNING).alias("revlogs"),
+        has_rated("revlogs", KINDLESS).alias("perhaps_revlogs"),
         (F.size("cards") > 0).alias("cards"),
         (F.size("decks") > 0).alias("decks"),
     )
     return stage(decode_pages(files).withColumn("gives_rows", gives_rows), large_rows=True)
 
 
+def _pages_giving_rows(pages: DataFrame, table: str) -> DataFrame:
+    """At least one page of every export that gives a table any rows, and none of the others."""
+    sure, doubtful = pages.where(F.col("gives_rows")[table]), pages.where(
+        "gives_rows.perhaps_revlogs"
+    )
+    if table != "revlogs" or doubtful.isEmpty():
+        return sure
+    entries = unnest(pages.join(doubtful.select("file_path"), "file_path", "left_semi"), table)
+    cards = valid_reviews(entries).groupBy("file_path", "cid")
+    opened = cards.agg(F.min_by("review_kind", "pos").alias("kind")).where(
+        F.col("kind") == KINDLESS
+    )
+    return sure.unionByName(pages.join(opened, "file_path", "left_semi"))
+
+
 def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None) -> None:
     """Build and store, table by table, each user's newest export that gives the table any rows.
 
@@ -213,28 +250,31 @@ def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None)
     windows = plan_from_sizes(pages.groupBy(*USER).agg(F.max(n_entries).alias("n_rows")), USER)
     version = F.struct("modified_at", "file_path")
 
+    def newest(table: str) -> DataFrame:
+        giving_rows = _pages_giving_rows(pages, table)
+        return giving_rows.groupBy("user_id").agg(F.max(version).alias("newest"))
+
+    def record(table: str, versions: DataFrame) -> None:
+        stored_versions(release, table).upsert(None, versions.select("user_id", "newest.*"))
+
     def publish_table(table: str) -> None:
-        record = stored_versions(release, table)
-        versions = (
-            pages.where(F.col("gives_rows")[table])
-            .groupBy("user_id")
-            .agg(F.max(version).alias("newest"))
+        stored = stored_versions(release, table).read(touching=pages).withColumn("stored", version)
+        versions, pending = stage_and_measure(
+            newest(table)
+            .join(stored, "user_id", "left")
+            .where(F.col("stored").isNull() | supersedes(F.col("newest"), F.col("stored")))
+            .select("user_id", "newest"),
+            n_users=F.count("*"),
         )
-        chosen = pages
-        if supersedes:
-            versions, pending = stage_and_measure(
-                versions.join(record.read().withColumn("stored", version), "user_id", "left")
-                .where(F.col("stored").isNull() | supersedes(F.col("newest"), F.col("stored")))
-                .select("user_id", "newest"),
-                n_users=F.count("*"),
-            )
-            if not pending["n_users"]:
-                return
+        if pending["n_users"]:
             chosen = pages.join(versions.select("newest.file_path"), "file_path", "left_semi")
-        write_table(raw_tables(chosen), release, table, windows)
-        record.upsert(record.changes.next_batch(), versions.select("user_id", "newest.*"))
+            write_table(raw_tables(chosen), release, table, windows)
+            record(table, versions)
 
-    run_together(release.spark, publish_table, TABLES)
+    if supersedes:
+        run_together(release.spark, publish_table, TABLES)
+    else:
+        rebuild_users(raw_tables(pages), release, windows, lambda name: record(name, newest(name)))
 
 
 def build_dataset_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Moving a release, or a part of it, to another storage root."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studylog.folders import qualify
 from studylog.operators.stacking import stack_tables
-from studylog.schemas import TABLES
+from studylog.schemas import PUBLISHED_COLUMNS, TABLES
 from studylog.scratch import checkpoint
 from studylog.session import run_together
 from studylog.sources.batch_log import BatchLog
-from studylog.sources.files import copy_files, list_tree
+from studylog.sources.files import copy_files
+from studylog.sources.partitions import write_user_partitions
 from studylog.sources.release import Release
 from studylog.sources.tables import import_release, read_table, scratch_release
 
@@ -19,42 +21,75 @@ from studylog.sources.tables import import_release, read_table, scratch_release
 SAMPLE_TABLES = ("revlogs",)
 SAMPLE_USERS = range(1, 11)
 
-# A data file's path. Names that begin with a dot or an underscore are unfinished or private.
-_DATA_FILE = r"\A([a-z]+)/user_id=(-?[0-9]+)/[^._/][^/]*\.parquet\z"
-_PARTITION = ("table_name", "user_id")
+_PARTITION = ["table_name", "user_id"]
 
 
-def copy_dataset(source: Release, target: Release) -> int:
+class SurplusPartitionsError(ValueError):
+    """The target of an exact copy has partitions that the source lacks."""
+
+
+class CopyReport(NamedTuple):
+    """How many files were copied, and the partitions that only the target has."""
+
+    n_copied: int
+    only_in_target: DataFrame
+
+
+def copy_dataset(source: Release, target: Release, *, exact: bool = False) -> CopyReport:
     """Publish or fetch a release by copying its Parquet data and nothing else.
 
     Files are copied byte for byte, with no decoding and no shuffle of rows, so review order and
     any extra columns survive. They get fixed names, ``data.parquet`` for a user's first file, so
-    that copying again replaces rather than doubles, and skips whatever has already arrived. A
-    target partition that holds other files as well is replaced as a whole.
+    that copying again replaces rather than doubles. A file is skipped only if all its bytes have
+    already arrived. A target partition that holds other files as well is replaced as a whole.
 
-    Returns:
-        The number of files copied byte for byte.
+    A copy never removes a user. Partitions that only the target has stay, and are reported; with
+    ``exact``, they raise `SurplusPartitionsError` before anything is written.
     """
     _require_distinct(source, target)
-    spark = source.spark
     number = F.row_number().over(Window.partitionBy(*_PARTITION).orderBy("file_path"))
     name = F.when(number == 1, "data").otherwise(F.format_string("data_%06d", number))
-    pairs = _data_files(source).withColumn(
+    pairs = source.data_files().withColumn(
         "target_path", F.format_string("%s/user_id=%d/%s.parquet", *_PARTITION, name)
     )
-    present = _data_files(target).withColumnRenamed("file_path", "target_path")
-    pairs, present = run_together(spark, checkpoint, [pairs, present])
-
-    cluttered = checkpoint(
-        present.join(pairs, "target_path", "left_anti")
-        .join(pairs, list(_PARTITION), "left_semi")
-        .select(*_PARTITION)
-        .distinct()
-    )
+    present = target.data_files().select(*_PARTITION, F.col("file_path").alias("target_path"))
+    pairs, present = run_together(source.spark, checkpoint, [pairs, present])
+
+    unmatched = present.join(pairs, "target_path", "left_anti").select(*_PARTITION).distinct()
+    surplus = unmatched.join(pairs, _PARTITION, "left_anti")
+    if exact and (example := surplus.orderBy(*_PARTITION).first()):
+        raise SurplusPartitionsError(
+            f"{target.root} has {surplus.count()} partition(s) that the source lacks, such as"
+            f" {example.table_name}/user_id={example.user_id}."
+        )
+    cluttered = checkpoint(unmatched.join(pairs, _PARTITION, "left_semi"))
     for (table,) in cluttered.select("table_name").distinct().collect():
         target.write(table, source.read(table, cluttered.where(F.col("table_name") == table)))
-    remaining = pairs.join(cluttered, list(_PARTITION), "left_anti")
-    return copy_files(remaining, source.root, target.root)
+    return CopyReport(copy_files(pairs, source.root, target.root), surplus)
+
+
+def publish_release(source: Release, target: Release) -> DataFrame:
+    """Write a release in its public form, over whatever older copy the target holds.
+
+    Each of the source's partitions becomes exactly one ``data.parquet``, however either side was
+    laid out, so that readers can fetch it by name. It holds only the table's own columns, with the
+    reviews in order. Running it again completes a run that was stopped.
+
+    Returns:
+        The partitions that only the target has, which stay.
+    """
+    _require_distinct(source, target)
+
+    def publish(table: str) -> None:
+        order = (source.order_column() or "review_th") if table == "revlogs" else None
+        rows = source.read(table).select(
+            "user_id", *PUBLISHED_COLUMNS[table], *filter(None, [order])
+        )
+        write_user_partitions(rows, target.path(table), order, "parquet", store_order=False)
+
+    run_together(source.spark, publish, TABLES)
+    surplus = target.data_files().join(source.data_files(), _PARTITION, "left_anti")
+    return surplus.select(*_PARTITION).distinct()
 
 
 def extract_user_subset(
@@ -111,15 +146,6 @@ def extract_requested_subset(source: Release, target: Release, requests: DataFra
     return unmet_requests(target).append(unmet.withColumn("reason", reason))
 
 
-def _data_files(release: Release) -> DataFrame:
-    listing = list_tree(release.spark, release.root, TABLES)
-    return listing.where(F.col("is_file") & F.col("file_path").rlike(_DATA_FILE)).select(
-        F.regexp_extract("file_path", _DATA_FILE, 1).alias("table_name"),
-        F.regexp_extract("file_path", _DATA_FILE, 2).try_cast("long").alias("user_id"),
-        "file_path",
-    )
-
-
 def _require_distinct(source: Release, target: Release) -> None:
     if qualify(source.spark, source.root) == qualify(target.spark, target.root):
         raise ValueError(f"Source and target are the same folder: {source.root}")

@@ -2,6 +2,8 @@
 
 import math
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +30,9 @@ RECOMMENDED_SETTINGS = {
 TASK_BYTES_SETTING = "spark.studylog.inputBytesPerTask"
 DEFAULT_TASK_BYTES = 32 << 20
 
+_lending = threading.Lock()
+_lent: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,23 +44,27 @@ def create_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def set_default(spark: SparkSession, key: str, value: str | int) -> None:
-    """Set a runtime option unless the session's owner has already chosen a value."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """`set_default` some options for the length of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """For the length of a block, set the options for which the session's owner chose no value.
+
+    Blocks may overlap, also in several threads. An option stays until the last of them has ended.
+    """
+    with _lending:
+        lent = [key for key in settings if _lent[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            if not _lent[spark, key]:
+                spark.conf.set(key, settings[key])
+            _lent[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lending:
+            for key in lent:
+                _lent[spark, key] -= 1
+                if not _lent[spark, key]:
+                    del _lent[spark, key]
+                    spark.conf.unset(key)
 
 
 def core_count(spark: SparkSession) -> int:
@@ -88,7 +97,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def width_for_bytes(spark: SparkSession, n_bytes: int) -> int:
-    """Enough tasks to give each a bounded share of some input, and `shuffle_partitions` at least."""
+    """Enough tasks to give each a bounded share of an input; `shuffle_partitions` at least."""
     task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
     return max(shuffle_partitions(spark), math.ceil(n_bytes / task_bytes))
 

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studylog.schemas import longs
-from studylog.sources.partitions import user_partition_reader, user_partition_writer
+from studylog.sources.partitions import read_user_partitions, write_user_partitions
 
 
-def write_user_csv(
-    rows: DataFrame, path: str, order: str, largest_user: int | None = None
-) -> None:
+def write_user_csv(rows: DataFrame, path: str, order: str) -> None:
     """Write one ordered file per user. A null is an empty field."""
-    user_partition_writer(rows, order, largest_user).csv(path, header=True)
+    write_user_partitions(rows, path, order, "csv", header=True)
 
 
 def read_user_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -23,11 +21,9 @@ def read_user_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     the lines of the user's earlier blocks, so no task has to see a whole file.
     """
     block = ["user_id", "file_name", "file_block_start"]
-    lines = (
-        user_partition_reader(spark, path, longs(*columns, "user_id"))
-        .csv(path, header=True, mode="FAILFAST")
-        .select("*", "_metadata.file_name", "_metadata.file_block_start")
-    )
+    lines = read_user_partitions(
+        spark, path, [path], longs(*columns, "user_id"), format="csv", header=True, mode="FAILFAST"
+    ).select("*", "_metadata.file_name", "_metadata.file_block_start")
     lines_so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy(*block[1:]))
     blocks = lines.groupBy(*block).count().withColumn("offset", lines_so_far - F.col("count"))
     offset = F.coalesce("offset", F.raise_error(f"The blocks of {path} changed while it was read."))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studylog import folders
 from studylog.functions.paths import folder_of_file, has_export_suffix, user_id_from_path
 from studylog.schemas import TABLES
+from studylog.scratch import stage
 from studylog.sources.files import MAX_PAYLOAD_BYTES, list_folder, list_tree, read_files
 from studylog.sources.wire import LIST_SIZES, decode_payloads
 
@@ -47,7 +48,7 @@ def list_exports(
 
 def read_export_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The files in a folder whose names end in ``.revlog``, empty and unreadable ones included."""
-    return read_files(list_exports(spark, folder, recursive=recursive), folder)
+    return read_files(stage(list_exports(spark, folder, recursive=recursive)), folder)
 
 
 def decode_pages(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ systems (local, HDFS, S3, GCS, Azure) instead, and keep the listing in a DataFra
 import contextlib
 import posixpath
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import batched
@@ -15,11 +16,11 @@ from itertools import batched
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studylog.folders import qualify
-from studylog.session import ship_with_tasks, shuffle_partitions
+from studylog.session import core_count, ship_with_tasks, shuffle_partitions, width_for_bytes
 
 ship_with_tasks(__name__)
 
@@ -28,7 +29,9 @@ MAX_PAYLOAD_BYTES = 2**31 - 16
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
-_TAIL_BYTES = 64 << 10
+_OPENING_COST_BYTES = 16 << 10
+_TASKS_PER_GROUP = 256
+_RETRY_PAUSES = (0.2, 2.0)
 _LISTING_DDL = "file_path string, is_file boolean, n_bytes long, modified_at timestamp"
 _LISTING = pa.schema(
     {
@@ -59,12 +62,16 @@ def list_tree(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",))
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Read listed files: ``file_path``, ``modified_at`` and ``payload``, null if unreadable."""
-    spark = listing.sparkSession
-    uri = qualify(spark, root)
+    """Read the files of a stored listing: ``file_path``, ``modified_at`` and ``payload``.
+
+    The payload is null if there is no such file or it may not be read. Any other error is taken to
+    be passing: the read is tried again, and then its task fails, so that no file is silently lost.
+    So does a file too large to be one value, which is named.
+    """
+    uri = qualify(listing.sparkSession, root)
 
     def read(batches: Batches) -> Batches:
-        store = _connect(uri)
+        store = connect(uri)
         for batch in batches:
             payloads, n_bytes = [], 0
             for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
@@ -75,11 +82,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                     yield rows.append_column("payload", pa.array(payloads, pa.binary()))
                     payloads, n_bytes = [], 0
 
-    return (
-        listing.select("file_path", "modified_at")
-        .repartition(shuffle_partitions(spark), "file_path")
-        .mapInArrow(read, "file_path string, modified_at timestamp, payload binary")
-    )
+    files = _balanced(listing).select("file_path", "modified_at")
+    return files.mapInArrow(read, "file_path string, modified_at timestamp, payload binary")
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -90,7 +94,7 @@ def write_files(files: DataFrame, root: str) -> None:
     uri = qualify(files.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
-        store = _connect(uri)
+        store = connect(uri)
         for batch in batches:
             for path, payload in zip(batch["file_path"].to_pylist(), batch["payload"]):
                 if path.startswith("/") or ".." in path.split("/"):
@@ -114,17 +118,68 @@ def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> int:
     source_uri, target_uri = qualify(spark, source_root), qualify(spark, target_root)
 
     def copy(batches: Batches) -> Batches:
-        source, target = _connect(source_uri), _connect(target_uri)
+        source, target = connect(source_uri), connect(target_uri)
         for batch in batches:
             paths = zip(batch["file_path"].to_pylist(), batch["target_path"].to_pylist())
             copied = [_copy_if_needed(source, old, target, new) for old, new in paths]
             yield batch.filter(pa.array(copied, pa.bool_()))
 
-    work = pairs.select("file_path", "target_path")
-    return work.repartition(shuffle_partitions(spark)).mapInArrow(copy, work.schema).count()
+    work = _balanced(pairs).select("file_path", "target_path")
+    return work.mapInArrow(copy, work.schema).count()
 
 
-def _connect(uri: str) -> fs.FileSystem:
+def move_partitions(
+    spark: SparkSession, staging: str, root: str, name: str, *, already_written: bool = False
+) -> int:
+    """Have tasks move the one file of each folder in ``staging`` to ``<root>/<folder>/<name>``.
+
+    A file waits if its target folder holds anything of another name. Returns how many wait. If
+    their rows are ``already_written`` there as one file, that file is given the name instead.
+    """
+    staging_uri, root_uri = qualify(spark, staging), qualify(spark, root)
+
+    def move(batches: Batches) -> Batches:
+        staged, target = connect(staging_uri), connect(root_uri)
+        for batch in batches:
+            waiting = []
+            for folder in batch["file_path"].to_pylist():
+                if not (files := _names(staged, folder)):
+                    continue
+                others = [other for other in _names(target, folder) if other != name]
+                if not others:
+                    _move(staged, f"{folder}/{files[0]}", target, f"{folder}/{name}")
+                elif already_written:
+                    _move(target, f"{folder}/{others[0]}", target, f"{folder}/{name}")
+                else:
+                    waiting.append(folder)
+            yield pa.record_batch({"n_waiting": [len(waiting)]})
+
+    folders = (
+        list_folder(spark, staging).where(F.col("file_path").contains("=")).select("file_path")
+    )
+    counts = folders.repartition(core_count(spark), "file_path").mapInArrow(move, "n_waiting long")
+    return sum(n_waiting for (n_waiting,) in counts.collect())
+
+
+def _balanced(listing: DataFrame) -> DataFrame:
+    """Deal files to a number of tasks that grows with their bytes, about equally many bytes each.
+
+    Files are hashed into groups, and a running sum cuts each group into its tasks' shares.
+    """
+    cost = F.coalesce("n_bytes", F.lit(0)) + _OPENING_COST_BYTES
+    width = width_for_bytes(listing.sparkSession, listing.agg(F.sum(cost)).first()[0] or 0)
+    n_groups = -(-width // _TASKS_PER_GROUP)
+    n_tasks = -(-width // n_groups)
+    group = F.pmod(F.xxhash64("file_path"), F.lit(n_groups))
+    in_group = Window.partitionBy(group)
+    middle = F.sum(cost).over(in_group.orderBy("n_bytes", "file_path")) - cost / 2
+    task = group * n_tasks + F.floor(n_tasks * middle / F.sum(cost).over(in_group))
+    dealt = listing.withColumn("task", task.cast("int"))
+    return dealt.repartitionById(n_groups * n_tasks, "task").drop("task")
+
+
+def connect(uri: str) -> fs.FileSystem:
+    """The files under an absolute URI, for use in a task."""
     filesystem, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return fs.SubTreeFileSystem(base, filesystem)
 
@@ -134,7 +189,7 @@ def _list_each(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     uri = qualify(entries.sparkSession, root)
 
     def descend(batches: Batches) -> Batches:
-        store = _connect(uri)
+        store = connect(uri)
         for batch in batches:
             folders = batch["file_path"]
             if recursive:
@@ -157,13 +212,39 @@ def _listing_row(info: fs.FileInfo) -> tuple:
 
 
 def _read_or_none(store: fs.FileSystem, path: str) -> bytes | None:
+    for pause in _RETRY_PAUSES:
+        with contextlib.suppress(OSError):
+            return _read_once(store, path)
+        time.sleep(pause)
+    return _read_once(store, path)
+
+
+def _read_once(store: fs.FileSystem, path: str) -> bytes | None:
     try:
         with store.open_input_file(path) as file:
-            return file.read() if file.size() <= MAX_PAYLOAD_BYTES else None
+            if file.size() > MAX_PAYLOAD_BYTES:
+                raise ValueError(f"{path} has {file.size()} bytes, more than one message can have.")
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None
     except OSError:
+        if store.get_file_info(path).is_file:
+            raise
         return None
 
 
+def _names(store: fs.FileSystem, folder: str) -> list[str]:
+    found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return sorted((info.base_name for info in found), key=lambda name: name.startswith("."))
+
+
+def _move(source: fs.FileSystem, old: str, target: fs.FileSystem, new: str) -> None:
+    """Move a file between two subtrees of one file system."""
+    destination = posixpath.join(target.base_path, new)
+    target.base_fs.create_dir(posixpath.dirname(destination))
+    target.base_fs.move(posixpath.join(source.base_path, old), destination)
+
+
 @contextlib.contextmanager
 def _replacing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name first, so that a lost or repeated task leaves no torn file."""
@@ -176,18 +257,18 @@ def _replacing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 
 def _copy_if_needed(source: fs.FileSystem, old: str, target: fs.FileSystem, new: str) -> bool:
-    original, present = source.get_file_info(old), target.get_file_info(new)
-    if present.is_file and present.size == original.size and present.mtime >= original.mtime:
-        if _tail(source, old) == _tail(target, new):
+    """Only equal content spares a copy. Sizes, times and footers can all agree by chance."""
+    present = target.get_file_info(new)
+    if present.is_file and present.size == source.get_file_info(old).size:
+        if all(ours == theirs for ours, theirs in zip(_chunks(source, old), _chunks(target, new))):
             return False
-    with source.open_input_file(old) as stream, _replacing(target, new) as sink:
-        while chunk := stream.read(min(_BATCH_BYTES, original.size)):
+    with _replacing(target, new) as sink:
+        for chunk in _chunks(source, old):
             sink.write(chunk)
     return True
 
 
-def _tail(store: fs.FileSystem, path: str) -> bytes:
-    """The end of a file, where Parquet keeps the offsets and statistics of all its data."""
+def _chunks(store: fs.FileSystem, path: str) -> Iterator[bytes]:
     with store.open_input_file(path) as file:
-        file.seek(max(0, file.size() - _TAIL_BYTES))
-        return file.read()
+        for start in range(0, file.size(), _BATCH_BYTES):
+            yield file.read_at(min(_BATCH_BYTES, file.size() - start), start)

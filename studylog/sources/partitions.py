@@ -1,70 +1,91 @@
-"""Tables stored as one folder per user, ``user_id=N``, with one ordered file in it."""
+"""Tables stored as one folder per user, ``user_id=N``, with one ordered file ``data.<format>``."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studylog.operators.lookups import is_among
-from studylog.session import core_count, set_default, shuffle_partitions
-
-# One task writes one file, so a user with more rows than this is written as several files of
-# consecutive rows. The default is beyond what a real export file can hold.
-ROWS_PER_FILE_SETTING = "spark.studylog.maxRowsPerUserFile"
-DEFAULT_ROWS_PER_FILE = 100_000_000
+from studylog.folders import TemporaryFolder
+from studylog.session import core_count, shuffle_partitions, shuffle_width, temporary_defaults
+from studylog.sources.files import move_partitions
 
-# On a local or mounted disk Hadoop would put a hidden checksum file beside every data file, which
-# doubles the number of files. Parquet has checksums of its own.
-_NO_CHECKSUM_FILES = {
+_WRITE_OPTIONS = {
+    # On a local or mounted disk Hadoop would put a hidden checksum file beside every data file,
+    # which doubles the number of files. Parquet has checksums of its own.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
+    "partitionOverwriteMode": "dynamic",
+}
+
+# Nobody reads a staging folder, so each task may put its files there as soon as it is done.
+_STAGING_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 
-def user_partition_reader(spark: SparkSession, path: str, schema: StructType) -> DataFrameReader:
-    """A reader for the table at a path, or for some of its folders.
+def read_user_partitions(
+    spark: SparkSession, root: str, paths: Sequence[str], schema: StructType, **options: object
+) -> DataFrame:
+    """Some folders of the table at a root, or the root itself, with the options of a reader.
 
     Declaring ``user_id`` in the schema keeps it 64 bits wide, whichever users are present.
     """
     # Spark would otherwise start one listing task for each user's folder.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    set_default(spark, listing_tasks, max(core_count(spark), shuffle_partitions(spark)))
-    return spark.read.schema(schema).option("basePath", path)
+    n_tasks = max(core_count(spark), shuffle_partitions(spark))
+    with temporary_defaults(spark, {listing_tasks: n_tasks}):
+        return spark.read.load(list(paths), schema=schema, basePath=root, **options)
 
 
-def user_partition_writer(
-    rows: DataFrame, order: str | None, largest_user: int | None = None
-) -> DataFrameWriter:
-    """A writer that replaces the partitions of the users in ``rows`` and touches no others.
+def write_user_partitions(
+    rows: DataFrame,
+    root: str,
+    order: str | None,
+    file_format: str,
+    *,
+    store_order: bool = True,
+    **options: object,
+) -> None:
+    """Replace the partitions of the users in ``rows``, with one file each, and touch no others.
 
-    Files are written to a hidden folder and move into place only when the whole job has succeeded.
+    All files are first written to a hidden folder. Only when that has succeeded do tasks move them
+    into place, each in one step, so a partition always holds either its old rows or its new ones.
+    A user of any size gets one file, whose task does no more than sort and write.
 
     Args:
         rows: The table, with a ``user_id`` column.
+        root: The table's folder.
         order: The column that a user's rows are stored in order of, if any.
-        largest_user: The most rows that any user may have, if known. It spares counting them.
+        file_format: ``parquet`` or ``csv``, with any ``options`` of that format.
+        store_order: Whether the files hold the order as a column too.
     """
-    giants = _oversized_users(rows, largest_user)
-    width = shuffle_partitions(rows.sparkSession)
-    sort_keys = ["user_id", order] if order else ["user_id"]
-    if giants:
-        is_giant = is_among("user_id", giants)
-        large = rows.where(is_giant)
-        large = large.repartitionByRange(width, *sort_keys) if order else large.repartition(width)
-        laid_out = rows.where(~is_giant).repartition(width, "user_id").unionByName(large)
-    else:
-        laid_out = rows.repartition(width, "user_id")
-    return (
-        laid_out.sortWithinPartitions(*sort_keys)
-        .write.partitionBy("user_id")
-        .mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
-    )
+    spark, name = rows.sparkSession, f"data.{file_format}"
+    unstored = [order] if order and not store_order else []
 
+    def writer(some: DataFrame) -> DataFrameWriter:
+        return (
+            some.repartition(shuffle_width(some), "user_id")
+            .sortWithinPartitions("user_id", *filter(None, [order]))
+            .drop(*unstored)
+            .write.partitionBy("user_id")
+            .format(file_format)
+            .options(**_WRITE_OPTIONS, **options)
+        )
 
-def _oversized_users(rows: DataFrame, largest_user: int | None) -> list[int]:
-    """The users too large for one file: at most one per ``limit`` rows of the table."""
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE)))
-    if (largest_user or rows.count()) <= limit:
-        return []
-    sizes = rows.groupBy("user_id").count()
-    return [row.user_id for row in sizes.where(F.col("count") > limit).collect()]
+    with TemporaryFolder(spark, root, prefix="_staging") as folder:
+        staging = f"{folder.path}/table"
+        writer(rows).options(**_STAGING_OPTIONS).save(staging)
+        if move_partitions(spark, staging, root, name):
+            # Partitions that another writer laid out are left to Spark's own partition overwrite.
+            waiting = read_user_partitions(
+                spark,
+                staging,
+                [staging],
+                rows.drop(*unstored).schema,
+                format=file_format,
+                **options,
+            ).withColumns(dict.fromkeys(unstored, F.col("_metadata.row_index")))
+            writer(waiting).save(root, mode="overwrite")
+            move_partitions(spark, staging, root, name, already_written=True)

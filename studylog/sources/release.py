@@ -1,4 +1,4 @@
-"""A release: the three published tables under one root, as ``<table>/user_id=<n>/*.parquet``."""
+"""A release: three published tables under one root, as ``<table>/user_id=<n>/data.parquet``."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -11,10 +11,14 @@ from studylog.operators.lookups import MAX_NAMED_KEYS, few_values, is_among
 from studylog.operators.stacking import empty_table, stack_tables
 from studylog.schemas import PUBLISHED_COLUMNS, REVLOG_COLUMNS, TABLES, longs
 from studylog.session import run_together
-from studylog.sources.partitions import user_partition_reader, user_partition_writer
+from studylog.sources.files import list_tree
+from studylog.sources.partitions import read_user_partitions, write_user_partitions
 
 DATA_SUFFIX = ".parquet"
 
+# A data file's path. Names that begin with a dot or an underscore are unfinished or private.
+_DATA_FILE = r"\A([a-z]+)/user_id=(-?[0-9]+)/[^._/][^/]*\.parquet\z"
+
 # The review table's columns for each name its order may be stored under. A build numbers reviews
 # from 1 as review_th; imported tables may instead carry a row_pos that has gaps.
 _REVLOG_LAYOUTS = {
@@ -105,17 +109,25 @@ class Release:
 
         return stack_tables(dict(zip(TABLES, run_together(self.spark, measure, TABLES))))
 
-    def write(self, table: str, rows: DataFrame, largest_user: int | None = None) -> None:
-        """Replace the partitions of the users that have rows. All other users keep theirs.
+    def data_files(self) -> DataFrame:
+        """The listing of all data files, each with its ``table_name`` and ``user_id``."""
+        listing = list_tree(self.spark, self.root, TABLES)
+        return listing.where(F.col("is_file") & F.col("file_path").rlike(_DATA_FILE)).select(
+            F.regexp_extract("file_path", _DATA_FILE, 1).alias("table_name"),
+            F.regexp_extract("file_path", _DATA_FILE, 2).try_cast("long").alias("user_id"),
+            "file_path",
+            "n_bytes",
+            "modified_at",
+        )
 
-        ``largest_user`` is as for `studylog.sources.partitions.user_partition_writer`.
-        """
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions of the users that have rows. All other users keep theirs."""
         path = self.path(table)
         order, columns = None, ("user_id", *PUBLISHED_COLUMNS[table])
         if table == "revlogs":
             order = self.ordered_by(_order_column_of(rows.columns) or "review_th").order
             columns = _REVLOG_LAYOUTS[order]
-        user_partition_writer(rows.select(*columns), order, largest_user).parquet(path)
+        write_user_partitions(rows.select(*columns), path, order, "parquet")
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """`write` several tables at once."""
@@ -166,8 +178,8 @@ class Release:
         if not paths:
             with_files = schema.add("file_name", "string").add("file_row", "long")
             return empty_table(self.spark, with_files)
-        reader = user_partition_reader(self.spark, self.path(table), schema)
-        return reader.parquet(*paths, pathGlobFilter=f"*{DATA_SUFFIX}").select(
+        options = {"format": "parquet", "pathGlobFilter": f"*{DATA_SUFFIX}"}
+        return read_user_partitions(self.spark, self.path(table), paths, schema, **options).select(
             *columns,
             F.col("_metadata.file_name").alias("file_name"),
             (F.col("_metadata.row_index") + 1).alias("file_row"),

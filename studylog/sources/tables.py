@@ -14,6 +14,9 @@ from studylog.session import core_count
 from studylog.sources.exports import RawTables
 from studylog.sources.release import Release
 
+# Beside raw tables that were unnested from exports: the files that a newer export replaces.
+SUPERSEDED_FILES = "superseded_files.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `studylog.schemas.FLAT_TABLES`, with its declared schema."""
@@ -24,6 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    if name.startswith("raw_") and folders.exists(spark, f"{data_dir}/{SUPERSEDED_FILES}"):
+        superseded = spark.read.parquet(f"{data_dir}/{SUPERSEDED_FILES}")
+        entries = spark.read.schema(f"{schema.toDDL()}, file_path string").parquet(path)
+        return entries.join(superseded, "file_path", "left_anti").select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -8,22 +8,24 @@ No job sets a watermark: an export may hold reviews from years ago, and none is
 """
 
 import math
-import posixpath
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from studylog import folders
-from studylog.functions.paths import EXPORT_SUFFIX
 from studylog.schemas import FLAT_TABLES
-from studylog.scratch import LARGE_ROW_OPTIONS, scratch_path, scratch_scope
+from studylog.scratch import LARGE_ROW_OPTIONS, scratch_path, scratch_scope, stage
 from studylog.session import core_count, shuffle_partitions, temporary_defaults
+from studylog.sources.bucketed import BucketedLog
+from studylog.sources.exports import list_exports
+from studylog.sources.files import read_files
 from studylog.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 
+ApplyBatch = Callable[[DataFrame, int], None]
+
 # State grows with the number of keys, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,28 +43,39 @@ def read_stream(
     return reader.options(**_batch_limit(files_per_batch)).parquet(folder)
 
 
-def read_landing_stream(
-    spark: SparkSession, area: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The export files arriving anywhere in a landing area, in the shape of ``export_files``.
+@dataclass(frozen=True)
+class LandingArea:
+    """The export files arriving anywhere under a folder, for jobs that take ``export_files``.
 
-    Spark takes each path once, and passes over empty and dot files, which hold no data anyway.
+    Spark's own file source takes each path once, and passes over empty, hidden and unreadable
+    files. Here every trigger lists the area, and takes all files whose path, time and size it has
+    not seen together. So each fault is recorded, and a file that is delivered again is read again.
     """
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary"
-    )
-    files = reader.load(
-        area,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{EXPORT_SUFFIX}",
-        **_batch_limit(files_per_batch),
-    )
-    prefix = posixpath.join(*folders.split(spark, area), "")
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("payload"),
-    )
+
+    spark: SparkSession
+    path: str
+
+    def triggers(self) -> DataFrame:
+        """A stream that has a batch at every trigger."""
+        return self.spark.readStream.format("rate-micro-batch").load(
+            rowsPerBatch=1, numPartitions=1
+        )
+
+    def on_arrivals(self, apply_batch: ApplyBatch, root: str) -> ApplyBatch:
+        """What to do at a trigger: log the new files under the job's root, and hand them on."""
+
+        def take_arrivals(trigger: DataFrame, number: int) -> None:
+            spark = trigger.sparkSession
+            columns = "file_path string, modified_at timestamp, n_bytes long"
+            log = BucketedLog(spark, f"{root}/_arrivals", columns, ["file_path"])
+            seen = log.read(before=number).drop("batch")
+            listing = list_exports(spark, self.path, recursive=True).fillna({"n_bytes": 0})
+            arrivals = stage(listing.join(seen, seen.columns, "left_anti"))
+            if not arrivals.isEmpty():
+                log.write(number, arrivals)
+                apply_batch(read_files(arrivals, self.path), number)
+
+        return take_arrivals
 
 
 def replay_table(
@@ -82,25 +95,22 @@ def replay_table(
     return read_stream(spark, folder, table, math.ceil(n_files / batches))
 
 
-def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
-    """Start a job that polls at an interval such as "1 minute", or stops once it has caught up."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{root}/_checkpoint").start()
-
-
 def start_batches(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    root: str,
-    every: str | None,
+    stream: DataFrame | LandingArea, apply_batch: ApplyBatch, root: str, every: str | None
 ) -> StreamingQuery:
-    """`start` a job that hands each batch, or an aggregation's changed rows, to a function."""
+    """Start a job that hands each batch, or an aggregation's changed rows, to a function.
+
+    It polls at an interval such as "1 minute", or without one stops once it has caught up.
+    """
+    if isinstance(stream, LandingArea):
+        stream, apply_batch = stream.triggers(), stream.on_arrivals(apply_batch, root)
     spark = stream.sparkSession
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
     writer = stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply_batch))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts.
     with temporary_defaults(spark, settings):
-        return start(writer, root, every)
+        return writer.start(checkpointLocation=f"{root}/_checkpoint")
 
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:

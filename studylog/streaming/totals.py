@@ -12,7 +12,7 @@ from studylog.operators.sessions import merge_spans, number_sessions, slot_spans
 from studylog.operators.stacking import union_all
 from studylog.schemas import RAW_CARD, REVLOG_COLUMNS
 from studylog.scratch import scratch_path, stage
-from studylog.sources.batch_log import BatchLog, UpsertTable
+from studylog.sources.bucketed import BucketedLog, UpsertTable
 from studylog.streaming.runner import replay_table, start_batches
 
 _DAY_AND_KIND = ("review_date", "review_kind")
@@ -76,28 +76,30 @@ def daily_totals_table(spark: SparkSession, root: str) -> UpsertTable:
 def stream_daily_totals(entries: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep totals over all users per UTC date and review kind, with exact numbers of users.
 
-    A batch is summed per user, logged, and added to the stored totals. A user counts as 1 only if
-    the log does not have them for that date and kind yet; just the batch's dates are looked up.
+    A batch is summed per user and added to the stored totals. A user counts as 1 only if a log of
+    first visits does not have them for that date and kind yet. Both are stored in buckets by date,
+    and only those of the batch's dates are read. A time too absurd for a date has a null one.
     """
     spark = entries.sparkSession
     table = daily_totals_table(spark, root)
-    log = BatchLog(spark, f"{root}/_visits", f"{table.columns}, user_id long")
+    columns = "review_date date, review_kind int, user_id long"
+    log = BucketedLog(spark, f"{root}/_visits", columns, ["review_date"])
     amounts = ("n_reviews", "n_users", "n_failed", "total_ms")
-    visit = [*_DAY_AND_KIND, "user_id"]
+    # As a struct, a visit also matches where its date is null.
+    visit = F.struct(*_DAY_AND_KIND, "user_id").alias("visit")
 
     def add(answers: DataFrame, number: int) -> None:
-        visits = answers.groupBy(*visit).agg(
+        visits = answers.groupBy(visit).agg(
             F.count("*").alias("n_reviews"),
             F.count_if(is_failed()).alias("n_failed"),
             F.sum("taken_millis").alias("total_ms"),
         )
-        earlier = matching_rows(log.read(last=number - 1), answers, "review_date")
-        known = earlier.where("n_users = 1").select(*visit, F.lit(0).cast("long").alias("n_users"))
-        marked = visits.join(known, visit, "left").fillna(1, ["n_users"])
-        log.write(number, marked.sortWithinPartitions(*visit))
-        gains = log.read_batch(number).withColumn("changed", F.lit(True))
+        known = log.read(number, touching=answers).select(visit, F.lit(0).alias("n_users"))
+        marked = visits.join(known, "visit", "left").fillna(1, ["n_users"])
+        gains = stage(marked.select("visit.*", *amounts, F.lit(True).alias("changed")))
+        log.write(number, gains.where("n_users = 1"))
         sums = (
-            union_all([table.read(before=number), gains])
+            union_all([table.read(number, touching=gains), gains])
             .groupBy(*_DAY_AND_KIND)
             .agg(*totals(*amounts), F.bool_or("changed").alias("changed"))
         )
@@ -133,7 +135,7 @@ def stream_study_sessions(
     def merge(answers: DataFrame, number: int) -> None:
         amounts = F.count("*").alias("n_reviews"), F.sum("taken_millis").alias("total_ms")
         spans = stage(slot_spans(answers, *amounts).withColumn("is_new", F.lit(True)))
-        stored = matching_rows(table.read(before=number), spans, "user_id")
+        stored = matching_rows(table.read(number, touching=spans), spans, "user_id")
         pieces = union_all([spans, stored.withColumn("stored_start", F.col("start_ms"))])
         sessions = merge_spans(
             number_sessions(pieces),

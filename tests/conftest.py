@@ -11,17 +11,26 @@ from tests.support.tables import odd_tables, write_data_folder
 
 pytest.register_assert_rewrite("tests.support.comparison")
 
+# Thousands of tiny jobs gain nothing from the JVM's optimising compiler, and start many processes.
+SHORT_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone far from UTC exposes any date that depends on the session.
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[*]", settings)
+    session = create_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,6 +60,8 @@ def small_hot_groups(set_option):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

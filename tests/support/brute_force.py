@@ -79,6 +79,15 @@ def rejections(files: list[LandedFile], reject_duplicates: bool) -> list[tuple[s
 
 def built_tables(export: Export) -> dict[str, list[dict]]:
     """The three published tables of one export."""
+    return _build(export)[0]
+
+
+def coded_ids(export: Export) -> dict[str, list[int]]:
+    """The raw ids of each kind, in order of their codes."""
+    return _build(export)[1]
+
+
+def _build(export: Export) -> tuple[dict[str, list[dict]], dict[str, list[int]]]:
     valid = [
         r for r in export.revlogs if r.button_chosen and (r.review_kind, r.ease_factor) != (3, 0)
     ]
@@ -90,24 +99,27 @@ def built_tables(export: Export) -> dict[str, list[dict]]:
     def day(at: int) -> int:
         return int(Fraction(valid[at].id - 1000 * export.next_day_at, DAY))
 
-    start_of = {review.cid: at for at, review in enumerate(valid) if is_start(at)}
+    first_of = {review.cid: at for at, review in reversed(list(enumerate(valid)))}
+    start_of = {cid: at for cid, at in first_of.items() if valid[at].review_kind == -1}
+    start_of |= {review.cid: at for at, review in enumerate(valid) if is_start(at)}
     kept = [at for at, review in enumerate(valid) if at >= start_of.get(review.cid, len(valid))]
     in_time = sorted(kept, key=lambda at: valid[at].id)
     first_day = min(map(day, kept), default=0)
 
-    def coder(*columns: list[int]):
-        return list(dict.fromkeys(sum(columns, []))).index
-
     cards, decks = export.cards, export.decks
-    card = coder([valid[at].cid for at in kept], [c.id for c in cards])
-    note = coder([c.note_id for c in cards])
-    deck = coder([c.deck_id for c in cards], [d.id for d in decks], [d.parent_id for d in decks])
-    preset = coder([d.preset_id for d in decks])
+    mentions = {
+        "card": [valid[at].cid for at in kept] + [c.id for c in cards],
+        "note": [c.note_id for c in cards],
+        "deck": [c.deck_id for c in cards] + [d.id for d in decks] + [d.parent_id for d in decks],
+        "preset": [d.preset_id for d in decks],
+    }
+    ids = {kind: list(dict.fromkeys(some)) for kind, some in mentions.items()}
+    card, note, deck, preset = (some.index for some in ids.values())
 
     def published(at: int, before: int) -> dict:
         review = valid[at]
         row = {"state": 0, "elapsed_days": -1, "elapsed_seconds": -1}
-        if at != start_of[review.cid]:
+        if at != start_of[review.cid] and review.review_kind != -1:
             row["state"] = review.review_kind + 1
             row["elapsed_days"] = day(at) - day(before)
             row["elapsed_seconds"] = int(Fraction(review.id - valid[before].id, 1000))
@@ -119,7 +131,7 @@ def built_tables(export: Export) -> dict[str, list[dict]]:
             "review_th": in_time.index(at) + 1,
         }
 
-    return {
+    tables = {
         "revlogs": [published(at, before) for at, before in zip(kept, [0, *kept])],
         "cards": [
             {"card_id": card(c.id), "note_id": note(c.note_id), "deck_id": deck(c.deck_id)}
@@ -130,6 +142,7 @@ def built_tables(export: Export) -> dict[str, list[dict]]:
             for own, parent, settings in decks
         ],
     }
+    return tables, ids
 
 
 def partitions(files: list[LandedFile]) -> dict[tuple[str, int], tuple[str, list[dict]]]:

@@ -21,6 +21,8 @@ from studylog.audits import (
     cleaning_sql,
     exports,
     exports_sql,
+    privacy,
+    privacy_sql,
     release,
     release_sql,
     steps,
@@ -123,6 +125,8 @@ SQL_OF_QUERY = {
     retention.first_rating_retention_query: retention_sql.FIRST_RATING_RETENTION,
     retention.time_to_first_lapse_query: retention_sql.TIME_TO_FIRST_LAPSE,
     retention.sibling_interference_query: retention_sql.SIBLING_INTERFERENCE,
+    privacy.reidentification_risk_query: privacy_sql.REIDENTIFICATION_RISK,
+    schedule.replay_collections_query: schedule_sql.REPLAYED_COLLECTIONS,
     schedule.future_due_query: schedule_sql.FUTURE_DUE,
     schedule.card_maturity_counts_query: schedule_sql.CARD_MATURITY_COUNTS,
     schedule.review_lateness_query: schedule_sql.REVIEW_LATENESS,

@@ -1,5 +1,7 @@
 """The build from raw tables: cases worked out by hand, properties, and the shape of its plan."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +13,7 @@ from studylog.operators.stacking import stack_tables
 from studylog.operators.windows import plan_by_user
 from studylog.plans.build import rebuild_users
 from studylog.plans.views import user_review_view
+from studylog.session import TASK_BYTES_SETTING, input_bytes
 from studylog.sources.release import Release
 from studylog.sources.tables import read_raw
 from tests.support.brute_force import STACKED_COLUMNS, built_tables
@@ -175,6 +178,38 @@ def test_the_review_table_takes_one_shuffle_and_reads_only_what_it_needs(spark,
     assert not any(word in plan for word in ("Python", "Arrow", "Join", "usn", "last_interval"))
 
 
+def test_the_shuffle_widens_with_the_input(spark, sample_dir, set_option):
+    def width(reviews):
+        return int(
+            re.search(
+                r"hashpartitioning\(user_id\S+ (\d+)", physical_plan(build_revlogs(reviews))
+            )[1]
+        )
+
+    reviews = read_raw(spark, sample_dir).reviews
+    set_option(TASK_BYTES_SETTING, input_bytes(reviews) // 20 + 1)
+    assert (width(reviews), width(reviews.union(reviews))) == (20, 40)
+
+
+def test_a_whole_build_shuffles_the_reviews_once(spark, sample_dir, new_release):
+    def shuffled_rows():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, stages = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("whole build"))
+        numbers = {number for job in jobs for number in job.stageIds}
+        return [stages.lastStageAttempt(number).shuffleWriteRecords() for number in numbers]
+
+    raw = read_raw(spark, sample_dir)
+    raw, release = raw._replace(cards=raw.cards.where("pos < 3")), new_release()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "whole build")
+    try:
+        rebuild_users(raw, release)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    n_published = release.read("revlogs").count()
+    assert sum(n_rows >= n_published for n_rows in shuffled_rows()) == 1
+
+
 small_ids = st.integers(0, 3)
 any_export = st.builds(
     Export,

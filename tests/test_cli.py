@@ -52,7 +52,9 @@ def users_of(rows):
     return {row.user_id for row in rows.collect()}
 
 
-@pytest.mark.parametrize("command", ["copy ~/release", "compact ~/release", "rebuild ~/raw"])
+@pytest.mark.parametrize(
+    "command", ["copy ~/release", "publish ~/release", "compact ~/release", "rebuild ~/raw"]
+)
 def test_other_routes_lead_to_the_same_release(run, stored, command):
     target = command.split()[0]
     run(f"{command} ~/{target}")
@@ -105,7 +107,7 @@ def test_a_result_can_be_written_whole(spark, run, tmp_path, command, n_rows):
 
 
 def test_streams_run_until_they_have_caught_up(spark, run, stored, work):
-    run("stream revlogs ~/raw/raw_reviews.parquet ~/streamed")
+    run("stream revlogs ~/raw/raw_reviews.parquet ~/streamed --state ~/private")
     run("stream card-state ~/raw/raw_reviews.parquet ~/cards --files-per-batch 1")
     assert_same_rows(stored("streamed"), stored("release").where("table_name = 'revlogs'"))
     assert users_of(card_state_table(spark, str(work / "cards")).read()) == {1, 20}

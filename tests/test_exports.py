@@ -3,12 +3,17 @@
 import os
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
 
 from studylog.audits.exports import export_changes_query
 from studylog.plans import landing
 from studylog.schemas import FLAT_TABLES
+from studylog.session import TASK_BYTES_SETTING
+from studylog.sources import files as file_tasks
 from studylog.sources.exports import check_files, decode_exports, read_export_folder, unnest
 from studylog.sources.files import write_files
 from studylog.sources.tables import read_export_files
@@ -125,6 +130,34 @@ def test_a_name_in_a_foreign_encoding_is_rejected_and_stops_nothing(spark, tmp_p
     assert report.select("file_path", "status").collect() == [(r"caf\xe9.revlog", "bad_name")]
 
 
+def test_a_passing_read_error_is_retried_and_a_lasting_one_fails(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "_RETRY_PAUSES", (0, 0))
+    (tmp_path / "1.revlog").write_bytes(b"payload")
+    disk = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    store = Mock(wraps=disk)
+    store.open_input_file.side_effect = [OSError("timed out"), disk.open_input_file("1.revlog")]
+    assert file_tasks._read_or_none(store, "1.revlog") == b"payload"
+    store.open_input_file.side_effect = OSError("timed out")
+    with pytest.raises(OSError, match="timed out"):
+        file_tasks._read_or_none(store, "1.revlog")
+
+
+def test_an_export_too_large_for_one_message_fails_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "MAX_PAYLOAD_BYTES", 10)
+    (tmp_path / "5.revlog").write_bytes(bytes(11))
+    with pytest.raises(Exception, match=r"5\.revlog has 11 bytes"):
+        read_export_folder(spark, str(tmp_path)).collect()
+
+
+def test_files_are_dealt_to_tasks_by_their_bytes(spark, tmp_path, set_option):
+    set_option(TASK_BYTES_SETTING, 1_000_000)
+    for user in range(120):
+        (tmp_path / f"{user}.revlog").write_bytes(bytes(300_000 if user < 40 else 80_000))
+    files = read_export_folder(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    loads = dict(files.groupBy("task").agg(F.sum(F.length("payload"))).collect()).values()
+    assert len(loads) == 21 and max(loads) <= 1_200_000
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_export_folder(spark, str(tmp_path / "absent"))

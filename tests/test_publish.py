@@ -1,19 +1,25 @@
 """From export files to a release: first build, strictness, restart and updates."""
 
+import os
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from studylog.functions.paths import is_first_delivery, is_update
-from studylog.plans import publish
-from studylog.plans.landing import restore_first_delivery
+from studylog.plans import build, codes, publish
+from studylog.plans.landing import restore_first_delivery, unnest_exports
+from studylog.schemas import FLAT_TABLES
+from studylog.sources.exports import read_export_folder
 from studylog.sources.files import read_files
 from studylog.sources.release import Release
-from studylog.sources.tables import read_export_files
+from studylog.sources.tables import read_export_files, read_raw
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows
 from tests.support.storage import data_files
-from tests.support.wire import Card, Export, encode
+from tests.support.tables import day
+from tests.support.wire import Card, Export, Review, encode
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +66,11 @@ def test_each_rejected_file_is_reported_with_its_reason(odd_dir, odd_folder, new
     assert {row.n_files for row in release.partition_sizes().collect()} == {1}
 
 
-def test_a_strict_build_names_the_file_and_writes_nothing(tmp_path, new_release):
+@pytest.mark.parametrize("wave_bytes", [10, 1_000])
+def test_a_strict_build_names_the_file_and_writes_nothing(
+    tmp_path, new_release, set_option, wave_bytes
+):
+    set_option(publish.WAVE_BYTES_SETTING, wave_bytes)
     payload = encode(Export([], [Card(1, 2, 3)], [], 0))
     folder, release = tmp_path / "exports", new_release()
     folder.mkdir()
@@ -80,7 +90,7 @@ def test_a_stopped_build_resumes_without_redoing_finished_tables(
 ):
     release, write = new_release(), Release.write
 
-    def stop_midway(self, table, rows, largest_user=None):
+    def stop_midway(self, table, rows):
         if table != "cards":
             write(self, table, rows if table == "decks" else rows.where("user_id = 1"))
         if table != "decks":
@@ -119,11 +129,40 @@ def test_a_build_in_waves_resumes_without_reading_finished_files(
     assert_same_rows(release.read_stacked(), brute_force.release_rows(accepted))
 
 
-def test_a_merge_reads_only_new_and_changed_files(tmp_path, new_release, files_read):
+@pytest.fixture
+def land(tmp_path):
+    """A function that delivers an export of so many cards, a second after the one before."""
+    times = count(1_700_000_000)
+
     def land(name, n_cards):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(encode(Export([], [Card(1, 2, 3)] * n_cards, [], 0)))
+        os.utime(tmp_path / name, (0, next(times)))
+
+    return land
 
+
+def test_a_merge_after_a_new_build_takes_the_update_in_again(tmp_path, new_release, land):
+    release = new_release()
+    land("revlogs/1.revlog", n_cards=1)
+    land("updates/1.revlog", n_cards=3)
+    merge = partial(publish.merge_landing_area, str(tmp_path), release)
+    first_build = partial(publish.build_dataset, str(tmp_path / "revlogs"), release)
+    for job, n_cards in ((merge, 3), (first_build, 1), (merge, 3)):
+        job()
+        assert release.read("cards").count() == n_cards
+
+
+def test_two_unnested_exports_of_one_user_are_never_mixed(spark, tmp_path, new_release, land):
+    release, data_dir = new_release(), str(tmp_path / "raw")
+    land("revlogs/7.revlog", n_cards=3)
+    land("revlogs/007.revlog", n_cards=2)
+    stored = unnest_exports(read_export_folder(spark, str(tmp_path / "revlogs")), data_dir)
+    build.rebuild_users(read_raw(spark, data_dir), release)
+    assert (stored["cards"].count(), release.read("cards").count()) == (5, 2)
+
+
+def test_a_merge_reads_only_new_and_changed_files(tmp_path, new_release, files_read, land):
     release = new_release()
     for user in (1, 2, 3):
         land(f"revlogs/{user}.revlog", n_cards=1)
@@ -154,3 +193,30 @@ def test_merging_in_reverse_order_or_twice_gives_the_same_release(spark, odd_dir
     rejected = publish.merge_exports(files, release)
     assert data_files(release.root) == before
     assert_same_rows(rejected, brute_force.rejections(delivered, reject_duplicates=False))
+
+
+def test_old_codes_map_to_those_of_the_newest_export(spark, data_dir):
+    files = [file for file in brute_force.deliveries(data_dir) if file.is_usable]
+    newest, expected = {file.user_id: file for file in files}, []
+    for file in files:
+        if (latest := newest[file.user_id]) is not file:
+            new_ids = brute_force.coded_ids(latest.export)
+            for kind, ids in brute_force.coded_ids(file.export).items():
+                new = {raw: code for code, raw in enumerate(new_ids[kind])}
+                about = (file.user_id, latest.path)
+                expected += [
+                    (file.path, kind, n, *about, new.get(raw)) for n, raw in enumerate(ids)
+                ]
+    assert_same_rows(codes.map_release_codes_query(spark, data_dir), expected)
+
+
+def test_an_export_without_a_learning_entry_wins_only_if_it_gives_reviews(spark, new_release):
+    def export(*kinds):
+        reviews = [Review(id=1, cid=1, button_chosen=3, review_kind=kind) for kind in kinds]
+        return encode(Export(reviews, [], [], 0))
+
+    versions = [export(0), export(-1, 1, 1), export(1, -1)]
+    files = [(f"updates/{n}/1.revlog", day(n), payload) for n, payload in enumerate(versions)]
+    release = new_release()
+    publish.merge_exports(spark.createDataFrame(files, FLAT_TABLES["export_files"]), release)
+    assert release.read("revlogs").count() == 3

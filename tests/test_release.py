@@ -1,6 +1,8 @@
 """Storing, reading, compacting, copying and exporting releases."""
 
 import csv
+import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -12,11 +14,10 @@ from studylog.analytics import answers_sql
 from studylog.analytics.answers import state_transitions_query
 from studylog.audits import checksums
 from studylog.operators.lookups import MAX_NAMED_KEYS
-from studylog.plans import layout, transfer, transfer_sql, views, views_sql
+from studylog.plans import build, layout, transfer, transfer_sql, views, views_sql
 from studylog.schemas import FLAT_TABLES, REVLOG_COLUMNS, VIEW_COLUMNS
-from studylog.sources.partitions import ROWS_PER_FILE_SETTING
 from studylog.sources.release import UnknownOrderError
-from studylog.sources.tables import import_release, read_published
+from studylog.sources.tables import import_release, read_published, read_raw
 from tests.support.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support.storage import data_files
 from tests.support.tables import HOT_USER, WIDE_USER
@@ -69,15 +70,36 @@ def test_reports_run_on_a_release_as_on_flat_tables(spark, source, odd_dir):
     assert_matches_sql(actual, answers_sql.STATE_TRANSITIONS, odd_dir)
 
 
-def test_a_user_too_large_for_one_task_is_split_in_order(spark, odd_dir, set_option, new_release):
-    set_option(ROWS_PER_FILE_SETTING, 60)
+def test_a_hot_user_gets_one_ordered_file(spark, odd_dir, small_hot_groups, new_release):
     release = new_release()
-    release.write_tables(read_published(spark, odd_dir))
-    assert_matches_sql(release.read_stacked(), transfer_sql.PUBLISHED_ROWS, odd_dir)
-    assert all((p.n_files > 1) == (p.n_rows > 60) for p in release.partition_sizes().collect())
-    stored = release.read_with_files("revlogs", [HOT_USER]).orderBy("file_name", "file_row")
-    places = [row.row_pos for row in stored.collect()]
-    assert places == sorted(places)
+    build.rebuild_users(read_raw(spark, odd_dir), release)
+    [file] = Path(release.path("revlogs"), f"user_id={HOT_USER}").iterdir()
+    numbers = pq.ParquetFile(file).read()["review_th"].to_pylist()
+    assert file.name == "data.parquet" and numbers == list(range(1, len(numbers) + 1))
+
+    views.export_review_views(**read_published(spark, odd_dir), path=f"{release.root}/views")
+    header, *lines = csv_lines(release.root, f"views/user_id={HOT_USER}")
+    numbers = [int(line[header.index("review_th")]) for line in lines]
+    assert len(numbers) > 40 and numbers == sorted(numbers)
+
+
+def test_a_failed_write_changes_nothing_and_leaves_nothing(spark, new_release):
+    release = new_release()
+    cards = spark.range(9).selectExpr("id user_id", "id card_id", "id note_id", "id deck_id")
+    release.write("cards", cards)
+    before = data_files(release.root)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        release.write(
+            "cards",
+            cards.selectExpr("user_id", "1 div (card_id - 8) card_id", "note_id", "deck_id"),
+        )
+    assert data_files(release.root) == before
+    assert len(os.listdir(release.path("cards"))) == 9
+
+
+def test_reading_leaves_the_session_as_it_was(spark, source):
+    source.read_stacked().count()
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
 
 
 def test_compaction_leaves_one_ordered_file_per_user(new_release):
@@ -123,7 +145,7 @@ def test_a_copy_takes_only_data_and_a_rerun_only_what_is_missing(spark, odd_dir,
         stray.write_text("not data")
     originals = data_files(source.root)
 
-    assert transfer.copy_dataset(source, target) == len(originals)
+    assert transfer.copy_dataset(source, target).n_copied == len(originals)
     copies = [path for path in Path(target.root).rglob("*") if path.is_file()]
     assert {path.name for path in copies} == {"data.parquet"}
     assert Counter(map(Path.read_bytes, copies)) == Counter(data for _, data in originals.values())
@@ -131,8 +153,8 @@ def test_a_copy_takes_only_data_and_a_rerun_only_what_is_missing(spark, odd_dir,
     # Made up for the test: a copy that stopped with one file missing and one cut short.
     copies[0].unlink()
     copies[1].write_bytes(copies[1].read_bytes()[:40])
-    assert transfer.copy_dataset(source, target) == 2
-    assert transfer.copy_dataset(source, target) == 0
+    assert transfer.copy_dataset(source, target).n_copied == 2
+    assert transfer.copy_dataset(source, target).n_copied == 0
     assert_matches_sql(target.read_stacked(), transfer_sql.PUBLISHED_ROWS, odd_dir)
 
 
@@ -145,8 +167,45 @@ def test_copying_a_changed_release_replaces_and_never_doubles(new_release):
     write_reviews(second, 1, "c.parquet", [5], row_pos=[0])
     write_reviews(second, 2, "c.parquet", [6], row_pos=[0])
     transfer.copy_dataset(first, target)
-    transfer.copy_dataset(second, target)
+    before = data_files(target.root)
+    with pytest.raises(transfer.SurplusPartitionsError, match="revlogs/user_id=3"):
+        transfer.copy_dataset(second, target, exact=True)
+    assert data_files(target.root) == before
+
+    assert transfer.copy_dataset(second, target).only_in_target.collect() == [("revlogs", 3)]
     assert_same_rows(target.read("revlogs").select("user_id", "duration"), [(1, 5), (2, 6), (3, 4)])
+    assert os.listdir(f"{target.path('revlogs')}/user_id=1") == ["data.parquet"]
+    assert transfer.copy_dataset(second, target).n_copied == 0
+
+
+def test_a_change_early_in_a_large_file_of_equal_size_is_copied(new_release):
+    first, second, target = new_release("first"), new_release("second"), new_release()
+    durations = random.Random(0).sample(range(2**40), 30_000)
+    for release, rating in ((first, 2), (second, 3)):
+        columns = dict.fromkeys(REVLOG_COLUMNS, durations) | {"rating": [1, rating] + [4] * 29_998}
+        path = Path(release.path("revlogs"), "user_id=1", "data.parquet")
+        path.parent.mkdir(parents=True)
+        pq.write_table(pa.table(columns), path, compression="none", use_dictionary=False)
+    [(_, old)], [(_, new)] = (data_files(release.root).values() for release in (first, second))
+    assert len(old) == len(new) and old[-500_000:] == new[-500_000:]
+
+    transfer.copy_dataset(first, target)
+    assert transfer.copy_dataset(second, target).n_copied == 1
+    assert [data for _, data in data_files(target.root).values()] == [new]
+
+
+def test_publishing_leaves_one_plain_file_whatever_either_side_held(new_release):
+    source, target = new_release("source"), new_release()
+    write_reviews(source, 1, "a.parquet", [30, 10], row_pos=[9, 0])
+    write_reviews(source, 1, "b.parquet", [20], row_pos=[4])
+    for user, name in ((1, "data.parquet"), (1, "_old.parquet"), (2, "data.parquet")):
+        write_reviews(target, user, name, [0])
+    for _ in range(2):
+        assert transfer.publish_release(source, target).collect() == [("revlogs", 2)]
+        [file] = Path(target.path("revlogs"), "user_id=1").iterdir()
+        stored = pq.ParquetFile(file).read()
+        assert (file.name, stored.column_names) == ("data.parquet", list(REVLOG_COLUMNS))
+        assert stored["duration"].to_pylist() == [10, 20, 30]
 
 
 def test_a_release_is_not_copied_onto_itself(source):

@@ -7,9 +7,12 @@ from urllib.parse import urlparse
 import pytest
 
 from studylog import scratch
+from studylog.operators.graphs import connected_components
 from studylog.operators.lookups import MAX_NAMED_KEYS, matching_rows
 from studylog.session import run_together
-from studylog.sources.batch_log import BatchLog, UpsertTable
+from studylog.sources import bucketed
+from studylog.sources.batch_log import BatchLog
+from studylog.sources.bucketed import BUCKET_BYTES_SETTING, BucketedLog, UpsertTable
 from tests.support.comparison import assert_same_rows
 
 
@@ -24,9 +27,10 @@ def test_writing_a_batch_again_replaces_it(spark, tmp_path):
     assert_same_rows(log.read(first=1, last=1), [(5, 1)])
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
-def test_an_upsert_table_holds_the_latest_change_of_each_key(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"], snapshot_every)
+@pytest.mark.parametrize("max_parts", [1, 2, 100])
+def test_an_upsert_table_holds_each_keys_latest_change(spark, tmp_path, monkeypatch, max_parts):
+    monkeypatch.setattr(bucketed, "MAX_PARTS", max_parts)
+    table = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"])
     batches = [{1: 10, 2: 20}, {2: None, 3: 30}, {}, {1: None, 3: None}, {2: 21}]
     states = [{}]
     for number, changes in enumerate(batches):
@@ -38,6 +42,36 @@ def test_an_upsert_table_holds_the_latest_change_of_each_key(spark, tmp_path, sn
     assert [dict(table.read(before=n).collect()) for n in range(len(states))] == states
 
 
+def test_a_lookup_reads_only_its_buckets_in_few_parts(spark, tmp_path, set_option):
+    set_option(BUCKET_BYTES_SETTING, 150_000)
+    log = BucketedLog(spark, str(tmp_path), "user_id long, value long", ["user_id"])
+    log.write(0, spark.range(30_000).selectExpr("id AS user_id", "xxhash64(id) AS value"))
+    stored = log.read().select("user_id", "_metadata.file_path").collect()
+    users = [(user, 0) for user, path in stored if "/bucket=3/" in path]
+    assert len(users) > MAX_NAMED_KEYS and len({path for _, path in stored}) >= 8
+
+    active = scratch.stage(spark.createDataFrame(users, log.columns))
+    for number in range(1, 21):
+        log.write(number, active)
+    history = log.read(21, touching=active)
+    assert {path.split("/")[-2] for path in history.inputFiles()} == {"bucket=3"}
+    assert len(history.inputFiles()) <= bucketed.MAX_PARTS
+    assert dict(history.groupBy("batch").count().collect()) == dict.fromkeys(range(21), len(users))
+    assert log.read().count() == 30_000 + 20 * len(users)
+
+
+def test_scratch_space_stays_flat_over_the_passes_of_a_loop(spark, monkeypatch):
+    folder, sizes, store = Path(urlparse(scratch.shared_folder(spark)).path), [], scratch._store
+
+    def measuring_store(rows, path):
+        sizes.append(len(list(folder.rglob("pass"))))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_store", measuring_store)
+    connected_components(spark.range(300).selectExpr("id + 1 AS high", "id AS low"))
+    assert len(sizes) > 4 and set(sizes[1:]) == {sizes[0] + 1}
+
+
 @pytest.mark.parametrize("n_wanted", [0, 3, MAX_NAMED_KEYS + 1])
 def test_matching_rows_is_a_semi_join_for_any_number_of_keys(spark, n_wanted):
     wanted = spark.range(n_wanted).union(spark.range(n_wanted))

@@ -6,10 +6,11 @@ import pytest
 
 from studylog.audits.steps_sql import REVIEWS_WITH_DECKS
 from studylog.plans.build_sql import BUILT_REVLOGS
+from studylog.sources.bucketed import BUCKET_BYTES_SETTING, BucketedLog
 from studylog.sources.release import Release
 from studylog.sources.tables import read_tables
 from studylog.streaming import builds, totals, totals_sql
-from studylog.streaming.runner import read_landing_stream, read_stream
+from studylog.streaming.runner import LandingArea, read_stream
 from tests.support import brute_force
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.tables import read_rows, write_table
@@ -52,6 +53,10 @@ def into_release(start_job):
     return lambda stream, root: start_job(stream, Release(stream.sparkSession, root))
 
 
+def build_revlogs(stream, root):
+    return builds.stream_build_revlogs(stream, Release(stream.sparkSession, root), f"{root}-state")
+
+
 def entry(pos, minute, cid=1, kind=1):
     return (1, pos, minute * MINUTE, cid, 0, 3, 1, 0, 2500, 100, kind, 0)
 
@@ -86,16 +91,45 @@ def test_summaries_survive_a_crash(spark, odd_dir, feed, table, start_job, store
 
 
 def test_the_review_table_survives_a_crash(spark, odd_dir, feed):
-    job = feed("raw_reviews", into_release(builds.stream_build_revlogs))
+    job = feed("raw_reviews", build_revlogs)
     root = job.deliver_with_a_crash(odd_dir)
     assert_matches_sql(Release(spark, root).read("revlogs"), BUILT_REVLOGS, odd_dir)
+    assert [path.name for path in Path(root).iterdir()] == ["revlogs"]
+
+
+def test_raw_entries_are_never_kept_inside_the_release(spark, tmp_path):
+    entries, release = read_stream(spark, str(tmp_path), "raw_reviews"), Release(spark, "release")
+    with pytest.raises(ValueError, match="outside the release"):
+        builds.stream_build_revlogs(entries, release, "./release/_state")
+
+
+@pytest.mark.parametrize(
+    "start_job", [build_revlogs, totals.stream_study_sessions, totals.stream_daily_totals]
+)
+def test_a_small_batch_reads_one_bucket_of_the_history(feed, set_option, monkeypatch, start_job):
+    set_option(BUCKET_BYTES_SETTING, 2_000)
+    job, read, buckets = feed("raw_reviews", start_job), BucketedLog.read, []
+
+    def noting_read(log, *arguments, **options):
+        rows = read(log, *arguments, **options)
+        buckets.append(
+            [len({path.split("/")[-2] for path in r.inputFiles()}) for r in (rows, read(log))]
+        )
+        return rows
+
+    job.deliver([(n % 40, *entry(n, 1_440 * n, kind=0)[1:]) for n in range(600)])
+    monkeypatch.setattr(BucketedLog, "read", noting_read)
+    job.deliver([entry(600, 1_441)])
+    assert buckets and all(n_read == 1 and n_stored > 3 for n_read, n_stored in buckets)
 
 
 def test_the_review_view_survives_a_crash(spark, odd_dir, feed):
     cards, decks = read_tables(spark, odd_dir, "pub_cards", "pub_decks")
     job = feed("pub_revlogs", lambda rows, to: builds.stream_review_view(rows, cards, decks, to))
     root = job.deliver_with_a_crash(odd_dir)
-    assert_matches_sql(spark.read.parquet(f"{root}/view"), REVIEWS_WITH_DECKS, odd_dir)
+    assert_matches_sql(
+        builds.view_log(spark, root).read().drop("batch"), REVIEWS_WITH_DECKS, odd_dir
+    )
 
 
 def test_the_release_survives_a_crash(spark, odd_dir, feed):
@@ -128,11 +162,36 @@ def test_export_files_can_be_streamed_from_where_they_land(spark, tmp_path):
     for folder, n_reviews in arrivals.items():
         (area / folder).mkdir(parents=True)
         (area / folder / "7.revlog").write_bytes(encode(Export(reviews[:n_reviews], [], [], 0)))
-        builds.stream_new_reviews(read_landing_stream(spark, str(area)), root).awaitTermination()
+        builds.stream_new_reviews(LandingArea(spark, str(area)), root).awaitTermination()
     logged = builds.review_log(spark, root).read().select("user_id", "review_time", "batch")
     assert_same_rows(logged, [(7, 10, 0), (7, 20, 1)])
 
 
+def test_a_landing_stream_records_every_fault_and_takes_a_redelivery(spark, tmp_path):
+    def catch_up():
+        builds.stream_new_reviews(LandingArea(spark, str(folder.parent)), root).awaitTermination()
+
+    folder, root = tmp_path / "area" / "revlogs", str(tmp_path / "log")
+    good = encode(Export([Review(id=10, cid=1, button_chosen=3)], [], [], 0))
+    (folder / "4.revlog").mkdir(parents=True)
+    # Made up for the test: a corrupt export, an empty one, and one with a hidden name.
+    for name, payload in {"1.revlog": b"\xff", "2.revlog": b"", "_3.revlog": good}.items():
+        (folder / name).write_bytes(payload)
+    catch_up()
+    for commit in Path(root, "_checkpoint", "commits").iterdir():
+        commit.unlink()
+    catch_up()
+    (folder / "1.revlog").write_bytes(good)
+    catch_up()
+
+    faults = {"1": "corrupt", "2": "empty", "_3": "bad_name", "4": "unreadable"}
+    expected = [(f"revlogs/{stem}.revlog", status) for stem, status in faults.items()]
+    assert_same_rows(builds.stream_quarantine(spark, root).read().drop("batch"), expected)
+    assert_same_rows(
+        builds.review_log(spark, root).read().select("user_id", "review_time"), [(1, 10)]
+    )
+
+
 def test_late_answers_join_and_extend_stored_sessions(spark, feed):
     job = feed("raw_reviews", totals.stream_study_sessions)
 
@@ -147,7 +206,7 @@ def test_late_answers_join_and_extend_stored_sessions(spark, feed):
 
 
 def test_a_later_learning_start_withdraws_stored_reviews(spark, feed):
-    job = feed("raw_reviews", into_release(builds.stream_build_revlogs))
+    job = feed("raw_reviews", build_revlogs)
 
     def reviews_after(*entries):
         job.deliver(list(entries))
