@@ -9,5 +9,5 @@ get that document's result; a null id is an id like any other.
 
 from studylog.session import ship_with_tasks
 
-# Code that runs in tasks may use any module of this subpackage, but none outside it.
+# Code that runs in tasks may use this subpackage, and other modules only if they ship themselves.
 ship_with_tasks(__name__)

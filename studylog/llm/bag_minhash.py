@@ -35,8 +35,9 @@ class Bags(NamedTuple):
 def signatures(bags: Bags, n_bags: int, size: int, margin: float = 2.5) -> np.ndarray:
     """A row of ``size`` points for each bag; those of an empty bag are infinite.
 
-    Points are drawn up to a time by which all slots are filled but for a chance of ``exp(-margin)``.
-    Bags with an empty slot go on to twice that time, so the result does not depend on the margin.
+    Points are drawn up to a time by which all slots are filled but for a chance of
+    ``exp(-margin)``. Bags with an empty slot go on to twice that time, so the result does not
+    depend on the margin.
     """
     result = np.full((n_bags, size), np.inf)
     totals = np.maximum(np.bincount(bags.owners, bags.weights, n_bags), 1)
@@ -68,14 +69,20 @@ def _early_levels(bags: Bags, limits: np.ndarray) -> Iterator[tuple[np.ndarray,
         parent = np.repeat(np.flatnonzero(matters & (high - low > 1)), 2)
         is_upper, middle = np.arange(len(parent)) % 2 == 1, (low[parent] + high[parent]) // 2
         inherits = (seeds[parent] & 1 == 1) == is_upper
-        low, high = np.where(is_upper, middle, low[parent]), np.where(is_upper, high[parent], middle)
+        low, high = np.where(is_upper, middle, low[parent]), np.where(
+            is_upper, high[parent], middle
+        )
         element = element[parent]
         seeds = _seeds(bags.elements[element], low, high)
         points = points[parent] + np.where(inherits, 0, _exponential(seeds) / (high - low))
 
 
 def _record_points(
-    result: np.ndarray, owners: np.ndarray, seeds: np.ndarray, points: np.ndarray, limits: np.ndarray
+    result: np.ndarray,
+    owners: np.ndarray,
+    seeds: np.ndarray,
+    points: np.ndarray,
+    limits: np.ndarray,
 ) -> None:
     """Run the levels' processes until they pass their limits, in ever larger strides."""
     cells, size, n_drawn = result.reshape(-1), result.shape[1], 0
@@ -91,7 +98,8 @@ def _record_points(
         recorded = np.where(in_time[:-1], times[:-1], np.inf)
         np.minimum.at(cells, (owners * size + slots).ravel(), recorded.ravel())
         going = np.flatnonzero(in_time[-1])
-        owners, seeds, points, n_drawn = owners[going], seeds[going], times[-1, going], n_drawn + stride
+        owners, seeds, points = owners[going], seeds[going], times[-1, going]
+        n_drawn += stride
 
 
 def _seeds(elements: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

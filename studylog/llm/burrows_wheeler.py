@@ -55,9 +55,10 @@ def _sort(keys: np.ndarray, index_bits: int) -> tuple[np.ndarray, np.ndarray]:
 def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes each sorted suffix shares with the one before it, up to the limit.
 
-    The suffixes that begin with a string form an interval. If the end of the interval of a string of
-    ``n + 1`` bytes was not yet known as an end, the suffixes on its two sides share exactly ``n``
-    bytes. Only such intervals are extended further, so there are as many in all as suffixes at most.
+    The suffixes that begin with a string form an interval. If the end of the interval of a string
+    of ``n + 1`` bytes was not yet known as an end, the suffixes on its two sides share exactly
+    ``n`` bytes. Only such intervals are extended further, so there are as many in all as suffixes
+    at most.
     """
     runs = _Runs(transform)
     common = np.full(len(transform) + 1, limit, np.int32)
@@ -74,7 +75,7 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 
 class _Runs:
-    """A transform as runs of one byte, each of which maps to consecutive, one byte longer suffixes."""
+    """A transform as runs of one byte, each of which leads back to consecutive suffixes."""
 
     def __init__(self, transform: np.ndarray) -> None:
         is_start = differs_from_previous(transform)
@@ -89,7 +90,9 @@ class _Runs:
         self._previous[by_value] = np.where(is_first, -1, np.roll(by_value, 1))
         self._next[by_value] = np.where(np.roll(is_first, -1), len(values), np.roll(by_value, -1))
 
-    def extend_backward(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def extend_backward(
+        self, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For disjoint intervals, the interval of each byte that precedes one of their suffixes.
 
         A byte's first run in an interval gives the new start, and its last the new end. The new
@@ -102,4 +105,6 @@ class _Runs:
         closing = np.flatnonzero(self._next[runs] > last[owners])
         opened = np.maximum(self._bounds[runs[opening]], starts[owners[opening]])
         closed = np.minimum(self._bounds[runs[closing] + 1], ends[owners[closing]])
-        return np.sort(opened + self._shift[runs[opening]]), np.sort(closed + self._shift[runs[closing]])
+        return np.sort(opened + self._shift[runs[opening]]), np.sort(
+            closed + self._shift[runs[closing]]
+        )

@@ -51,7 +51,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, *, round_trip: bool = Fal
 
 
 def decode_documents(rows: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for. A slice of ids may split a character.
+    """Add ``decoded``, the bytes that ``token_ids`` stand for. They need not be UTF-8.
 
     A null list decodes like an empty one. A null or unknown id decodes as U+FFFD.
     """

@@ -51,7 +51,7 @@ apache-2.0 ; apache ; apache (software )?(licen[cs]e )?(version |v ?)?2 0
 apache-2.0 ; apache ; apache (software )?licen[cs]e (version |v ?)?2
 apache-2.0 ; apache ; apache org licenses license 2 0
 apache-1.1 ; apache ; apache (software )?licen[cs]e (version |v ?)?1 1
-apache-2.0-with-llvm-exception ; llvm ; apache (licen[cs]e )?(version |v ?)?2 0 with llvm exceptions?
+apache-2.0-llvm ; llvm ; apache (licen[cs]e )?(version |v ?)?2 0 with llvm exceptions?
 bsd-0-clause ; bsd 0bsd ; 0bsd|(zero|0) clause bsd( licen[cs]e)?|bsd (zero|0) clause( licen[cs]e)?
 bsd-1-clause ; bsd ; bsd (1|one) clause( licen[cs]e)?|(1|one) clause bsd( licen[cs]e)?
 bsd-2-clause ; bsd ; bsd (2|two) clause( licen[cs]e)?|(2|two) clause bsd( licen[cs]e)?
@@ -123,7 +123,7 @@ _WORDINGS = r"""
 mit ; hereby ; permission is hereby granted free of charge to any person obtaining a copy
 mit ; substantial ; this permission notice shall be included in all copies or substantial portions
 isc ; hereby ; distribute this software for any purpose with or without fee is hereby granted
-bsd ; redistribution ; redistribution and use in source and binary forms with or without modification
+bsd ; redistribution ; redistribution and use in source and binary forms
 bsd ; redistributions ; redistributions of source code must retain the above copyright notice
 bsd ; redistributions ; redistributions in binary form must reproduce the above copyright notice
 bsd-3-clause ; endorse ; neither the name of (_ ){1,12}may be used to endorse or promote products
@@ -136,7 +136,7 @@ lgpl ; redistribute ; redistribute it and or modify it under the terms of the gn
 agpl ; affero ; redistribute it and or modify it under the terms of the gnu affero
 gfdl ; invariant ; with no invariant sections (with )?no front cover texts
 mpl-2.0 ; mpl ; if a copy of the mpl was not distributed with this file
-mpl-2.0-no-copyleft-exception ; incompatible ; source code form is incompatible with secondary licenses
+mpl-2.0-no-copyleft-exception ; incompatible ; form is incompatible with secondary licenses
 epl ; accompanying ; the accompanying materials are made available under the terms of the eclipse
 zlib ; misrepresented ; the origin of this software must not be misrepresented
 zlib ; plainly ; altered source versions must be plainly marked as such
@@ -145,7 +145,8 @@ unlicense ; unencumbered ; free and unencumbered software released into the publ
 beerware ; beer ; you think this stuff is worth it you can buy me a beer in return
 json ; evil ; the software shall be used for good not evil
 postgresql ; hereby ; without fee and without a written agreement is hereby granted
-hpnd ; hereby ; its documentation for any purpose (and without fee is hereby granted|is hereby granted without fee)
+hpnd ; hereby ; its documentation for any purpose and without fee is hereby granted
+hpnd ; hereby ; its documentation for any purpose is hereby granted without fee
 x11 ; consortium ; the name of the x consortium shall not be used in advertising
 ncsa ; restriction ; to deal with the software without restriction
 openssl ; openssl ; this product includes software developed by the openssl project
@@ -163,20 +164,22 @@ us-government-work ; government ; (is a )?work of the (united states|u s|us) (fe
 not-public-domain ; domain ; (is|are) not (in|part of) the public domain
 no-copying ; reproduced ; no part of this _ may be (reproduced|copied or reproduced)
 no-copying ; rewritten ; may not be published broadcast rewritten or redistributed
-no-copying ; prohibited ; unauthori[sz]ed (copying|reproduction|use|distribution) (_ ){0,12}prohibited
+no-copying ; prohibited ; unauthori[sz]ed (copying|reproduction) (_ ){0,12}prohibited
+no-copying ; prohibited ; unauthori[sz]ed (use|distribution) (_ ){0,12}prohibited
 no-copying ; prohibited ; reproduction in whole or in part (_ ){0,8}prohibited
-no-copying ; written ; not be (copied|reproduced) (_ ){0,10}without (_ ){0,3}written (permission|consent)
+no-copying ; written ; not be (copied|reproduced) (_ ){0,10}without (_ ){0,3}written
 no-copying ; redistribute ; do not (copy or )?redistribute
 no-copying ; nachdruck ; nachdruck (_ ){0,4}(verboten|nur mit (_ )?genehmigung)
 no-copying ; interdite ; reproduction (_ ){0,6}interdite
 no-copying ; prohibida ; prohibida (su|la) reproducci[oó]n
-no-ai-training ; train training ; (may|must|shall) not be used (to train|for training) (_ ){0,3}(ai|models?)
+no-ai-training ; train training ; not be used (to train|for training) (_ ){0,3}(ai|models?)
 no-ai-training ; noai noimageai ; noai|noimageai
 no-text-mining ; mining ; text and data mining (_ ){0,8}(prohibited|not permitted)
 no-text-mining ; mining ; reserved including (those )?for text and data mining
 no-text-mining ; tdm ; tdm reservation 1
-noncommercial ; commercial noncommercial ; for (personal (and )?)?non ?commercial (use|purposes) only
-noncommercial ; commercial ; (not for commercial use|commercial use is (strictly )?(prohibited|forbidden))
+noncommercial ; commercial noncommercial ; for (personal )?non ?commercial (use|purposes) only
+noncommercial ; commercial ; not for commercial use
+noncommercial ; commercial ; commercial use is (strictly )?(prohibited|forbidden)
 research-only ; research ; for (academic )?research (use|purposes) only
 personal-use ; personal ; for (your )?(own )?personal use only
 educational-use ; educational ; for educational (use|purposes) only
@@ -306,7 +309,8 @@ public-domain ; domain ; in the public domain
 copyleft ; copyleft ; copyleft
 fair-use ; fair ; fair use (notice|disclaimer|doctrine)
 by-permission ; permission ; (used|reprinted|reproduced) (by|with) permission
-see-license-file ; license licence copying ; see (the )?(file )?(licen[cs]e|copying) (file|txt|md|for details)
+see-license-file ; license licence ; see (the )?(file )?licen[cs]e (file|txt|md|for details)
+see-license-file ; copying ; see (the )?(file )?copying (file|txt|md|for details)
 dual-license ; dual ; dual licen[cs]ed
 """
 

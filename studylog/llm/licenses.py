@@ -29,8 +29,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Words are runs of ASCII letters and digits and of any non-ASCII characters, with A-Z in lower
     case; ``n_words`` counts them. ``detections`` lists the matches that no other hides, each with
     its ``label``, ``start``, ``end`` (exclusive) and ``confidence``, and ``score`` is the highest
-    confidence. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe all matches of
-    the base rules, hidden or not. ``labels`` joins both kinds of label, distinct and sorted.
+    confidence. ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe all matches
+    of the base rules, hidden or not. ``labels`` joins both kinds of label, distinct and sorted.
 
     A null or empty text, like any without a match, has empty labels, null positions and score 0.
     Rows are scanned one by one, so ids and repeats do not matter, and texts are taken whole. Of two
@@ -83,7 +83,9 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
         return F.transform(found, lambda match: describe(rule, match))
 
     def gated(present: Column) -> Column:
-        tried = F.filter(_rule_table(rules), lambda rule: F.arrays_overlap(rule["keywords"], present))
+        tried = F.filter(
+            _rule_table(rules), lambda rule: F.arrays_overlap(rule["keywords"], present)
+        )
         found = let(numbered_text, lambda text: F.transform(tried, lambda r: matches_of(r, text)))
         return F.when(F.size(present) > 0, F.sort_array(F.flatten(found))).otherwise(F.array())
 

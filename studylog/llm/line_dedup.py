@@ -47,10 +47,11 @@ def dedup_lines(
 def keep_bitmaps(
     docs: DataFrame, *, min_documents: int = 10, min_length: int = 1, keep_first: bool = False
 ) -> DataFrame:
-    """The decisions of `dedup_lines`: ``doc`` and ``keep_bitmap`` of each document that loses lines.
+    """The ``doc`` and ``keep_bitmap`` of each document that loses lines in `dedup_lines`.
 
     A bitmap has a bit per line, in words of 64, and is run-length coded by word. Each entry stands
-    for ``fill`` words of kept lines and then the word ``bits``. Lines after the last entry are kept.
+    for ``fill`` words of kept lines and then the word ``bits``. Lines after the last entry are
+    kept.
     """
 
     def compute() -> DataFrame:
@@ -107,7 +108,9 @@ def _frequent_runs(ordered: DataFrame, min_documents: int) -> DataFrame:
         .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc", "position")).alias("first_place"))
     )
     of_key = Window.partitionBy("key")
-    totals = {"n_docs": F.sum("n_docs").over(of_key), "first_place": F.min("first_place").over(of_key)}
+    totals = {
+        "n_docs": F.sum("n_docs").over(of_key), "first_place": F.min("first_place").over(of_key)
+    }
     return runs.withColumns(totals).where(F.col("n_docs") >= min_documents)
 
 
@@ -143,13 +146,17 @@ def _is_set(words: Column, position: Column) -> Column:
 
 
 def _count_unset(bitmap: Column) -> Column:
-    return F.aggregate(bitmap, F.lit(0), lambda n, entry: n + _WORD_BITS - F.bit_count(entry["bits"]))
+    return F.aggregate(
+        bitmap, F.lit(0), lambda n, entry: n + _WORD_BITS - F.bit_count(entry["bits"])
+    )
 
 
 def line_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lines found in ten or more documents, and give a digest of what each keeps."""
     cleaned = dedup_lines(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 DEDUPLICATED_LINES_SQL = r"""

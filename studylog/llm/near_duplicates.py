@@ -1,7 +1,8 @@
-"""Grouping documents that are nearly the same, by the weighted Jaccard similarity of their shingles.
+"""Grouping nearly equal documents by the weighted Jaccard similarity of their shingles.
 
 Exact copies become one text first. Each text gets a `bag_minhash` signature, texts that agree in a
-whole band share a bucket, and `set_links` turns the buckets into classes by comparing the real bags.
+whole band share a bucket, and `set_links` turns the buckets into classes by comparing the real
+bags.
 """
 
 from collections.abc import Callable
@@ -49,7 +50,9 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarit
     """
     return attach(docs, _classes(docs, similarity).drop("n_rows")).withColumns(
         {
-            "class_id": F.when(F.isnull("class_size"), F.col("doc_id")).otherwise(F.col("class_id")),
+            "class_id": F.when(F.isnull("class_size"), F.col("doc_id")).otherwise(
+                F.col("class_id")
+            ),
             "class_size": F.coalesce("class_size", F.lit(1)),
             "is_duplicate": F.coalesce("is_duplicate", F.lit(False)),
         }
@@ -62,7 +65,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     If the document that stays is in several rows, the row whose other values sort first is kept.
     """
     classes, name = _classes(docs, similarity), unused_name()
-    marks = classes.where("is_duplicate OR n_rows > 1").select("doc", F.col("is_duplicate").alias(name))
+    marks = classes.where("is_duplicate OR n_rows > 1").select(
+        "doc", F.col("is_duplicate").alias(name)
+    )
     marked = attach(docs, marks)
     single = marked.where(F.isnull(name)).drop(name)
     if marks.where(~F.col(name)).isEmpty():
@@ -77,7 +82,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each document that is not alone in its class."""
     hasher = WorkerLocal(docs.sparkSession, WordHasher)
-    keyed = docs.select(document_key().alias("doc"), fingerprint(whole_text()).alias("copy"), "text")
+    keyed = docs.select(
+        document_key().alias("doc"), fingerprint(whole_text()).alias("copy"), "text"
+    )
 
     def from_bags(convert: Callable) -> Column:
         def apply(texts: pa.Array) -> dict[str, pa.Array]:
@@ -93,7 +100,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = stage(texts.join(shared, "node", "left_semi").select("doc", "node"))
         fetched = keyed.join(wanted, "doc").dropDuplicates(["node"])
         sets = stage(fetched.select("node", from_bags(as_sets).alias("members")), large_rows=True)
-        return _spread_to_documents(keyed, texts, similarity_classes(shared, sets, similarity.threshold))
+        return _spread_to_documents(
+            keyed, texts, similarity_classes(shared, sets, similarity.threshold)
+        )
 
     return run_steps(docs, compute)
 

@@ -48,7 +48,7 @@ class PairMerger:
         return ids[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners))
 
     def _merge_together(self, pieces: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Make every piece's best merge in each step, and yield the ids and owners of those done."""
+        """Make every piece's best merge in each step, and yield the owners and ids when done."""
         data, offsets = byte_rows(pieces)
         ids, owners = self._id_of_byte[data], row_of_each(offsets)
         ranks = self._ranks_at(ids, owners, np.arange(len(ids)))

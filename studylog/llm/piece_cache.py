@@ -71,7 +71,9 @@ class PieceCache:
         return held[:, -1] * same
 
     def _add_to_pool(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        pieces = binary_array(data[ranges(starts, lengths)], offsets_of(lengths)).dictionary_encode()
+        pieces = binary_array(
+            data[ranges(starts, lengths)], offsets_of(lengths)
+        ).dictionary_encode()
         ids, offsets = self._encode(pieces.dictionary)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):

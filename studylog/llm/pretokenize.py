@@ -78,7 +78,8 @@ class Pretokenizer:
         number = {function: n for n, function in enumerate(functions)}
         self._step_of = np.array([number[step] for step in steps], np.uint8)
         self._composed = np.array(
-            [[number[_then(first, second)] for second in functions] for first in functions], np.uint8
+            [[number[_then(first, second)] for second in functions] for first in functions],
+            np.uint8,
         )
         self._begins = np.array([_begins_piece(*case) for case in product(State, Char, Char)])
 

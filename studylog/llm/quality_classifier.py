@@ -32,9 +32,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model to the ``quality`` (0 or 1) that ``labels`` gives some values of ``doc_id``.
 
-    The network sees at most ``max_training_rows`` documents, chosen by a hash of their ids, and never
-    the label of one that `is_held_out`. Null labels, labels without a document, and ids labelled both
-    ways are ignored. Unless both labels are left, all texts get one score: 0.5 if there are none.
+    The network sees at most ``max_training_rows`` documents, chosen by a hash of their ids, and
+    never the label of one that `is_held_out`. Null labels, labels without a document, and ids
+    labelled both ways are ignored. Unless both labels are left, all texts get one score: 0.5 if
+    there are none.
     """
     word_vectors = learn_word_vectors(docs)
     tools = WorkerLocal(docs.sparkSession, lambda: (TokenRows(), word_vectors))
@@ -56,7 +57,9 @@ def train_quality_model(
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = (
-        labelled.select("doc_id", "quality", map_texts(describe, "features array<float>").alias("x"))
+        labelled.select(
+            "doc_id", "quality", map_texts(describe, "features array<float>").alias("x")
+        )
         .orderBy(*order, "x")
         .limit(max_training_rows)
         .toArrow()
@@ -76,7 +79,9 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     def score(texts: pa.Array) -> dict[str, pa.Array]:
         token_rows, fitted = tools.get()
         rows, offsets = token_rows(texts)
-        chances = fitted.network.probabilities(pool(rows, offsets, fitted.word_vectors).astype(float))
+        chances = fitted.network.probabilities(
+            pool(rows, offsets, fitted.word_vectors).astype(float)
+        )
         scores = np.where(np.diff(offsets) > 0, chances.round(6), 0.0)
         return {"score": pa.array(scores), "predicted": pa.array(np.int32(scores >= threshold))}
 

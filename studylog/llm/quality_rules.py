@@ -73,8 +73,8 @@ def text_signals(text: Column) -> Column:
     """A struct of counts over one text, whose words are its runs without ASCII white space.
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``, the lines with a
-    word that equal an earlier line; and ``n_repeat_words``, the words in runs of three that the text
-    has more than once.
+    word that equal an earlier line; and ``n_repeat_words``, the words in runs of three that the
+    text has more than once.
     """
     filled_lines = F.filter(split_lines(text), lambda line: line.rlike(WORD))
     n_dup_lines = let(filled_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
@@ -121,7 +121,9 @@ def _count_repeat_words(words: Column) -> Column:
         return named(run=F.concat_ws(" ", *run(start)), start=start)
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3)))
+        fresh = F.transform(
+            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3))
+        )
         return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
 
     hashed = F.transform(
@@ -135,7 +137,9 @@ def _count_repeat_words(words: Column) -> Column:
 
 def _boilerplate(docs: DataFrame, key: Column, host: Column, limits: QualityLimits) -> DataFrame:
     """For each ``doc`` with boilerplate, its ``removed_lines`` and ``n_removed_words``."""
-    texts = docs.select(key.alias("doc"), F.xxhash64(host).alias("host"), whole_text().alias("text"))
+    texts = docs.select(
+        key.alias("doc"), F.xxhash64(host).alias("host"), whole_text().alias("text")
+    )
     lines = stage(_hashed_lines(texts))
     # Documents are made distinct together with their line or host, which spreads a hot one.
     hosts = texts.groupBy("host").agg(F.count_distinct("doc").alias("host_docs"))
@@ -228,6 +232,7 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(dups, 0) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
        NOT base_failed AND 2 * coalesce(lost_words, 0) <= n_words AS kept,
-       coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_words, 0)::BIGINT AS n_removed_words
+       coalesce(lost_lines, 0) AS n_removed_lines,
+       coalesce(lost_words, 0)::BIGINT AS n_removed_words
 FROM docs LEFT JOIN line_counts USING (row) LEFT JOIN repeats USING (row)
 """

@@ -35,7 +35,9 @@ class TokenRows:
     def __init__(self) -> None:
         kinds, folded = character_kinds(), folding_table("LM")
         cases = [kinds == b"W", kinds == b"N", folded == 0, folded != np.arange(len(folded))]
-        self._class_of = np.select(cases, [_BLANK, _DIGIT, _SYMBOL, _UPPER], _LOWER).astype(np.uint8)
+        self._class_of = np.select(
+            cases, [_BLANK, _DIGIT, _SYMBOL, _UPPER], _LOWER
+        ).astype(np.uint8)
         self._class_of[ord("\n")] = _SYMBOL
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

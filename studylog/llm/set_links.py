@@ -41,7 +41,9 @@ def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) ->
     if not unsettled.isEmpty():
         pairs = _prefix_pairs(unsettled.join(sets, "node"), least)
         stars = connected_components(stars.unionByName(_links(pairs, sets, least)))
-    ends = stars.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("group"))
+    ends = stars.select(
+        F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("group")
+    )
     return ends.distinct()
 
 
@@ -57,7 +59,9 @@ def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     others = sets.select(F.col("node").alias("other"), F.col("members").alias("other_members"))
     both = pairs.select("node", "other").distinct().join(sets, "node").join(others, "other")
     overlap = F.size(F.array_intersect("members", "other_members"))
-    return both.where(_is_enough(overlap, F.size("members") + F.size("other_members"), least)).select(
+    return both.where(
+        _is_enough(overlap, F.size("members") + F.size("other_members"), least)
+    ).select(
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
 
@@ -98,7 +102,9 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     # The smaller set of a pair needs a shorter prefix. Those sets are matched as kinds, which a
     # crowd within one group has few of, and only the kinds that can be reached are spelled out.
     kind = F.struct("member", "group", "size", "left").alias("kind")
-    smaller = prefixes.where(_is_enough(left, 2 * size, least)).select(kind, F.col("node").alias("other"))
+    smaller = prefixes.where(_is_enough(left, 2 * size, least)).select(
+        kind, F.col("node").alias("other")
+    )
     reached = prefixes.join(
         smaller.select("kind").distinct(),
         (F.col("kind.member") == F.col("member"))

@@ -62,7 +62,9 @@ class Spectrum:
             bounds = cuts[first : first + _BATCH_PASSAGES + 1]
             some, rows = chars[bounds[0] : bounds[-1]], row_of_each(bounds)
             n_letters = np.bincount(rows[self._is_letter.take(some)], minlength=len(bounds) - 1)
-            yield Passages(owners[first : first + _BATCH_PASSAGES], n_letters, _presence(some, rows))
+            yield Passages(
+                owners[first : first + _BATCH_PASSAGES], n_letters, _presence(some, rows)
+            )
 
     def nystrom_basis(self, landmarks: list[str]) -> np.ndarray:
         """The matrix that takes passages to features whose products approximate the kernel.

@@ -1,10 +1,10 @@
 """Removing every long passage that occurs more than once anywhere in a corpus, exact to the byte.
 
 No task could index a whole corpus, so it is sharded by content (`anchors`). Segments are first
-counted as hashes: one whose anchor is unique holds no repeat, and equal ones are indexed once, with a
-weight. The rest go, anchor by anchor, into shards of bounded size, each with its own suffix array and
-transform (`burrows_wheeler`). An anchor with too many segments for a shard is split by longer anchors,
-the last of which is the whole window.
+counted as hashes: one whose anchor is unique holds no repeat, and equal ones are indexed once, with
+a weight. The rest go, anchor by anchor, into shards of bounded size, each with its own suffix array
+and transform (`burrows_wheeler`). An anchor with too many segments for a shard is split by longer
+anchors, the last of which is the whole window.
 """
 
 from collections.abc import Iterator
@@ -55,7 +55,9 @@ def remove_repeated_passages(
     spans = F.coalesce("removed_spans", F.array())
     parts = _between(data, spans)
     readable = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
-    n_removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    n_removed = F.aggregate(
+        spans, F.lit(0), lambda total, span: total + span["end"] - span["start"]
+    )
     return attach(docs, run_steps(docs, compute)).withColumns(
         {
             "text": F.when(F.size(spans) == 0, whole_text()).otherwise(F.concat_ws("", readable)),
@@ -67,7 +69,9 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_spans(pieces: DataFrame, window: int, anchor_lengths: list[int], limit: int) -> DataFrame:
+def _repeated_spans(
+    pieces: DataFrame, window: int, anchor_lengths: list[int], limit: int
+) -> DataFrame:
     """Spans ``(piece, start, end)`` that together cover just the repeated windows of the pieces.
 
     A piece has bytes, ``data``, and a ``weight``: 2 if it stands for several copies, else 1.
@@ -85,7 +89,9 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_lengths: list[int], l
             _repeated_spans(distinct.join(crowded, "anchor", "left_semi"), window, longer, limit)
         )
 
-    found = stage_result(pieces.sparkSession, spans_in_segments).withColumnRenamed("piece", "segment")
+    found = stage_result(pieces.sparkSession, spans_in_segments).withColumnRenamed(
+        "piece", "segment"
+    )
     return suspects.join(found, "segment").select(
         "piece", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     )
@@ -132,7 +138,9 @@ def _distinct_segments(suspects: DataFrame, pieces: DataFrame) -> DataFrame:
         F.min(F.struct("piece", "offset", "size")).alias("source"),
     )
     requests = distinct.groupBy("source.piece").agg(
-        F.collect_list(F.struct("source.offset", "source.size", "anchor", "segment", "weight")).alias("all")
+        F.collect_list(
+            F.struct("source.offset", "source.size", "anchor", "segment", "weight")
+        ).alias("all")
     )
     sources = pieces.select("piece", "data").join(requests, "piece").dropDuplicates(["piece"])
 
@@ -145,7 +153,9 @@ def _distinct_segments(suspects: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _search_shards(segments: DataFrame, window: int) -> DataFrame:
-    by_anchor = segments.repartition(shuffle_width(segments), "anchor").sortWithinPartitions("anchor")
+    by_anchor = (
+        segments.repartition(shuffle_width(segments), "anchor").sortWithinPartitions("anchor")
+    )
     search = partial(_spans_in_shards, window=window)
     return by_anchor.mapInArrow(search, "piece binary, start int, end int")
 
@@ -170,7 +180,9 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(differs_from_previous(rows["anchor"].to_numpy()))
         sizes = np.add.reduceat(pc.binary_length(rows["data"]).to_numpy(), firsts)
         bounds = np.append(firsts, len(rows))
-        shards = [rows[bounds[s.start] : bounds[s.stop]] for s in bounded_slices(sizes, _SHARD_BYTES)]
+        shards = [
+            rows[bounds[s.start] : bounds[s.stop]] for s in bounded_slices(sizes, _SHARD_BYTES)
+        ]
         # The last anchor may go on in the next batch.
         yield from shards[:-1]
         held = shards[-1:]

@@ -16,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from studylog.llm.tasks import CHUNK_BYTES, WorkerLocal, chunk_slices
 from studylog.llm.token_shard import ShardReader, ShardWriter, bits_for
 from studylog.scratch import scratch_path
 from studylog.session import shuffle_width, width_for_bytes
+from studylog.sources.files import connect
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -68,11 +68,11 @@ def write_token_files(
     shards_uri = folders.qualify(spark, f"{root}/shards")
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = pa.fs.FileSystem.from_uri(shards_uri)
+        store = connect(shards_uri)
         chunks = encoder.get().encode_batches(batches)
         for number, first_chunk in zip(count(), chunks):
             name = f"{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}.tok"
-            with filesystem.open_output_stream(f"{folder}/{name}") as sink:
+            with store.open_output_stream(name) as sink:
                 shard = ShardWriter(sink, bits)
                 for chunk in chain([first_chunk], chunks):
                     shard.add(*chunk)
@@ -96,16 +96,16 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, root: str, *, as_bytes: bool = False) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``token_ids``.
+    """Each document's ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``token_ids``.
 
     The ids are a list, or with ``as_bytes`` a string of little-endian unsigned 32-bit integers.
     """
     shards_uri = folders.qualify(spark, f"{root}/shards")
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = pa.fs.FileSystem.from_uri(shards_uri)
+        store = connect(shards_uri)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with filesystem.open_input_file(f"{folder}/{shard['file']}") as source:
+            with store.open_input_file(shard["file"]) as source:
                 for doc_ids, ids, offsets in ShardReader(source).runs(CHUNK_BYTES):
                     ids, local = ids.astype("<i4"), offsets - offsets[0]
                     lists = binary_array(ids, 4 * local) if as_bytes else list_array(ids, local)
@@ -174,7 +174,7 @@ class _Encoder:
 
 
 def token_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all documents as packed token ids, and give each one's place and checksum as read back."""
+    """Store all documents as packed token ids, and read each one's place and checksum back."""
     root = scratch_path(spark, "tokens")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, root, tokenizer_path(DEFAULT_TOKENIZER), end_id=2, word_by_word=True)

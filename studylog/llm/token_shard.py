@@ -128,7 +128,7 @@ class ShardReader:
         return self.tokens(self.token_offsets[index], self.token_offsets[index + 1])
 
     def runs(self, max_tokens: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """All documents, a few at a time: their ids, their tokens, and their offsets in the shard."""
+        """All documents, a few at a time: their ids, tokens, and offsets in the shard."""
         for rows in bounded_slices(np.diff(self.token_offsets), max_tokens):
             offsets = self.token_offsets[rows.start : rows.stop + 1]
             yield self.doc_ids[rows], self.tokens(offsets[0], offsets[-1]), offsets

@@ -60,7 +60,9 @@ def test_the_query_matches_the_library(spark, corpus_dir, library):
 
 
 def test_every_short_sequence_of_classes_is_cut_like_the_pattern():
-    texts = ["".join(chars) for n in range(6) for chars in itertools.product("'srelé1! \n", repeat=n)]
+    texts = [
+        "".join(chars) for n in range(6) for chars in itertools.product("'srelé1! \n", repeat=n)
+    ]
     data, cuts, offsets = Pretokenizer().split(pa.array(texts))
     pieces = [data[start:end].tobytes().decode() for start, end in itertools.pairwise(cuts)]
     found = [pieces[start:end] for start, end in itertools.pairwise(offsets)]
@@ -76,7 +78,13 @@ def test_every_code_point_has_the_class_that_the_library_gives_it(kind, pattern)
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("a'ls \n") | st.builds(str.__mul__, st.text(max_size=3), st.integers(0, 300))))
+@given(
+    st.lists(
+        st.text()
+        | st.text("a'ls \n")
+        | st.builds(str.__mul__, st.text(max_size=3), st.integers(0, 300))
+    )
+)
 def test_any_texts_encode_like_the_library(encoder, library, texts):
     found = encoder.encode(pa.array(texts, pa.string())).to_pylist()
     assert found == [library.encode_ordinary(text) for text in texts]

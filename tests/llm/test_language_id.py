@@ -22,7 +22,9 @@ def model(spark, sample_dir):
 @pytest.mark.parametrize(("n_words", "accuracy"), [(10**6, 0.98), (8, 0.93)])
 def test_held_out_texts_get_their_language(spark, sample_dir, model, n_words, accuracy):
     docs = read_documents(spark, sample_dir).where(is_held_out())
-    rows = identify_languages(docs.withColumn("text", F.substring_index("text", " ", n_words)), model)
+    rows = identify_languages(
+        docs.withColumn("text", F.substring_index("text", " ", n_words)), model
+    )
     assert np.mean([row.lang == row.lang_pred for row in rows.collect()]) >= accuracy
 
 
@@ -45,7 +47,10 @@ def test_odd_rows_all_get_a_prediction(spark, odd_corpus, empty_corpus):
 def test_held_out_languages_are_not_learned(spark):
     docs = frame(spark, [(n, prose(n, 9)) for n in range(60) if zlib.crc32(b"%d" % n) % 5 == 0])
     docs = docs.withColumn("lang", F.lit("xx"))
-    assert {row.lang_pred for row in by_id(identify_languages(docs, train_language_model(docs))).values()} == {"und"}
+    assert {
+        row.lang_pred
+        for row in by_id(identify_languages(docs, train_language_model(docs))).values()
+    } == {"und"}
 
 
 def test_too_many_languages_are_refused(spark):
@@ -61,7 +66,10 @@ def test_nystrom_features_reproduce_the_kernel_against_the_landmarks():
 
     landmarks = ["Abab abab", "été", prose(1, 10), prose(2, 10)]
     texts = [*landmarks, prose(3, 10), "baba"]
-    exact = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, landmarks)] for a in map(grams, texts)]
+    exact = [
+        [len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, landmarks)]
+        for a in map(grams, texts)
+    ]
     spectrum = Spectrum()
     [batch] = spectrum.passages(pa.array(texts))
     features = batch.times(spectrum.nystrom_basis([*landmarks, landmarks[0]]))

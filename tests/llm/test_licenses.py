@@ -56,7 +56,9 @@ def brute_force(text):
     return [
         (RULES[match[3]].label, match[0], -match[1])
         for match in sorted(matches)
-        if not any(other < match and other[1] <= match[1] and other[2] <= match[2] for other in matches)
+        if not any(
+            other < match and other[1] <= match[1] and other[2] <= match[2] for other in matches
+        )
     ]
 
 
@@ -74,7 +76,9 @@ def test_notices_get_their_most_specific_label_and_keep_the_base_ones(spark):
 
 def test_base_places_are_all_counted(spark):
     result = by_id(scan_licenses(frame(spark, ["x CC-BY, cc cc by; General Public License", None])))
-    found = [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in result.values()]
+    found = [
+        (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in result.values()
+    ]
     assert found == [(9, 3, 1, 6, "cc-by,gpl"), (0, 0, None, None, "")]
 
 
@@ -93,10 +97,14 @@ def test_the_scan_equals_brute_force(spark, phrases):
 def test_only_a_match_as_specific_hides_another(spark):
     rules = [
         *parse_rules("wide ; b ; a b c d", Priority.HINT),
-        *parse_rules("first ; b ; b c\nsecond ; b ; b c\ninner ; c ; c\nacross ; d ; c d", Priority.NAME),
+        *parse_rules(
+            "first ; b ; b c\nsecond ; b ; b c\ninner ; c ; c\nacross ; d ; c d", Priority.NAME
+        ),
     ]
     [row] = scan_licenses(frame(spark, ["a b c d"]), rules).collect()
-    assert [match[:3] for match in row.detections] == [("wide", 0, 4), ("first", 1, 3), ("across", 2, 4)]
+    assert [match[:3] for match in row.detections] == [
+        ("wide", 0, 4), ("first", 1, 3), ("across", 2, 4)
+    ]
 
 
 def test_a_text_full_of_notices(spark):

@@ -42,5 +42,7 @@ def test_bitmaps_skip_the_words_of_kept_lines(spark):
 
 
 def test_short_keys_are_left_alone(spark):
-    result = by_id(dedup_lines(frame(spark, ["ab\nabc", "ab\nabc "]), min_documents=2, min_length=3))
+    result = by_id(
+        dedup_lines(frame(spark, ["ab\nabc", "ab\nabc "]), min_documents=2, min_length=3)
+    )
     assert [result[n].text for n in (0, 1)] == ["ab", "ab"]

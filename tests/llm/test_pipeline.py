@@ -20,9 +20,9 @@ from tests.llm.support import DOCUMENTS, assert_rows, prose, words, write_corpus
 
 CLASHING = """
     doc key line lines words position host range node copy group piece data weight share quality col
-    x leak n_rows n_words n_lines n_dropped n_bytes n_tokens kept removed_lines n_removed_words labels
-    keep_bitmap score predicted lang_pred class_id class_size is_duplicate leaks contaminated item_id
-    removed_spans kept_bytes token_ids odd.name
+    x leak n_rows n_words n_lines n_dropped n_bytes n_tokens kept removed_lines n_removed_words
+    labels keep_bitmap score predicted lang_pred class_id class_size is_duplicate leaks
+    contaminated item_id removed_spans kept_bytes token_ids odd.name
 """.split()
 
 
@@ -44,7 +44,9 @@ OPERATORS = {
     "n_tokens": lambda docs, _: stored_tokens(docs),
     "n_dropped": lambda docs, _: dedup_lines(docs),
     "token_ids": lambda docs, _: encode_documents(docs, tokenizer_path(DEFAULT_VOCABULARY)),
-    "predicted": lambda docs, table: score_quality(docs, train_quality_model(docs, table("labels"))),
+    "predicted": lambda docs, table: score_quality(
+        docs, train_quality_model(docs, table("labels"))
+    ),
     "kept_bytes": lambda docs, _: remove_repeated_passages(docs),
     "lang_pred": lambda docs, _: identify_languages(docs, train_language_model(docs)),
 }
@@ -62,7 +64,9 @@ def test_results_replace_extra_columns_of_their_name(spark, odd_corpus, result):
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = {n: prose(n, 120) for n in range(60)}
     junk = {n: "!! ".join(words(n, 120)).upper() for n in range(60, 90)}
-    others = {90: clean[3], 91: f"{clean[4]} bako", 92: f"{prose(92, 90)} {prose('item', 30)}", 93: None}
+    others = {
+        90: clean[3], 91: f"{clean[4]} bako", 92: f"{prose(92, 90)} {prose('item', 30)}", 93: None
+    }
     texts = {n: f"{text}\nbako mino" for n, text in clean.items()} | junk | others
     folder = write_corpus(
         tmp_path,
@@ -70,7 +74,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         [(n, int(n in clean), 0) for n in range(90)],
         [(1, prose("item", 30))],
     )
-    decoded = decode_documents(corpus_pipeline.run(spark, folder), tokenizer_path(DEFAULT_VOCABULARY))
+    decoded = decode_documents(
+        corpus_pipeline.run(spark, folder), tokenizer_path(DEFAULT_VOCABULARY)
+    )
     assert_rows(decoded.select("doc_id", F.col("decoded").cast("string")), clean.items())
 
 

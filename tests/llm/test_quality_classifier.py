@@ -20,7 +20,9 @@ from tests.llm.support import by_id, frame, prose, stored_rows
 def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
     scored = by_id(quality_classifier_query(spark, sample_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scored.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored.values()
+    )
     labels = stored_rows(sample_dir, "labels", ("doc_id", "quality"))
     seen = Counter((quality, scored[n].predicted) for n, quality in labels if scored[n].held_out)
     assert seen[1, 1] >= 0.97 * (seen[1, 0] + seen[1, 1])
@@ -41,7 +43,9 @@ def test_held_out_labels_teach_nothing(spark):
     held_out = [n for n in range(100) if zlib.crc32(b"%d" % n) % 5 == 0]
     labels = spark.createDataFrame([(n, n % 2) for n in held_out], "doc_id long, quality int")
     docs = frame(spark, [prose(n, 20) for n in range(100)])
-    assert {row.score for row in score_quality(docs, train_quality_model(docs, labels)).collect()} == {0.5}
+    assert {
+        row.score for row in score_quality(docs, train_quality_model(docs, labels)).collect()
+    } == {0.5}
 
 
 def test_words_with_the_same_neighbours_get_the_same_context(spark):

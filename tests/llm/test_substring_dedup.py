@@ -22,7 +22,9 @@ few_bytes = st.lists(st.sampled_from(b"\x00a\xff"), max_size=60).map(bytes)
 def brute_force(texts, length):
     """For each text, its bytes, those that stay, and the number of removed spans."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
+    windows = [
+        [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded
+    ]
     counts = Counter(window for own in windows for window in own)
     for data, own in zip(encoded, windows, strict=True):
         removed = np.zeros(len(data), bool)
@@ -35,9 +37,10 @@ def brute_force(texts, length):
 
 def test_the_query_matches_brute_force(spark, corpus_dir):
     rows = stored_rows(corpus_dir)
+    results = brute_force([text for _, text in rows], 400)
     expected = [
         (doc_id, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
-        for (doc_id, _), (data, kept, n_spans) in zip(rows, brute_force([text for _, text in rows], 400))
+        for (doc_id, _), (data, kept, n_spans) in zip(rows, results, strict=True)
     ]
     assert_rows(substring_dedup_query(spark, corpus_dir), expected)
 
@@ -57,7 +60,9 @@ def test_common_prefixes_are_exact_up_to_the_limit(unit, n_repeats, limit):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(few_bytes, max_size=4), st.integers(1, 10), st.integers(0, 8))
 def test_each_window_is_in_one_segment_whose_anchor_its_bytes_decide(texts, anchor_length, extra):
-    data, offsets, length = b"".join(texts), offsets_of(list(map(len, texts))), anchor_length + extra
+    data, offsets, length = b"".join(texts), offsets_of(
+        list(map(len, texts))
+    ), anchor_length + extra
     covered, anchor_of = [], {}
     for segments in cut_segments(np.frombuffer(data, np.uint8), offsets, length, anchor_length):
         for owner, start, end, anchor, may_repeat in zip(*segments, strict=True):
@@ -65,23 +70,31 @@ def test_each_window_is_in_one_segment_whose_anchor_its_bytes_decide(texts, anch
             covered += [(owner, start - offsets[owner] + n) for n in range(len(windows))]
             assert all(anchor_of.setdefault(window, anchor) == anchor for window in windows)
             assert may_repeat or len(set(windows)) == len(windows)
-    assert covered == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    assert covered == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)
+    ]
 
 
 def test_crowded_anchors_are_split_without_changing_the_result(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices("ab", k=rng.randrange(200))) for _ in range(60)]
     texts += [f"{prose(n, 3)} a shared passage {prose(-n, 3)}" for n in range(40)] + ["xyz" * 50]
-    result = by_id(remove_repeated_passages(frame(spark, texts), min_length=16, segments_per_anchor=2))
+    result = by_id(
+        remove_repeated_passages(frame(spark, texts), min_length=16, segments_per_anchor=2)
+    )
     found = [(row.kept_bytes, len(row.removed_spans)) for _, row in sorted(result.items())]
     assert found == [(kept, n_spans) for _, kept, n_spans in brute_force(texts, 16)]
 
 
 def test_edges_worked_by_hand(spark):
-    enough, short, cut = (prose(seed, 99)[:size] for seed, size in (("a", 400), ("b", 399), ("c", 400)))
+    enough, short, cut = (
+        prose(seed, 99)[:size] for seed, size in (("a", 400), ("b", 399), ("c", 400))
+    )
     long = prose("long", 80_000)[: CHUNK_BYTES - 200]
     texts = [f"{long}1{enough}2", f"3{enough}4", f"5{short}6", f"7{short}8", "z" * 401, "y" * 400]
     texts += [enough[:200], enough[200:], f"<{cut}é>", f"[{cut}è]"]
     result = by_id(remove_repeated_passages(frame(spark, texts).coalesce(1)))
-    assert [result[n].text for n in range(10)] == [f"{long}12", "34", *texts[2:4], "", *texts[5:8], "<>", "[]"]
+    assert [result[n].text for n in range(10)] == [
+        f"{long}12", "34", *texts[2:4], "", *texts[5:8], "<>", "[]"
+    ]
     assert (result[8].removed_spans, result[8].kept_bytes) == ([(1, 402)], b"<\xa9>")

@@ -33,7 +33,9 @@ def test_the_query_matches_the_library(spark, corpus_dir):
     docs = read_corpus_table(spark, corpus_dir, "documents")
     rows = docs.orderBy("doc_id", F.xxhash64("text")).collect()
     expected, start = [], 0
-    for row, ids in zip(rows, library_ids(DEFAULT_TOKENIZER, [r.text for r in rows], 2), strict=True):
+    for row, ids in zip(
+        rows, library_ids(DEFAULT_TOKENIZER, [r.text for r in rows], 2), strict=True
+    ):
         expected.append((row.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert_rows(token_files_query(spark, corpus_dir), expected)
