@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder that
 holds ``labels`` and ``benchmark``. All but the last return the columns that they were given, so
-extra columns pass through whatever their names. No documents in gives none out. Nulls, repeated rows
-and long texts are treated as each operator's own documentation says.
+extra columns pass through whatever their names. No documents in gives none out. Nulls, repeated
+rows and long texts are treated as each operator's own documentation says.
 """
 
 from collections.abc import Callable
