@@ -6,6 +6,7 @@ extra columns pass through whatever their names. No documents in gives none out.
 rows and long texts are treated as each operator's own documentation says.
 """
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -20,6 +21,7 @@ from studylog.llm.line_dedup import dedup_lines
 from studylog.llm.near_duplicates import drop_near_duplicates
 from studylog.llm.quality_classifier import score_quality, train_quality_model
 from studylog.scratch import PassStore
+from studylog.session import create_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +82,16 @@ def _keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]
     """Apply an operator with the other columns out of its results' way, and drop those results."""
     names = [name if name in ("doc_id", "text") else unused_name() for name in docs.columns]
     return operator(spread(docs).toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(create_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
