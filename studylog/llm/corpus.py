@@ -15,6 +15,8 @@ FOLDS = 5
 # Below this size for each core, a table in few files is dealt out so that all cores get work.
 _SMALL_BYTES_PER_CORE = 16 << 20
 
+_FILTER_WORDS = 1 << 20
+
 _MULTI_STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -64,12 +66,38 @@ def random_share() -> Column:
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
 
 
-def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
-    """Add results whose ``doc`` is the rows' `document_key`. Absent results are null."""
+def attach(
+    docs: DataFrame, results: DataFrame, key: Column | None = None, *, sparse: bool = False
+) -> DataFrame:
+    """Add stored results whose ``doc`` is the rows' `document_key`. Absent results are null.
+
+    If the results are ``sparse``, the rows that `sift` shows to have none go past the join, which
+    trades a shuffle of their texts for a second scan.
+    """
     name = unused_name()
     results = results.withColumnRenamed("doc", name)
     keyed = docs.withColumn(name, document_key() if key is None else key)
-    return keyed.drop(*results.drop(name).columns).join(results, name, "left").drop(name)
+    keyed = keyed.drop(*results.drop(name).columns)
+    if not sparse:
+        return keyed.join(results, name, "left").drop(name)
+    perhaps, surely_not = sift(keyed, results, name)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in results.drop(name).schema}
+    joined = perhaps.join(results, name, "left").drop(name)
+    return joined.union(surely_not.drop(name).withColumns(nulls))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be among the wanted ones, and all the others.
+
+    The test is a Bloom filter of a fixed greatest size, so it can be broadcast whatever the tables'
+    sizes. Beyond some tens of millions of wanted keys it just lets more and more rows through.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+    place, word = unused_name(), unused_name()
+    words = F.broadcast(wanted.groupBy(slot.alias(place)).agg(F.bit_or(bit).alias(word)))
+    is_set = (slot == F.col(place)) & (bit.bitwiseAND(F.col(word)) != 0)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def run_steps(docs: DataFrame, compute: Callable[[], DataFrame]) -> DataFrame:
