@@ -49,13 +49,15 @@ class BatchLog:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch."""
-        return self.read(batch, batch).drop("batch")
+        return self._scan(f"{self.root}/batch={batch}").drop("batch")
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, each with its ``batch``."""
+        rows = self._scan(self.root).where(F.col("batch") >= first)
+        return rows if last is None else rows.where(F.col("batch") <= last)
+
+    def _scan(self, path: str) -> DataFrame:
         schema = StructType.fromDDL(f"{self.columns}, batch long")
-        wanted = [n for n in self.batches() if n >= first and (last is None or n <= last)]
-        if not wanted:
+        if not folders.exists(self.spark, path):
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/batch={n}" for n in wanted))
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(path)
