@@ -1,6 +1,7 @@
 """A local session, and the data folders that the tests read."""
 
 import os
+import sys
 
 import pytest
 
@@ -11,26 +12,20 @@ from tests.support.tables import odd_tables, write_data_folder
 
 pytest.register_assert_rewrite("tests.support.comparison")
 
-# Thousands of tiny jobs gain nothing from the JVM's optimising compiler, and start many processes.
-SHORT_JOB_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    "-Djdk.lang.Process.launchMechanism=VFORK",
-)
-
 
 @pytest.fixture(scope="session")
 def spark():
+    is_linux = sys.platform == "linux"
     # A zone far from UTC exposes any date that depends on the session.
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
+        # Without its native library, Hadoop starts a process for every file that it writes.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * is_linux,
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[4]", settings)
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
