@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studylog.llm.arrays import mix, row_of_each
+from studylog.llm.arrays import differs_from_previous, mix, row_of_each
 from studylog.llm.characters import character_kinds, code_points, folding_table
 from studylog.llm.tasks import WorkerLocal, sum_over_tasks, text_chunks
 from studylog.llm.words import hash_runs, run_starts
@@ -23,7 +23,7 @@ _NONZEROS = 4
 
 N_ROWS = 8 << _HASH_BITS
 DIMENSIONS = 64
-N_FEATURES = 4 * DIMENSIONS + 2
+N_FEATURES = 6 * DIMENSIONS + 2
 
 
 class TokenRows:
@@ -80,19 +80,26 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 def pool(rows: np.ndarray, offsets: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
     """`N_FEATURES` numbers for each text, all zero if it has no token.
 
-    They are the mean vector of its tokens, that of its distinct tokens, and the logarithms of both
-    counts, which together show how much it repeats itself.
+    They are the mean vector of its tokens; the part of that mean which comes from tokens that the
+    text already had after the same token; the magnitudes of that part, which grow as a text repeats
+    itself; the share of such echoes; and the logarithm of its length.
     """
-    features = np.zeros((len(offsets) - 1, N_FEATURES), np.float32)
-    keys, counts = np.unique(row_of_each(offsets) * N_ROWS + rows, return_counts=True)
+    owners, n_tokens = row_of_each(offsets), np.diff(offsets)
+    previous = np.where(differs_from_previous(owners), N_ROWS, np.roll(rows, 1))
+    pairs = np.sort((owners * N_ROWS + rows) * 2 * N_ROWS + previous)
+    firsts = np.flatnonzero(differs_from_previous(pairs // (2 * N_ROWS)))
+    keys = pairs[firsts] // (2 * N_ROWS)
+    echoes = np.add.reduceat(~differs_from_previous(pairs), firsts, dtype=np.int32)
+    weights = np.array([np.diff(firsts, append=len(pairs)), echoes], np.float32)
+
+    features = np.zeros((len(n_tokens), N_FEATURES), np.float32)
     bounds = np.searchsorted(keys, np.arange(len(offsets)) * N_ROWS)
-    weights = np.array([counts, np.ones(len(counts))], np.float32)
-    totals = np.column_stack([np.diff(offsets), np.diff(bounds)])
-    for text in np.flatnonzero(totals[:, 0]):
+    for text in np.flatnonzero(n_tokens):
         own = slice(bounds[text], bounds[text + 1])
-        sums = weights[:, own] @ word_vectors.take(keys[own] % N_ROWS, axis=0)
-        features[text, :-2] = (sums / totals[text, :, None]).ravel()
-    features[:, -2:] = np.log1p(totals)
+        shares = weights[:, own] / int(n_tokens[text])
+        means = shares @ word_vectors.take(keys[own] % N_ROWS, axis=0)
+        features[text, :-1] = np.concatenate([*means, np.abs(means[1]), [shares[1].sum()]])
+    features[:, -1] = np.log1p(n_tokens)
     return features
 
 
