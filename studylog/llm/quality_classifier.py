@@ -28,7 +28,7 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 10_000
 ) -> QualityModel:
     """Fit a model to the ``quality`` (0 or 1) that ``labels`` gives some values of ``doc_id``.
 
