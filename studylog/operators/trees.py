@@ -85,8 +85,7 @@ class Forest:
 def deck_forest(decks: DataFrame) -> tuple[DataFrame, Forest]:
     """Each deck's ``node``, and the forest of those. All decks of a cycle share one top node.
 
-    If a deck is listed twice, its smallest parent counts. A deck whose parent is not listed is a
-    top.
+    If a deck is listed twice, its smallest parent counts. One whose parent is not listed is a top.
     """
     links = decks.groupBy(*DECK).agg(F.min("parent_id").alias("parent_id"))
     nodes = links.select(*DECK, F.col("deck_id").alias("node"))

@@ -227,16 +227,14 @@ def _decode_once(files: DataFrame) -> DataFrame:
 
 def _pages_giving_rows(pages: DataFrame, table: str) -> DataFrame:
     """At least one page of every export that gives a table any rows, and none of the others."""
-    sure, doubtful = pages.where(F.col("gives_rows")[table]), pages.where(
-        "gives_rows.perhaps_revlogs"
-    )
+    sure = pages.where(F.col("gives_rows")[table])
+    doubtful = pages.where("gives_rows.perhaps_revlogs")
     if table != "revlogs" or doubtful.isEmpty():
         return sure
     entries = unnest(pages.join(doubtful.select("file_path"), "file_path", "left_semi"), table)
     cards = valid_reviews(entries).groupBy("file_path", "cid")
-    opened = cards.agg(F.min_by("review_kind", "pos").alias("kind")).where(
-        F.col("kind") == KINDLESS
-    )
+    first_kinds = cards.agg(F.min_by("review_kind", "pos").alias("kind"))
+    opened = first_kinds.where(F.col("kind") == KINDLESS)
     return sure.unionByName(pages.join(opened, "file_path", "left_semi"))
 
 
