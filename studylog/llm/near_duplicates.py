@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studylog.llm.arrays import list_array
 from studylog.llm.columns import fingerprint, unused_name
-from studylog.llm.corpus import attach, document_key, read_documents, run_steps, whole_text
+from studylog.llm.corpus import attach, document_key, read_documents, run_steps, sift, whole_text
 from studylog.llm.set_links import shared_buckets, similarity_classes
 from studylog.llm.shingles import as_sets, band_keys, shingle_bags
 from studylog.llm.tasks import WorkerLocal, map_texts
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     marks = classes.where("is_duplicate OR n_rows > 1").select(
         "doc", F.col("is_duplicate").alias(name)
     )
-    marked = attach(docs, marks)
+    marked = attach(docs, marks, sparse=True)
     single = marked.where(F.isnull(name)).drop(name)
     if marks.where(~F.col(name)).isEmpty():
         return single
@@ -98,7 +98,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = stage(_distinct_texts(keyed.withColumn("buckets", buckets)))
         shared = stage(shared_buckets(texts.select("node", F.explode("buckets").alias("bucket"))))
         wanted = stage(texts.join(shared, "node", "left_semi").select("doc", "node"))
-        fetched = keyed.join(wanted, "doc").dropDuplicates(["node"])
+        fetched = sift(keyed, wanted, "doc")[0].join(wanted, "doc").dropDuplicates(["doc"])
         sets = stage(fetched.select("node", from_bags(as_sets).alias("members")), large_rows=True)
         return _spread_to_documents(
             keyed, texts, similarity_classes(shared, sets, similarity.threshold)

@@ -39,8 +39,9 @@ def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) ->
     stars = connected_components(_links(followers, sets, least))
     unsettled = stage(_in_mixed_buckets(followers, stars))
     if not unsettled.isEmpty():
-        pairs = _prefix_pairs(unsettled.join(sets, "node"), least)
-        stars = connected_components(stars.unionByName(_links(pairs, sets, least)))
+        theirs = stage(unsettled.join(sets, "node"), large_rows=True)
+        links = _links(_prefix_pairs(theirs, least), theirs, least)
+        stars = connected_components(stars.unionByName(links))
     ends = stars.select(
         F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("group")
     )
@@ -56,14 +57,20 @@ def _is_enough(overlap: Column, total_size: Column, least: Fraction) -> Column:
 
 def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The pairs ``(node, other)`` whose sets really are similar, as edges."""
-    others = sets.select(F.col("node").alias("other"), F.col("members").alias("other_members"))
-    both = pairs.select("node", "other").distinct().join(sets, "node").join(others, "other")
-    overlap = F.size(F.array_intersect("members", "other_members"))
-    return both.where(
-        _is_enough(overlap, F.size("members") + F.size("other_members"), least)
-    ).select(
-        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
+    # Aliases, unlike renamed columns, let both joins share one shuffle of the sets.
+    both = (
+        pairs.select("node", "other")
+        .distinct()
+        .alias("pair")
+        .join(sets.alias("own"), F.col("pair.node") == F.col("own.node"))
+        .join(sets.alias("their"), F.col("other") == F.col("their.node"))
     )
+    overlap = F.size(F.array_intersect("own.members", "their.members"))
+    similar = both.where(
+        _is_enough(overlap, F.size("own.members") + F.size("their.members"), least)
+    )
+    ends = ("pair.node", "other")
+    return similar.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
 
 
 def _in_mixed_buckets(followers: DataFrame, stars: DataFrame) -> DataFrame:
