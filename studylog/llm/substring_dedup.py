@@ -50,7 +50,10 @@ def remove_repeated_passages(
     anchor_lengths = sorted({-(-min_length // 3), min_length - min_length // 12, min_length})
 
     def compute() -> DataFrame:
-        return _merged(_repeated_spans(texts, min_length, anchor_lengths, segments_per_anchor))
+        found = _repeated_spans(texts, min_length, anchor_lengths, segments_per_anchor)
+        return found.groupBy(F.col("piece").alias("doc")).agg(
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
+        )
 
     spans = F.coalesce("removed_spans", F.array())
     parts = _between(data, spans)
@@ -72,7 +75,7 @@ def remove_repeated_passages(
 def _repeated_spans(
     pieces: DataFrame, window: int, anchor_lengths: list[int], limit: int
 ) -> DataFrame:
-    """Spans ``(piece, start, end)`` that together cover just the repeated windows of the pieces.
+    """The maximal spans ``(piece, start, end)`` that the pieces' repeated windows cover.
 
     A piece has bytes, ``data``, and a ``weight``: 2 if it stands for several copies, else 1.
     """
@@ -82,19 +85,15 @@ def _repeated_spans(
 
     def spans_in_segments() -> DataFrame:
         distinct = stage(_distinct_segments(suspects, pieces))
-        crowded = stage(distinct.groupBy("anchor").count().where(F.col("count") > limit))
-        if not longer or crowded.isEmpty():
+        crowded = distinct.groupBy("anchor").count().where(F.col("count") > limit)
+        if not longer or (crowded := stage(crowded)).isEmpty():
             return _search_shards(distinct, window)
-        return _search_shards(distinct.join(crowded, "anchor", "left_anti"), window).unionByName(
-            _repeated_spans(distinct.join(crowded, "anchor", "left_semi"), window, longer, limit)
-        )
+        few, many = (distinct.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+        return _search_shards(few, window).unionByName(_repeated_spans(many, window, longer, limit))
 
-    found = stage_result(pieces.sparkSession, spans_in_segments).withColumnRenamed(
-        "piece", "segment"
-    )
-    return suspects.join(found, "segment").select(
-        "piece", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    )
+    found = stage_result(pieces.sparkSession, spans_in_segments).toDF("segment", "start", "end")
+    edges = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    return _merged(suspects.join(found, "segment").select("piece", *edges))
 
 
 def _segments(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -190,18 +189,14 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each document's spans in order, with those that overlap or touch made one."""
+    """Each piece's spans, with those that overlap or touch made one."""
     in_order = Window.partitionBy("piece").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True))
     numbered = spans.distinct().withColumn("opens", opens)
     numbered = numbered.withColumn("number", F.count_if("opens").over(in_order))
-    maximal = numbered.groupBy("piece", "number").agg(
-        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
-    )
-    return maximal.groupBy(F.col("piece").alias("doc")).agg(
-        F.sort_array(F.collect_list("span")).alias("removed_spans")
-    )
+    maximal = numbered.groupBy("piece", "number")
+    return maximal.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("number")
 
 
 def _between(data: Column, spans: Column) -> Column:
