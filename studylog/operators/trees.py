@@ -4,7 +4,7 @@ A node knows only its *jumps*: its ancestors 1, 2, 4, 8 and so on levels up. Any
 of distinct powers of two, so one join for each length of jump reaches every ancestor exactly once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from studylog.schemas import DECK
 from studylog.scratch import PassStore, stage
 
 _NODE = ["user_id", "node"]
+_LEVELS_PER_PASS = 3
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,12 @@ class Forest:
 
     def sum_below(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """For each node, the totals of the rows at that node or anywhere below it."""
-        sums = rows.groupBy(*_NODE).agg(*totals(*amounts))
-        for level in range(self.n_jumps):
+
+        def lift(sums: DataFrame, level: int) -> DataFrame:
             lifted = sums.join(self.nodes, _NODE).withColumn("node", _self_and_jump(level))
-            sums = lifted.groupBy(*_NODE).agg(*totals(*amounts))
-        return sums
+            return lifted.groupBy(*_NODE).agg(*totals(*amounts))
+
+        return _by_level(lift, rows.groupBy(*_NODE).agg(*totals(*amounts)), range(self.n_jumps))
 
     def in_depth_first_order(self) -> "Forest":
         """This forest with each node's ``place`` in a depth-first walk through its user's trees."""
@@ -51,12 +53,15 @@ class Forest:
         places = add_windows(
             children, ["user_id", "is_top", "parent"], ["node"], so_far=running_sum("size")
         ).select(*_NODE, (F.col("so_far") - F.col("size") + 1).alias("place"))
-        for level in range(self.n_jumps):
+
+        def inherit(sums: DataFrame, level: int) -> DataFrame:
             sources = self.nodes.select(
                 "user_id", F.col("node").alias("target"), _self_and_jump(level).alias("node")
             )
-            by_target = join_summary(sources, places, _NODE).groupBy("user_id", "target")
-            places = by_target.agg(*totals("place")).withColumnRenamed("target", "node")
+            by_target = join_summary(sources, sums, _NODE).groupBy("user_id", "target")
+            return by_target.agg(*totals("place")).withColumnRenamed("target", "node")
+
+        places = _by_level(inherit, places, range(self.n_jumps))
         return Forest(stage(self.nodes.join(places, _NODE)), self.n_jumps)
 
     def common_ancestors(self, pairs: DataFrame) -> DataFrame:
@@ -68,17 +73,17 @@ class Forest:
         targets = self.nodes.select(*_NODE, F.struct("place", "jumps").alias("target"))
         # A jump is taken if it ends still after the earlier node, and so below the common ancestor.
         is_below = F.col("target.place") > F.col("earlier_place")
-        for level in reversed(range(self.n_jumps)):
-            pairs = (
-                pairs.withColumn("from", F.col("node"))
-                .withColumn("node", F.coalesce(F.get("jumps", level), "node"))
-                .join(targets, _NODE)
-                .withColumn(
-                    "jumps", F.when(is_below, F.col("target.jumps")).otherwise(F.col("jumps"))
-                )
-                .withColumn("node", F.when(is_below, F.col("node")).otherwise(F.col("from")))
-                .drop("from", "target")
-            )
+
+        def climb(rows: DataFrame, level: int) -> DataFrame:
+            tried = {"from": F.col("node"), "node": F.coalesce(F.get("jumps", level), "node")}
+            taken = {
+                "jumps": F.when(is_below, F.col("target.jumps")).otherwise(F.col("jumps")),
+                "node": F.when(is_below, F.col("node")).otherwise(F.col("from")),
+            }
+            joined = rows.withColumns(tried).join(targets, _NODE)
+            return joined.withColumns(taken).drop("from", "target")
+
+        pairs = _by_level(climb, pairs, reversed(range(self.n_jumps)))
         return pairs.withColumn("node", F.get("jumps", 0)).dropna(subset=["node"])
 
 
@@ -142,5 +147,15 @@ def _doubled(walks: DataFrame) -> DataFrame:
     return extended.unionByName(walks.where(F.isnull("next")), allowMissingColumns=True)
 
 
+def _by_level(
+    step: Callable[[DataFrame, int], DataFrame], rows: DataFrame, levels: Iterable[int]
+) -> DataFrame:
+    """Apply a step for each length of jump. Storing the rows now and then keeps plans short."""
+    passes = PassStore()
+    for n_done, level in enumerate(levels):
+        rows = step(passes.stage(rows) if n_done % _LEVELS_PER_PASS == 0 else rows, level)
+    return rows
+
+
 def _self_and_jump(level: int) -> Column:
     return F.explode(F.array_compact(F.array("node", F.get("jumps", level))))
