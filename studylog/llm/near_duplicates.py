@@ -48,11 +48,10 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarit
     than a shingle is one shingle. One without a word matches only its exact copies, with null read
     as empty. Repeated rows all get the same result.
     """
+    class_id = F.when(F.isnull("class_size"), F.col("doc_id")).otherwise(F.col("class_id"))
     return attach(docs, _classes(docs, similarity).drop("n_rows")).withColumns(
         {
-            "class_id": F.when(F.isnull("class_size"), F.col("doc_id")).otherwise(
-                F.col("class_id")
-            ),
+            "class_id": class_id,
             "class_size": F.coalesce("class_size", F.lit(1)),
             "is_duplicate": F.coalesce("is_duplicate", F.lit(False)),
         }
@@ -100,9 +99,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = stage(texts.join(shared, "node", "left_semi").select("doc", "node"))
         fetched = sift(keyed, wanted, "doc")[0].join(wanted, "doc").dropDuplicates(["doc"])
         sets = stage(fetched.select("node", from_bags(as_sets).alias("members")), large_rows=True)
-        return _spread_to_documents(
-            keyed, texts, similarity_classes(shared, sets, similarity.threshold)
-        )
+        groups = similarity_classes(shared, sets, similarity.threshold)
+        return _spread_to_documents(keyed, texts, groups)
 
     return run_steps(docs, compute)
 

@@ -50,9 +50,8 @@ def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) ->
 
 def _is_enough(overlap: Column, total_size: Column, least: Fraction) -> Column:
     """Whether two sets of this total size and overlap are similar, in exact arithmetic."""
-    return overlap.cast("long") * (least.numerator + least.denominator) >= (
-        total_size.cast("long") * least.numerator
-    )
+    union = (total_size - overlap).cast("long")
+    return overlap.cast("long") * least.denominator >= union * least.numerator
 
 
 def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
