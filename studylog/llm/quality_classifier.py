@@ -17,6 +17,10 @@ from studylog.llm.corpus import is_held_out, read_corpus_table, read_documents
 from studylog.llm.network import Network, fit_network
 from studylog.llm.random_indexing import N_FEATURES, TokenRows, learn_word_vectors, pool
 from studylog.llm.tasks import WorkerLocal, map_texts
+from studylog.scratch import scratch_scope, stage
+
+# Keeps a very small sample from falling short by chance.
+_SPARE_DRAWS = 100
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,8 @@ def train_quality_model(
 
     The network sees at most ``max_training_rows`` documents, chosen by a hash of their ids, and
     never the label of one that `is_held_out`. Null labels, labels without a document, and ids
-    labelled both ways are ignored. Unless both labels are left, all texts get one score: 0.5 if
-    there are none.
+    labelled both ways are ignored. An id in several rows gives one example: that whose features
+    sort first. Unless both labels are left, all texts get one score: 0.5 if there are none.
     """
     word_vectors = learn_word_vectors(docs)
     tools = WorkerLocal(docs.sparkSession, lambda: (TokenRows(), word_vectors))
@@ -45,27 +49,34 @@ def train_quality_model(
         features = pool(*token_rows(texts), vectors)
         return {"features": list_array(features.ravel(), np.arange(len(texts) + 1) * N_FEATURES)}
 
-    order = (F.xxhash64("doc_id"), "doc_id")
-    chosen = (
+    with scratch_scope():
+        chosen = F.broadcast(_training_labels(docs, labels, max_training_rows))
+        examples = (
+            docs.select("doc_id", "text")
+            .join(chosen, "doc_id")
+            .withColumn("x", map_texts(describe, "features array<float>"))
+            .groupBy("draw", "doc_id", "quality")
+            .agg(F.min("x").alias("x"))
+            .toArrow()
+            .sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+        )
+    features = examples["x"].combine_chunks().field(0).flatten().to_numpy().reshape(-1, N_FEATURES)
+    return QualityModel(word_vectors, fit_network(features, examples["quality"].to_numpy() == 1))
+
+
+def _training_labels(docs: DataFrame, labels: DataFrame, n_wanted: int) -> DataFrame:
+    """Of the usable labels, so many with the smallest ``draw``, which is a hash of the id."""
+    usable = stage(
         labels.where(F.col("quality").cast("int").isin(0, 1) & ~is_held_out())
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("int")).alias("quality"))
         .where(F.col("quality").isin(0, 1))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(*order)
-        .limit(max_training_rows)
-    )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = (
-        labelled.select(
-            "doc_id", "quality", map_texts(describe, "features array<float>").alias("x")
-        )
-        .orderBy(*order, "x")
-        .limit(max_training_rows)
-        .toArrow()
+        .withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
     )
-    features = examples["x"].combine_chunks().field(0).flatten().to_numpy().reshape(-1, N_FEATURES)
-    return QualityModel(word_vectors, fit_network(features, examples["quality"].to_numpy() == 1))
+    # A top-k sends k rows of every partition to one task, so thin the rows to about 2k first.
+    share = (2 * n_wanted + _SPARE_DRAWS) / max(usable.count(), 1)
+    return usable.where(F.col("draw") <= share).orderBy("draw", "doc_id").limit(n_wanted)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.3) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from studylog.llm.network import fit_network, fit_temperature
 from studylog.llm.quality_classifier import (
@@ -14,7 +15,7 @@ from studylog.llm.quality_classifier import (
     train_quality_model,
 )
 from studylog.llm.random_indexing import DIMENSIONS, TokenRows, learn_word_vectors
-from tests.llm.support import by_id, frame, prose, stored_rows
+from tests.llm.support import by_id, frame, prose, stored_rows, words
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
@@ -48,6 +49,15 @@ def test_held_out_labels_teach_nothing(spark):
     } == {0.5}
 
 
+def test_repeated_rows_do_not_crowd_others_out_of_the_sample(spark):
+    texts = [prose(n, 60) if n % 2 else "!! ".join(words(n, 60)).upper() for n in range(400)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(400)], "doc_id long, quality int")
+    docs = frame(spark, list(enumerate(texts)))
+    repeated = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40))))
+    scored = by_id(score_quality(docs, train_quality_model(repeated, labels, max_training_rows=40)))
+    assert [scored[n].predicted for n in range(400)] == [0, 1] * 200
+
+
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
     docs = frame(spark, ["the cat sat", "the dog sat", "sat bird the", None])
     vectors = learn_word_vectors(docs)
