@@ -1,5 +1,6 @@
 """Running array code on texts inside Spark tasks, in pieces of bounded size."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.llm.arrays import bounded_slices
+from studylog.session import shuffle_partitions
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's caches.
 CHUNK_BYTES = 512 << 10
@@ -65,8 +67,8 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up one array of a fixed shape from every task.
 
-    The arrays are cut into blocks and each block is added up by one reducer, a part at a time, so
-    that the application receives the total once however many tasks there are.
+    The arrays are cut into blocks, which are dealt to the reducers in turn and added up a part at a
+    time, so that the application receives the total once however many tasks there are.
     """
     schema = "block int, dtype string, values binary"
 
@@ -89,7 +91,11 @@ def sum_over_tasks(
         yield from (record(block, total) for block, total in totals.items())
 
     total = np.zeros(np.prod(shape))
-    blocks = rows.mapInArrow(emit_blocks, schema).repartition("block")
+    n_blocks = math.ceil(total.size / _VALUES_PER_SUM_BLOCK)
+    blocks = rows.mapInArrow(emit_blocks, schema).repartitionById(
+        max(min(n_blocks, shuffle_partitions(rows.sparkSession)), 1),
+        (F.col("block") / _VALUES_PER_SUM_BLOCK).cast("int"),
+    )
     for start, _, data in blocks.mapInArrow(add_blocks, schema).collect():
         values = np.frombuffer(data)
         total[start : start + len(values)] = values
