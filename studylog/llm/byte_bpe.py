@@ -24,14 +24,18 @@ from studylog.llm.tasks import CHUNK_BYTES, WorkerLocal, map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-_ENCODED_FIELDS = "token_ids array<int>, token_offsets array<int>"
+# A miss costs only a few array steps, so a table of 32 MB for each worker is enough.
+_CACHE_SLOT_BITS = 20
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, *, round_trip: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks_path: str, *, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add each text's ``token_ids``, and ``token_offsets``: where each token's UTF-8 bytes begin.
 
-    The ids are those of the tiktoken library without special tokens. With ``round_trip``, the ids
-    are decoded again in the same pass, into the bytes ``decoded``.
+    The ids are those of the tiktoken library without special tokens. The offsets are as large as
+    the ids and Spark cannot prune them, so turn ``offsets`` off if they are not needed. With
+    ``round_trip``, the ids are decoded again in the same pass, into the bytes ``decoded``.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows are
     encoded one by one, so ids and repeats do not matter. Texts and words of any length are taken
@@ -43,11 +47,19 @@ def encode_documents(docs: DataFrame, ranks_path: str, *, round_trip: bool = Fal
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         encoder, decoder = codec.get()
         ids = encoder.encode(texts)
-        fields = {"token_ids": ids, "token_offsets": decoder.byte_offsets(ids)}
-        return fields | {"decoded": decoder.decode(ids)} if round_trip else fields
+        results = {"token_ids": ids}
+        if offsets:
+            results["token_offsets"] = decoder.byte_offsets(ids)
+        if round_trip:
+            results["decoded"] = decoder.decode(ids)
+        return results
 
-    fields = f"{_ENCODED_FIELDS}, decoded binary" if round_trip else _ENCODED_FIELDS
-    return with_fields(docs, map_texts(encode, fields))
+    fields = ["token_ids array<int>"]
+    if offsets:
+        fields.append("token_offsets array<int>")
+    if round_trip:
+        fields.append("decoded binary")
+    return with_fields(docs, map_texts(encode, ", ".join(fields)))
 
 
 def decode_documents(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -77,7 +89,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._pretokenizer = Pretokenizer()
-        self._cache = PieceCache(PairMerger(ranks).encode)
+        self._cache = PieceCache(PairMerger(ranks).encode, _CACHE_SLOT_BITS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""

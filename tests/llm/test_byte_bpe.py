@@ -108,6 +108,15 @@ def test_offsets_point_at_each_token_and_decoding_restores_the_text(spark, ranks
         assert tokens == library.decode_tokens_bytes(row.token_ids) and row.decoded == data
 
 
+def test_ids_are_the_same_without_offsets(spark, ranks_path, library):
+    docs = frame(spark, ["naïve 😀 we'll\n\n see", "", None])
+    encoded = encode_documents(docs, ranks_path, offsets=False, round_trip=True)
+    assert encoded.columns == [*docs.columns, "token_ids", "decoded"]
+    for row in encoded.collect():
+        assert row.token_ids == library.encode_ordinary(row.text or "")
+        assert row.decoded == (row.text or "").encode()
+
+
 def test_bad_ids_and_bad_bytes_become_the_replacement_character(spark, ranks_path, library):
     [letter] = library.encode_ordinary("a")
     lists = [(0, None), (1, [letter, None, -1, 10**9])]
