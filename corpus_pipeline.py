@@ -57,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``n_tokens`` and ``token_ids``. A null text has no tokens."""
-    encoded = encode_documents(spread(docs), tokenizer_path(DEFAULT_VOCABULARY))
+    encoded = encode_documents(spread(docs), tokenizer_path(DEFAULT_VOCABULARY), offsets=False)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
