@@ -24,7 +24,7 @@ _MULTI_STEP_SETTINGS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark``, stored as ``<name>.parquet``."""
+    """A table such as ``documents``, ``pages`` or ``benchmark``, stored as ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -33,12 +33,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """The same rows, dealt out if they are a small table in too few files for all cores."""
+def spread(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """The same rows, dealt out if they are a small table in too few files for all cores.
+
+    They are dealt by their `document_key`, or by the key given.
+    """
     cores = core_count(docs.sparkSession)
     if input_bytes(docs) >= cores * _SMALL_BYTES_PER_CORE or len(docs.inputFiles()) >= cores:
         return docs
-    return docs.repartition(cores, document_key())
+    return docs.repartition(cores, document_key() if key is None else key)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
