@@ -70,11 +70,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
+class HadoopTree:
+    """The files under a root, by their relative paths. Threads may share it."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._filesystem, self._root = _resolve(spark, root)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._rename = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename
+        options = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        self._replacing = spark.sparkContext._gateway.new_array(options, 1)
+        self._replacing[0] = options.OVERWRITE
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._filesystem.exists(self._path_type(self._root, path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly in a folder. A missing folder has none."""
+        if not self.exists(folder):
+            return []
+        found = self._filesystem.listStatus(self._path_type(self._root, folder))
+        return [status.getPath().getName() for status in found]
+
+    def move(self, old: str, new: str) -> None:
+        """Give a file a new path, in place of any file that has it."""
+        source, target = (self._path_type(self._root, path) for path in (old, new))
+        self._filesystem.mkdirs(target.getParent())
+        self._rename(self._filesystem, source, target, self._replacing)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that goes away when discarded or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "studylog") -> None:
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)

@@ -12,7 +12,8 @@ FIRST_DELIVERY_FOLDER = "revlogs"
 UPDATES_FOLDER = "updates"
 
 # Eighteen digits always fit a 64-bit integer.
-_EXPORT_NAME = r"\A([0-9]{1,18})\.revlog\z"
+MAX_ID_DIGITS = 18
+_EXPORT_NAME = rf"\A([0-9]{{1,{MAX_ID_DIGITS}}})\.revlog\z"
 
 
 def file_name() -> Column:

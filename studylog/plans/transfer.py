@@ -6,15 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studylog.folders import qualify
+from studylog import folders
 from studylog.operators.stacking import stack_tables
 from studylog.schemas import PUBLISHED_COLUMNS, TABLES
 from studylog.scratch import checkpoint
 from studylog.session import run_together
 from studylog.sources.batch_log import BatchLog
-from studylog.sources.files import copy_files
-from studylog.sources.partitions import write_user_partitions
-from studylog.sources.release import Release
+from studylog.sources.files import arrow_can_open, copy_files
+from studylog.sources.partitions import read_user_partitions, write_user_partitions
+from studylog.sources.release import DATA_SUFFIX, Release
 from studylog.sources.tables import import_release, read_table, scratch_release
 
 # The sample that newcomers are pointed to: the reviews of the first ten users.
@@ -35,21 +35,29 @@ class CopyReport(NamedTuple):
     only_in_target: DataFrame
 
 
-def copy_dataset(source: Release, target: Release, *, exact: bool = False) -> CopyReport:
+def copy_dataset(
+    source: Release, target: Release, *, exact: bool = False, without: DataFrame | None = None
+) -> CopyReport:
     """Publish or fetch a release by copying its Parquet data and nothing else.
 
     Files are copied byte for byte, with no decoding and no shuffle of rows, so review order and
     any extra columns survive. They get fixed names, ``data.parquet`` for a user's first file, so
     that copying again replaces rather than doubles. A file is skipped only if all its bytes have
     already arrived. A target partition that holds other files as well is replaced as a whole.
+    Where tasks cannot open a root's files, Spark rewrites the rows instead, in their stored order.
 
     A copy never removes a user. Partitions that only the target has stay, and are reported; with
-    ``exact``, they raise `SurplusPartitionsError` before anything is written.
+    ``exact``, they raise `SurplusPartitionsError` before anything is written. The source is taken to
+    lack the users in a table ``without``.
     """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if without is None else rows.join(without, "user_id", "left_anti")
+
     _require_distinct(source, target)
     number = F.row_number().over(Window.partitionBy(*_PARTITION).orderBy("file_path"))
     name = F.when(number == 1, "data").otherwise(F.format_string("data_%06d", number))
-    pairs = source.data_files().withColumn(
+    pairs = wanted(source.data_files()).withColumn(
         "target_path", F.format_string("%s/user_id=%d/%s.parquet", *_PARTITION, name)
     )
     present = target.data_files().select(*_PARTITION, F.col("file_path").alias("target_path"))
@@ -62,12 +70,35 @@ def copy_dataset(source: Release, target: Release, *, exact: bool = False) -> Co
             f"{target.root} has {surplus.count()} partition(s) that the source lacks, such as"
             f" {example.table_name}/user_id={example.user_id}."
         )
+    folders.create(target.spark, target.root)
+    if not all(arrow_can_open(side.spark, side.root) for side in (source, target)):
+        for (table,) in pairs.select("table_name").distinct().collect():
+            rows = wanted(_as_stored(source, table))
+            write_user_partitions(rows, target.path(table), "place", "parquet", store_order=False)
+        return CopyReport(pairs.count(), surplus)
     cluttered = checkpoint(unmatched.join(pairs, _PARTITION, "left_semi"))
     for (table,) in cluttered.select("table_name").distinct().collect():
         target.write(table, source.read(table, cluttered.where(F.col("table_name") == table)))
     return CopyReport(copy_files(pairs, source.root, target.root), surplus)
 
 
+def _as_stored(source: Release, table: str) -> DataFrame:
+    """A table with every column that its files have, and each row's ``place`` in them."""
+    spark, path = source.spark, source.path(table)
+    options = {"format": "parquet", "pathGlobFilter": f"*{DATA_SUFFIX}"}
+    stored = spark.read.load(path, recursiveFileLookup=True, mergeSchema=True, **options)
+    schema = stored.drop("user_id").schema.add("user_id", "long")
+    rows = read_user_partitions(spark, path, [path], schema, **options)
+    return rows.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+
+
+def write_public_form(rows: DataFrame, target: Release, table: str) -> None:
+    """Store only a table's own columns, so that the order of reviews is that of their rows."""
+    order = next((name for name in ("review_th", "row_pos") if name in rows.columns), None)
+    rows = rows.select("user_id", *PUBLISHED_COLUMNS[table], *filter(None, [order]))
+    write_user_partitions(rows, target.path(table), order, "parquet", store_order=False)
+
+
 def publish_release(source: Release, target: Release) -> DataFrame:
     """Write a release in its public form, over whatever older copy the target holds.
 
@@ -79,15 +110,7 @@ def publish_release(source: Release, target: Release) -> DataFrame:
         The partitions that only the target has, which stay.
     """
     _require_distinct(source, target)
-
-    def publish(table: str) -> None:
-        order = (source.order_column() or "review_th") if table == "revlogs" else None
-        rows = source.read(table).select(
-            "user_id", *PUBLISHED_COLUMNS[table], *filter(None, [order])
-        )
-        write_user_partitions(rows, target.path(table), order, "parquet", store_order=False)
-
-    run_together(source.spark, publish, TABLES)
+    run_together(source.spark, lambda t: write_public_form(source.read(t), target, t), TABLES)
     surplus = target.data_files().join(source.data_files(), _PARTITION, "left_anti")
     return surplus.select(*_PARTITION).distinct()
 
@@ -147,7 +170,7 @@ def extract_requested_subset(source: Release, target: Release, requests: DataFra
 
 
 def _require_distinct(source: Release, target: Release) -> None:
-    if qualify(source.spark, source.root) == qualify(target.spark, target.root):
+    if folders.qualify(source.spark, source.root) == folders.qualify(target.spark, target.root):
         raise ValueError(f"Source and target are the same folder: {source.root}")
 
 

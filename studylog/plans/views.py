@@ -41,7 +41,8 @@ def describe_joined(revlogs: DataFrame, cards: DataFrame, decks: DataFrame) -> D
 
 def export_review_views(revlogs: DataFrame, cards: DataFrame, decks: DataFrame, path: str) -> None:
     """Write each user's view as one CSV file, in review order, under ``path/user_id=<n>``."""
-    write_user_csv(review_view(revlogs, cards, decks), path, "review_th")
+    windows = plan_by_user(revlogs)
+    write_user_csv(review_view(revlogs, cards, decks, windows), path, "review_th", windows)
 
 
 def user_review_view(release: Release, user_id: int, path: str) -> UserReport:
@@ -60,7 +61,8 @@ def user_review_view(release: Release, user_id: int, path: str) -> UserReport:
 
     def save(part: str) -> None:
         order = "column_name" if part == "statistics" else "review_th"
-        write_user_csv(getattr(report, part), f"{path}/{part}", order)
+        sizes = windows if part == "view" else None
+        write_user_csv(getattr(report, part), f"{path}/{part}", order, sizes)
 
     run_together(release.spark, save, UserReport._fields)
     return UserReport(*(part.drop("user_id") for part in report))

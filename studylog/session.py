@@ -30,6 +30,10 @@ RECOMMENDED_SETTINGS = {
 TASK_BYTES_SETTING = "spark.studylog.inputBytesPerTask"
 DEFAULT_TASK_BYTES = 32 << 20
 
+# What Spark reports for a source without statistics, and the most that one partition likely holds.
+_UNKNOWN_BYTES = 2**63 - 1
+_LARGEST_PARTITION_BYTES = 1 << 30
+
 _lending = threading.Lock()
 _lent: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -67,6 +71,16 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -
                     spark.conf.unset(key)
 
 
+def lasting_default(spark: SparkSession, key: str, value: str) -> str:
+    """Set an option for good unless the session's owner chose a value, and return the one in force.
+
+    This is for options that Spark reads only when a returned DataFrame is finally run.
+    """
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+    return spark.conf.get(key).lower()
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -86,20 +100,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the tables that the rows are computed from, known without a job."""
+    """The size of the tables that the rows are computed from, known without a job.
+
+    A source that Spark cannot measure is never taken to be small. It counts as a full task for each
+    of its partitions or, if those are unknown too, for each task that the cluster can run.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(index) for index in range(leaves.size()))
-    return sum(
-        source.relation().sizeInBytes()
-        for source in sources
-        if source.nodeName() == "LogicalRelation"
-    )
+    return sum(_source_bytes(rows.sparkSession, leaves.apply(at)) for at in range(leaves.size()))
+
+
+def _source_bytes(spark: SparkSession, source) -> int:
+    estimate = int(str(source.computeStats().sizeInBytes()))
+    if source.nodeName() == "LogicalRDD":
+        # A checkpoint inherits the estimate of its plan, which joins can inflate without bound.
+        n_partitions = source.rdd().getNumPartitions()
+        is_credible = estimate <= n_partitions * _LARGEST_PARTITION_BYTES
+        return estimate if is_credible else n_partitions * _task_bytes(spark)
+    if estimate < _UNKNOWN_BYTES:
+        return estimate
+    return max(core_count(spark), shuffle_partitions(spark)) * _task_bytes(spark)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
 
 
 def width_for_bytes(spark: SparkSession, n_bytes: int) -> int:
     """Enough tasks to give each a bounded share of an input; `shuffle_partitions` at least."""
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
-    return max(shuffle_partitions(spark), math.ceil(n_bytes / task_bytes))
+    return max(shuffle_partitions(spark), math.ceil(n_bytes / _task_bytes(spark)))
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -122,7 +150,7 @@ def run_together(
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 
-    Executors then need no copy of this package. Such functions may use their own module, plain
-    constants and third-party libraries, but no other module of this package.
+    Executors then need no copy of this package. Such functions may use plain constants, third-party
+    libraries, and those modules of this package that are sent along too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

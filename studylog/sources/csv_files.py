@@ -5,13 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studylog.folders import TemporaryFolder
+from studylog.operators.windows import Windows
 from studylog.schemas import longs
-from studylog.sources.partitions import read_user_partitions, write_user_partitions
+from studylog.scratch import scratch_scope, stage
+from studylog.session import run_together, shuffle_width
+from studylog.sources.commits import SHARE, join_text_parts
+from studylog.sources.files import arrow_can_open
+from studylog.sources.partitions import (
+    folder_writer,
+    in_folder_order,
+    read_user_partitions,
+    write_user_partitions,
+)
 
 
-def write_user_csv(rows: DataFrame, path: str, order: str) -> None:
-    """Write one ordered file per user. A null is an empty field."""
-    write_user_partitions(rows, path, order, "csv", header=True)
+@scratch_scope()
+def write_user_csv(rows: DataFrame, path: str, order: str, windows: Windows | None = None) -> None:
+    """Write one file per user, by ``order`` and then by all columns. A null is an empty field.
+
+    The users that the ``windows`` found to be hot are sorted and encoded by many tasks, whose parts
+    are then joined. That gives the same bytes as one task would.
+    """
+    if not (windows and windows.has_hot_groups):
+        _write_whole(rows, path, order)
+        return
+    rows = stage(rows)
+    jobs = {_write_whole: ~windows.maybe_hot, _write_in_parts: windows.maybe_hot}
+    run_together(rows.sparkSession, lambda write: write(rows.where(jobs[write]), path, order), jobs)
+
+
+def _write_whole(rows: DataFrame, path: str, order: str) -> None:
+    write_user_partitions(rows, path, order, "csv", then_by=rows.columns, header=True)
+
+
+def _write_in_parts(rows: DataFrame, path: str, order: str) -> None:
+    spark, layout, by_line = rows.sparkSession, ["user_id", SHARE], [order, *rows.columns]
+    with TemporaryFolder(spark, path, prefix="_staging") as folder:
+        if not arrow_can_open(spark, folder.path):
+            # No task could join the parts there.
+            _write_whole(rows, path, order)
+            return
+        ranges = rows.repartitionByRange(shuffle_width(rows), "user_id", *by_line)
+        ordered = in_folder_order(ranges, layout, by_line)
+        folder_writer(ordered, layout, "csv", header=True).save(f"{folder.path}/parts")
+        join_text_parts(spark, path, f"{folder.name}/parts", "data.csv")
 
 
 def read_user_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

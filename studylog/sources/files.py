@@ -10,7 +10,7 @@ import posixpath
 import re
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -19,16 +19,17 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studylog.folders import qualify
-from studylog.session import core_count, ship_with_tasks, shuffle_partitions, width_for_bytes
+from studylog.folders import HadoopTree, qualify
+from studylog.session import ship_with_tasks, shuffle_partitions, width_for_bytes
+from studylog.sources.name_ranges import Entry, entry_of, list_range, plan_ranges
 
 ship_with_tasks(__name__)
 
 # The largest binary value that Spark can hold, and also the largest Protocol Buffers message.
 MAX_PAYLOAD_BYTES = 2**31 - 16
 
-_BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 << 20
+BATCH_ROWS = 10_000
+BATCH_BYTES = 32 << 20
 _OPENING_COST_BYTES = 16 << 10
 _TASKS_PER_GROUP = 256
 _RETRY_PAUSES = (0.2, 2.0)
@@ -49,16 +50,53 @@ def list_folder(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",
     """The files and folders directly in a root, or in some of its subfolders.
 
     Columns: ``file_path`` relative to the root, ``is_file``, ``n_bytes`` and ``modified_at``.
+    Each folder is shared among tasks by `studylog.sources.name_ranges`.
     """
-    names = F.get(F.lit(list(subfolders)), F.col("id").cast("int")).alias("file_path")
-    folders = spark.range(0, len(subfolders), numPartitions=len(subfolders)).select(names)
-    return _list_each(folders, root, recursive=False)
+    uri, most = qualify(spark, root), shuffle_partitions(spark)
+    shares = [(sub, names) for sub in subfolders for names in plan_ranges(connect(uri), sub, most)]
+
+    def list_shares(batches: Batches) -> Batches:
+        store = connect(uri)
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from _as_listing(list_range(store, *shares[number]))
+
+    numbers = spark.range(0, len(shares), numPartitions=len(shares))
+    return numbers.mapInArrow(list_shares, _LISTING_DDL)
 
 
 def list_tree(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """Like `list_folder`, but at any depth. The folders found at the top are shared among tasks."""
+    uri = qualify(spark, root)
+
+    def descend(batches: Batches) -> Batches:
+        store = connect(uri)
+        for batch in batches:
+            yield batch.cast(_LISTING)
+            for folder in batch["file_path"].filter(pc.invert(batch["is_file"])).to_pylist():
+                below = fs.FileSelector(folder, allow_not_found=True, recursive=True)
+                yield from _as_listing(map(entry_of, store.get_file_info(below)))
+
     top = list_folder(spark, root, subfolders).repartition(shuffle_partitions(spark), "file_path")
-    return _list_each(top, root, recursive=True)
+    return top.mapInArrow(descend, _LISTING_DDL)
+
+
+def existing_paths(paths: DataFrame, root: str) -> list[str]:
+    """Those of a column of ``file_path`` that exist under a root, which is itself never listed."""
+    spark = paths.sparkSession
+    if not arrow_can_open(spark, root):
+        tree = HadoopTree(spark, root)
+        return [path for (path,) in paths.toLocalIterator() if tree.exists(path)]
+    uri = qualify(spark, root)
+
+    def probe(batches: Batches) -> Batches:
+        store = connect(uri)
+        for batch in batches:
+            found = store.get_file_info(batch["file_path"].to_pylist())
+            yield batch.filter(pa.array([info.type != fs.FileType.NotFound for info in found]))
+
+    dealt = paths.repartition(shuffle_partitions(spark), "file_path")
+    return dealt.mapInArrow(probe, paths.schema).toArrow()["file_path"].to_pylist()
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -75,14 +113,14 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             payloads, n_bytes = [], 0
             for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
-                payloads.append(_read_or_none(store, path))
+                payloads.append(read_or_none(store, path))
                 n_bytes += len(payloads[-1] or b"")
-                if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
+                if n_bytes >= BATCH_BYTES or end == batch.num_rows:
                     rows = batch.slice(end - len(payloads), len(payloads))
                     yield rows.append_column("payload", pa.array(payloads, pa.binary()))
                     payloads, n_bytes = [], 0
 
-    files = _balanced(listing).select("file_path", "modified_at")
+    files = balanced(listing).select("file_path", "modified_at")
     return files.mapInArrow(read, "file_path string, modified_at timestamp, payload binary")
 
 
@@ -100,7 +138,7 @@ def write_files(files: DataFrame, root: str) -> None:
                 if path.startswith("/") or ".." in path.split("/"):
                     raise ValueError(f"{path!r} points outside the target folder.")
                 if payload.is_valid:
-                    with _replacing(store, path) as sink:
+                    with replacing(store, path) as sink:
                         sink.write(payload.as_buffer())
                 else:
                     store.create_dir(path)
@@ -124,44 +162,11 @@ def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> int:
             copied = [_copy_if_needed(source, old, target, new) for old, new in paths]
             yield batch.filter(pa.array(copied, pa.bool_()))
 
-    work = _balanced(pairs).select("file_path", "target_path")
+    work = balanced(pairs).select("file_path", "target_path")
     return work.mapInArrow(copy, work.schema).count()
 
 
-def move_partitions(
-    spark: SparkSession, staging: str, root: str, name: str, *, already_written: bool = False
-) -> int:
-    """Have tasks move the one file of each folder in ``staging`` to ``<root>/<folder>/<name>``.
-
-    A file waits if its target folder holds anything of another name. Returns how many wait. If
-    their rows are ``already_written`` there as one file, that file is given the name instead.
-    """
-    staging_uri, root_uri = qualify(spark, staging), qualify(spark, root)
-
-    def move(batches: Batches) -> Batches:
-        staged, target = connect(staging_uri), connect(root_uri)
-        for batch in batches:
-            waiting = []
-            for folder in batch["file_path"].to_pylist():
-                if not (files := _names(staged, folder)):
-                    continue
-                others = [other for other in _names(target, folder) if other != name]
-                if not others:
-                    _move(staged, f"{folder}/{files[0]}", target, f"{folder}/{name}")
-                elif already_written:
-                    _move(target, f"{folder}/{others[0]}", target, f"{folder}/{name}")
-                else:
-                    waiting.append(folder)
-            yield pa.record_batch({"n_waiting": [len(waiting)]})
-
-    folders = (
-        list_folder(spark, staging).where(F.col("file_path").contains("=")).select("file_path")
-    )
-    counts = folders.repartition(core_count(spark), "file_path").mapInArrow(move, "n_waiting long")
-    return sum(n_waiting for (n_waiting,) in counts.collect())
-
-
-def _balanced(listing: DataFrame) -> DataFrame:
+def balanced(listing: DataFrame) -> DataFrame:
     """Deal files to a number of tasks that grows with their bytes, about equally many bytes each.
 
     Files are hashed into groups, and a running sum cuts each group into its tasks' shares.
@@ -184,34 +189,25 @@ def connect(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(base, filesystem)
 
 
-def _list_each(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """List each folder among the entries. A recursive listing also keeps the entries."""
-    uri = qualify(entries.sparkSession, root)
+def arrow_can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow finds a folder that Spark knows to exist.
 
-    def descend(batches: Batches) -> Batches:
-        store = connect(uri)
-        for batch in batches:
-            folders = batch["file_path"]
-            if recursive:
-                yield batch.cast(_LISTING)
-                folders = folders.filter(pc.invert(batch["is_file"]))
-            for folder in folders.to_pylist():
-                selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                for found in batched(store.get_file_info(selector), _BATCH_ROWS):
-                    yield pa.record_batch(list(zip(*map(_listing_row, found))), schema=_LISTING)
-
-    return entries.mapInArrow(descend, _LISTING_DDL)
+    It does not if it lacks a client for the scheme, or if only Hadoop has the credentials.
+    """
+    try:
+        store = connect(qualify(spark, folder))
+        return store.base_fs.get_file_info(store.base_path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
 
 
-def _listing_row(info: fs.FileInfo) -> tuple:
-    try:
-        path = info.path
-    except UnicodeDecodeError as error:
-        path = error.object.decode(errors="backslashreplace")
-    return path, info.is_file, info.size, info.mtime
+def _as_listing(entries: Iterable[Entry]) -> Batches:
+    for some in batched(entries, BATCH_ROWS):
+        yield pa.record_batch(list(zip(*some)), schema=_LISTING)
 
 
-def _read_or_none(store: fs.FileSystem, path: str) -> bytes | None:
+def read_or_none(store: fs.FileSystem, path: str) -> bytes | None:
+    """One payload for `read_files`."""
     for pause in _RETRY_PAUSES:
         with contextlib.suppress(OSError):
             return _read_once(store, path)
@@ -233,20 +229,8 @@ def _read_once(store: fs.FileSystem, path: str) -> bytes | None:
         return None
 
 
-def _names(store: fs.FileSystem, folder: str) -> list[str]:
-    found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    return sorted((info.base_name for info in found), key=lambda name: name.startswith("."))
-
-
-def _move(source: fs.FileSystem, old: str, target: fs.FileSystem, new: str) -> None:
-    """Move a file between two subtrees of one file system."""
-    destination = posixpath.join(target.base_path, new)
-    target.base_fs.create_dir(posixpath.dirname(destination))
-    target.base_fs.move(posixpath.join(source.base_path, old), destination)
-
-
 @contextlib.contextmanager
-def _replacing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def replacing(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name first, so that a lost or repeated task leaves no torn file."""
     folder = posixpath.dirname(path)
     draft = posixpath.join(folder, f".{uuid.uuid4().hex}.partial")
@@ -260,15 +244,16 @@ def _copy_if_needed(source: fs.FileSystem, old: str, target: fs.FileSystem, new:
     """Only equal content spares a copy. Sizes, times and footers can all agree by chance."""
     present = target.get_file_info(new)
     if present.is_file and present.size == source.get_file_info(old).size:
-        if all(ours == theirs for ours, theirs in zip(_chunks(source, old), _chunks(target, new))):
+        if all(ours == theirs for ours, theirs in zip(chunks(source, old), chunks(target, new))):
             return False
-    with _replacing(target, new) as sink:
-        for chunk in _chunks(source, old):
+    with replacing(target, new) as sink:
+        for chunk in chunks(source, old):
             sink.write(chunk)
     return True
 
 
-def _chunks(store: fs.FileSystem, path: str) -> Iterator[bytes]:
+def chunks(store: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """A file's bytes, a bounded number at a time."""
     with store.open_input_file(path) as file:
-        for start in range(0, file.size(), _BATCH_BYTES):
-            yield file.read_at(min(_BATCH_BYTES, file.size() - start), start)
+        for start in range(0, file.size(), BATCH_BYTES):
+            yield file.read_at(min(BATCH_BYTES, file.size() - start), start)

@@ -8,20 +8,16 @@ from pyspark.sql.types import StructType
 
 from studylog.folders import TemporaryFolder
 from studylog.session import core_count, shuffle_partitions, shuffle_width, temporary_defaults
-from studylog.sources.files import move_partitions
+from studylog.sources.commits import SHARE, move_partitions
 
 _WRITE_OPTIONS = {
     # On a local or mounted disk Hadoop would put a hidden checksum file beside every data file,
     # which doubles the number of files. Parquet has checksums of its own.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
-    "partitionOverwriteMode": "dynamic",
-}
-
-# Nobody reads a staging folder, so each task may put its files there as soon as it is done.
-_STAGING_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "maxRecordsPerFile": "0",
+    "partitionOverwriteMode": "dynamic",
 }
 
 
@@ -32,13 +28,16 @@ def read_user_partitions(
 
     Declaring ``user_id`` in the schema keeps it 64 bits wide, whichever users are present.
     """
-    # Spark would otherwise start one listing task for each user's folder.
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    n_tasks = max(core_count(spark), shuffle_partitions(spark))
-    with temporary_defaults(spark, {listing_tasks: n_tasks}):
+    with temporary_defaults(spark, listing_settings(spark)):
         return spark.read.load(list(paths), schema=schema, basePath=root, **options)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """What keeps Spark from starting one listing task for each user's folder."""
+    n_tasks = max(core_count(spark), shuffle_partitions(spark))
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}
+
+
 def write_user_partitions(
     rows: DataFrame,
     root: str,
@@ -46,46 +45,56 @@ def write_user_partitions(
     file_format: str,
     *,
     store_order: bool = True,
+    then_by: Sequence[str] = (),
     **options: object,
 ) -> None:
     """Replace the partitions of the users in ``rows``, with one file each, and touch no others.
 
-    All files are first written to a hidden folder. Only when that has succeeded do tasks move them
-    into place, each in one step, so a partition always holds either its old rows or its new ones.
-    A user of any size gets one file, whose task does no more than sort and write.
+    All files are first written to a hidden folder. Only when that has succeeded are they moved into
+    place, each in one step, so a partition holds either its old rows or its new ones. A user of any
+    size gets one file, whose task does no more than sort and write.
 
     Args:
         rows: The table, with a ``user_id`` column.
-        root: The table's folder.
+        root: The table's folder, on any storage that Spark can write to.
         order: The column that a user's rows are stored in order of, if any.
         file_format: ``parquet`` or ``csv``, with any ``options`` of that format.
         store_order: Whether the files hold the order as a column too.
+        then_by: Columns that break ties in the order.
     """
-    spark, name = rows.sparkSession, f"data.{file_format}"
+    spark, name, width = rows.sparkSession, f"data.{file_format}", shuffle_width(rows)
     unstored = [order] if order and not store_order else []
 
-    def writer(some: DataFrame) -> DataFrameWriter:
-        return (
-            some.repartition(shuffle_width(some), "user_id")
-            .sortWithinPartitions("user_id", *filter(None, [order]))
-            .drop(*unstored)
-            .write.partitionBy("user_id")
-            .format(file_format)
-            .options(**_WRITE_OPTIONS, **options)
-        )
+    def writer(some: DataFrame, *folder_columns: str) -> DataFrameWriter:
+        dealt = some.repartition(width, "user_id")
+        ordered = in_folder_order(dealt, folder_columns, [*filter(None, [order]), *then_by])
+        return folder_writer(ordered.drop(*unstored), folder_columns, file_format, **options)
 
     with TemporaryFolder(spark, root, prefix="_staging") as folder:
-        staging = f"{folder.path}/table"
-        writer(rows).options(**_STAGING_OPTIONS).save(staging)
-        if move_partitions(spark, staging, root, name):
+        staging, inside_root = f"{folder.path}/table", f"{folder.name}/table"
+        writer(rows, SHARE, "user_id").save(staging)
+        if move_partitions(spark, root, inside_root, width, name):
             # Partitions that another writer laid out are left to Spark's own partition overwrite.
+            schema = rows.drop(*unstored).schema
             waiting = read_user_partitions(
-                spark,
-                staging,
-                [staging],
-                rows.drop(*unstored).schema,
-                format=file_format,
-                **options,
+                spark, staging, [staging], schema, format=file_format, **options
             ).withColumns(dict.fromkeys(unstored, F.col("_metadata.row_index")))
-            writer(waiting).save(root, mode="overwrite")
-            move_partitions(spark, staging, root, name, already_written=True)
+            writer(waiting.drop(SHARE), "user_id").save(root, mode="overwrite")
+            move_partitions(spark, root, inside_root, width, name, already_written=True)
+
+
+def in_folder_order(
+    dealt: DataFrame, folder_columns: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Each task's rows sorted for writing. A folder column ``share`` is the number of the task."""
+    if SHARE in folder_columns:
+        dealt = dealt.withColumn(SHARE, F.spark_partition_id())
+    return dealt.sortWithinPartitions(*folder_columns, *order)
+
+
+def folder_writer(
+    rows: DataFrame, folder_columns: Sequence[str], file_format: str, **options: object
+) -> DataFrameWriter:
+    """A writer that makes one file for each task and folder, and nothing besides."""
+    writer = rows.write.partitionBy(*folder_columns).format(file_format)
+    return writer.options(**_WRITE_OPTIONS, **options)

@@ -1,21 +1,22 @@
 """A release: three published tables under one root, as ``<table>/user_id=<n>/data.parquet``."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog import folders
-from studylog.operators.lookups import MAX_NAMED_KEYS, few_values, is_among
-from studylog.operators.stacking import empty_table, stack_tables
+from studylog.operators.stacking import empty_table, small_table, stack_tables
 from studylog.schemas import PUBLISHED_COLUMNS, REVLOG_COLUMNS, TABLES, longs
 from studylog.session import run_together
-from studylog.sources.files import list_tree
+from studylog.sources.files import arrow_can_open, existing_paths, list_tree
 from studylog.sources.partitions import read_user_partitions, write_user_partitions
 
 DATA_SUFFIX = ".parquet"
 
+_FOLDERS_WITHOUT_A_JOB = 32
+
 # A data file's path. Names that begin with a dot or an underscore are unfinished or private.
 _DATA_FILE = r"\A([a-z]+)/user_id=(-?[0-9]+)/[^._/][^/]*\.parquet\z"
 
@@ -64,6 +65,8 @@ class Release:
     def read(self, table: str, users: Iterable[int] | DataFrame | None = None) -> DataFrame:
         """A table, or the partitions of some users, given as ids or as a ``user_id`` column.
 
+        Only the chosen users' folders are listed and opened, however many they are.
+
         Reviews come with the order column they were stored with. Older files have none and keep
         their chronology only as physical row order, which is then read as ``review_th``.
         """
@@ -73,10 +76,11 @@ class Release:
         self, table: str, users: Iterable[int] | DataFrame | None = None
     ) -> DataFrame:
         """Like `read`, with each row's ``file_name`` and its place there, ``file_row``, from 1."""
+        paths = self._folders(table, users)
         if table != "revlogs":
-            return self._scan(table, ("user_id", *PUBLISHED_COLUMNS.get(table, ())), users)
-        stored_order = self.order_column()
-        rows = self._scan(table, _REVLOG_LAYOUTS[stored_order or "review_th"], users)
+            return self._scan(table, ("user_id", *PUBLISHED_COLUMNS[table]), paths)
+        stored_order = self.order_column() if users is None else self._order_in(paths)
+        rows = self._scan(table, _REVLOG_LAYOUTS[stored_order or "review_th"], paths)
         if stored_order is None:
             _require_one_file_each(rows.where(F.col("review_th").isNull()))
         if stored_order == "row_pos":
@@ -85,7 +89,7 @@ class Release:
 
     def read_in_file_order(self) -> DataFrame:
         """The reviews numbered by physical row order alone, whatever else their files hold."""
-        rows = self._scan("revlogs", ("user_id", *REVLOG_COLUMNS), None)
+        rows = self._scan("revlogs", ("user_id", *REVLOG_COLUMNS), self._folders("revlogs"))
         _require_one_file_each(rows)
         return rows.drop("file_name").withColumnRenamed("file_row", "review_th")
 
@@ -102,7 +106,8 @@ class Release:
         """The number of rows and of data files in every stored partition."""
 
         def measure(table: str) -> DataFrame:
-            files = self._scan(table, ("user_id",), None).groupBy("user_id", "file_name").count()
+            rows = self._scan(table, ("user_id",), self._folders(table))
+            files = rows.groupBy("user_id", "file_name").count()
             return files.groupBy("user_id").agg(
                 F.sum("count").alias("n_rows"), F.count("*").alias("n_files")
             )
@@ -111,7 +116,8 @@ class Release:
 
     def data_files(self) -> DataFrame:
         """The listing of all data files, each with its ``table_name`` and ``user_id``."""
-        listing = list_tree(self.spark, self.root, TABLES)
+        in_tasks = arrow_can_open(self.spark, self.root)
+        listing = list_tree(self.spark, self.root, TABLES) if in_tasks else self._hadoop_listing()
         return listing.where(F.col("is_file") & F.col("file_path").rlike(_DATA_FILE)).select(
             F.regexp_extract("file_path", _DATA_FILE, 1).alias("table_name"),
             F.regexp_extract("file_path", _DATA_FILE, 2).try_cast("long").alias("user_id"),
@@ -135,46 +141,72 @@ class Release:
 
     def ordered_by(self, order: str) -> "Release":
         """This release with its order settled, provided that its stored reviews agree."""
-        if self.order or self._any_file("revlogs"):
+        if self.order or self._any_file(self._all_folders("revlogs")):
             if order != (self.order_column() or "review_th"):
                 raise ValueError(f"The reviews in {self.root} are not ordered by {order}.")
         return replace(self, order=order)
 
     def order_column(self) -> str | None:
         """The column that orders the stored reviews, or None if they have none."""
+        return self._order_in(self._all_folders("revlogs"))
+
+    def require_outside(self, private_root: str) -> None:
+        """Refuse a folder for raw ids or times that would be shared along with this release."""
+        private, public = (folders.qualify(self.spark, root) for root in (private_root, self.root))
+        if f"{private}/".startswith(f"{public}/"):
+            raise ValueError(f"{private_root} holds raw ids, and must lie outside the release.")
+
+    def _order_in(self, user_folders: Iterable[str]) -> str | None:
         if self.order:
             return self.order
-        file = self._any_file("revlogs")
+        file = self._any_file(user_folders)
         return file and _order_column_of(self.spark.read.parquet(file).columns)
 
-    def _any_file(self, table: str) -> str | None:
-        for partition in folders.child_names(self.spark, self.path(table)):
-            if partition.startswith("user_id="):
-                folder = f"{self.path(table)}/{partition}"
-                for name in folders.child_names(self.spark, folder):
-                    if name.endswith(DATA_SUFFIX) and not name.startswith((".", "_")):
-                        return f"{folder}/{name}"
+    def _any_file(self, user_folders: Iterable[str]) -> str | None:
+        for folder in user_folders:
+            for name in folders.child_names(self.spark, folder):
+                if name.endswith(DATA_SUFFIX) and not name.startswith((".", "_")):
+                    return f"{folder}/{name}"
         return None
 
-    def _scan(
-        self, table: str, columns: Iterable[str], users: Iterable[int] | DataFrame | None
-    ) -> DataFrame:
-        """Few users are read by naming their folders, which spares listing all the others."""
-        if isinstance(users, DataFrame):
-            ids = few_values(users, "user_id")
-            rows = self._scan(table, columns, ids)
-            return rows.join(users, "user_id", "left_semi") if ids is None else rows
+    def _all_folders(self, table: str) -> Iterator[str]:
+        for name in folders.child_names(self.spark, self.path(table)):
+            if name.startswith("user_id="):
+                yield f"{self.path(table)}/{name}"
+
+    def _folders(self, table: str, users: Iterable[int] | DataFrame | None = None) -> list[str]:
+        """The table's folder, or those of some users, as far as they exist.
+
+        Tasks try the names of a table of users. What comes back is one path for each folder to be
+        read, which is less than Spark keeps of any scan's files.
+        """
+        root = self.path(table)
+        if not folders.exists(self.spark, root):
+            return []
         if users is None:
-            return self._scan_folders(table, columns, [self.path(table)])
-        ids = sorted({int(user) for user in users})
-        if len(ids) > MAX_NAMED_KEYS:
-            return self._scan(table, columns, None).where(is_among("user_id", ids))
-        paths = [f"{self.path(table)}/user_id={user}" for user in ids]
-        return self._scan_folders(table, columns, paths)
-
-    def _scan_folders(self, table: str, columns: Iterable[str], paths: list[str]) -> DataFrame:
+            return [root]
+        if not isinstance(users, DataFrame):
+            ids = sorted({int(user) for user in users})
+            if len(ids) <= _FOLDERS_WITHOUT_A_JOB:
+                paths = (f"{root}/user_id={user}" for user in ids)
+                return [path for path in paths if folders.exists(self.spark, path)]
+            users = small_table(self.spark, longs("user_id"), zip(ids))
+        name = F.concat(F.lit("user_id="), F.col("user_id").cast("long").cast("string"))
+        names = users.select(name.alias("file_path")).dropna().distinct()
+        return [f"{root}/{found}" for found in sorted(existing_paths(names, root))]
+
+    def _hadoop_listing(self) -> DataFrame:
+        """The visible files of the tables, from Spark's own listing. No file is opened."""
+        paths = [path for table in TABLES for path in self._folders(table)]
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(
+            F.substring_index("path", "/", -3).alias("file_path"),
+            F.lit(True).alias("is_file"),
+            F.col("length").alias("n_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+
+    def _scan(self, table: str, columns: Iterable[str], paths: list[str]) -> DataFrame:
         schema = longs(*columns)
-        paths = [path for path in paths if folders.exists(self.spark, path)]
         if not paths:
             with_files = schema.add("file_name", "string").add("file_row", "long")
             return empty_table(self.spark, with_files)

@@ -136,10 +136,10 @@ def test_a_passing_read_error_is_retried_and_a_lasting_one_fails(tmp_path, monke
     disk = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     store = Mock(wraps=disk)
     store.open_input_file.side_effect = [OSError("timed out"), disk.open_input_file("1.revlog")]
-    assert file_tasks._read_or_none(store, "1.revlog") == b"payload"
+    assert file_tasks.read_or_none(store, "1.revlog") == b"payload"
     store.open_input_file.side_effect = OSError("timed out")
     with pytest.raises(OSError, match="timed out"):
-        file_tasks._read_or_none(store, "1.revlog")
+        file_tasks.read_or_none(store, "1.revlog")
 
 
 def test_an_export_too_large_for_one_message_fails_by_name(spark, tmp_path, monkeypatch):
