@@ -85,7 +85,7 @@ def export_changes(files: DataFrame) -> DataFrame:
     is identified by its time and card, a card or deck by its id.
     """
     pages = stage(decode_pages(files.where(is_delivery())).where(is_usable()))
-    exports = pages.where(F.col("first_pos") == 0).select("file_path", "user_id", "modified_at")
+    exports = pages.where("is_head").select("file_path", "user_id", "modified_at")
     comparison = ("file_path", "user_id", "previous_path")
     oldest_first = ["modified_at", "file_path"]
     sides = (

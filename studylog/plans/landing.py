@@ -6,17 +6,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from studylog import folders
 from studylog.functions.paths import FIRST_DELIVERY_FOLDER, is_first_delivery, user_id_from_path
+from studylog.operators.lookups import is_among
 from studylog.operators.stacking import stack_tables
+from studylog.plans.transfer import SAMPLE_USERS
 from studylog.schemas import FLAT_TABLES
 from studylog.scratch import checkpoint, scratch_path, scratch_scope, stage
 from studylog.session import run_together
 from studylog.sources.batch_log import BatchLog
+from studylog.sources.export_pieces import decode_in_pieces
+from studylog.sources.export_source import scan_exports
 from studylog.sources.exports import (
     check_files,
     decode_exports,
     decode_pages,
     is_usable,
-    read_export_folder,
+    list_exports,
     rejected_files,
     unnest,
 )
@@ -55,7 +59,7 @@ def unnest_exports(files: DataFrame, data_dir: str) -> dict[str, DataFrame]:
     spark = files.sparkSession
     pages = stage(decode_pages(files.where(user_id_from_path().isNotNull())))
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("modified_at"), F.desc("file_path"))
-    exports = pages.where(is_usable() & (F.col("first_pos") == 0))
+    exports = pages.where(is_usable() & F.col("is_head"))
     superseded = exports.withColumn("age", F.row_number().over(newest_first)).where("age > 1")
     superseded.select("user_id", "file_path").write.parquet(f"{data_dir}/{SUPERSEDED_FILES}")
 
@@ -79,15 +83,32 @@ def restore_first_delivery(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def scan_export_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the first delivery as files, and give each export's size and checksum."""
-    return read_export_folder(spark, restore_first_delivery(spark, data_dir)).select(
+def _checksums(files: DataFrame) -> DataFrame:
+    return files.select(
         F.col("file_path").alias("file_name"),
         F.length("payload").cast("long").alias("n_bytes"),
         F.sha2("payload", 256).alias("sha256"),
     )
 
 
+def scan_export_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the first delivery as files, and give each export's size and checksum."""
+    return _checksums(scan_exports(spark, restore_first_delivery(spark, data_dir)))
+
+
+def scan_user_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the exports of users 1 to 10 without listing their folder, and give their checksums."""
+    folder = restore_first_delivery(spark, data_dir)
+    return _checksums(scan_exports(spark, folder, is_among("user_id", SAMPLE_USERS)))
+
+
+def decode_export_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the first delivery in pieces of 4 KiB, and return every review at its own place."""
+    area, folder_name = folders.split(spark, restore_first_delivery(spark, data_dir))
+    pages = decode_in_pieces(stage(list_exports(spark, area, folder_name)), area, 4 << 10)
+    return unnest(pages, "revlogs").select("file_path", *FLAT_TABLES["raw_reviews"].names)
+
+
 def user_id_from_path_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which user each landed file is named after, and whether it is a first delivery."""
     return read_table(spark, data_dir, "export_files").select(

@@ -19,7 +19,9 @@ it again.
 
 import math
 import operator
-from collections.abc import Callable
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,10 @@ from studylog.functions.paths import (
     is_update,
     user_id_from_path,
 )
+from studylog.operators.lookups import is_among
 from studylog.operators.sequences import valid_reviews
 from studylog.operators.stacking import stack_tables, union_all
-from studylog.operators.windows import plan_from_sizes
+from studylog.operators.windows import Windows, plan_from_sizes
 from studylog.plans.build import rebuild_users, write_table
 from studylog.plans.landing import quarantine, restore_first_delivery
 from studylog.schemas import TABLES, USER
@@ -44,9 +47,11 @@ from studylog.scratch import scratch_scope, stage, stage_and_measure
 from studylog.session import run_together
 from studylog.sources.batch_log import BatchLog
 from studylog.sources.bucketed import UpsertTable
+from studylog.sources.export_pieces import decode_in_pieces, piece_bytes
+from studylog.sources.export_source import scan_exports
 from studylog.sources.exports import (
     FAULTS,
-    check_files,
+    RawTables,
     decode_pages,
     file_report,
     list_exports,
@@ -64,6 +69,7 @@ WAVE_BYTES_SETTING = "spark.studylog.waveBytes"
 DEFAULT_WAVE_BYTES = 1 << 40
 
 Comparison = Callable[[Column, Column], Column]
+WriteTable = Callable[[RawTables, Release, str, Windows], None]
 
 _FAULTS_TO_NAME = 10
 _FILE_IDENTITY = ["file_path", "modified_at", "n_bytes"]
@@ -92,7 +98,12 @@ def finished_files(release: Release) -> UpsertTable:
 
 @scratch_scope()
 def build_dataset(
-    export_folder: str, release: Release, *, strict: bool = False, resume: bool = False
+    export_folder: str,
+    release: Release,
+    *,
+    strict: bool = False,
+    resume: bool = False,
+    users: Iterable[int] | None = None,
 ) -> DataFrame:
     """Build the files ``<user_id>.revlog`` that lie directly in a folder into a release.
 
@@ -101,20 +112,27 @@ def build_dataset(
         release: Where the tables go. Users that get no rows in a table keep what they had.
         strict: Raise `RejectedExportError` for a faulty file, before anything is written.
         resume: Skip the files and partitions that an earlier run finished.
+        users: Build only these users. The folder is then not listed.
 
     Returns:
         The rejected files and their reasons, which are also kept in `rejected_log`.
     """
     area, folder_name = folders.split(release.spark, export_folder)
-    listing = list_exports(release.spark, area, folder_name)
+    if users is None:
+        listing = list_exports(release.spark, area, folder_name)
+    else:
+        chosen = is_among("user_id", users)
+        listing = scan_exports(release.spark, export_folder, chosen, payloads=False).withColumn(
+            "file_path", F.concat(F.lit(posixpath.join(folder_name, "")), "file_path")
+        )
     if resume:
         listing = _unfinished_users(listing, release)
     waves = _waves(listing)
     if strict and len(waves) > 1:
-        _raise_on_faults(check_files(read_files(union_all(waves), area)))
+        everything = waves[0]._replace(listing=union_all(wave.listing for wave in waves))
+        _raise_on_faults(file_report(everything.decode(area, lists=()), reject_duplicates=True))
 
-    def build(files: DataFrame) -> DataFrame:
-        pages = _decode_once(files)
+    def build(pages: DataFrame) -> DataFrame:
         report = file_report(pages, reject_duplicates=True)
         if strict:
             _raise_on_faults(report)
@@ -132,7 +150,13 @@ def merge_landing_area(area: str, release: Release) -> DataFrame:
     """`merge_exports` for those files of a landing area that the release has not taken in yet."""
     listing = list_exports(release.spark, area, recursive=True).where(is_delivery())
     unseen = listing.join(finished_files(release).read(), _FILE_IDENTITY, "left_anti")
-    return _take_in(_waves(unseen), lambda files: merge_exports(files, release), area, release)
+
+    def merge(pages: DataFrame) -> DataFrame:
+        rejected = rejected_log(release).append(_unusable(pages))
+        publish_newer(pages, release)
+        return rejected
+
+    return _take_in(_waves(unseen), merge, area, release)
 
 
 @scratch_scope()
@@ -159,33 +183,60 @@ def merge_exports(files: DataFrame, release: Release) -> DataFrame:
 
 def decode_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The delivered exports, decoded once into stored pages, and the rejected files among them."""
-    pages = _decode_once(files.where(is_delivery() & has_export_suffix()))
-    return pages, rejected_files(file_report(pages, reject_duplicates=False))
+    pages = _stored(decode_pages(files.where(is_delivery() & has_export_suffix())))
+    return pages, _unusable(pages)
 
 
-def publish_newer(pages: DataFrame, release: Release) -> None:
+def publish_newer(pages: DataFrame, release: Release, write: WriteTable = write_table) -> None:
     """Replace the partitions for which `decode_deliveries` found a newer export."""
-    _publish(pages, release, supersedes=operator.gt)
+    _publish(pages, release, operator.gt, write)
+
+
+def _unusable(pages: DataFrame) -> DataFrame:
+    return rejected_files(file_report(pages, reject_duplicates=False))
 
 
-def _waves(listing: DataFrame) -> list[DataFrame]:
+class _Wave(NamedTuple):
+    """The listing of some whole users' files, and whether any may have to be cut into pieces."""
+
+    listing: DataFrame
+    has_large_files: bool
+
+    def decode(self, area: str, lists: Sequence[str] = TABLES) -> DataFrame:
+        """The files' pages. A small file is decoded by one task, and a large one by many."""
+        if not self.has_large_files:
+            return decode_pages(read_files(self.listing, area), lists)
+        spark = self.listing.sparkSession
+        large, small = self.listing.where(_is_large(spark)), self.listing.where(~_is_large(spark))
+        in_pieces = decode_in_pieces(large, area, piece_bytes(spark), lists)
+        return decode_pages(read_files(small, area), lists).unionByName(in_pieces)
+
+
+def _is_large(spark: SparkSession) -> Column:
+    return user_id_from_path().isNotNull() & (F.zeroifnull("n_bytes") > piece_bytes(spark))
+
+
+def _waves(listing: DataFrame) -> list[_Wave]:
     """The listing, stored, and cut by user into parts of bounded size."""
-    listing, measured = stage_and_measure(listing, n_bytes=total("n_bytes"))
-    wave_bytes = int(listing.sparkSession.conf.get(WAVE_BYTES_SETTING, str(DEFAULT_WAVE_BYTES)))
-    n_waves = max(1, math.ceil(measured["n_bytes"] / wave_bytes))
+    spark = listing.sparkSession
+    listing, measured = stage_and_measure(
+        listing, n_bytes=total("n_bytes"), n_large=F.count_if(_is_large(spark))
+    )
+    wave_bytes = int(spark.conf.get(WAVE_BYTES_SETTING, str(DEFAULT_WAVE_BYTES)))
+    n_waves = max(1, math.ceil(measured.n_bytes / wave_bytes))
     wave_of_file = F.pmod(F.xxhash64(user_id_from_path()), n_waves)
-    return [listing.where(wave_of_file == number) for number in range(n_waves)]
+    return [_Wave(listing.where(wave_of_file == n), measured.n_large > 0) for n in range(n_waves)]
 
 
 def _take_in(
-    waves: list[DataFrame], job: Callable[[DataFrame], DataFrame], area: str, release: Release
+    waves: list[_Wave], job: Callable[[DataFrame], DataFrame], area: str, release: Release
 ) -> DataFrame:
-    """Read the listed files wave by wave into a job that returns those it rejected."""
+    """Hand the pages of each wave in turn to a job that returns the files it rejected."""
     first_batch = rejected_log(release).next_batch()
     for wave in waves:
         with scratch_scope():
-            rejected = job(read_files(wave, area))
-        finished_files(release).upsert(None, wave.join(rejected, "file_path", "left_anti"))
+            rejected = job(_stored(wave.decode(area)))
+        finished_files(release).upsert(None, wave.listing.join(rejected, "file_path", "left_anti"))
     return rejected_log(release).read(first_batch).drop("batch")
 
 
@@ -213,7 +264,7 @@ def _raise_on_faults(report: DataFrame) -> None:
         raise RejectedExportError(f"{faults.count()} export file(s) cannot be used: {named}")
 
 
-def _decode_once(files: DataFrame) -> DataFrame:
+def _stored(pages: DataFrame) -> DataFrame:
     """Stored pages, each of which says in ``gives_rows`` for which tables it gives any."""
     gives_rows = F.struct(
         # A user's first valid learning entry is always a start, so one such entry is enough.
@@ -222,7 +273,7 @@ def _decode_once(files: DataFrame) -> DataFrame:
         (F.size("cards") > 0).alias("cards"),
         (F.size("decks") > 0).alias("decks"),
     )
-    return stage(decode_pages(files).withColumn("gives_rows", gives_rows), large_rows=True)
+    return stage(pages.withColumn("gives_rows", gives_rows), large_rows=True)
 
 
 def _pages_giving_rows(pages: DataFrame, table: str) -> DataFrame:
@@ -238,7 +289,12 @@ def _pages_giving_rows(pages: DataFrame, table: str) -> DataFrame:
     return sure.unionByName(pages.join(opened, "file_path", "left_semi"))
 
 
-def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None) -> None:
+def _publish(
+    pages: DataFrame,
+    release: Release,
+    supersedes: Comparison | None,
+    write: WriteTable = write_table,
+) -> None:
     """Build and store, table by table, each user's newest export that gives the table any rows.
 
     With ``supersedes``, a stored partition is replaced only if that holds between the export's
@@ -266,7 +322,7 @@ def _publish(pages: DataFrame, release: Release, supersedes: Comparison | None)
         )
         if pending["n_users"]:
             chosen = pages.join(versions.select("newest.file_path"), "file_path", "left_semi")
-            write_table(raw_tables(chosen), release, table, windows)
+            write(raw_tables(chosen), release, table, windows)
             record(table, versions)
 
     if supersedes:

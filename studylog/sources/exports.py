@@ -4,6 +4,7 @@
 or from a table that archives a landing area.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,9 +52,12 @@ def read_export_folder(spark: SparkSession, folder: str, *, recursive: bool = Fa
     return read_files(stage(list_exports(spark, folder, recursive=recursive)), folder)
 
 
-def decode_pages(files: DataFrame) -> DataFrame:
-    """Decode every well-named file into pages of entries. Other files get one blank page."""
-    return decode_payloads(_identify(files))
+def decode_pages(files: DataFrame, lists: Sequence[str] = TABLES) -> DataFrame:
+    """Decode every well-named file into pages of entries. Other files get one blank page.
+
+    Exactly one page of each file ``is_head``. With no ``lists``, payloads are only parsed.
+    """
+    return decode_payloads(_identify(files), lists).withColumn("is_head", F.col("first_pos") == 0)
 
 
 def is_usable() -> Column:
@@ -72,7 +76,7 @@ def decode_exports(files: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """The `file_report` for files whose entries are not needed. Payloads are only parsed."""
-    return file_report(decode_payloads(_identify(files), lists=()), reject_duplicates=True)
+    return file_report(decode_pages(files, lists=()), reject_duplicates=True)
 
 
 def file_report(pages: DataFrame, *, reject_duplicates: bool) -> DataFrame:
@@ -95,7 +99,7 @@ def file_report(pages: DataFrame, *, reject_duplicates: bool) -> DataFrame:
     )
     sizes = [F.when(F.col("status") == OK, F.col(n)).alias(n) for n in LIST_SIZES.values()]
     return (
-        pages.where(F.col("first_pos") == 0)
+        pages.where("is_head")
         .withColumn("status", status)
         .select("file_path", "status", "user_id", "n_bytes", *sizes)
     )
