@@ -12,7 +12,8 @@ from studylog.schemas import FLAT_TABLES, TABLES
 from studylog.scratch import scratch_path
 from studylog.session import core_count
 from studylog.sources.exports import RawTables
-from studylog.sources.release import Release
+from studylog.sources.footers import count_from_footers
+from studylog.sources.release import DATA_SUFFIX, Release
 
 # Beside raw tables that were unnested from exports: the files that a newer export replaces.
 SUPERSEDED_FILES = "superseded_files.parquet"
@@ -24,9 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name.startswith("pub_") and _is_release(spark, data_dir):
         rows = Release(spark, data_dir).read(name.removeprefix("pub_"))
         return rows.withColumnRenamed("review_th", "row_pos").select(*schema.names)
-    path = f"{data_dir}/{name}.parquet"
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    path = _flat_path(spark, data_dir, name)
     if name.startswith("raw_") and folders.exists(spark, f"{data_dir}/{SUPERSEDED_FILES}"):
         superseded = spark.read.parquet(f"{data_dir}/{SUPERSEDED_FILES}")
         entries = spark.read.schema(f"{schema.toDDL()}, file_path string").parquet(path)
@@ -49,6 +48,14 @@ def read_published(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, data_dir, f"pub_{table}") for table in TABLES}
 
 
+def count_published(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One row with the ``n_rows`` of a published table, from the footers of its files."""
+    if _is_release(spark, data_dir):
+        path = Release(spark, data_dir).path(table)
+        return count_from_footers(spark, path, pathGlobFilter=f"*{DATA_SUFFIX}")
+    return count_from_footers(spark, _flat_path(spark, data_dir, f"pub_{table}"))
+
+
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived landing area, spread out if it lies in too few files to keep all cores busy."""
     files = read_table(spark, data_dir, "export_files")
@@ -68,11 +75,18 @@ def import_release(spark: SparkSession, data_dir: str, *tables: str) -> Release:
     return release
 
 
-def open_release(spark: SparkSession, data_dir: str) -> Release:
+def open_release(spark: SparkSession, data_dir: str, *tables: str) -> Release:
     """A release to read: the data folder itself if it is one, otherwise `import_release`."""
     if _is_release(spark, data_dir):
         return Release(spark, data_dir)
-    return import_release(spark, data_dir)
+    return import_release(spark, data_dir, *tables)
+
+
+def _flat_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return path
 
 
 def _is_release(spark: SparkSession, data_dir: str) -> bool:
