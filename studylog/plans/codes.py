@@ -11,6 +11,15 @@ from studylog.sources.exports import decode_pages, is_usable, raw_tables
 from studylog.sources.tables import read_export_files
 
 
+def own_codes(pages: DataFrame, exports: DataFrame) -> DataFrame:
+    """The stored `id_dictionary` that each export has on its own, next to its row of ``exports``."""
+    versions = stage(exports.withColumn("version", F.monotonically_increasing_id()))
+    # Each export is coded as if its number were a user.
+    as_users = versions.select("file_path", F.col("version").alias("user_id"))
+    dictionary = id_dictionary(*raw_tables(pages.drop("user_id").join(as_users, "file_path")))
+    return stage(dictionary.withColumnRenamed("user_id", "version").join(versions, "version"))
+
+
 @scratch_scope()
 def map_release_codes(files: DataFrame, path: str) -> DataFrame:
     """Store, for every code of a user's older exports, its code in the newest export, or null.
@@ -19,21 +28,13 @@ def map_release_codes(files: DataFrame, path: str) -> DataFrame:
     differently. The table at the new ``path`` holds no raw id, and can be shared with a release.
     """
     pages = stage(decode_pages(files.where(is_delivery())).where(is_usable()), large_rows=True)
-    exports = pages.where(F.col("first_pos") == 0)
+    exports = pages.where("is_head")
     users = exports.groupBy("user_id").agg(
         F.max(F.struct("modified_at", "file_path"))["file_path"].alias("newest_path"),
         F.count("*").alias("n_exports"),
     )
-    versions = stage(
-        join_summary(exports, users.where("n_exports > 1"), "user_id").select(
-            "file_path", "user_id", "newest_path", F.monotonically_increasing_id().alias("version")
-        )
-    )
-
-    # Each export is coded on its own, as if its number were a user.
-    as_users = versions.select("file_path", F.col("version").alias("user_id"))
-    dictionary = id_dictionary(*raw_tables(pages.drop("user_id").join(as_users, "file_path")))
-    codes = stage(dictionary.withColumnRenamed("user_id", "version").join(versions, "version"))
+    versions = join_summary(exports, users.where("n_exports > 1"), "user_id")
+    codes = own_codes(pages, versions.select("file_path", "user_id", "newest_path"))
     raw_id = ["user_id", "id_kind", "raw_id"]
     newest = codes.where("file_path = newest_path").select(*raw_id, F.col("code").alias("new_code"))
     mapping = (
