@@ -31,7 +31,7 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
     rows = surviving_reviews(reviews, windows).select(
         *review_fields(),
         (F.col("pos") == F.col("history_pos")).alias("is_start"),
-        _state().alias("state"),
+        published_state().alias("state"),
         rollover_day().alias("day"),
     )
     rows = windows.add(
@@ -56,8 +56,8 @@ def derive_features(reviews: DataFrame, windows: Windows) -> DataFrame:
             "day_offset": F.col("day") - F.col("first_day"),
             "gap_days": gap_days,
             "gap_seconds": gap_seconds,
-            "elapsed_days": _unless_first_step(gap_days),
-            "elapsed_seconds": _unless_first_step(gap_seconds),
+            "elapsed_days": unless_first_step(gap_days),
+            "elapsed_seconds": unless_first_step(gap_seconds),
         }
     )
 
@@ -74,9 +74,11 @@ def review_fields() -> list[Column]:
     ]
 
 
-def _state() -> Column:
+def published_state() -> Column:
+    """0 for the last learning start of a card, and otherwise the review's kind plus 1."""
     return F.when(is_last_start(), FIRST_STEP).otherwise(F.col("review_kind").cast("long") + 1)
 
 
-def _unless_first_step(gap: Column) -> Column:
+def unless_first_step(gap: Column) -> Column:
+    """The gap as it is published: -1 wherever the state is 0."""
     return F.when(is_first_step(), NO_GAP).otherwise(gap)
