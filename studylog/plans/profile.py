@@ -4,34 +4,51 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studylog.functions.sketches import distinct_estimate, distinct_sketch, quantile_estimates
-from studylog.operators.profiles import QUARTILES, STATISTICS, count_column_values, describe_counts
-from studylog.operators.stacking import stack_tables, union_all
-from studylog.operators.windows import plan_windows
+from studylog.operators.profiles import QUARTILES, STATISTICS
+from studylog.operators.selection import exact_quantiles, sketch_brackets
+from studylog.operators.stacking import small_table, stack_tables
 from studylog.schemas import PUBLISHED_COLUMNS
-from studylog.scratch import stage
 from studylog.session import run_together
 from studylog.sources.release import Release
-from studylog.sources.tables import open_release, read_published, read_table
+from studylog.sources.tables import count_published, open_release, read_published, read_table
 
+_PROFILE = (
+    "column_name string, n_rows long, n_values long, mean double, std double, min_value long,"
+    " p25 double, p50 double, p75 double, max_value long"
+)
 
-def table_shape(table: str, rows: DataFrame) -> DataFrame:
-    """One row with a table's ``n_rows`` and ``n_columns``."""
-    return rows.agg(F.count("*").alias("n_rows"), _n_columns(table))
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published table's ``n_rows`` and ``n_columns``. Only the files' footers are read."""
+
+    def shape(table: str) -> DataFrame:
+        return count_published(spark, data_dir, table).select("n_rows", _n_columns(table))
+
+    return stack_tables({table: shape(table) for table in PUBLISHED_COLUMNS})
 
 
 def describe_table(table: str, rows: DataFrame) -> DataFrame:
-    """A table's shape next to the exact statistics of each data column, from a single scan."""
-    columns = PUBLISHED_COLUMNS[table]
-    # A count of zero for each column keeps its row in the result even if the table is empty.
-    every_column = rows.sparkSession.range(0, len(columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
+    """A table's shape next to the exact statistics of each data column.
+
+    One scan gives the moments and a sketch. The quartiles then take one more as a rule, which
+    counts only around them (`studylog.operators.selection`).
+    """
+    columns, levels = PUBLISHED_COLUMNS[table], list(QUARTILES.values())
+    summaries = (
+        F.struct(sketch_brackets(name, levels), F.avg(name), F.std(name), F.min(name), F.max(name))
+        for name in columns
     )
-    counts = stage(count_column_values(rows, columns))
-    windows = plan_windows(counts, ["column_no"])
-    described = describe_counts(union_all([counts, every_column]), columns, windows)
-    return described.select("column_name", "n_rows", _n_columns(table), *STATISTICS)
+    n_rows, *found = rows.agg(F.count("*"), *summaries).collect()[0]
+    quartiles = exact_quantiles(rows, {name: own[0] for name, own in zip(columns, found)}, levels)
+    described = [
+        (name, n_rows, sketch.n_values, mean, std, least, *quartiles[name], greatest)
+        for name, (sketch, mean, std, least, greatest) in zip(columns, found)
+    ]
+    profile = small_table(rows.sparkSession, StructType.fromDDL(_PROFILE), described)
+    return profile.select("column_name", "n_rows", _n_columns(table), *STATISTICS)
 
 
 def profile_dataset(release: Release) -> DataFrame:
@@ -79,8 +96,7 @@ def _sketch_columns(table: str, rows: DataFrame) -> DataFrame:
 
 def table_shape_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of the three published tables."""
-    tables = read_published(spark, data_dir)
-    return stack_tables({table: table_shape(table, rows) for table, rows in tables.items()})
+    return table_shapes(spark, data_dir)
 
 
 def describe_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
