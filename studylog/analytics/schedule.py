@@ -17,7 +17,7 @@ from studylog.sources.tables import read_table, read_tables
 FORECAST_RANGE = (0.001, 0.999)
 
 
-def _listed_cards(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
+def listed_cards(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
     """Each listed card with the fields of its latest entry of any kind, null if it has none."""
     latest = raw_reviews.groupBy(*RAW_CARD).agg(
         F.max(in_time_order("new_interval", "ease_factor", "next_day_at")).alias("latest")
@@ -30,7 +30,7 @@ def future_due(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFrame:
     """Cards falling due per user and day; day 0 is that of the export and earlier is overdue."""
     by_day = Window.partitionBy("user_id").orderBy("due_day")
     return (
-        _listed_cards(raw_reviews, raw_cards)
+        listed_cards(raw_reviews, raw_cards)
         .where(F.col("new_interval") != 0)
         .groupBy("user_id", due_day().alias("due_day"))
         .agg(F.count("*").alias("n_cards"))
@@ -103,7 +103,7 @@ def card_maturity_counts(raw_reviews: DataFrame, raw_cards: DataFrame) -> DataFr
         .otherwise("new")
     )
     return (
-        _listed_cards(raw_reviews, raw_cards)
+        listed_cards(raw_reviews, raw_cards)
         .groupBy("user_id", stage.alias("stage"))
         .agg(
             F.count("*").alias("n_cards"),
