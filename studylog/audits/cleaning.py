@@ -61,10 +61,10 @@ def cleaning_funnel(raw_reviews: DataFrame) -> DataFrame:
         over_valid_reviews(raw_reviews, locate_last_starts)
         .groupBy("user_id")
         .agg(
-            F.count_if(F.col("last_start_pos").isNull()).alias("n_no_start"),
-            F.count_if(F.col("pos") < F.col("last_start_pos")).alias("n_before_start"),
-            F.count_if(survives()).alias("n_kept"),
-            F.count_if(is_last_start()).alias("cards_kept"),
+            F.count_if(F.col("history_pos").isNull()).alias("n_no_start"),
+            F.count_if(F.col("pos") < F.col("history_pos")).alias("n_before_start"),
+            F.count_if(F.col("pos") >= F.col("history_pos")).alias("n_kept"),
+            F.count_if(F.col("pos") == F.col("history_pos")).alias("cards_kept"),
         )
     )
     return union_all([entries, valid]).groupBy("user_id").agg(*totals(*_FUNNEL))

@@ -1,6 +1,6 @@
 """The cleaning audits in plain DuckDB SQL, for the tests to compare with."""
 
-from studylog.plans.build_sql import LABELLED_REVIEWS
+from studylog.plans.build_sql import LABELLED_REVIEWS, SURVIVING_REVIEWS
 
 LEARNING_SEQUENCE_LABELS = f"""
 SELECT user_id, pos, cid, card_index, is_learn_start, sequence_group, last_learn_start, kept
@@ -10,13 +10,15 @@ FROM ({LABELLED_REVIEWS})
 CLEANING_FUNNEL = f"""
 SELECT r.user_id, count(*) AS n_entries,
     count(*) FILTER (r.button_chosen < 1) AS n_unrated,
-    count(*) FILTER (r.button_chosen >= 1 AND kept IS NULL) AS n_practice,
-    count(*) FILTER (last_learn_start = 0) AS n_no_start,
-    count(*) FILTER (last_learn_start > 0 AND NOT kept) AS n_before_start,
-    count(*) FILTER (kept) AS n_kept,
+    count(*) FILTER (r.button_chosen >= 1 AND l.pos IS NULL) AS n_practice,
+    count(*) FILTER (l.last_learn_start = 0 AND s.pos IS NULL) AS n_no_start,
+    count(*) FILTER (l.last_learn_start > 0 AND s.pos IS NULL) AS n_before_start,
+    count(s.pos) AS n_kept,
     count(DISTINCT r.cid) AS cards_seen,
-    count(DISTINCT r.cid) FILTER (kept) AS cards_kept
-FROM raw_reviews r LEFT JOIN ({LABELLED_REVIEWS}) l USING (user_id, pos)
+    count(DISTINCT s.cid) AS cards_kept
+FROM raw_reviews r
+LEFT JOIN ({LABELLED_REVIEWS}) l ON l.user_id = r.user_id AND l.pos = r.pos
+LEFT JOIN ({SURVIVING_REVIEWS}) s ON s.user_id = r.user_id AND s.pos = r.pos
 GROUP BY r.user_id
 """
 
