@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from studylog.audits.checksums import compare_releases
 from studylog.audits.release import plan_rebuild
 from studylog.catalog import find_queries
-from studylog.plans import build, codes, landing, layout, profile, publish, transfer, views
-from studylog.schemas import FLAT_TABLES, TABLES
+from studylog.operators.stacking import small_table
+from studylog.plans import (
+    build,
+    codes,
+    landing,
+    layout,
+    profile,
+    publish,
+    serving,
+    stable_codes,
+    transfer,
+    views,
+    withdrawal,
+)
+from studylog.schemas import FLAT_TABLES, TABLES, longs
 from studylog.session import create_session
 from studylog.sources.exports import read_export_folder
 from studylog.sources.release import Release, UnknownOrderError
 from studylog.sources.tables import read_raw
+from studylog.sources.warehouse import IncompleteLoadError, Warehouse
 from studylog.streaming import builds, totals
 from studylog.streaming.runner import LandingArea, read_stream
 
@@ -24,7 +38,9 @@ SHOWN_ROWS = 40
 
 _EXPLAINED_ERRORS = (
     FileNotFoundError,
+    IncompleteLoadError,
     publish.RejectedExportError,
+    stable_codes.MissingDictionaryError,
     transfer.SurplusPartitionsError,
     UnknownOrderError,
 )
@@ -56,8 +72,8 @@ def _unnest(spark: SparkSession, args: Arguments) -> None:
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build a folder of exports into a release, and report the rejected files."""
-    release = Release(spark, args.release)
-    return publish.build_dataset(args.exports, release, strict=args.strict, resume=args.resume)
+    options = {"strict": args.strict, "resume": args.resume, "users": args.users}
+    return publish.build_dataset(args.exports, Release(spark, args.release), **options)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -65,6 +81,13 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish.merge_landing_area(args.landing, Release(spark, args.release))
 
 
+def _extend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Update a release from a landing area, under the lasting codes of a stored dictionary."""
+    files = read_export_folder(spark, args.landing, recursive=True)
+    dictionary = stable_codes.IdDictionary(spark, args.dictionary)
+    return stable_codes.extend_release(files, dictionary, Release(spark, args.release))
+
+
 def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Build the users of a data folder's raw tables into a release."""
     raw, release = read_raw(spark, args.data_dir), Release(spark, args.release)
@@ -81,6 +104,19 @@ def _view(spark: SparkSession, args: Arguments) -> DataFrame:
     return report.statistics
 
 
+def _scan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read some users' rows of one table, without touching anyone else's folder."""
+    return serving.scan_user(Release.existing(spark, args.release), args.table, _users(spark, args))
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load a release into a warehouse of three tables that are bucketed alike."""
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    load = serving.load_warehouse(Release.existing(spark, args.release), warehouse)
+    for table, n_rows in load.n_rows.items():
+        print(f"{args.database}.{table}: {n_rows} rows in {load.n_buckets} buckets")
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Save every user's joined reviews as one CSV file."""
     tables = Release.existing(spark, args.release).read_tables()
@@ -102,6 +138,14 @@ def _copy(spark: SparkSession, args: Arguments) -> DataFrame:
     return report.only_in_target
 
 
+def _copy_without(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy raw tables and a release without some users, and list those found in no table."""
+    source = withdrawal.Holdings(args.data_dir, Release.existing(spark, args.release))
+    target = withdrawal.Holdings(args.new_data_dir, Release(spark, args.new_release))
+    done = withdrawal.copy_without_users(source, target, _users(spark, args), args.receipts)
+    return done.unknown_users
+
+
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a release in its public form, and list the partitions only the target has."""
     return transfer.publish_release(*_source_and_target(spark, args))
@@ -167,6 +211,12 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return find_queries()[args.query](spark, args.data_dir)
 
 
+def _users(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.users_table:
+        return spark.read.parquet(args.users_table)
+    return small_table(spark, longs("user_id"), zip(args.users))
+
+
 def _source_and_target(spark: SparkSession, args: Arguments) -> tuple[Release, Release]:
     return Release.existing(spark, args.source), Release(spark, args.target)
 
@@ -191,11 +241,25 @@ def _parser() -> argparse.ArgumentParser:
     command = add("build", _build, "exports", "release")
     command.add_argument("--strict", action="store_true", help="fail on any faulty file")
     command.add_argument("--resume", action="store_true", help="skip what is already built")
+    command.add_argument("--users", nargs="+", type=int, help="build only these users")
     add("merge", _merge, "landing", "release")
+    add("extend", _extend, "landing", "dictionary", "release")
     command = add("rebuild", _rebuild, "data_dir", "release")
     command.add_argument("--dry-run", action="store_true", help="only show what would change")
     command = add("view", _view, "release", "target")
     command.add_argument("--user", type=int, required=True)
+    for command in (
+        add("scan", _scan, "release", table=TABLES),
+        add(
+            "copy-without",
+            _copy_without,
+            *("data_dir", "release", "new_data_dir", "new_release", "receipts"),
+        ),
+    ):
+        users = command.add_mutually_exclusive_group(required=True)
+        users.add_argument("--users", nargs="+", type=int)
+        users.add_argument("--users-table", help="a Parquet table with a user_id column")
+    add("load", _load, "release", "warehouse").add_argument("--database", default="studylog")
     add("export", _export, "release", "target")
     command = add("profile", _profile, "release")
     command.add_argument("--approximate", action="store_true", help="use sketches, in one pass")

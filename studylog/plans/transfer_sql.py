@@ -16,3 +16,18 @@ WHERE EXISTS (
         AND (r.table_name IS NULL OR lower(trim(r.table_name, ' ')) = p.table_name)
 )
 """
+
+_OWNERS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, user_id FROM {table}"
+    for table in ("raw_reviews", "raw_cards", "raw_decks", "pub_revlogs", "pub_cards", "pub_decks")
+)
+
+WITHDRAWAL_RECEIPT = f"""
+SELECT table_name, user_id, withdrawn, count(*) AS n_before,
+    count(*) FILTER (NOT withdrawn) AS n_after
+FROM (
+    SELECT *, coalesce(user_id IN (SELECT user_id FROM subset_requests), false) AS withdrawn
+    FROM ({_OWNERS})
+)
+GROUP BY ALL
+"""

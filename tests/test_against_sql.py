@@ -31,16 +31,20 @@ from studylog.audits import (
 from studylog.plans import (
     build,
     build_sql,
+    incremental,
     landing,
     landing_sql,
     layout,
     layout_sql,
     profile,
     profile_sql,
+    serving,
+    serving_sql,
     transfer,
     transfer_sql,
     views,
     views_sql,
+    withdrawal,
 )
 from studylog.streaming import builds, totals, totals_sql
 from tests.support.comparison import assert_matches_sql
@@ -54,6 +58,12 @@ SQL_OF_QUERY = {
     build.overwrite_user_partitions_query: build_sql.OVERWRITTEN_DECK_PARTITIONS,
     build.skip_empty_tables_query: build_sql.SKIPPED_PARTITIONS,
     landing.scan_export_files_query: landing_sql.FIRST_DELIVERY_FILES,
+    landing.scan_user_exports_query: landing_sql.SAMPLE_USERS_FILES,
+    incremental.append_revlogs_query: build_sql.BUILT_REVLOGS,
+    serving.scan_user_query: serving_sql.REQUESTED_USERS_REVIEWS,
+    serving.scan_registered_users_query: serving_sql.KNOWN_USERS_CARDS,
+    serving.load_warehouse_query: serving_sql.WAREHOUSE_VIEW,
+    withdrawal.copy_without_users_query: transfer_sql.WITHDRAWAL_RECEIPT,
     landing.user_id_from_path_query: landing_sql.USER_IDS_FROM_PATHS,
     transfer.extract_user_subset_query: transfer_sql.USER_SUBSET,
     transfer.extract_requested_subset_query: transfer_sql.REQUESTED_SUBSET,
