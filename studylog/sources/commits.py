@@ -43,13 +43,7 @@ class ArrowTree:
 
 
 def move_partitions(
-    spark: SparkSession,
-    root: str,
-    staging: str,
-    n_shares: int,
-    name: str,
-    *,
-    already_written: bool = False,
+    spark: SparkSession, root: str, staging: str, name: str, *, already_written: bool = False
 ) -> int:
     """Move the one file of each ``<staging>/share=<n>/<folder>`` to ``<folder>/<name>``.
 
@@ -57,23 +51,25 @@ def move_partitions(
     Returns how many wait. If their rows are ``already_written`` there as one file, that file is
     given the name instead.
     """
-    move_share = partial(_move_share, staging=staging, name=name, already_written=already_written)
-    if not arrow_can_open(spark, f"{root}/{staging}"):
+    uri, in_tasks = qualify(spark, root), arrow_can_open(spark, f"{root}/{staging}")
+    own_tree = ArrowTree(uri) if in_tasks else HadoopTree(spark, root)
+    shares = [f"{staging}/{found}" for found in own_tree.names(staging) if found.startswith(SHARE)]
+    move_share = partial(_move_share, name=name, already_written=already_written)
+    if not (in_tasks and shares):
         with ThreadPoolExecutor(_HADOOP_THREADS) as pool:
-            return sum(pool.map(partial(move_share, HadoopTree(spark, root)), range(n_shares)))
-    uri = qualify(spark, root)
+            return sum(pool.map(partial(move_share, own_tree), shares))
 
     def move(batches: Batches) -> Batches:
         tree = ArrowTree(uri)
-        shares = (share for batch in batches for share in batch["id"].to_pylist())
-        yield pa.record_batch({"n_waiting": [sum(move_share(tree, share) for share in shares)]})
+        own = (shares[number] for batch in batches for number in batch["id"].to_pylist())
+        yield pa.record_batch({"n_waiting": [sum(move_share(tree, share) for share in own)]})
 
-    shares = spark.range(0, n_shares, numPartitions=min(n_shares, core_count(spark)))
-    return sum(n_waiting for (n_waiting,) in shares.mapInArrow(move, "n_waiting long").collect())
+    numbers = spark.range(0, len(shares), numPartitions=min(len(shares), core_count(spark)))
+    return sum(n_waiting for (n_waiting,) in numbers.mapInArrow(move, "n_waiting long").collect())
 
 
-def _move_share(tree, share: int, staging: str, name: str, already_written: bool) -> int:
-    staged, n_waiting = f"{staging}/{SHARE}={share}", 0
+def _move_share(tree, staged: str, name: str, already_written: bool) -> int:
+    n_waiting = 0
     for folder in tree.names(staged):
         for file in _visible(tree.names(f"{staged}/{folder}")):
             others = [other for other in tree.names(folder) if other != name]

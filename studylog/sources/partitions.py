@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studylog.folders import TemporaryFolder
-from studylog.session import core_count, shuffle_partitions, shuffle_width, temporary_defaults
+from studylog.session import (
+    UNION_PARTITIONING_SETTING,
+    core_count,
+    shuffle_partitions,
+    shuffle_width,
+    temporary_defaults,
+)
 from studylog.sources.commits import SHARE, move_partitions
 
 _WRITE_OPTIONS = {
@@ -70,17 +76,20 @@ def write_user_partitions(
         ordered = in_folder_order(dealt, folder_columns, [*filter(None, [order]), *then_by])
         return folder_writer(ordered.drop(*unstored), folder_columns, file_format, **options)
 
-    with TemporaryFolder(spark, root, prefix="_staging") as folder:
+    with (
+        temporary_defaults(spark, {UNION_PARTITIONING_SETTING: "false"}),
+        TemporaryFolder(spark, root, prefix="_staging") as folder,
+    ):
         staging, inside_root = f"{folder.path}/table", f"{folder.name}/table"
         writer(rows, SHARE, "user_id").save(staging)
-        if move_partitions(spark, root, inside_root, width, name):
+        if move_partitions(spark, root, inside_root, name):
             # Partitions that another writer laid out are left to Spark's own partition overwrite.
             schema = rows.drop(*unstored).schema
             waiting = read_user_partitions(
                 spark, staging, [staging], schema, format=file_format, **options
             ).withColumns(dict.fromkeys(unstored, F.col("_metadata.row_index")))
             writer(waiting.drop(SHARE), "user_id").save(root, mode="overwrite")
-            move_partitions(spark, root, inside_root, width, name, already_written=True)
+            move_partitions(spark, root, inside_root, name, already_written=True)
 
 
 def in_folder_order(

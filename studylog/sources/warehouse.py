@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from studylog import folders
 from studylog.functions.arithmetic import divide_toward_zero
 from studylog.schemas import PUBLISHED_COLUMNS, REVLOG_COLUMNS, TABLES, longs
-from studylog.session import lasting_default, run_together
+from studylog.session import UNION_PARTITIONING_SETTING, lasting_default, run_together
 from studylog.sources.named_tables import create_database, forget_name, full_name, name_table
 
 BUCKET_ROWS_SETTING = "spark.studylog.warehouseBucketRows"
@@ -43,7 +43,7 @@ _SORT_KEYS = {"revlogs": "card_id", "cards": "card_id", "decks": "deck_id"}
 _SERIALS = {"revlogs": "review_th", "cards": "card_id", "decks": "deck_id"}
 
 # Unless this is off, Spark shuffles for a join that has further keys beside the bucket column.
-COPARTITION_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+_COPARTITION_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 class IncompleteLoadError(RuntimeError):
@@ -84,7 +84,8 @@ class Warehouse:
             )
             name = full_name(self.database, table)
             name_table(self.spark, name, SCHEMAS[table], self._path(load, table), layout)
-        lasting_default(self.spark, COPARTITION_SETTING, "false")
+        for setting in (_COPARTITION_SETTING, UNION_PARTITIONING_SETTING):
+            lasting_default(self.spark, setting, "false")
         return load
 
     def replace(self, tables: Mapping[str, DataFrame]) -> Load:

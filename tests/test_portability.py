@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from studylog.operators.windows import HOT_GROUP_SETTING
@@ -12,7 +13,7 @@ from studylog.plans.transfer import copy_dataset
 from studylog.plans.views import export_review_views
 from studylog.schemas import REVLOG_COLUMNS
 from studylog.scratch import checkpoint
-from studylog.session import TASK_BYTES_SETTING, shuffle_width
+from studylog.session import TASK_BYTES_SETTING, UNION_PARTITIONING_SETTING, shuffle_width
 from studylog.sources import csv_files
 from studylog.sources.files import arrow_can_open
 from studylog.sources.release import Release
@@ -86,6 +87,17 @@ def test_a_hot_users_csv_file_is_the_same_from_parts(
     assert whole and contents(tmp_path / "in parts") == whole == contents(tmp_path / "remote")
 
 
+def test_a_union_whose_parts_are_partitioned_alike_loses_no_row(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset(UNION_PARTITIONING_SETTING)
+    first, second = (reviews(plain, list(range(12)), value) for value in (10, 20))
+    later = F.row_number().over(Window.partitionBy("user_id").orderBy("review_th")) + 5
+    rows = first.repartition(4, "user_id").union(second.withColumn("review_th", later))
+    release = Release(plain, str(tmp_path))
+    release.write("revlogs", rows)
+    assert_same_rows(release.partition_sizes(), [("revlogs", user, 10, 1) for user in range(12)])
+
+
 def test_widths_follow_the_size_of_any_source(spark, odd_dir, set_option):
     set_option(TASK_BYTES_SETTING, 500)
     path = f"{odd_dir}/raw_reviews.parquet"
