@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training: filtering, deduplication and tokenising.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless it says
-otherwise, it returns one row for each input row, with the input's columns and its own results.
+Unless it says otherwise, an operator takes a DataFrame with an integer ``doc_id`` and a string
+``text``, and returns one row for each input row, with the input's columns and its own results.
 A result replaces an input column of the same name, and no other extra column has any effect.
 An empty table gives an empty result. Rows with the same id and text are one *document*, and all
 get that document's result; a null id is an id like any other.

@@ -44,12 +44,13 @@ def apply_quality_rules(
     document is depleted. Lines are compared in lower case, with white space collapsed and every
     run of digits alike. Lines without a word are never removed.
 
-    A null text counts as empty, and fails. Null hosts form one host. Repeated rows count as one
-    document on each host that has them. Texts of any length are taken whole. They are not
-    shuffled if the caller leaves out the stripped ``text``.
+    A null text counts as empty, and fails. Null hosts form one host, as does a whole table without
+    the ``host`` column. Repeated rows count as one document on each host that has them. Texts of any
+    length are taken whole. They are not shuffled if the caller leaves out the stripped ``text``.
     """
-    key = document_key(F.col(host))
-    removals = run_steps(docs, lambda: _boilerplate(docs, key, F.col(host), limits))
+    host_name = F.col(host) if host in docs.columns else F.lit("")
+    key = document_key(host_name)
+    removals = run_steps(docs, lambda: _boilerplate(docs, key, host_name, limits))
     signals = with_fields(docs, text_signals(whole_text()))
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (

@@ -1,5 +1,7 @@
 """The stages together, and what all operators promise about extra columns."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,12 +55,15 @@ OPERATORS = {
 
 
 @pytest.mark.parametrize("result", OPERATORS)
-def test_results_replace_extra_columns_of_their_name(spark, odd_corpus, result):
-    docs = with_clashing_columns(read_corpus_table(spark, odd_corpus, "documents"))
-    output = OPERATORS[result](docs, lambda name: read_corpus_table(spark, odd_corpus, name))
+def test_extra_columns_change_no_result(spark, odd_corpus, result):
+    table = partial(read_corpus_table, spark, odd_corpus)
+    docs = table("documents")
+    output = OPERATORS[result](with_clashing_columns(docs), table)
     assert len(set(output.columns)) == len(output.columns)
-    values = [row[result] for row in output.collect()]
-    assert len(values) == docs.count() and "extra" not in values and None not in values
+    values = [(row.doc_id, row[result]) for row in output.collect()]
+    assert len(values) == docs.count() and all(v not in ("extra", None) for _, v in values)
+    plain = OPERATORS[result](docs, table).select("doc_id", result).collect()
+    assert sorted(map(repr, values)) == sorted(repr(tuple(row)) for row in plain)
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):

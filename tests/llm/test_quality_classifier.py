@@ -1,7 +1,9 @@
 """Random indexing, the network, and their accuracy on documents that they never saw a label of."""
 
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,38 @@ def test_repeated_rows_do_not_crowd_others_out_of_the_sample(spark):
     assert [scored[n].predicted for n in range(400)] == [0, 1] * 200
 
 
+def test_scores_equal_those_worked_out_token_by_token(spark):
+    texts = [prose(n, 30) if n % 2 else f"{prose(n, 4).upper()} 12!!\n" * 6 for n in range(60)]
+    labels = [(n, (n + (n % 7 == 0)) % 2) for n in range(60)]
+    docs = frame(spark, texts)
+    model = train_quality_model(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+
+    row_of, indexes = TokenRows(), model.word_vectors[:, DIMENSIONS:]
+    tokens = [re.findall(r"\w+|[^\w ]+", text) for text in texts]
+    tokens = [[int(row_of(pa.array([token]))[0][0]) for token in own] for own in tokens]
+    contexts = defaultdict(lambda: np.zeros(DIMENSIONS))
+    for left, right in (pair for own in tokens for pair in pairwise(own)):
+        contexts[right] += indexes[left]
+        contexts[left] += indexes[right][np.arange(DIMENSIONS) ^ 1]
+    vectors = {t: np.append(sums / np.linalg.norm(sums), indexes[t]) for t, sums in contexts.items()}
+
+    def score(own):
+        echoes = [t for (_, t), n in Counter(pairwise(own)).items() for _ in range(n - 1)]
+        mean, echo = (
+            sum((vectors[t] for t in some), np.zeros(2 * DIMENSIONS)) / len(own)
+            for some in (own, echoes)
+        )
+        features = np.hstack([mean, echo, abs(echo), len(echoes) / len(own), np.log1p(len(own))])
+        network = model.network
+        inputs = np.clip((features - network.centre) / network.spread, -6, 6)
+        first, first_bias, second, [second_bias] = network.weights
+        logit = np.maximum(inputs @ first + first_bias, 0) @ second + second_bias
+        return 1 / (1 + np.exp(-logit / network.temperature))
+
+    found = by_id(score_quality(docs, model))
+    assert [found[n].score for n in range(60)] == pytest.approx(list(map(score, tokens)), abs=1e-3)
+
+
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
     docs = frame(spark, ["the cat sat", "the dog sat", "sat bird the", None])
     vectors = learn_word_vectors(docs)

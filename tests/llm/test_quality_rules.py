@@ -1,12 +1,53 @@
 """Signals within a text, and boilerplate across a host."""
 
+import re
+from collections import Counter
+
 from studylog.llm.quality_rules import (
     QUALITY_VERDICTS_SQL,
     QualityLimits,
     apply_quality_rules,
     quality_rules_query,
 )
-from tests.llm.support import assert_matches_sql, by_id, physical_plan, prose
+from tests.llm.support import (
+    assert_matches_sql,
+    assert_rows,
+    by_id,
+    frame,
+    physical_plan,
+    prose,
+    stored_rows,
+)
+
+SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def split_words(text):
+    return re.findall(r"[^ \t-\r]+", text)
+
+
+def brute_force(rows):
+    def normalised(line):
+        return re.sub("[0-9]+", "0", " ".join(split_words(line)).lower())
+
+    lines = {row: list(filter(split_words, (row[1] or "").split("\n"))) for row in rows}
+    host_sizes = Counter(host for *_, host in lines)
+    n_docs = Counter((row[2], key) for row in lines for key in set(map(normalised, lines[row])))
+    for row in rows:
+        doc_id, text, host = row
+        words = split_words(text or "")
+        runs = list(zip(words, words[1:], words[2:]))
+        counts = Counter(runs)
+        repeats = {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
+        failed = len(words) < 50 or 2 * len(repeats) > len(words)
+        limit = max(10, 0.001 * host_sizes[host])
+        left = " ".join(line for line in lines[row] if n_docs[host, normalised(line)] <= limit)
+        yield (
+            *(doc_id, len(words), len("".join(words))),
+            sum(character in "#*$%&|<>" for character in text or ""),
+            len(lines[row]) - len(set(lines[row])),
+            *(len(repeats), failed, not failed and 2 * len(split_words(left)) >= len(words)),
+        )
 
 
 def judged(spark, rows, **limits):
@@ -14,9 +55,11 @@ def judged(spark, rows, **limits):
     return by_id(apply_quality_rules(docs, QualityLimits(**limits)))
 
 
-def test_the_query_matches_its_sql(spark, corpus_dir):
+def test_the_query_matches_its_sql_and_brute_force(spark, corpus_dir):
     result = quality_rules_query(spark, corpus_dir)
     assert_matches_sql(result, QUALITY_VERDICTS_SQL, corpus_dir)
+    rows = stored_rows(corpus_dir, columns=("doc_id", "text", "source"))
+    assert_rows(result.select("doc_id", *SIGNALS, "base_failed", "kept"), brute_force(rows))
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)
 
 
@@ -65,3 +108,8 @@ def test_a_line_must_be_in_a_share_of_a_large_host(spark):
     rows = [(n, f"{prose(n, 5)}\n{'rare' if n < 4 else 'common'}", None) for n in range(40)]
     result = judged(spark, rows, max_line_documents=2, max_line_share=0.1)
     assert [n for n, row in sorted(result.items()) if row.removed_lines] == list(range(4, 40))
+
+
+def test_a_table_without_hosts_is_one_host(spark):
+    result = by_id(apply_quality_rules(frame(spark, [f"{prose(n, 5)}\nmenu" for n in range(11)])))
+    assert all(row.text == prose(n, 5) for n, row in result.items())
