@@ -13,17 +13,19 @@ from studylog.llm.arrays import differs_from_previous, offsets_of, ranges
 _FIRST_DEPTH = 5
 
 
-def repeated_windows(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """Whether the window of so many bytes at each position occurs twice or more.
-
-    A position counts as often as its weight says. One of weight 0 is no window.
-    """
-    order = sort_suffixes(data, length)
-    common = bounded_common_prefixes(data[order - 1], length)
-    interval = np.cumsum(common < length)
-    repeated = np.empty(len(data), bool)
-    repeated[order] = (np.bincount(interval, weights[order]) > 1)[interval]
-    return repeated & (weights > 0)
+class SuffixIndex:
+    """A shard's sorted suffixes, and how many bytes, up to a limit, each shares with the last."""
+
+    def __init__(self, data: np.ndarray, limit: int) -> None:
+        order = sort_suffixes(data, limit)
+        self._common = bounded_common_prefixes(data[order - 1], limit)
+        self._rank = np.empty_like(order)
+        self._rank[order] = np.arange(len(order))
+
+    def repeated(self, starts: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+        """Which of some windows occur twice or more among them, each counting by its weight."""
+        interval = np.cumsum(self._common < length)[self._rank[starts]]
+        return (np.bincount(interval, weights) > 1)[interval]
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:

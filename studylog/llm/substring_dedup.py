@@ -2,9 +2,13 @@
 
 No task could index a whole corpus, so it is sharded by content (`anchors`). Segments are first
 counted as hashes: one whose anchor is unique holds no repeat, and equal ones are indexed once, with
-a weight. The rest go, anchor by anchor, into shards of bounded size, each with its own suffix array
-and transform (`burrows_wheeler`). An anchor with too many segments for a shard is split by longer
-anchors, the last of which is the whole window.
+a weight. The rest go into shards of bounded size, each with its own suffix array and transform
+(`burrows_wheeler`). An anchor with too many segments for a shard is split by longer anchors, the
+last of which is the whole window.
+
+Anchors that first occur close together share a *home*, and so a shard. Neighbouring segments of a
+text then meet again, and the bytes in which they overlap are indexed only once. A shard's common
+prefixes serve two lengths at once: that of the passages to remove, and a shorter one to report.
 """
 
 from collections.abc import Iterator
@@ -18,20 +22,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studylog.llm.anchors import cut_segments
-from studylog.llm.arrays import bounded_slices, byte_rows, differs_from_previous, ranges
-from studylog.llm.burrows_wheeler import repeated_windows
+from studylog.llm.arrays import bounded_slices, byte_rows, differs_from_previous, offsets_of, ranges
+from studylog.llm.burrows_wheeler import SuffixIndex
 from studylog.llm.columns import let
-from studylog.llm.corpus import attach, document_key, read_documents, run_steps, whole_text
+from studylog.llm.corpus import attach, document_key, read_documents, run_steps, sift, whole_text
 from studylog.llm.tasks import chunk_slices
 from studylog.operators.lookups import join_summary
 from studylog.scratch import PassStore, stage, stage_result
 from studylog.session import shuffle_width
 
-_SHARD_BYTES = 192 << 10
+_SHARD_BYTES = 512 << 10
+_LAST_LEVEL = 2
+
+# A home spans 2**bits bytes of one text. For anchors with more than a few segments it is narrower,
+# so that no home holds much more than a shard.
+_FEW_SEGMENTS, _WIDE_HOME_BITS, _NARROW_HOME_BITS = 32, 12, 9
+
+# In hexadecimal UTF-8: the rest of a character without its first byte, and an unfinished one.
+_BROKEN_START = "^(?:[89AB].)*"
+_BROKEN_END = "(?:[CD].|E.(?:[89AB].)?|F.(?:[89AB].){0,2})$"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, min_length: int = 400, segments_per_anchor: int = 512
+    docs: DataFrame,
+    *,
+    min_length: int = 400,
+    report_length: int | None = None,
+    segments_per_anchor: int = 512,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
@@ -40,184 +57,276 @@ def remove_repeated_passages(
     ``end``), ``n_removed`` and ``kept_bytes``. ``text`` becomes those bytes without the characters
     that a cut went through. ``segments_per_anchor`` bounds a shard, and never changes the result.
 
+    ``repeated_spans`` and ``n_repeated`` are the same for strings of ``report_length`` bytes, by
+    default half as many. They include what is removed, and also show the shorter passages that
+    stay. ``longest_repeat_words`` is the greatest number of words in one of those spans.
+
     A null text counts as empty. Every row is an occurrence of its own, so repeated rows lose their
     text like any other copies. Texts of any length are taken whole.
     """
-    if min_length < 2:
-        raise ValueError("A passage has at least two bytes.")
+    report_length = report_length or max(2, min_length // 2)
+    if not 2 <= report_length <= min_length:
+        raise ValueError("A passage has at least two bytes, and report_length is the shorter one.")
     data = whole_text().cast("binary")
-    texts = docs.select(document_key().alias("piece"), data.alias("data"), F.lit(1).alias("weight"))
-    anchor_lengths = sorted({-(-min_length // 3), min_length - min_length // 12, min_length})
+    texts = docs.select(document_key().alias("piece"), data.alias("data")).withColumns(
+        {"weight": F.lit(1), "shortest": F.lit(report_length), "longest": F.lit(min_length)}
+    )
+    lengths = {"repeated": report_length, "removed": min_length}
+
+    def spans_of(length: int) -> Column:
+        span = F.when(F.col("length") == length, F.struct("start", "end"))
+        return F.sort_array(F.collect_list(span))
 
     def compute() -> DataFrame:
-        found = _repeated_spans(texts, min_length, anchor_lengths, segments_per_anchor)
+        found = _repeated_spans(texts, 0, segments_per_anchor)
         return found.groupBy(F.col("piece").alias("doc")).agg(
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")
+            *(spans_of(length).alias(f"{kind}_spans") for kind, length in lengths.items())
         )
 
-    spans = F.coalesce("removed_spans", F.array())
-    parts = _between(data, spans)
-    readable = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
-    n_removed = F.aggregate(
-        spans, F.lit(0), lambda total, span: total + span["end"] - span["start"]
-    )
-    return attach(docs, run_steps(docs, compute)).withColumns(
-        {
-            "text": F.when(F.size(spans) == 0, whole_text()).otherwise(F.concat_ws("", readable)),
-            "n_bytes": F.length(data).cast("long"),
-            "removed_spans": spans,
-            "n_removed": n_removed.cast("long"),
-            "kept_bytes": F.concat_ws("", parts).cast("binary"),
-        }
+    results = {"n_bytes": F.length(data).cast("long")}
+    for kind in lengths:
+        results[f"{kind}_spans"] = spans = F.coalesce(f"{kind}_spans", F.array())
+        results[f"n_{kind}"] = F.aggregate(
+            spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+        )
+    results["longest_repeat_words"] = let(data, partial(_most_words, results["repeated_spans"]))
+    parts = _between(data, results["removed_spans"])
+    results["kept_bytes"] = F.concat_ws("", parts.cast("array<string>")).cast("binary")
+    results["text"] = F.when(F.size(results["removed_spans"]) == 0, whole_text()).otherwise(
+        F.concat_ws("", F.transform(parts, _whole_characters))
     )
+    return attach(docs, run_steps(docs, compute), sparse=True).withColumns(results)
 
 
-def _repeated_spans(
-    pieces: DataFrame, window: int, anchor_lengths: list[int], limit: int
-) -> DataFrame:
-    """The maximal spans ``(piece, start, end)`` that the pieces' repeated windows cover.
+def _anchor_length(window: int, level: int) -> int:
+    return (-(-window // 3), window - window // 12, window)[level]
+
+
+def _repeated_spans(pieces: DataFrame, level: int, limit: int) -> DataFrame:
+    """The maximal spans ``(piece, length, start, end)`` covered by repeated windows of a length.
 
-    A piece has bytes, ``data``, and a ``weight``: 2 if it stands for several copies, else 1.
+    A piece has bytes, ``data``; a ``weight``, which is 2 if it stands for several copies and else
+    1; and the ``shortest`` and ``longest`` window to look for in it.
     """
-    anchor_length, *longer = anchor_lengths
     passes = PassStore()
-    suspects = passes.stage(_with_company(passes.stage(_segments(pieces, window, anchor_length))))
+    suspects = passes.stage(_with_company(passes.stage(_segments(pieces, level))))
 
     def spans_in_segments() -> DataFrame:
-        distinct = stage(_distinct_segments(suspects, pieces))
+        distinct = stage(_distinct_segments(suspects, pieces, sparse=level == 0))
         crowded = distinct.groupBy("anchor").count().where(F.col("count") > limit)
-        if not longer or (crowded := stage(crowded)).isEmpty():
-            return _search_shards(distinct, window)
+        if level == _LAST_LEVEL or (crowded := stage(crowded)).isEmpty():
+            return _search_shards(distinct)
         few, many = (distinct.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
-        return _search_shards(few, window).unionByName(_repeated_spans(many, window, longer, limit))
+        return _search_shards(few).unionByName(_repeated_spans(_by_length(many), level + 1, limit))
 
-    found = stage_result(pieces.sparkSession, spans_in_segments).toDF("segment", "start", "end")
+    found = stage_result(pieces.sparkSession, spans_in_segments)
+    placed = suspects.join(found.withColumnRenamed("piece", "segment"), "segment")
     edges = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    return _merged(suspects.join(found, "segment").select("piece", *edges))
+    return _merged(placed.select("piece", "length", *edges))
+
+
+def _by_length(segments: DataFrame) -> DataFrame:
+    """A piece for each of a segment's lengths, since longer anchors suit only one of them."""
+    length = F.explode(F.array_distinct(F.array("shortest", "longest")))
+    return segments.withColumn("length", length).select(
+        "piece",
+        "weight",
+        F.substr("data", F.lit(1), F.col("n_windows") + F.col("length") - 1).alias("data"),
+        *(F.col("length").alias(name) for name in ("shortest", "longest")),
+    )
 
 
-def _segments(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """Where each segment is, with its anchor and a hash of its bytes, ``segment``."""
+def _segments(pieces: DataFrame, level: int) -> DataFrame:
+    """Where each segment is, with its anchor and a hash of its bytes, ``segment``.
+
+    The shortest windows decide the anchors. Equal windows of any length begin with equal short
+    ones, so a segment need only reach far enough to hold the longest windows that start in it.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["data"])):
-            data, offsets = byte_rows(chunk["data"])
-            for found in cut_segments(data, offsets, window, anchor_length):
-                places = map(slice, found.starts.tolist(), found.ends.tolist())
-                digests = map(xxhash.xxh3_128_digest, map(data.data.__getitem__, places))
-                columns = {
-                    "piece": chunk["piece"].take(found.owners),
-                    "weight": chunk["weight"].take(found.owners),
-                    "offset": np.int32(found.starts - offsets[found.owners]),
-                    "size": np.int32(found.ends - found.starts),
-                    "anchor": found.anchors,
-                    "segment": pa.array(list(digests), pa.binary()),
-                    "may_repeat_itself": found.may_repeat_itself,
-                }
-                yield pa.record_batch(columns)
+            for window in chunk["shortest"].unique().to_pylist():
+                yield from _cut(chunk.filter(pc.equal(chunk["shortest"], window)), window, level)
 
+    pieces = pieces.select("piece", "weight", "shortest", "longest", "data")
     schema = (
-        f"piece {pieces.schema['piece'].dataType.simpleString()}, weight int, offset int, size int,"
+        f"{pieces.drop('data').schema.toNullable().toDDL()}, offset int, size int, n_windows int,"
         " anchor long, segment binary, may_repeat_itself boolean"
     )
-    return pieces.select("piece", "weight", "data").mapInArrow(cut, schema)
+    return pieces.mapInArrow(cut, schema)
+
+
+def _cut(pieces: pa.RecordBatch, window: int, level: int) -> Iterator[pa.RecordBatch]:
+    (data, offsets), longest = byte_rows(pieces["data"]), pieces["longest"].to_numpy()
+    for found in cut_segments(data, offsets, window, _anchor_length(window, level)):
+        n_windows = found.ends - found.starts - window + 1
+        ends = np.minimum(found.ends + longest[found.owners] - window, offsets[found.owners + 1])
+        own = map(data.data.__getitem__, map(slice, found.starts.tolist(), ends.tolist()))
+        digests = map(xxhash.xxh3_128_digest, own, n_windows.tolist())
+        inherited = pieces.drop_columns("data").take(found.owners)
+        columns = {
+            "offset": np.int32(found.starts - offsets[found.owners]),
+            "size": np.int32(ends - found.starts),
+            "n_windows": np.int32(n_windows),
+            "anchor": found.anchors,
+            "segment": pa.array(list(digests), pa.binary()),
+            "may_repeat_itself": found.may_repeat_itself,
+        }
+        yield pa.record_batch(dict(zip(inherited.schema.names, inherited.columns)) | columns)
 
 
 def _with_company(segments: DataFrame) -> DataFrame:
-    """The segments whose anchor occurs more than once."""
+    """The segments whose anchor occurs more than once, each with that anchor's ``home``."""
     recurs = (F.sum("weight") > 1) | F.bool_or("may_repeat_itself")
-    anchors = segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
-    return join_summary(segments.drop("may_repeat_itself"), anchors, "anchor", "left_semi")
+    block = F.shiftright("offset", _NARROW_HOME_BITS)
+    first_block = F.min(F.shiftleft(F.xxhash64("piece"), 31 - _NARROW_HOME_BITS) + block)
+    wide = F.shiftright(first_block, _WIDE_HOME_BITS - _NARROW_HOME_BITS)
+    home = F.when(F.sum("weight") <= _FEW_SEGMENTS, wide).otherwise(first_block)
+    anchors = segments.groupBy("anchor").agg(F.when(recurs, home).alias("home")).dropna()
+    return join_summary(segments.drop("may_repeat_itself"), anchors, "anchor")
+
 
+def _distinct_segments(suspects: DataFrame, pieces: DataFrame, sparse: bool) -> DataFrame:
+    """Each segment once, as a piece with its anchor, cut from the first ``source`` that has it.
 
-def _distinct_segments(suspects: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each segment once, as a piece with its anchor, cut from the first piece that has it."""
-    distinct = suspects.groupBy("anchor", "segment").agg(
+    If the suspects are ``sparse``, the pieces without any are kept out of the shuffle.
+    """
+    shared = ["anchor", "home", "n_windows", "shortest", "longest"]
+    distinct = suspects.groupBy("segment", "size", *shared).agg(
         F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight"),
-        F.min(F.struct("piece", "offset", "size")).alias("source"),
+        F.min(F.struct("piece", "offset")).alias("source"),
     )
     requests = distinct.groupBy("source.piece").agg(
-        F.collect_list(
-            F.struct("source.offset", "source.size", "anchor", "segment", "weight")
-        ).alias("all")
+        F.collect_list(F.struct("source.offset", "size", "segment", "weight", *shared)).alias("all")
     )
-    sources = pieces.select("piece", "data").join(requests, "piece").dropDuplicates(["piece"])
+    sources = pieces.select("piece", "data")
+    if sparse:
+        requests = stage(requests)
+        sources, _ = sift(sources, requests, "piece")
+    sources = sources.join(requests, "piece").dropDuplicates(["piece"])
 
     def cut_out(request: Column) -> Column:
         return request.withField("data", F.substr("data", request["offset"] + 1, request["size"]))
 
-    return sources.select(F.inline(F.transform(F.sort_array("all"), cut_out))).select(
-        F.col("segment").alias("piece"), "anchor", "weight", "data"
+    cut = F.inline(F.transform(F.sort_array("all"), cut_out))
+    return sources.select(F.col("piece").cast("string").cast("binary").alias("source"), cut).select(
+        F.col("segment").alias("piece"), "source", "offset", "weight", *shared, "data"
     )
 
 
-def _search_shards(segments: DataFrame, window: int) -> DataFrame:
-    by_anchor = (
-        segments.repartition(shuffle_width(segments), "anchor").sortWithinPartitions("anchor")
+def _search_shards(segments: DataFrame) -> DataFrame:
+    by_home = segments.repartition(shuffle_width(segments), "home")
+    return by_home.sortWithinPartitions("home", "source", "offset").mapInArrow(
+        _spans_in_shards, "piece binary, length int, start int, end int"
     )
-    search = partial(_spans_in_shards, window=window)
-    return by_anchor.mapInArrow(search, "piece binary, start int, end int")
 
 
-def _spans_in_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _spans_in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
-        data, offsets = byte_rows(shard["data"])
-        n_windows, weights = np.diff(offsets) - window + 1, np.zeros(len(data), np.uint8)
-        weights[ranges(offsets[:-1], n_windows)] = np.repeat(shard["weight"].to_numpy(), n_windows)
-        repeated = repeated_windows(data, weights, window)
-        firsts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        owners = np.searchsorted(offsets, firsts, "right") - 1
-        starts, ends = np.int32([firsts, stops - 1 + window] - offsets[owners])
-        yield pa.record_batch({"piece": shard["piece"].take(owners), "start": starts, "end": ends})
+        data, places, sizes = _overlay(shard)
+        lengths = np.array([shard["shortest"].to_numpy(), shard["longest"].to_numpy()])
+        index = SuffixIndex(data, int(lengths.max()))
+        for length in np.unique(lengths).tolist():
+            wanted = shard["n_windows"].to_numpy() * (lengths == length).any(axis=0)
+            n_windows = np.clip(sizes - length + 1, 0, wanted)
+            weights = np.repeat(shard["weight"].to_numpy(), n_windows)
+            repeated = index.repeated(ranges(places, n_windows), weights, length)
+            # A blank after each segment's windows keeps every run within its segment.
+            bounds = offsets_of(n_windows + 1)
+            marks = np.zeros(bounds[-1], bool)
+            marks[ranges(bounds[:-1], n_windows)] = repeated
+            firsts, stops = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
+            owners = np.searchsorted(bounds, firsts, "right") - 1
+            starts, ends = np.int32([firsts, stops - 1 + length] - bounds[owners])
+            found = [shard["piece"].take(owners), np.full_like(starts, length), starts, ends]
+            yield pa.record_batch(found, ["piece", "length", "start", "end"])
+
+
+def _overlay(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments' bytes, overlapping as in their source, and each one's place and size there."""
+    data, offsets = byte_rows(shard["data"])
+    sizes, source = np.diff(offsets), shard["source"]
+    goes_on = pc.equal(source[1:], source[:-1]).to_numpy(zero_copy_only=False)
+    steps = np.diff(shard["offset"].to_numpy())
+    overlaps = goes_on & (steps >= 0) & (steps + sizes[1:] >= sizes[:-1])
+    places = offsets_of(np.where(overlaps, np.minimum(steps, sizes[:-1]), sizes[:-1]))
+    overlaid = np.zeros(places[-1] + sizes[-1], np.uint8)
+    overlaid[ranges(places, sizes)] = data
+    return overlaid, places, sizes
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup segments that are sorted by anchor into shards of whole anchors."""
+    """Regroup segments that are sorted by home into shards of whole homes."""
     held = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*held, batch])
-        firsts = np.flatnonzero(differs_from_previous(rows["anchor"].to_numpy()))
+        firsts = np.flatnonzero(differs_from_previous(rows["home"].to_numpy()))
         sizes = np.add.reduceat(pc.binary_length(rows["data"]).to_numpy(), firsts)
         bounds = np.append(firsts, len(rows))
         shards = [
             rows[bounds[s.start] : bounds[s.stop]] for s in bounded_slices(sizes, _SHARD_BYTES)
         ]
-        # The last anchor may go on in the next batch.
+        # The last home may go on in the next batch.
         yield from shards[:-1]
         held = shards[-1:]
     yield from held
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each piece's spans, with those that overlap or touch made one."""
-    in_order = Window.partitionBy("piece").orderBy("start", "end")
+    """Each piece's spans of each length, with those that overlap or touch made one."""
+    in_order = Window.partitionBy("piece", "length").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True))
     numbered = spans.distinct().withColumn("opens", opens)
     numbered = numbered.withColumn("number", F.count_if("opens").over(in_order))
-    maximal = numbered.groupBy("piece", "number")
+    maximal = numbered.groupBy("piece", "length", "number")
     return maximal.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("number")
 
 
 def _between(data: Column, spans: Column) -> Column:
-    """The bytes before, between and after the spans, as strings so that they can be joined."""
+    """The bytes before, between and after the spans."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
 
     def parts(whole: Column) -> Column:
         ends = F.concat(spans["start"], F.array(F.length(whole)))
-        return F.zip_with(
-            starts, ends, lambda start, end: F.substr(whole, start + 1, end - start).cast("string")
-        )
+        return F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start))
 
     return let(data, parts)
 
 
+def _most_words(spans: Column, data: Column) -> Column:
+    """The greatest number of runs without white space in any of the spans, or 0."""
+
+    def n_words(span: Column) -> Column:
+        passage = F.substr(data, span["start"] + 1, span["end"] - span["start"])
+        return F.regexp_count(passage.cast("string"), F.lit(r"\S+"))
+
+    return F.zeroifnull(F.array_max(F.transform(spans, n_words))).cast("long")
+
+
+def _whole_characters(part: Column) -> Column:
+    """Some bytes as a string, without what is left of a character at either end."""
+    size = F.length(part)
+    head, tail = F.substring(part, 1, 3), F.substr(part, F.greatest(size - 2, F.lit(1)))
+    n_before, n_after = (
+        F.shiftright(F.length(F.regexp_extract(F.hex(end), broken, 0)), 1)
+        for end, broken in ((head, _BROKEN_START), (tail, _BROKEN_END))
+    )
+    return F.substr(part, n_before + 1, size - n_before - n_after).cast("string")
+
+
 def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and give a digest of what each document keeps."""
+    """Remove all repeats of 400 bytes or more, and give a digest of what each document keeps.
+
+    ``n_repeated`` counts the bytes in repeats of 200 bytes or more, whether removed or not, and
+    ``has_repeated_passage`` says whether those cover a stretch of more than 50 words.
+    """
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated",
+        (F.col("longest_repeat_words") > 50).alias("has_repeated_passage"),
     )

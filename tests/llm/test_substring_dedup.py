@@ -19,28 +19,41 @@ from tests.llm.support import assert_rows, by_id, frame, prose, stored_rows
 few_bytes = st.lists(st.sampled_from(b"\x00a\xff"), max_size=60).map(bytes)
 
 
-def brute_force(texts, length):
-    """For each text, its bytes, those that stay, and the number of removed spans."""
+def covered_bytes(texts, length):
+    """For each text, its bytes and which of them a repeated window covers."""
     encoded = [(text or "").encode() for text in texts]
     windows = [
         [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded
     ]
     counts = Counter(window for own in windows for window in own)
     for data, own in zip(encoded, windows, strict=True):
-        removed = np.zeros(len(data), bool)
+        covered = np.zeros(len(data), bool)
         for at, window in enumerate(own):
             if counts[window] > 1:
-                removed[at : at + length] = True
+                covered[at : at + length] = True
+        yield data, covered
+
+
+def brute_force(texts, length):
+    """For each text, its bytes, those that stay, and the number of removed spans."""
+    for data, removed in covered_bytes(texts, length):
         n_spans = int((np.diff(removed.astype(int), prepend=0) == 1).sum())
         yield data, np.frombuffer(data, np.uint8)[~removed].tobytes(), n_spans
 
 
+def shorter_repeats(texts):
+    for data, covered in covered_bytes(texts, 200):
+        spans = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        yield int(covered.sum()), any(len(data[start:end].split()) > 50 for start, end in spans)
+
+
 def test_the_query_matches_brute_force(spark, corpus_dir):
     rows = stored_rows(corpus_dir)
-    results = brute_force([text for _, text in rows], 400)
+    texts = [text for _, text in rows]
+    results = zip(rows, brute_force(texts, 400), shorter_repeats(texts), strict=True)
     expected = [
-        (doc_id, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
-        for (doc_id, _), (data, kept, n_spans) in zip(rows, results, strict=True)
+        (doc_id, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(), *more)
+        for (doc_id, _), (data, kept, n_spans), more in results
     ]
     assert_rows(substring_dedup_query(spark, corpus_dir), expected)
 
@@ -84,6 +97,8 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark):
     )
     found = [(row.kept_bytes, len(row.removed_spans)) for _, row in sorted(result.items())]
     assert found == [(kept, n_spans) for _, kept, n_spans in brute_force(texts, 16)]
+    found = [(row.n_repeated, len(row.repeated_spans)) for _, row in sorted(result.items())]
+    assert found == [(len(data) - len(kept), n) for data, kept, n in brute_force(texts, 8)]
 
 
 def test_edges_worked_by_hand(spark):
@@ -98,3 +113,11 @@ def test_edges_worked_by_hand(spark):
         f"{long}12", "34", *texts[2:4], "", *texts[5:8], "<>", "[]"
     ]
     assert (result[8].removed_spans, result[8].kept_bytes) == ([(1, 402)], b"<\xa9>")
+    assert (result[2].n_removed, result[2].repeated_spans) == (0, [(1, 400)])
+
+
+def test_only_the_characters_that_a_cut_breaks_are_lost(spark):
+    passage = prose("shared", 9)
+    texts = [f"\ufffdé😀{passage}中\ufffd", f"\ufffd𐘀{passage}丮é\ufffd"]
+    result = by_id(remove_repeated_passages(frame(spark, texts), min_length=20, report_length=20))
+    assert [result[n].text for n in (0, 1)] == ["\ufffdé\ufffd"] * 2
