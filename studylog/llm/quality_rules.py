@@ -45,8 +45,9 @@ def apply_quality_rules(
     run of digits alike. Lines without a word are never removed.
 
     A null text counts as empty, and fails. Null hosts form one host, as does a whole table without
-    the ``host`` column. Repeated rows count as one document on each host that has them. Texts of any
-    length are taken whole. They are not shuffled if the caller leaves out the stripped ``text``.
+    the ``host`` column. Repeated rows count as one document on each host that has them. Texts of
+    any length are taken whole. They are not shuffled if the caller leaves out the stripped
+    ``text``.
     """
     host_name = F.col(host) if host in docs.columns else F.lit("")
     key = document_key(host_name)

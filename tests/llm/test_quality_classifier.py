@@ -73,7 +73,7 @@ def test_scores_equal_those_worked_out_token_by_token(spark):
     for left, right in (pair for own in tokens for pair in pairwise(own)):
         contexts[right] += indexes[left]
         contexts[left] += indexes[right][np.arange(DIMENSIONS) ^ 1]
-    vectors = {t: np.append(sums / np.linalg.norm(sums), indexes[t]) for t, sums in contexts.items()}
+    vectors = {t: np.append(own / np.linalg.norm(own), indexes[t]) for t, own in contexts.items()}
 
     def score(own):
         echoes = [t for (_, t), n in Counter(pairwise(own)).items() for _ in range(n - 1)]
