@@ -83,9 +83,8 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _extend(spark: SparkSession, args: Arguments) -> DataFrame:
     """Update a release from a landing area, under the lasting codes of a stored dictionary."""
-    files = read_export_folder(spark, args.landing, recursive=True)
-    dictionary = stable_codes.IdDictionary(spark, args.dictionary)
-    return stable_codes.extend_release(files, dictionary, Release(spark, args.release))
+    ids, release = stable_codes.IdDictionary(spark, args.dictionary), Release(spark, args.release)
+    return stable_codes.extend_from_landing_area(args.landing, ids, release)
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame | None:

@@ -1,9 +1,10 @@
 """The expected reviews on each coming day, with all the repeats that passes and failures cause.
 
 A card that keeps passing follows one chain of growing intervals. Each failure starts a new chain
-from an interval of one day, and that chain is the same for all of a user's cards of one ease. So the
-tree of outcomes collapses into a renewal equation, which is solved exactly, day by day. It is linear
-in the cards: any part of them can be forecast apart, and a user of any size is spread over tasks.
+from an interval of one day, and that chain is the same for all of a user's cards of one ease. So
+the tree of outcomes collapses into a renewal equation, which is solved exactly, day by day. It is
+linear in the cards: any part of them can be forecast apart, and a user of any size is spread over
+tasks.
 """
 
 from collections.abc import Iterator

@@ -8,7 +8,8 @@ card  that it was seen, and its code if it survives
 ====  ==========================================================================================
 
 That is enough unless an entry is *late*, with a place before one already seen, or *resets* a card
-that has survived so far. Either changes earlier rows, and is reported as breaking the user's history.
+that has survived so far. Either changes earlier rows, and is reported as breaking the user's
+history.
 """
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,8 @@ def continue_reviews(reviews: DataFrame, users: DataFrame, cards: DataFrame) ->
     """
     windows = plan_by_user(reviews)
     seen = cards.withColumn("was_seen", F.lit(True))
-    rows = join_summary(join_summary(reviews, seen, list(RAW_CARD), "left"), users, "user_id", "left")
+    rows = join_summary(reviews, seen, list(RAW_CARD), "left")
+    rows = join_summary(rows, users, "user_id", "left")
 
     def steps(some: DataFrame, windows: Windows) -> DataFrame:
         return _derive(windows.settle(_find_survivors(some, windows)), windows)

@@ -12,7 +12,7 @@ from studylog.sources.tables import read_export_files
 
 
 def own_codes(pages: DataFrame, exports: DataFrame) -> DataFrame:
-    """The stored `id_dictionary` that each export has on its own, next to its row of ``exports``."""
+    """The stored `id_dictionary` that each export has on its own, with its row of ``exports``."""
     versions = stage(exports.withColumn("version", F.monotonically_increasing_id()))
     # Each export is coded as if its number were a user.
     as_users = versions.select("file_path", F.col("version").alias("user_id"))

@@ -146,14 +146,19 @@ def build_dataset(
 
 
 @scratch_scope()
-def merge_landing_area(area: str, release: Release) -> DataFrame:
-    """`merge_exports` for those files of a landing area that the release has not taken in yet."""
+def merge_landing_area(
+    area: str, release: Release, publish: Callable[[DataFrame, Release], None] | None = None
+) -> DataFrame:
+    """`merge_exports` for those files of a landing area that the release has not taken in yet.
+
+    Each wave's pages go to `publish_newer`, or to the function given in its place.
+    """
     listing = list_exports(release.spark, area, recursive=True).where(is_delivery())
     unseen = listing.join(finished_files(release).read(), _FILE_IDENTITY, "left_anti")
 
     def merge(pages: DataFrame) -> DataFrame:
         rejected = rejected_log(release).append(_unusable(pages))
-        publish_newer(pages, release)
+        (publish or publish_newer)(pages, release)
         return rejected
 
     return _take_in(_waves(unseen), merge, area, release)

@@ -88,7 +88,7 @@ def scan_registered_users_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a release in public form into bucketed, named tables, and join them without a shuffle."""
+    """Load a release in public form into bucketed, named tables, and join them with no shuffle."""
     release, published = scratch_release(spark, order=None), read_published(spark, data_dir)
     run_together(spark, lambda table: write_public_form(published[table], release, table), TABLES)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), _scratch_database(spark))

@@ -20,7 +20,12 @@ from studylog.operators.sequences import valid_reviews
 from studylog.operators.stacking import union_all
 from studylog.operators.windows import Windows
 from studylog.plans.codes import own_codes
-from studylog.plans.publish import decode_deliveries, publish_newer, rejected_log
+from studylog.plans.publish import (
+    decode_deliveries,
+    merge_landing_area,
+    publish_newer,
+    rejected_log,
+)
 from studylog.schemas import USER
 from studylog.scratch import scratch_path, scratch_scope
 from studylog.sources.bucketed import BucketedLog
@@ -70,11 +75,26 @@ def extend_release(files: DataFrame, dictionary: IdDictionary, release: Release)
     Returns:
         The rejected files and their reasons, which are also kept in `rejected_log`.
     """
+    _require_pair(dictionary, release)
+    pages, rejected = decode_deliveries(files)
+    rejected = rejected_log(release).append(rejected)
+    _code_and_publish(dictionary, pages, release)
+    return rejected
+
+
+def extend_from_landing_area(area: str, dictionary: IdDictionary, release: Release) -> DataFrame:
+    """`extend_release` for the files that are new in a landing area, of any size, in waves."""
+    _require_pair(dictionary, release)
+    return merge_landing_area(area, release, partial(_code_and_publish, dictionary))
+
+
+def _require_pair(dictionary: IdDictionary, release: Release) -> None:
     release.require_outside(dictionary.root)
     if release.exists() and not dictionary.exists():
         raise MissingDictionaryError(f"{release.root} was not coded by {dictionary.root}.")
-    pages, rejected = decode_deliveries(files)
-    rejected = rejected_log(release).append(rejected)
+
+
+def _code_and_publish(dictionary: IdDictionary, pages: DataFrame, release: Release) -> None:
     exports = pages.where(is_usable() & F.col("is_head")).select("file_path", "user_id")
     dictionary.extend(own_codes(pages, exports))
     publish_newer(pages, release, partial(_write_table, dictionary.read(exports)))
@@ -92,7 +112,7 @@ def _write_table(
 
 
 def code_usage(dictionary: IdDictionary, release: Release) -> DataFrame:
-    """Every entry with ``n_uses``, how often the stored tables have its code; 0 for a retired id."""
+    """Every entry with ``n_uses``, how often the stored tables have its code; 0 if retired."""
 
     def mentions(rows: DataFrame, columns: Sequence[IdColumn]) -> DataFrame:
         each = (
@@ -108,7 +128,7 @@ def code_usage(dictionary: IdDictionary, release: Release) -> DataFrame:
 
 
 def extend_id_dictionary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the first delivery, merge the later exports under lasting codes, and list those codes."""
+    """Build the first delivery, merge later exports under lasting codes, and list those codes."""
     files, release = read_export_files(spark, data_dir), scratch_release(spark)
     dictionary = IdDictionary(spark, scratch_path(spark, "dictionary"))
     extend_release(files.where(is_first_delivery()), dictionary, release)

@@ -47,8 +47,8 @@ def copy_dataset(
     Where tasks cannot open a root's files, Spark rewrites the rows instead, in their stored order.
 
     A copy never removes a user. Partitions that only the target has stay, and are reported; with
-    ``exact``, they raise `SurplusPartitionsError` before anything is written. The source is taken to
-    lack the users in a table ``without``.
+    ``exact``, they raise `SurplusPartitionsError` before anything is written. The source is taken
+    to lack the users in a table ``without``.
     """
 
     def wanted(rows: DataFrame) -> DataFrame:

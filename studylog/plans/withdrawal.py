@@ -30,8 +30,8 @@ class Holdings(NamedTuple):
 
     def rows_by_user(self, name: str) -> DataFrame:
         """The number of stored rows for each ``table_name`` and user, as a column of this name."""
-        reader = self.release.spark.read.schema("user_id long")
-        raw = {t: reader.parquet(f"{self.data_dir}/{t}.parquet") for t in RAW_TABLE_OF_LIST.values()}
+        read = self.release.spark.read.schema("user_id long").parquet
+        raw = {t: read(f"{self.data_dir}/{t}.parquet") for t in RAW_TABLE_OF_LIST.values()}
         published = {f"pub_{t}": rows for t, rows in self.release.read_tables().items()}
         by_user = stack_tables(raw | published).groupBy("table_name", "user_id")
         return by_user.agg(F.count("*").alias(name))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# With this on, Spark may drop a shuffle because the parts of a union are partitioned alike, although
-# adaptive execution can still change one of them.
+# With this on, Spark may drop a shuffle because the parts of a union are partitioned alike,
+# although adaptive execution can still change one of them.
 UNION_PARTITIONING_SETTING = "spark.sql.unionOutputPartitioning"
 
 RECOMMENDED_SETTINGS = {

@@ -2,7 +2,8 @@
 
 Each writing task has a staging folder of its own, its *share*. So committing Spark's job takes one
 rename for each task, and the shares are listed and emptied side by side: by tasks where Arrow can
-open the root, and otherwise by the application's threads through Hadoop, as Spark's own commit does.
+open the root, and otherwise by the application's threads through Hadoop, as Spark's own commit
+does.
 """
 
 import posixpath

@@ -7,8 +7,10 @@ whole file, so an export may be of any size.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,26 +61,30 @@ def index_exports(listing: DataFrame, root: str, size: int) -> DataFrame:
     def index(batches: Batches) -> Batches:
         store = connect(uri)
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            try:
-                with store.open_input_file(listed["file_path"]) as file:
-                    listed["n_bytes"] = file.size()
-                    pieces = _FieldWalk().cut(file, size)
-            except (FileNotFoundError, PermissionError, _MalformedError):
-                pieces = [{"start": 0}]
+            pieces = _index_file(store, listed["file_path"], size)
             yield pa.RecordBatch.from_pylist([listed | piece for piece in pieces], schema)
 
     return balanced(listing).select("file_path", "modified_at").mapInArrow(index, _INDEX)
 
 
+def _index_file(store: fs.FileSystem, path: str, size: int) -> list[dict]:
+    blank = {"start": 0, "n_bytes": None}
+    if store.get_file_info(path).is_file:
+        with suppress(PermissionError, _MalformedError), store.open_input_file(path) as file:
+            blank["n_bytes"] = file.size()
+            return [blank | piece for piece in _FieldWalk().cut(file, size)]
+    return [blank]
+
+
 def decode_in_pieces(
     listing: DataFrame, root: str, size: int, lists: Sequence[str] = TABLES
 ) -> DataFrame:
-    """The listed files that are named like exports, with the entries and verdicts of `decode_pages`.
+    """Of the listed files named like exports, the entries and verdicts of `decode_pages`.
 
     One piece that does not parse makes its whole file corrupt, and none of its entries is returned.
     So does a piece that no longer has the entries that were counted in it.
     """
-    named = listing.where(user_id_from_path().isNotNull() & F.isnotnull("n_bytes"))
+    named = listing.where(user_id_from_path().isNotNull())
     index, measured = stage_and_measure(index_exports(named, root, size), n_bytes=F.sum("length"))
     width = width_for_bytes(listing.sparkSession, measured.n_bytes or 0)
     pieces = _read_pieces(index.repartition(width), root)

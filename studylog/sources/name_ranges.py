@@ -24,7 +24,7 @@ _MIN_NAMES_PER_RANGE = 32
 
 
 class NameRange(NamedTuple):
-    """The names from the prefix ``low`` up to, but without, the prefix ``high``, if there is one."""
+    """The names from the prefix ``low`` up to, but without, the prefix ``high``, if any."""
 
     low: bytes = b""
     high: bytes | None = None

@@ -100,7 +100,7 @@ class Warehouse:
         return self.attach()
 
     def _store(self, load: Load, table: str, rows: DataFrame) -> None:
-        # Spark writes buckets only through the catalog, so the table gets a name for the time being.
+        # Spark writes buckets only through the catalog, so the table gets a passing name.
         draft = full_name(self.database, f"{table}_{load.name}")
         try:
             (

@@ -135,3 +135,20 @@ def test_every_query_is_listed_and_documented(capsys):
     assert listed == {name: query.__doc__ for name, query in find_queries().items()}
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in listed if f"`{name}`" not in readme] == []
+
+
+def test_scan_load_extend_and_copy_without(spark, run, stored, work, capsys):
+    run("--output ~/scanned scan cards ~/release --users 20 404")
+    assert users_of(spark.read.parquet(str(work / "scanned"))) == {20}
+    run("load ~/release ~/warehouse --database from_cli")
+    assert "from_cli.revlogs" in capsys.readouterr().out
+    assert users_of(spark.table("from_cli.revlogs")) == {1, 20}
+
+    run("extend ~/landing ~/ids ~/stable")
+    assert users_of(stored("stable")) == {1, 3, 20}
+    assert_same_rows(stored("stable").where("user_id != 3"), stored("release"))
+
+    run("copy-without ~/raw ~/release ~/fewer-raw ~/fewer ~/receipts --users-table ~/scanned")
+    raw = spark.read.parquet(str(work / "fewer-raw" / "raw_reviews.parquet"))
+    assert users_of(stored("fewer")) == users_of(raw) == {1}
+    assert not list((work / "fewer").rglob("user_id=20"))

@@ -76,6 +76,7 @@ def test_pieces_give_the_same_entries_and_verdicts(spark, tmp_path, monkeypatch)
     payloads.append(LARGE + b"\x0a\x01\x80" + LARGE)
     for user, payload in enumerate(payloads):
         (tmp_path / f"{user}.revlog").write_bytes(payload)
+    (tmp_path / "9.revlog").mkdir()
     tasks = set()
 
     def noting_decode(pieces, lists):
@@ -87,7 +88,8 @@ def test_pieces_give_the_same_entries_and_verdicts(spark, tmp_path, monkeypatch)
     split = decode_in_pieces(stage(list_exports(spark, str(tmp_path))), str(tmp_path), 200)
     whole = stage(decode_pages(read_export_folder(spark, str(tmp_path))))
     reports = [file_report(pages, reject_duplicates=True).collect() for pages in (split, whole)]
-    assert [row.status for row in sorted(reports[0])] == "ok ok empty ok corrupt corrupt".split()
+    statuses = "ok ok empty ok corrupt corrupt unreadable".split()
+    assert [row.status for row in sorted(reports[0])] == statuses
     assert_same_rows(*reports)
     for name in TABLES:
         assert_same_rows(unnest(split, name), unnest(whole, name))
@@ -101,7 +103,8 @@ def test_a_build_takes_exports_too_large_to_read_whole(spark, odd_dir, set_optio
     assert any(len(file.payload) > limit for file in accepted)
     set_option(PIECE_BYTES_SETTING, min(limit, 300))
     monkeypatch.setattr(files, "MAX_PAYLOAD_BYTES", limit)
-    assert_same_rows(publish.build_dataset_query(spark, odd_dir), brute_force.release_rows(accepted))
+    built = publish.build_dataset_query(spark, odd_dir)
+    assert_same_rows(built, brute_force.release_rows(accepted))
 
 
 def test_one_corrupt_piece_stops_a_strict_build(tmp_path, new_release, set_option):

@@ -56,7 +56,8 @@ def test_a_write_and_an_overwrite_through_hadoop(spark, tmp_path, mounted):
 
 
 def test_a_copy_to_and_from_hadoop(spark, tmp_path, mounted, new_release):
-    source, remote, fetched = new_release(), Release(spark, f"{mounted}/remote"), new_release("back")
+    source, fetched = new_release(), new_release("fetched")
+    remote = Release(spark, f"{mounted}/remote")
     source.write("revlogs", reviews(spark, [1, 2], 10))
     remote.write("revlogs", reviews(spark, [2, 9], 20))
     for _ in range(2):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from studylog.plans import serving_sql
 from studylog.plans.serving import load_warehouse, scan_user, warehouse_view
-from studylog.schemas import REVLOG_COLUMNS
+from studylog.schemas import REVLOG_COLUMNS, VIEW_COLUMNS
 from studylog.sources.named_tables import read_registered, register_release
 from studylog.sources.release import Release
 from studylog.sources.tables import import_release
@@ -110,7 +110,7 @@ def test_warehouse_tables_join_without_a_shuffle(spark, odd_dir, odd_release, wa
 
 
 def test_the_number_of_files_does_not_follow_the_users(spark, warehouse):
-    names = ["user_id", "review_th", *REVLOG_COLUMNS, "note_id", "deck_id", "parent_id", "preset_id"]
+    names = ["user_id", *VIEW_COLUMNS]
     rows = spark.range(5_000).withColumns(dict.fromkeys(names, F.col("id")))
     warehouse.replace(dict.fromkeys(["revlogs", "cards", "decks"], rows))
     assert len(data_files(warehouse.location)) == 3 * MIN_BUCKETS
