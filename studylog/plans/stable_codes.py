@@ -98,7 +98,6 @@ def _code_and_publish(dictionary: IdDictionary, pages: DataFrame, release: Relea
     exports = pages.where(is_usable() & F.col("is_head")).select("file_path", "user_id")
     dictionary.extend(own_codes(pages, exports))
     publish_newer(pages, release, partial(_write_table, dictionary.read(exports)))
-    return rejected
 
 
 def _write_table(

@@ -117,7 +117,7 @@ def test_a_small_batch_reads_one_bucket_of_the_history(feed, set_option, monkeyp
         )
         return rows
 
-    job.deliver([(n % 40, *entry(n, 1_440 * n, kind=0)[1:]) for n in range(600)])
+    job.deliver([(n % 40, *entry(n, 1_440 * n, cid=n, kind=0)[1:]) for n in range(600)])
     monkeypatch.setattr(BucketedLog, "read", noting_read)
     job.deliver([entry(600, 1_441)])
     assert buckets and all(n_read == 1 and n_stored > 3 for n_read, n_stored in buckets)
