@@ -6,13 +6,14 @@ each positive's score. Tasks hand on only their own best few, so a search shuffl
 label of any size stays spread over all tasks. Scores are integers, and results are exact.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,14 +84,16 @@ def mine_hard_negatives(
         )
         per_block = max(1, min(settings.anchors_per_block, _BLOCK_VALUES // found.width))
         n_blocks = -(-found.n_anchors // per_block)
+        if not n_blocks:
+            return empty_table(spark, TRIPLES)
         anchors = vectors.where("is_anchor")
         anchors = stage(anchors) if n_blocks > 1 else anchors
-        path, triples = scratch_path(spark, "triples"), empty_table(spark, TRIPLES)
+        path = scratch_path(spark, "triples")
         for number in range(n_blocks):
             block = anchors.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == number).toArrow()
             if len(block):
                 _mine_block(vectors, AnchorTree(_as_vectors(block, found.width)), settings, path)
-        return spark.read.schema(TRIPLES).parquet(path) if n_blocks else triples
+        return spark.read.schema(TRIPLES).parquet(path)
 
     return run_steps(embeddings, compute)
 
@@ -125,10 +128,13 @@ def _as_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> Vectors:
 def _mine_block(vectors: DataFrame, tree: AnchorTree, settings: MiningSettings, path: str) -> None:
     """Add the triples of one block of anchors to the table at a path."""
     shape = (len(tree.anchors.ids), settings.n_positives)
-    share = vectors.sparkSession.sparkContext.broadcast
+
+    def share(*block: object) -> Broadcast:
+        # A broadcast's own pickling would need this package on the executors.
+        return vectors.sparkSession.sparkContext.broadcast(cloudpickle.dumps(block))
 
     unbounded = np.tile(ANY_SCORE, (shape[0], 1, 1))
-    block = share((tree, unbounded, np.zeros_like(unbounded)))
+    block = share(tree, unbounded, np.zeros_like(unbounded))
     found = _best_hits(vectors, block, settings.n_positives, same_label=True).collect()
     block.destroy()
 
@@ -140,7 +146,7 @@ def _mine_block(vectors: DataFrame, tree: AnchorTree, settings: MiningSettings,
         windows[place[hit.anchor_id], hit.rank - 1] = lowest, highest
         positives[place[hit.anchor_id], hit.rank - 1] = hit.vec_id, hit.score
 
-    block = share((tree, windows, positives))
+    block = share(tree, windows, positives)
     negatives = _best_hits(vectors, block, settings.n_negatives, same_label=False)
     renamed = negatives.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
     renamed.select(*TRIPLES.names).write.parquet(path, mode="append")
@@ -155,7 +161,7 @@ def _best_hits(vectors: DataFrame, block: Broadcast, count: int, same_label: boo
     names = _HITS.names
 
     def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, windows, positives = block.value
+        tree, windows, positives = pickle.loads(block.value)
         search, width = WindowSearch(tree, windows, count, same_label), tree.anchors.values.shape[1]
         step = max(1, _BATCH_VALUES // width)
         for batch in batches:

@@ -4,7 +4,6 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 
 PATH_SEPARATOR = "/"
 
@@ -98,6 +97,7 @@ class Outline:
         self._open, self._n_open = self._elements[:], Counter()
         self._pieces: list[tuple[int, Element, str]] = []
         self._wrappers: set[Element] = set()
+        self._has_title = False
         self._block = at = 0
         while found := _MARKUP.search(markup, at):
             if found.start() > at:
@@ -152,12 +152,16 @@ class Outline:
             self._add_text(" ")
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
+        if tag == "a" and "href" not in attributes.lower():
+            return
         step, is_furniture, is_article = _describe(tag, attributes)
         parent = self._open[-1]
-        if tag == "h1" and self._n_open["article"] and parent.is_furniture:
+        if tag == "h1" and self._awaits_title():
             # The title belongs to its article, even from within the article's own header.
-            parent = parent if parent.is_article else parent.parent
-        if tag == "main" or (tag == "h1" and self._n_open["article"]):
+            parent = parent.parent if parent.is_furniture and not parent.is_article else parent
+            self._has_title = True
+            self._clear_wrappers(parent)
+        elif tag == "main":
             self._clear_wrappers(parent)
         element = Element(tag, step, parent, is_furniture, is_article, n_links=int(tag == "a"))
         self._elements.append(element)
@@ -175,6 +179,11 @@ class Outline:
             if closed == tag:
                 break
 
+    def _awaits_title(self) -> bool:
+        """Only the first article outside all margins has a title. Others are teasers or replies."""
+        in_margin = any(self._n_open[tag] for tag in ("aside", "footer", "nav"))
+        return self._n_open["article"] > 0 and not (self._has_title or in_margin)
+
     def _may_end_inline(self, tag: str) -> bool:
         """A stray end of some formatting leaves the block that it is in open."""
         return self._open[-1].tag not in _BLOCKS or tag in _FURNITURE_TAGS or tag == "a"
@@ -214,9 +223,10 @@ class Outline:
                 element.is_furniture, element.score = True, 0
 
 
-@lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """A start tag's step in a path, whether it opens furniture, and whether an article."""
+    if not attributes:
+        return tag, tag in _FURNITURE_TAGS, tag == "article"
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = re.findall(r"[\w-]+", values.get("class", ""))
     names = [*classes, values.get("role", "")]

@@ -2,10 +2,13 @@
 
 import html
 import re
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from studylog.llm.html_extraction import extract_main_text, html_extraction_query, winning_paths
@@ -57,7 +60,9 @@ def test_the_sample_equals_its_article_elements(spark, sample_dir):
         ("<article><section><p>a long part</section><section>b</section>", "a long part\nb"),
         ("<form><div class=sidebar-layout><main><p>kept</main></div></form>", "kept"),
         ("<div class='post has-comments'><h2 id=cookies>Baking</h2>how</div>", "Baking\nhow"),
-        ("<b><div><p>one</b> two</div>", "one two"),
+        ("<b><div><p><a name=top>one</b> two</div>", "one two"),
+        ("<aside><article><h1>A long teaser</h1></article></aside><p>text", "text"),
+        ("<article><h1>T</h1><div class=comments><article><h1>Re</h1>no</article></div>", "T"),
         ("<p>a<span hidden>b</span><i style='display: none'>c</i><svg/>d", "ad"),
         ("<nav>menu</nav><footer>small print</footer>", ""),
         pytest.param(f"<p>&#{'9' * 5000};&#000000000065;", "�A", id="endless number"),
@@ -88,6 +93,12 @@ def test_no_markup_fails(parts):
     assert all(line == " ".join(line.split()) for line in own_text("".join(parts)).split("\n"))
 
 
+def test_pages_are_read_where_this_package_is_not_installed():
+    code = "import pickle, sys; sys.modules['studylog'] = None;"
+    code += "pickle.load(sys.stdin.buffer)('<p class=a>text').best_container().path()"
+    subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(Outline), check=True)
+
+
 def test_the_host_overrules_a_misleading_page(spark):
     misleading = story_page(9, 10, 300)
     rows = [(n, f"https://Big.example/{n}", story_page(n, 200, 10)) for n in range(1, 6)]
