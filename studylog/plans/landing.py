@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from studylog import folders
-from studylog.functions.paths import FIRST_DELIVERY_FOLDER, is_first_delivery, user_id_from_path
-from studylog.operators.lookups import is_among
+from studylog.functions.paths import (
+    FIRST_DELIVERY_FOLDER,
+    is_first_delivery,
+    is_update,
+    user_id_from_path,
+)
 from studylog.operators.stacking import stack_tables
-from studylog.plans.transfer import SAMPLE_USERS
 from studylog.schemas import FLAT_TABLES
 from studylog.scratch import checkpoint, scratch_path, scratch_scope, stage
 from studylog.session import run_together
 from studylog.sources.batch_log import BatchLog
 from studylog.sources.export_pieces import decode_in_pieces
-from studylog.sources.export_source import scan_exports
+from studylog.sources.export_source import list_user_exports, scan_exports
 from studylog.sources.exports import (
     check_files,
     decode_exports,
@@ -24,7 +27,7 @@ from studylog.sources.exports import (
     rejected_files,
     unnest,
 )
-from studylog.sources.files import write_files
+from studylog.sources.files import read_files, write_files
 from studylog.sources.tables import SUPERSEDED_FILES, read_export_files, read_table
 
 RAW_TABLE_OF_LIST = {"revlogs": "raw_reviews", "cards": "raw_cards", "decks": "raw_decks"}
@@ -97,9 +100,10 @@ def scan_export_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_user_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the exports of users 1 to 10 without listing their folder, and give their checksums."""
-    folder = restore_first_delivery(spark, data_dir)
-    return _checksums(scan_exports(spark, folder, is_among("user_id", SAMPLE_USERS)))
+    """Fetch only the first exports of the users who exported again, and give their checksums."""
+    folder, files = restore_first_delivery(spark, data_dir), read_export_files(spark, data_dir)
+    users = files.where(is_update()).select(user_id_from_path().alias("user_id"))
+    return _checksums(read_files(stage(list_user_exports(folder, users)), folder))
 
 
 def decode_export_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:

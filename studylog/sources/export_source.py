@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from studylog import folders
 from studylog.functions.paths import EXPORT_SUFFIX, MAX_ID_DIGITS
+from studylog.operators.lookups import few_values, is_among
 from studylog.session import lasting_default, ship_with_tasks, shuffle_partitions
 from studylog.sources.files import BATCH_BYTES, BATCH_ROWS, connect, read_or_none
 from studylog.sources.name_ranges import Entry, entry_of, list_range, lists_by_prefix, plan_ranges
@@ -60,6 +61,17 @@ def scan_exports(
     return files.where(where).where(F.spark_partition_id() >= 0)
 
 
+def list_user_exports(folder: str, users: DataFrame) -> DataFrame:
+    """The `LISTING_COLUMNS` of the files of a table's ``user_id``, without opening any file.
+
+    Few users are looked up by name. For more, the folder's listing is joined to them.
+    """
+    spark, ids = users.sparkSession, few_values(users, "user_id")
+    if ids is None:
+        return scan_exports(spark, folder, payloads=False).join(users, "user_id", "left_semi")
+    return scan_exports(spark, folder, is_among("user_id", ids), payloads=False)
+
+
 class ExportSource(datasource.DataSource):
     """The format ``exports``. Its options are the folder's URI, ``partitions`` and ``pushdown``."""
 

@@ -58,7 +58,7 @@ SQL_OF_QUERY = {
     build.overwrite_user_partitions_query: build_sql.OVERWRITTEN_DECK_PARTITIONS,
     build.skip_empty_tables_query: build_sql.SKIPPED_PARTITIONS,
     landing.scan_export_files_query: landing_sql.FIRST_DELIVERY_FILES,
-    landing.scan_user_exports_query: landing_sql.SAMPLE_USERS_FILES,
+    landing.scan_user_exports_query: landing_sql.REEXPORTING_USERS_FILES,
     incremental.append_revlogs_query: build_sql.BUILT_REVLOGS,
     serving.scan_user_query: serving_sql.REQUESTED_USERS_REVIEWS,
     serving.scan_registered_users_query: serving_sql.KNOWN_USERS_CARDS,

@@ -9,6 +9,7 @@ from pyspark.sql import datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studylog.operators.lookups import MAX_NAMED_KEYS
 from studylog.plans.publish import build_dataset
 from studylog.sources import export_source, name_ranges
 from studylog.sources.export_source import ALL_COLUMNS, UserFilteringReader, scan_exports
@@ -103,6 +104,13 @@ def test_a_user_filter_opens_only_those_files(
     assert export_source.list_range.called == is_listed
 
 
+@pytest.mark.parametrize("n_users", [0, 8, MAX_NAMED_KEYS + 1])
+def test_a_table_of_users_selects_their_files(spark, folder, n_users):
+    found = export_source.list_user_exports(str(folder), spark.range(n_users).toDF("user_id"))
+    expected = [(name, user) for name, user in OWNERS.items() if user in range(n_users)]
+    assert_same_rows(found.select("file_path", "user_id"), expected)
+
+
 def test_some_users_are_built_alone(folder, new_release):
     release = new_release()
     rejected = build_dataset(str(folder), release, users=[3, 7, 100, WIDE_USER])
