@@ -68,7 +68,10 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Cut each text down to the lines that its ``keep_bitmap``, which is added too, marks."""
+    """Cut each text down to the lines that its ``keep_bitmap``, which is added too, marks.
+
+    Texts that lose nothing have a null bitmap, and go past the join.
+    """
     bitmap = F.col("keep_bitmap")
 
     def cut(lines: Column) -> Column:
@@ -79,7 +82,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             n_dropped=F.coalesce(_count_unset(bitmap), F.lit(0)).cast("long"),
         )
 
-    return with_fields(attach(docs, bitmaps), let(split_lines(whole_text()), cut))
+    return with_fields(attach(docs, bitmaps, sparse=True), let(split_lines(whole_text()), cut))
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:

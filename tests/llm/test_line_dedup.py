@@ -1,17 +1,39 @@
 """Removing lines that many documents share."""
 
+import hashlib
+from collections import Counter
+
 from studylog.llm.line_dedup import (
     DEDUPLICATED_LINES_SQL,
     dedup_lines,
     keep_bitmaps,
     line_dedup_query,
 )
-from tests.llm.support import assert_matches_sql, by_id, frame, physical_plan
+from tests.llm.support import (
+    assert_matches_sql,
+    assert_rows,
+    by_id,
+    frame,
+    physical_plan,
+    stored_rows,
+)
+
+
+def brute_force(rows):
+    lines = {row: (row[1] or "").encode().split(b"\n") for row in rows}
+    keys = ({line.strip().lower() for line in own} - {b""} for own in lines.values())
+    n_docs = Counter(key for own in keys for key in own)
+    for row in rows:
+        kept = [line for line in lines[row] if n_docs[line.strip().lower()] < 10]
+        digest = hashlib.sha256(b"\n".join(kept)).hexdigest()
+        yield row[0], len(lines[row]), len(lines[row]) - len(kept), digest
 
 
-def test_the_query_matches_its_sql(spark, corpus_dir):
+def test_the_query_matches_its_sql_and_brute_force(spark, corpus_dir):
     result = line_dedup_query(spark, corpus_dir)
     assert_matches_sql(result, DEDUPLICATED_LINES_SQL, corpus_dir)
+    digests = result.select("doc_id", "n_lines", "n_dropped", "kept_sha256")
+    assert_rows(digests, brute_force(stored_rows(corpus_dir)))
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)
 
 
