@@ -1,8 +1,8 @@
 """Grouping nearly equal documents by the weighted Jaccard similarity of their shingles.
 
-Exact copies become one text first. Each text gets a `bag_minhash` signature, texts that agree in a
-whole band share a bucket, and `set_links` turns the buckets into classes by comparing the real
-bags.
+Each row gets a `bag_minhash` signature within the scan, which spares shuffling its text, and exact
+copies then become one. Texts that agree in a whole band share a bucket, and `set_links` turns the
+buckets into classes by comparing the real bags.
 """
 
 from collections.abc import Callable
@@ -38,6 +38,12 @@ class Similarity:
     rows: int = 6
 
 
+# One edited word changes five shingles, so the default tolerates edits to about 2% of the words.
+# Edits to 8% can leave as little as 0.43. This takes those in, and with them any two texts that are
+# three fifths the same passage.
+EDITED_COPIES = Similarity(threshold=0.4, bands=96, rows=3)
+
+
 def classify_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``class_id``, ``class_size`` in rows, and ``is_duplicate``.
 

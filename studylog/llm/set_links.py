@@ -1,12 +1,16 @@
 """Joining similar sets into classes, given buckets of likely partners, without pairing up a bucket.
 
 Each member of a bucket is first compared with the bucket's most central member, which joins a
-crowd of near copies at a linear cost. Buckets whose members then still lie in several classes go
-through an exact prefix filter, which pairs two sets only if they share one of their rarest members
-and could still overlap enough. No bucket is capped, and no link within one is lost.
+crowd of near copies at a linear cost. A looser crowd has no such centre. Its members are compared
+with a random member of each bucket, turn after turn, for as long as that merges classes quickly.
+Buckets whose members then still lie in several classes go through an exact prefix filter, which
+pairs two sets only if they share one of their rarest members and could still overlap enough. No
+bucket is capped, and no link within one is lost.
 """
 
+import math
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +19,11 @@ from studylog.operators.graphs import connected_components
 from studylog.operators.lookups import join_summary
 from studylog.scratch import stage
 
+# A bucket is crowded if its average member has more than so many others outside its class. Turns go
+# on while each leaves at most this share of such pairs. Neither changes which links are found.
+_CROWD = 32
+_OPEN_SHARE = 0.9
+
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows ``(node, bucket)`` of buckets with company, with each node's ``centrality``."""
@@ -37,8 +46,18 @@ def similarity_classes(shared: DataFrame, sets: DataFrame, threshold: float) ->
     )
     followers = stage(join_summary(shared, leaders, "bucket").where("node != other"))
     stars = connected_components(_links(followers, sets, least))
-    unsettled = stage(_in_mixed_buckets(followers, stars))
-    if not unsettled.isEmpty():
+    mixed, n_open_before = stage(_in_mixed_buckets(followers, stars)), math.inf
+    strangers = F.col("n_strangers")
+    crowded = strangers > _CROWD
+    for turn in count():
+        n_mixed, n_open = mixed.agg(F.count("*"), F.sum(F.when(crowded, strangers))).first()
+        if not n_open or n_open > _OPEN_SHARE * n_open_before:
+            break
+        links = _links(_random_pairs(mixed.where(crowded), turn), sets, least)
+        stars = connected_components(stars.unionByName(links))
+        mixed, n_open_before = stage(_in_mixed_buckets(mixed, stars)), n_open
+    if n_mixed:
+        unsettled = mixed.select("node", "group").distinct()
         theirs = stage(unsettled.join(sets, "node"), large_rows=True)
         links = _links(_prefix_pairs(theirs, least), theirs, least)
         stars = connected_components(stars.unionByName(links))
@@ -58,7 +77,8 @@ def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The pairs ``(node, other)`` whose sets really are similar, as edges."""
     # Aliases, unlike renamed columns, let both joins share one shuffle of the sets.
     both = (
-        pairs.select("node", "other")
+        pairs.select(F.least("node", "other"), F.greatest("node", "other"))
+        .toDF("node", "other")
         .distinct()
         .alias("pair")
         .join(sets.alias("own"), F.col("pair.node") == F.col("own.node"))
@@ -68,18 +88,34 @@ def _links(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     similar = both.where(
         _is_enough(overlap, F.size("own.members") + F.size("their.members"), least)
     )
-    ends = ("pair.node", "other")
-    return similar.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    return similar.select(F.col("other").alias("high"), F.col("pair.node").alias("low"))
 
 
-def _in_mixed_buckets(followers: DataFrame, stars: DataFrame) -> DataFrame:
-    """The ``node`` and ``group`` of all followers that share a bucket with one of another group."""
-    grouped = followers.join(stars.withColumnRenamed("high", "node"), "node", "left").select(
+def _in_mixed_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The ``node`` and ``group`` of each member of a ``bucket`` that holds several groups.
+
+    ``n_strangers`` is how many members of other groups the bucket's average member meets there.
+    """
+    grouped = members.join(stars.withColumnRenamed("high", "node"), "node", "left").select(
         "bucket", "node", F.coalesce("low", "node").alias("group")
     )
-    mixed = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("is_mixed"))
-    found = join_summary(grouped, mixed.where("is_mixed"), "bucket", "left_semi")
-    return found.select("node", "group").distinct()
+    size = F.col("count").cast("double")
+    mixed = (
+        grouped.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(F.count("*"), F.sum(size) - F.sum(size * size) / F.sum(size))
+        .toDF("bucket", "n_groups", "n_strangers")
+    )
+    return join_summary(grouped, mixed.where("n_groups > 1").drop("n_groups"), "bucket")
+
+
+def _random_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Each member with the one drawn for its bucket in this turn, if their groups differ."""
+    drawn = F.min(F.struct(F.xxhash64("bucket", "node", F.lit(turn)), "node", "group"))
+    paired = join_summary(members, members.groupBy("bucket").agg(drawn.alias("drawn")), "bucket")
+    strangers = paired.where(F.col("group") != F.col("drawn.group"))
+    return strangers.select("node", F.col("drawn.node").alias("other"))
 
 
 def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
