@@ -16,10 +16,12 @@ from studylog.llm.columns import with_fields
 from studylog.llm.corpus import is_held_out, random_share, read_documents
 from studylog.llm.string_kernel import COLUMN_BITS, PASSAGE_CHARS, Spectrum
 from studylog.llm.tasks import WorkerLocal, chunk_slices, map_texts, sum_over_tasks
+from studylog.scratch import scratch_scope, stage
 
 UNDETERMINED = "und"
 
 _EXCERPT_CHARS = 32
+_DOCUMENTS_PER_TASK = 1_250
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class LanguageModel:
     weights: np.ndarray
 
 
+@scratch_scope()
 def train_language_model(
     docs: DataFrame,
     *,
@@ -40,21 +43,25 @@ def train_language_model(
     """Learn the ``lang`` of the documents that have one and a letter, and are not `is_held_out`.
 
     Each language gets an equal part of the landmarks, so there may be ``n_landmarks`` languages at
-    most, and an equal part of about ``training_documents`` whole texts, chosen by hash. A short
-    excerpt of each text is added, to make the model as good on a few words as on a page.
+    most, and an equal part of about ``training_documents`` whole texts, chosen by hash, but at
+    least one. Repeated rows count once. A short excerpt of each text is added, to make the model as
+    good on a few words as on a page.
     """
     labelled = docs.where(
         ~is_held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     ).select("lang", "text", random_share().alias("share"))
-    counts = dict(sorted(labelled.groupBy("lang").count().take(n_landmarks + 1)))
+    found = labelled.groupBy("lang").agg(F.struct(F.count_distinct("share"), F.min("share")))
+    counts = dict(sorted(found.take(n_landmarks + 1)))
     if len(counts) > n_landmarks:
         raise ValueError(f"There are more than {n_landmarks} languages; raise n_landmarks.")
     if not counts:
         return LanguageModel([UNDETERMINED], np.zeros((1 << COLUMN_BITS, 1), np.float32))
 
-    rates = F.lit([training_documents / len(counts) / count for count in counts.values()])
+    each = training_documents / len(counts)
+    rates = F.lit([max(each / count, least_share) for count, least_share in counts.values()])
     number = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
-    sample = labelled.withColumn("lang", number).where(F.col("share") < rates[F.col("lang")])
+    drawn = labelled.withColumn("lang", number).where(F.col("share") <= rates[F.col("lang")])
+    sample = stage(drawn.distinct().repartition(-(-training_documents // _DOCUMENTS_PER_TASK)))
     landmarks = _landmarks(sample, n_landmarks // len(counts))
     basis = Spectrum().nystrom_basis(landmarks)
 

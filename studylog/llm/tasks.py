@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.llm.arrays import bounded_slices
-from studylog.session import shuffle_partitions
+from studylog.session import shuffle_width
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's caches.
 CHUNK_BYTES = 512 << 10
 CHUNK_ROWS = 1024
 
-_VALUES_PER_SUM_BLOCK = 1 << 14
+_SUM_BLOCK_SIZES = (1 << 8, 1 << 14)
+_SUM_FAN_IN = 32
 
 
 class WorkerLocal[Value]:
@@ -67,10 +68,15 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up one array of a fixed shape from every task.
 
-    The arrays are cut into blocks, which are dealt to the reducers in turn and added up a part at a
-    time, so that the application receives the total once however many tasks there are.
+    The arrays are cut into blocks, which are dealt to the reducers in turn. Where there are more
+    tasks than blocks, a block is first added up within groups of tasks, level by level. So no
+    reducer gets many parts, and the application receives the total once, however many tasks there
+    are.
     """
     schema = "block int, dtype string, values binary"
+    total, width = np.zeros(math.prod(shape)), shuffle_width(rows)
+    block_size = int(np.clip(total.size // width, *_SUM_BLOCK_SIZES))
+    n_blocks = max(1, math.ceil(total.size / block_size))
 
     def record(block: int, values: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array([block], pa.int32()), [values.dtype.str], [values.tobytes()]]
@@ -78,9 +84,9 @@ def sum_over_tasks(
 
     def emit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = partial_sum(batches).ravel()
-        for start in range(0, len(values), _VALUES_PER_SUM_BLOCK):
-            if (block := values[start : start + _VALUES_PER_SUM_BLOCK]).any():
-                yield record(start, _narrowed(block))
+        for block in range(n_blocks):
+            if (part := values[block * block_size : (block + 1) * block_size]).any():
+                yield record(block, _narrowed(part))
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -90,15 +96,16 @@ def sum_over_tasks(
                 totals[block.as_py()] = totals.get(block.as_py(), 0) + part
         yield from (record(block, total) for block, total in totals.items())
 
-    total = np.zeros(np.prod(shape))
-    n_blocks = math.ceil(total.size / _VALUES_PER_SUM_BLOCK)
-    blocks = rows.mapInArrow(emit_blocks, schema).repartitionById(
-        max(min(n_blocks, shuffle_partitions(rows.sparkSession)), 1),
-        (F.col("block") / _VALUES_PER_SUM_BLOCK).cast("int"),
-    )
-    for start, _, data in blocks.mapInArrow(add_blocks, schema).collect():
-        values = np.frombuffer(data)
-        total[start : start + len(values)] = values
+    parts, n_groups = rows.mapInArrow(emit_blocks, schema), max(1, width // n_blocks)
+    while n_groups:
+        reducer = F.spark_partition_id() % n_groups * n_blocks + F.col("block")
+        dealt = parts.withColumn("reducer", reducer).repartitionById(
+            min(n_groups * n_blocks, width), "reducer"
+        )
+        parts = dealt.drop("reducer").mapInArrow(add_blocks, schema)
+        n_groups = math.ceil(n_groups / _SUM_FAN_IN) if n_groups > 1 else 0
+    for block, _, data in parts.collect():
+        total[block * block_size : (block + 1) * block_size] = np.frombuffer(data)
     return total.reshape(shape)
 
 

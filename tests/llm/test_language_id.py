@@ -8,12 +8,27 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from studylog.llm import language_id
 from studylog.llm.corpus import is_held_out, read_documents
-from studylog.llm.language_id import identify_languages, language_id_query, train_language_model
-from studylog.llm.string_kernel import LONGEST_GRAM, Spectrum
+from studylog.llm.language_id import (
+    LanguageModel,
+    identify_languages,
+    language_id_query,
+    train_language_model,
+)
+from studylog.llm.string_kernel import COLUMN_BITS, LONGEST_GRAM, Spectrum
 from tests.llm.support import by_id, frame, prose, stored_rows
 
 
+def kernel(texts, others):
+    def grams(text):
+        padded = f" {text.lower()} "
+        return {padded[a : a + n] for n in range(1, LONGEST_GRAM + 1) for a in range(len(padded))}
+
+    rows, columns = list(map(grams, texts)), list(map(grams, others))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in rows])
+
+
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     return train_language_model(read_documents(spark, sample_dir))
@@ -60,17 +75,44 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_nystrom_features_reproduce_the_kernel_against_the_landmarks():
-    def grams(text):
-        padded = f" {text.lower()} "
-        return {padded[a : a + n] for n in range(1, LONGEST_GRAM + 1) for a in range(len(padded))}
-
     landmarks = ["Abab abab", "été", prose(1, 10), prose(2, 10)]
     texts = [*landmarks, prose(3, 10), "baba"]
-    exact = [
-        [len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, landmarks)]
-        for a in map(grams, texts)
-    ]
     spectrum = Spectrum()
     [batch] = spectrum.passages(pa.array(texts))
     features = batch.times(spectrum.nystrom_basis([*landmarks, landmarks[0]]))
-    assert features @ features[:4].T == pytest.approx(np.array(exact), abs=0.02)
+    assert features @ features[:4].T == pytest.approx(kernel(texts, landmarks), abs=0.02)
+
+
+def test_fit_and_prediction_equal_ridge_regression_on_the_plain_kernel(spark, monkeypatch):
+    # Three made-up languages, which differ in their vowels. No text is longer than its excerpt.
+    languages = ["aeiou", "yyooa", "iiuuw"]
+    rows = [
+        (n, prose(n, 6)[:32].translate(str.maketrans("aeiou", languages[n % 3])), languages[n % 3])
+        for n in range(90)
+    ]
+    landmarks = [text for _, text, _ in rows[:24]]
+    monkeypatch.setattr(language_id, "_landmarks", lambda *_: landmarks)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(identify_languages(docs, train_language_model(docs, ridge=0.5)))
+
+    taught = [row for row in rows if zlib.crc32(b"%d" % row[0]) % 5] * 2
+    features = kernel([text for _, text, _ in taught], landmarks)
+    targets = np.array([[lang == one for one in sorted(languages)] for *_, lang in taught])
+    penalty = 0.5 * kernel(landmarks, landmarks)
+    factors = np.linalg.solve(features.T @ features + penalty, features.T @ targets)
+    outputs = np.maximum(kernel([text for _, text, _ in rows], landmarks) @ factors, 0)
+    best = [sorted(languages)[number] for number in outputs.argmax(axis=1)]
+    assert [found[n].lang_pred for n in range(90)] == best
+    scores = outputs.max(axis=1) / outputs.sum(axis=1)
+    assert [found[n].score for n in range(90)] == pytest.approx(scores, abs=0.05)
+
+
+def test_a_repeated_row_counts_once_and_a_tie_goes_to_the_first_language(spark):
+    rows = [(2, "la la la", "aa")] * 5_000 + [(3, "zu zu zu", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs, training_documents=1)
+    assert model.languages == ["aa", "bb"]
+    once = train_language_model(docs.distinct(), training_documents=1)
+    assert np.allclose(model.weights, once.weights)
+    undecided = LanguageModel(model.languages, np.ones((1 << COLUMN_BITS, 2), np.float32))
+    assert identify_languages(frame(spark, ["zu"]), undecided).first()[-2:] == ("aa", 0.5)

@@ -16,3 +16,13 @@ def test_sums_are_exact_for_one_block_and_for_more_blocks_than_reducers(spark, s
 
     total = sum_over_tasks(spark.range(0, n_rows, numPartitions=3), partial_sum, shape)
     np.testing.assert_array_equal(total, pattern * sum(range(n_rows)))
+
+
+def test_many_tasks_are_added_up_in_levels(spark, set_option):
+    set_option("spark.sql.shuffle.partitions", 40)
+
+    def partial_sum(batches):
+        return np.array([1, sum(map(len, batches))])
+
+    total = sum_over_tasks(spark.range(0, 500, numPartitions=45), partial_sum, (2,))
+    assert total.tolist() == [45, 500]
