@@ -196,7 +196,8 @@ def test_a_whole_build_shuffles_the_reviews_once(spark, sample_dir, new_release)
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, stages = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("whole build"))
-        numbers = {number for job in jobs for number in job.stageIds}
+        # A long session forgets skipped stages at once. They wrote nothing.
+        numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
         return [stages.lastStageAttempt(number).shuffleWriteRecords() for number in numbers]
 
     raw = read_raw(spark, sample_dir)
