@@ -1,9 +1,10 @@
 """Mining hard negatives: rows of another label that score almost as well as a true positive.
 
-Anchors are taken in blocks of bounded size. A block is broadcast as an `anchor_tree`, and all
-vectors pass it twice: first for each anchor's positives, then for the negatives in the window below
-each positive's score. Tasks hand on only their own best few, so a search shuffles no vector, and a
-label of any size stays spread over all tasks. Scores are integers, and results are exact.
+Anchors are sorted by label and direction, and cut into blocks of bounded size. A block is broadcast
+as an `anchor_tree`. The vectors of its own labels pass it for each anchor's positives, and then all
+vectors for the negatives in the window below each positive's score. Tasks hand on only their own
+best few, so a search shuffles no vector, and a label of any size stays spread over all tasks.
+Scores are integers, and results are exact.
 """
 
 import pickle
@@ -17,8 +18,10 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studylog import folders
 from studylog.llm.anchor_tree import ANY_SCORE, NO_SCORE, AnchorTree, Vectors, WindowSearch
 from studylog.llm.corpus import run_steps
+from studylog.operators.lookups import is_among
 from studylog.operators.stacking import empty_table
 from studylog.schemas import longs
 from studylog.scratch import scratch_path, stage, stage_and_measure
@@ -36,6 +39,9 @@ TRIPLES = (
 _BLOCK_VALUES = 1 << 22
 _BATCH_VALUES = 1 << 17
 
+# Each task that sorts anchors leaves one block partly filled.
+_BLOCKS_PER_TASK = 16
+
 # Below this squared length for both vectors, no inner product overflows 64 bits.
 _MAX_SQUARE = 2.0**62
 
@@ -82,24 +88,19 @@ def mine_hard_negatives(
             n_anchors=F.count_if("is_anchor"),
             width=F.greatest(F.max(F.size("vector")), F.lit(1)),
         )
-        per_block = max(1, min(settings.anchors_per_block, _BLOCK_VALUES // found.width))
-        n_blocks = -(-found.n_anchors // per_block)
-        if not n_blocks:
+        if not found.n_anchors:
             return empty_table(spark, TRIPLES)
-        anchors = vectors.where("is_anchor")
-        anchors = stage(anchors) if n_blocks > 1 else anchors
+        per_block = max(1, min(settings.anchors_per_block, _BLOCK_VALUES // found.width))
         path = scratch_path(spark, "triples")
-        for number in range(n_blocks):
-            block = anchors.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == number).toArrow()
-            if len(block):
-                _mine_block(vectors, AnchorTree(_as_vectors(block, found.width)), settings, path)
+        for block in _anchor_blocks(vectors.where("is_anchor"), found.n_anchors, per_block):
+            _mine_block(vectors, AnchorTree(_as_vectors(block, found.width)), settings, path)
         return spark.read.schema(TRIPLES).parquet(path)
 
     return run_steps(embeddings, compute)
 
 
 def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """One row of whole numbers for each id that takes part."""
+    """One row of whole numbers for each id that takes part, in an order that scans can skip by."""
     components = F.col("embedding").cast("array<double>")
     is_finite = F.forall(components, lambda x: F.abs(x) < float("inf"))
     row = F.struct(
@@ -112,9 +113,27 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
         .agg(F.min(row).alias("row"), F.bool_or(is_anchor).alias("is_anchor"))
         .repartition(shuffle_width(embeddings), "vec_id")
         .select("vec_id", "row.*", "is_anchor")
+        .sortWithinPartitions("label")
     )
 
 
+def _anchor_blocks(anchors: DataFrame, n_anchors: int, per_block: int) -> Iterator[pa.Table]:
+    """The anchors, stored as files of at most so many rows, which are fetched one at a time.
+
+    Neighbours in the order share their label and the signs of their first components. So a block
+    has few labels to find positives for, and short edges, which give tight bounds.
+    """
+    spark, path = anchors.sparkSession, scratch_path(anchors.sparkSession, "anchors")
+    order = ["label", F.transform("vector", lambda x: x >= 0), "vec_id"]
+    n_tasks = -(-n_anchors // (per_block * _BLOCKS_PER_TASK))
+    in_order = anchors.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    in_order.write.option("maxRecordsPerFile", per_block).parquet(path)
+    for name in sorted(folders.child_names(spark, path)):
+        if name.endswith(".parquet"):
+            if len(block := spark.read.schema(anchors.schema).parquet(f"{path}/{name}").toArrow()):
+                yield block
+
+
 def _as_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> Vectors:
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     values = np.zeros((len(rows), width), np.int64)
@@ -135,7 +154,8 @@ def _mine_block(vectors: DataFrame, tree: AnchorTree, settings: MiningSettings,
 
     unbounded = np.tile(ANY_SCORE, (shape[0], 1, 1))
     block = share(tree, unbounded, np.zeros_like(unbounded))
-    found = _best_hits(vectors, block, settings.n_positives, same_label=True).collect()
+    alike = vectors.where(is_among("label", np.unique(tree.anchors.labels).tolist()))
+    found = _best_hits(alike, block, settings.n_positives, same_label=True).collect()
     block.destroy()
 
     place = {anchor_id: at for at, anchor_id in enumerate(tree.anchors.ids.tolist())}

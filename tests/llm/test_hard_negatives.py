@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from studylog.llm import hard_negatives
 from studylog.llm.anchor_tree import NO_SCORE, AnchorTree, Vectors, WindowSearch
 from studylog.llm.corpus import read_corpus_table
 from studylog.llm.hard_negatives import TRIPLES, MiningSettings, mine_hard_negatives
@@ -83,6 +84,15 @@ def test_odd_rows_and_clashing_columns_equal_brute_force(spark, settings):
     assert_rows(triples, brute_force(odd_rows(), 5, settings))
 
 
+def test_blocks_never_exceed_their_size_and_keep_labels_together(spark):
+    rows = [(n, [n % 3 - 1.0, n % 5 - 2.0], n % 7 * (n % 2)) for n in range(400)]
+    anchors = hard_negatives._quantised(spark.createDataFrame(rows, SCHEMA), F.lit(True), 256)
+    blocks = [block.to_pydict() for block in hard_negatives._anchor_blocks(anchors, 400, 20)]
+    assert sorted(n for block in blocks for n in block["vec_id"]) == list(range(400))
+    assert max(len(block["vec_id"]) for block in blocks) == 20 and len(blocks) <= 21
+    assert sum(len(set(block["label"])) for block in blocks) < len(blocks) + 7
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0)], [(0, [1.0], 0)], [(0, None, None)]])
 def test_nothing_to_mine_gives_an_empty_table(spark, rows):
     triples = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0)
