@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.llm.arrays import binary_array, bounded_slices, byte_rows, list_array, offsets_of
@@ -130,12 +130,17 @@ def _lengths(lists: pa.Array) -> np.ndarray:
 
 
 def byte_bpe_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document and decode it again, and give digests of the ids and of the bytes."""
+    """Encode every document and decode it again, and give digests of its ids, bytes and offsets."""
+
+    def digest(numbers: str) -> Column:
+        return F.sha2(F.btrim(F.to_json(numbers), F.lit("[]")), 256)
+
     docs = read_documents(spark, data_dir)
     encoded = encode_documents(docs, tokenizer_path(DEFAULT_VOCABULARY), round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        digest("token_offsets").alias("offsets_sha256"),
     )

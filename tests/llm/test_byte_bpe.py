@@ -55,7 +55,9 @@ def test_the_query_matches_the_library(spark, corpus_dir, library):
     expected = []
     for doc_id, text in stored_rows(corpus_dir):
         ids = library.encode_ordinary(text or "")
-        expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(text or "")))
+        offsets = [0, *itertools.accumulate(map(len, library.decode_tokens_bytes(ids)))][:-1]
+        of_ids, of_offsets = (digest(",".join(map(str, numbers))) for numbers in (ids, offsets))
+        expected.append((doc_id, len(ids), of_ids, digest(text or ""), of_offsets))
     assert_rows(byte_bpe_query(spark, corpus_dir), expected)
 
 
