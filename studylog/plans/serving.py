@@ -84,7 +84,8 @@ def scan_registered_users_query(spark: SparkSession, data_dir: str) -> DataFrame
     database = _scratch_database(spark)
     register_release(import_release(spark, data_dir, "cards"), database)
     lists = read_tables(spark, data_dir, "subset_requests", "raw_cards", "raw_decks")
-    return read_registered(database, "cards", union_all(rows.select("user_id") for rows in lists))
+    users = union_all(rows.select("user_id") for rows in lists)
+    return read_registered(database, "cards", users, eager=True)
 
 
 def load_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:

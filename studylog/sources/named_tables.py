@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studylog import folders
+from studylog.operators.lookups import is_among
 from studylog.schemas import PUBLISHED_COLUMNS, TABLES, longs
 from studylog.session import temporary_defaults
 from studylog.sources.release import DATA_SUFFIX, Release
@@ -59,14 +60,25 @@ def register_release(release: Release, database: str) -> None:
                 spark.catalog.recoverPartitions(full_name(database, table))
 
 
-def read_registered(database: str, table: str, users: DataFrame) -> DataFrame:
-    """The rows of some users in a registered table, by dynamic partition pruning.
+def read_registered(
+    database: str, table: str, users: DataFrame, *, eager: bool = False
+) -> DataFrame:
+    """The rows of some users in a registered table. Null, repeated and unknown users do no harm.
 
-    Spark prunes if it finds the users few enough to broadcast, and otherwise joins as usual.
+    By default this is one lazy plan with dynamic partition pruning, which lists every folder, and
+    prunes only if Spark finds the users few enough to broadcast. With ``eager``, a job first finds
+    the users among the catalog's partitions, and only their folders are listed, however many. It
+    brings back one id for each, which is less than the catalog itself hands to a scan.
     """
-    # It also wants to see a comparison on the users' side. This one drops only the nulls.
+    spark, name = users.sparkSession, full_name(database, table)
+    # Dynamic pruning wants to see a comparison on the users' side. This one drops only the nulls.
     chosen = users.select(F.col("user_id").cast("long")).where(F.col("user_id") >= -(2**63))
-    return users.sparkSession.table(full_name(database, table)).join(chosen, "user_id", "left_semi")
+    if not eager:
+        return spark.table(name).join(chosen, "user_id", "left_semi")
+    owner = F.substring_index("partition", "=", -1).try_cast("long").alias("user_id")
+    stored = spark.sql(f"SHOW PARTITIONS {name}").select(owner)
+    found = stored.join(chosen.distinct(), "user_id", "left_semi").toArrow()["user_id"]
+    return spark.table(name).where(is_among("user_id", found.to_pylist()))
 
 
 def _identifier(name: str) -> str:

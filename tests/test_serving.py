@@ -91,6 +91,19 @@ def test_a_registered_release_is_pruned_by_filters_and_by_joins(spark, crowded,
     assert len(reviews.collect()) == 2 * len(SOUND_USERS)
 
 
+def test_an_eager_read_lists_only_the_chosen_partitions(spark, crowded, warehouse, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.sql(f"CREATE DATABASE {warehouse.database} LOCATION '{crowded.root}-eager'")
+    register_release(Release(spark, crowded.root, "row_pos"), warehouse.database)
+    users = spark.createDataFrame(pa.table({"user_id": [*SOUND_USERS, 0, None, 777_777]}))
+    before = files_listed(spark)
+    reviews = read_registered(warehouse.database, "revlogs", users, eager=True)
+    expected = [(user, row_pos) for user in SOUND_USERS for row_pos in (4, 9)]
+    assert_same_rows(reviews.select("user_id", "row_pos"), expected)
+    assert read_registered(warehouse.database, "revlogs", users.limit(0), eager=True).isEmpty()
+    assert files_listed(spark) - before == len(SOUND_USERS)
+
+
 def test_warehouse_tables_join_without_a_shuffle(spark, odd_dir, odd_release, warehouse):
     before = data_files(odd_release.root)
     for _ in range(2):
