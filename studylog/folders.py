@@ -1,5 +1,6 @@
 """Small metadata questions about a path, put to the same file system that Spark uses."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -92,6 +93,20 @@ class HadoopTree:
         found = self._filesystem.listStatus(self._path_type(self._root, folder))
         return [status.getPath().getName() for status in found]
 
+    def entries(self, folder: str) -> Iterator[tuple[str, bool, int | None, int]]:
+        """What lies directly in a folder, fetched lazily. A missing folder holds nothing.
+
+        Each has its path, whether it is a file, its size if so, and its time in microseconds.
+        """
+        location = self._path_type(self._root, f"./{folder}")
+        if self._filesystem.exists(location):
+            children = self._filesystem.listStatusIterator(location)
+            while children.hasNext():
+                status = children.next()
+                path, is_file = posixpath.join(folder, status.getPath().getName()), status.isFile()
+                n_bytes = status.getLen() if is_file else None
+                yield path, is_file, n_bytes, status.getModificationTime() * 1000
+
     def move(self, old: str, new: str) -> None:
         """Give a file a new path, in place of any file that has it."""
         source, target = (self._path_type(self._root, path) for path in (old, new))

@@ -59,7 +59,7 @@ from studylog.sources.exports import (
     rejected_files,
     unnest,
 )
-from studylog.sources.files import read_files
+from studylog.sources.files import arrow_can_open, read_files
 from studylog.sources.release import Release
 from studylog.sources.tables import read_export_files, scratch_release
 from studylog.sources.wire import LIST_SIZES
@@ -208,10 +208,10 @@ class _Wave(NamedTuple):
     has_large_files: bool
 
     def decode(self, area: str, lists: Sequence[str] = TABLES) -> DataFrame:
-        """The files' pages. A small file is decoded by one task, and a large one by many."""
-        if not self.has_large_files:
-            return decode_pages(read_files(self.listing, area), lists)
+        """The files' pages. A large file is decoded by many tasks, if they can read its parts."""
         spark = self.listing.sparkSession
+        if not (self.has_large_files and arrow_can_open(spark, area)):
+            return decode_pages(read_files(self.listing, area), lists)
         large, small = self.listing.where(_is_large(spark)), self.listing.where(~_is_large(spark))
         in_pieces = decode_in_pieces(large, area, piece_bytes(spark), lists)
         return decode_pages(read_files(small, area), lists).unionByName(in_pieces)

@@ -1,17 +1,17 @@
 """Decoding one large export in many tasks.
 
-A message is a sequence of top-level fields, and any run of whole fields is a message too. One cheap
-pass, which hops from field to field and parses none, therefore cuts a file into *pieces* and counts
-the entries before each. Tasks then read and decode the pieces by byte range. No task ever holds a
-whole file, so an export may be of any size.
+A message is a sequence of top-level fields, and any run of whole fields is a message too. A cheap
+pass, `studylog.sources.field_walk`, therefore cuts a file into *pieces* and counts the entries of
+each. Tasks then read and decode the pieces by byte range. Both steps are shared among tasks, and
+none ever holds a whole file, so an export may be of any size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -21,7 +21,8 @@ from studylog.functions.paths import user_id_from_path
 from studylog.schemas import ENTRIES, TABLES
 from studylog.scratch import stage, stage_and_measure
 from studylog.session import ship_with_tasks, width_for_bytes
-from studylog.sources.files import MAX_PAYLOAD_BYTES, Batches, balanced, connect
+from studylog.sources.field_walk import MalformedError, cut_span
+from studylog.sources.files import Batches, balanced, connect
 from studylog.sources.wire import LIST_SIZES, decode_payloads
 
 ship_with_tasks(__name__)
@@ -30,18 +31,14 @@ ship_with_tasks(__name__)
 PIECE_BYTES_SETTING = "spark.studylog.exportPieceBytes"
 DEFAULT_PIECE_BYTES = 32 << 20
 
-# The wire types of Protocol Buffers, and the sizes of the fixed ones.
-_VARINT, _LENGTH_PREFIXED, _GROUP_START, _GROUP_END = 0, 2, 3, 4
-_FIXED_BYTES = {1: 8, 5: 4}
-_MAX_VARINT_BYTES = 10
+# Walking a piece takes about an eighth of the time that decoding it does.
+PIECES_PER_SPAN = 8
 
-_LIST_TAGS = [number << 3 | _LENGTH_PREFIXED for number in range(1, len(TABLES) + 1)]
-_ROLLOVER_TAG = len(TABLES) + 1 << 3 | _VARINT
-
-_INDEX = (
+_WALKED = (
     "file_path string, modified_at timestamp, n_bytes long, start long, length long,"
-    " entries_before array<long>, entries array<long>, list_sizes array<long>, rollover long"
+    " entries array<long>, rollover long"
 )
+_INDEX = f"{_WALKED}, entries_before array<long>, list_sizes array<long>"
 
 
 def piece_bytes(spark: SparkSession) -> int:
@@ -50,32 +47,81 @@ def piece_bytes(spark: SparkSession) -> int:
 
 
 def index_exports(listing: DataFrame, root: str, size: int) -> DataFrame:
-    """One row for each piece of each listed file. A piece ends at the first field after ``size``.
+    """One row for each piece of each listed file. A piece ends by the first field after ``size``.
 
     A piece has its ``start`` and ``length`` and, for each list, its ``entries`` and the
     ``entries_before`` it. ``list_sizes`` and ``rollover`` are those of the whole file. A file whose
     fields cannot be followed has one piece without a length; an unreadable one has no size either.
+
+    The spans of a long file are walked side by side. If they do not meet, one task walks that file
+    again from its start, which tells a wrong guess from corruption.
     """
-    uri, schema = qualify(listing.sparkSession, root), to_arrow_schema(StructType.fromDDL(_INDEX))
+    span = size * PIECES_PER_SPAN
+    is_doubted = F.isnull("length") & F.col("is_shared")
+    pieces, found = stage_and_measure(
+        _walk(_spans(listing, span), root, size), n_doubted=F.count_if(is_doubted)
+    )
+    if found.n_doubted:
+        doubted = pieces.where(is_doubted).select("file_path")
+        again = _walk(_spans(listing.join(doubted, "file_path", "left_semi"), None), root, size)
+        pieces = pieces.join(doubted, "file_path", "left_anti").unionByName(again)
+    return _with_file_totals(pieces.drop("is_shared"))
+
+
+def _spans(listing: DataFrame, span: int | None) -> DataFrame:
+    """Each file from ``low`` to ``high`` in steps of so many bytes. The last span has no end."""
+    n_bytes, low = F.zeroifnull("n_bytes"), F.col("low")
+    step = F.lit(span) if span else n_bytes + 1
+    lows = F.sequence(F.lit(0).cast("long"), F.greatest(n_bytes - 1, F.lit(0)), step)
+    return listing.withColumn("low", F.explode(lows)).select(
+        "file_path",
+        "modified_at",
+        "low",
+        F.when(low + step < n_bytes, low + step).alias("high"),
+        F.least(step, n_bytes - low).alias("n_bytes"),
+        (step < n_bytes).alias("is_shared"),
+    )
+
+
+def _walk(spans: DataFrame, root: str, size: int) -> DataFrame:
+    columns = StructType.fromDDL(f"{_WALKED}, is_shared boolean")
+    uri, schema = qualify(spans.sparkSession, root), to_arrow_schema(columns)
 
-    def index(batches: Batches) -> Batches:
+    def walk(batches: Batches) -> Batches:
         store = connect(uri)
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            pieces = _index_file(store, listed["file_path"], size)
-            yield pa.RecordBatch.from_pylist([listed | piece for piece in pieces], schema)
+        for span in (row for batch in batches for row in batch.to_pylist()):
+            pieces = _pieces_of(store, span["file_path"], size, span["low"], span["high"])
+            yield pa.RecordBatch.from_pylist([span | piece for piece in pieces], schema)
 
-    return balanced(listing).select("file_path", "modified_at").mapInArrow(index, _INDEX)
+    return balanced(spans).mapInArrow(walk, columns)
 
 
-def _index_file(store: fs.FileSystem, path: str, size: int) -> list[dict]:
-    blank = {"start": 0, "n_bytes": None}
+def _pieces_of(
+    store: fs.FileSystem, path: str, size: int, low: int, high: int | None
+) -> list[dict]:
+    blank = {"start": low, "n_bytes": None}
     if store.get_file_info(path).is_file:
-        with suppress(PermissionError, _MalformedError), store.open_input_file(path) as file:
+        with suppress(PermissionError, MalformedError), store.open_input_file(path) as file:
             blank["n_bytes"] = file.size()
-            return [blank | piece for piece in _FieldWalk().cut(file, size)]
+            return [blank | piece for piece in cut_span(file, size, low, high)]
     return [blank]
 
 
+def _with_file_totals(pieces: DataFrame) -> DataFrame:
+    """These windows hold one small row for each piece of a file."""
+    in_order = Window.partitionBy("file_path").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = [F.sum(F.get("entries", at)) for at in range(len(TABLES))]
+    return pieces.withColumns(
+        {
+            "rollover": F.zeroifnull(F.last("rollover", ignorenulls=True).over(whole)),
+            "entries_before": F.array(*(F.zeroifnull(total.over(earlier)) for total in sums)),
+            "list_sizes": F.array(*(total.over(whole) for total in sums)),
+        }
+    )
+
+
 def decode_in_pieces(
     listing: DataFrame, root: str, size: int, lists: Sequence[str] = TABLES
 ) -> DataFrame:
@@ -140,77 +186,3 @@ def _read_pieces(index: DataFrame, root: str) -> DataFrame:
                 yield batch.slice(row, 1).append_column("payload", pa.array([payload], pa.binary()))
 
     return index.mapInArrow(read, f"{_INDEX}, payload binary")
-
-
-class _MalformedError(ValueError):
-    """The bytes are no sequence of whole fields."""
-
-
-class _FieldWalk:
-    """Follows the top-level fields of one file, and counts the entries of its lists."""
-
-    def __init__(self) -> None:
-        self._counts = dict.fromkeys(_LIST_TAGS, 0)
-        self._rollover = self._open_groups = 0
-
-    def cut(self, file: pa.NativeFile, size: int) -> list[dict]:
-        """The file's pieces, as rows of the index."""
-        pieces = list(self._pieces(file, size))
-        totals = {"list_sizes": list(self._counts.values()), "rollover": self._rollover}
-        return [piece | totals for piece in pieces]
-
-    def _pieces(self, file: pa.NativeFile, size: int) -> Iterator[dict]:
-        start, at, before = 0, 0, list(self._counts.values())
-        while True:
-            block = file.read_at(min(size + 2 * _MAX_VARINT_BYTES, file.size() - at), at)
-            at += self._pass_fields(block, min(size, len(block)))
-            if at > file.size() or at - start > MAX_PAYLOAD_BYTES:
-                raise _MalformedError
-            if not self._open_groups:
-                counts = list(self._counts.values())
-                entries = [after - earlier for after, earlier in zip(counts, before)]
-                yield dict(start=start, length=at - start, entries_before=before, entries=entries)
-                start, before = at, counts
-            if at == file.size():
-                if self._open_groups:
-                    raise _MalformedError
-                return
-
-    def _pass_fields(self, block: bytes, limit: int) -> int:
-        """Where the last field that starts before the limit ends, which may be past the block."""
-        at, counts, last = 0, self._counts, len(block) - 1
-        while at < limit:
-            tag = block[at]
-            is_entry = tag in counts and not self._open_groups
-            if is_entry and at < last and (length := block[at + 1]) < 128:
-                counts[tag] += 1
-                at += length + 2
-            else:
-                at = self._pass_field(block, at)
-        return at
-
-    def _pass_field(self, block: bytes, at: int) -> int:
-        tag, at = _varint(block, at)
-        wire_type = tag & 7
-        if wire_type in (_GROUP_START, _GROUP_END):
-            self._open_groups += 1 if wire_type == _GROUP_START else -1
-            return at
-        if wire_type in _FIXED_BYTES:
-            return at + _FIXED_BYTES[wire_type]
-        if wire_type not in (_VARINT, _LENGTH_PREFIXED):
-            raise _MalformedError
-        value, at = _varint(block, at)
-        if tag == _ROLLOVER_TAG and not self._open_groups:
-            self._rollover = (value + 2**63) % 2**64 - 2**63
-        elif tag in self._counts and not self._open_groups:
-            self._counts[tag] += 1
-        return at if wire_type == _VARINT else at + value
-
-
-def _varint(block: bytes, at: int) -> tuple[int, int]:
-    value = 0
-    for place, byte in enumerate(block[at : at + _MAX_VARINT_BYTES]):
-        value |= (byte & 127) << 7 * place
-        if byte < 128:
-            return value, at + place + 1
-    raise _MalformedError

@@ -17,10 +17,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from studylog import folders
-from studylog.functions.paths import EXPORT_SUFFIX, MAX_ID_DIGITS
+from studylog.functions.paths import (
+    EXPORT_SUFFIX,
+    MAX_ID_DIGITS,
+    has_export_suffix,
+    user_id_from_path,
+)
 from studylog.operators.lookups import few_values, is_among
 from studylog.session import lasting_default, ship_with_tasks, shuffle_partitions
-from studylog.sources.files import BATCH_BYTES, BATCH_ROWS, connect, read_or_none
+from studylog.sources.files import (
+    BATCH_BYTES,
+    BATCH_ROWS,
+    arrow_can_open,
+    connect,
+    list_folder,
+    read_files,
+    read_or_none,
+)
 from studylog.sources.name_ranges import Entry, entry_of, list_range, lists_by_prefix, plan_ranges
 
 ship_with_tasks(__name__)
@@ -42,9 +55,14 @@ def scan_exports(
 
     Only ``where`` is pushed into the source. Spark keeps a Python source's latest filters for all
     later uses of the same DataFrame, so filters added afterwards are kept away from it.
+
+    A folder that only Hadoop can open is listed whole, and ``where`` then chooses the files to open
+    by their `LISTING_COLUMNS`.
     """
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
+    if not arrow_can_open(spark, folder):
+        return _scan_listed(spark, folder, where, payloads)
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists("exports"):
         spark.dataSource.register(ExportSource)
     pushdown = where is not None and lasting_default(spark, _PUSHDOWN_SETTING, "true") == "true"
@@ -61,6 +79,18 @@ def scan_exports(
     return files.where(where).where(F.spark_partition_id() >= 0)
 
 
+def _scan_listed(
+    spark: SparkSession, folder: str, where: Column | str | None, payloads: bool
+) -> DataFrame:
+    owner = {"user_id": user_id_from_path()}
+    files = list_folder(spark, folder).where(has_export_suffix()).withColumns(owner)
+    files = files if where is None else files.where(where)
+    if payloads:
+        n_bytes = F.length("payload").cast("long")
+        files = read_files(files, folder).withColumns(owner | {"n_bytes": n_bytes})
+    return files.select(*StructType.fromDDL(ALL_COLUMNS if payloads else LISTING_COLUMNS).names)
+
+
 def list_user_exports(folder: str, users: DataFrame) -> DataFrame:
     """The `LISTING_COLUMNS` of the files of a table's ``user_id``, without opening any file.
 

@@ -2,7 +2,8 @@
 
 Spark's ``binaryFile`` source silently skips empty and dot files and cannot name a file that it
 failed to read, yet a build has to account for every file. These functions use Arrow's file
-systems (local, HDFS, S3, GCS, Azure) instead, and keep the listing in a DataFrame.
+systems (local, HDFS, S3, GCS, Azure) instead, and keep the listing in a DataFrame. A root that
+Arrow cannot open is listed and read by `studylog.sources.hadoop_files`.
 """
 
 import contextlib
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from studylog.folders import HadoopTree, qualify
 from studylog.session import ship_with_tasks, shuffle_partitions, width_for_bytes
+from studylog.sources.hadoop_files import list_through_hadoop, read_through_hadoop
 from studylog.sources.name_ranges import Entry, entry_of, list_range, plan_ranges
 
 ship_with_tasks(__name__)
@@ -52,6 +54,8 @@ def list_folder(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",
     Columns: ``file_path`` relative to the root, ``is_file``, ``n_bytes`` and ``modified_at``.
     Each folder is shared among tasks by `studylog.sources.name_ranges`.
     """
+    if not arrow_can_open(spark, root):
+        return list_through_hadoop(spark, root, subfolders, recursive=False)
     uri, most = qualify(spark, root), shuffle_partitions(spark)
     shares = [(sub, names) for sub in subfolders for names in plan_ranges(connect(uri), sub, most)]
 
@@ -67,6 +71,8 @@ def list_folder(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",
 
 def list_tree(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """Like `list_folder`, but at any depth. The folders found at the top are shared among tasks."""
+    if not arrow_can_open(spark, root):
+        return list_through_hadoop(spark, root, subfolders, recursive=True)
     uri = qualify(spark, root)
 
     def descend(batches: Batches) -> Batches:
@@ -106,6 +112,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     be passing: the read is tried again, and then its task fails, so that no file is silently lost.
     So does a file too large to be one value, which is named.
     """
+    if not arrow_can_open(listing.sparkSession, root):
+        return read_through_hadoop(listing, root)
     uri = qualify(listing.sparkSession, root)
 
     def read(batches: Batches) -> Batches:
@@ -169,15 +177,16 @@ def copy_files(pairs: DataFrame, source_root: str, target_root: str) -> int:
 def balanced(listing: DataFrame) -> DataFrame:
     """Deal files to a number of tasks that grows with their bytes, about equally many bytes each.
 
-    Files are hashed into groups, and a running sum cuts each group into its tasks' shares.
+    Rows are hashed into groups, and a running sum cuts each group into its tasks' shares. A file
+    may have a row for each of its parts, if further columns tell them apart.
     """
     cost = F.coalesce("n_bytes", F.lit(0)) + _OPENING_COST_BYTES
     width = width_for_bytes(listing.sparkSession, listing.agg(F.sum(cost)).first()[0] or 0)
     n_groups = -(-width // _TASKS_PER_GROUP)
     n_tasks = -(-width // n_groups)
-    group = F.pmod(F.xxhash64("file_path"), F.lit(n_groups))
+    group = F.pmod(F.xxhash64(*listing.columns), F.lit(n_groups))
     in_group = Window.partitionBy(group)
-    middle = F.sum(cost).over(in_group.orderBy("n_bytes", "file_path")) - cost / 2
+    middle = F.sum(cost).over(in_group.orderBy("n_bytes", *listing.columns)) - cost / 2
     task = group * n_tasks + F.floor(n_tasks * middle / F.sum(cost).over(in_group))
     dealt = listing.withColumn("task", task.cast("int"))
     return dealt.repartitionById(n_groups * n_tasks, "task").drop("task")

@@ -1,6 +1,9 @@
 """Decoding exports in pieces. The payloads here are made up, the corrupted ones included."""
 
 import random
+from collections import Counter
+from contextlib import suppress
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -12,7 +15,7 @@ from studylog.plans import landing, publish
 from studylog.schemas import TABLES
 from studylog.scratch import stage
 from studylog.sources import export_pieces, files, wire
-from studylog.sources.export_pieces import PIECE_BYTES_SETTING, decode_in_pieces
+from studylog.sources.export_pieces import PIECE_BYTES_SETTING, decode_in_pieces, index_exports
 from studylog.sources.exports import (
     decode_pages,
     file_report,
@@ -20,6 +23,7 @@ from studylog.sources.exports import (
     read_export_folder,
     unnest,
 )
+from studylog.sources.field_walk import MalformedError, cut_span
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows
 from tests.support.tables import odd_export
@@ -44,6 +48,29 @@ FIELDS = [
     b"\x4b\x0a\x02\x08\x01\x20\x07\x4c",
 ]
 
+# An unknown field and a group, each of which holds what looks like a long run of entries.
+DECOYS = [b"\x4a\xa0\x01" + b"\x0a\x02\x08\x01" * 40, b"\x4b" + b"\x0a\x02\x08\x01" * 40 + b"\x4c"]
+
+
+def cut_in_spans(payload, span):
+    edges = [0, *range(span, len(payload), span), None]
+    return [cut_span(pa.BufferReader(payload), 50, low, high) for low, high in pairwise(edges)]
+
+
+def assert_pieces_make_up(payload, pieces):
+    parse = wire._parser()
+    chunks = [payload[piece["start"] : piece["start"] + piece["length"]] for piece in pieces]
+    whole, parts = parse(payload), list(map(parse, chunks))
+    assert b"".join(chunks) == payload
+    assert (whole is None) == any(part is None for part in parts)
+    if whole is not None:
+        rollovers = [piece["rollover"] for piece in pieces if piece["rollover"] is not None]
+        assert [0, *rollovers][-1] == whole.next_day_at
+        for at, name in enumerate(TABLES):
+            lists = [getattr(part, name)[:] for part in parts]
+            assert sum(lists, []) == getattr(whole, name)[:]
+            assert list(map(len, lists)) == [piece["entries"][at] for piece in pieces]
+
 
 @settings(deadline=None, max_examples=500)
 @given(
@@ -53,22 +80,73 @@ FIELDS = [
     st.integers(1, 40),
 )
 def test_pieces_parse_to_the_same_as_the_whole(fields, junk, junk_at, size):
-    payload, parse = b"".join(fields), wire._parser()
+    payload = b"".join(fields)
     payload = payload[:junk_at] + junk + payload[junk_at:]
-    whole = parse(payload)
     try:
-        pieces = export_pieces._FieldWalk().cut(pa.BufferReader(payload), size)
-    except export_pieces._MalformedError:
-        assert whole is None
-        return
-    parts = [parse(payload[p["start"] : p["start"] + p["length"]]) for p in pieces]
-    assert (whole is None) == any(part is None for part in parts)
-    if whole is not None:
-        assert pieces[0]["rollover"] == whole.next_day_at
-        assert pieces[0]["list_sizes"] == [len(getattr(whole, name)) for name in TABLES]
-        for piece, part in zip(pieces, parts):
-            for name, before, count in zip(TABLES, piece["entries_before"], piece["entries"]):
-                assert getattr(part, name)[:] == getattr(whole, name)[before : before + count]
+        pieces = cut_span(pa.BufferReader(payload), size)
+    except MalformedError:
+        assert wire._parser()(payload) is None
+    else:
+        assert_pieces_make_up(payload, pieces)
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.sampled_from([*FIELDS, *DECOYS]), st.integers(1, 25)), max_size=8),
+    st.one_of(st.just(b""), st.binary(max_size=3)),
+    st.integers(0, 1000),
+    st.integers(20, 400),
+)
+def test_spans_that_all_meet_are_never_wrong(runs, junk, junk_at, span):
+    payload = b"".join(field * count for field, count in runs)
+    payload = payload[:junk_at] + junk + payload[junk_at:]
+    with suppress(MalformedError):
+        assert_pieces_make_up(payload, sum(cut_in_spans(payload, span), []))
+
+
+@pytest.mark.parametrize("span", [700, 1001, 1600])
+def test_the_spans_of_an_ordinary_export_meet_and_share_the_walk(span):
+    spans = cut_in_spans(LARGE * 3, span)
+    assert_pieces_make_up(LARGE * 3, sum(spans, []))
+    assert max(sum(piece["length"] for piece in pieces) for pieces in spans) < 3 * span
+
+
+def test_spans_inside_a_long_unknown_field_are_left_to_the_one_before():
+    payload = LARGE + b"\x4a\x80\x80\x04" + bytes(1 << 16) + LARGE
+    assert_pieces_make_up(payload, sum(cut_in_spans(payload, 1600), []))
+
+
+def test_only_files_whose_spans_do_not_meet_are_walked_whole(spark, tmp_path, monkeypatch):
+    payloads = [LARGE * 4, DECOYS[0] * 40 + LARGE, DECOYS[1] * 40 + LARGE]
+    for user, payload in enumerate(payloads):
+        (tmp_path / f"{user}.revlog").write_bytes(payload)
+    passes = []
+
+    def noting_balance(spans):
+        dealt = files.balanced(spans)
+        tasks = dealt.select("file_path", F.spark_partition_id()).distinct().collect()
+        passes.append(Counter(path for path, _ in tasks))
+        return dealt
+
+    monkeypatch.setattr(export_pieces, "balanced", noting_balance)
+    split = decode_in_pieces(stage(list_exports(spark, str(tmp_path))), str(tmp_path), 200)
+    whole = stage(decode_pages(read_export_folder(spark, str(tmp_path))))
+    for name in TABLES:
+        assert_same_rows(unnest(split, name), unnest(whole, name))
+    assert passes[0]["0.revlog"] > 1 and passes[1] == {"1.revlog": 1, "2.revlog": 1}
+
+
+@pytest.mark.parametrize("listed_bytes", [0, len(LARGE) // 2, 3 * len(LARGE)])
+def test_a_file_that_changed_size_since_its_listing_is_indexed_whole(spark, tmp_path, listed_bytes):
+    (tmp_path / "1.revlog").write_bytes(LARGE)
+    listing = stage(list_exports(spark, str(tmp_path))).withColumn("n_bytes", F.lit(listed_bytes))
+    pieces = index_exports(listing, str(tmp_path), 200).orderBy("start").collect()
+    assert_pieces_make_up(LARGE, pieces)
+    counted = [0] * len(TABLES)
+    for piece in pieces:
+        assert piece.entries_before == counted
+        counted = [before + own for before, own in zip(counted, piece.entries)]
+    assert all(piece.list_sizes == counted for piece in pieces)
 
 
 def test_pieces_give_the_same_entries_and_verdicts(spark, tmp_path, monkeypatch):

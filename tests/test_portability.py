@@ -1,4 +1,4 @@
-"""Per-user files on a root that only Hadoop can open, and a hot user's CSV file in parts."""
+"""Exports and releases on a root that only Hadoop can open, and a hot user's CSV file in parts."""
 
 import os
 import uuid
@@ -9,15 +9,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from studylog.operators.windows import HOT_GROUP_SETTING
+from studylog.plans.publish import build_dataset, merge_landing_area
 from studylog.plans.transfer import copy_dataset
 from studylog.plans.views import export_review_views
 from studylog.schemas import REVLOG_COLUMNS
 from studylog.scratch import checkpoint
 from studylog.session import TASK_BYTES_SETTING, UNION_PARTITIONING_SETTING, shuffle_width
 from studylog.sources import csv_files
-from studylog.sources.files import arrow_can_open
+from studylog.sources.export_pieces import PIECE_BYTES_SETTING
+from studylog.sources.export_source import scan_exports
+from studylog.sources.files import arrow_can_open, write_files
 from studylog.sources.release import Release
-from studylog.sources.tables import read_published
+from studylog.sources.tables import read_export_files, read_published
+from tests.support import brute_force
 from tests.support.comparison import assert_same_rows
 from tests.support.storage import data_files
 from tests.support.tables import HOT_USER
@@ -68,6 +72,44 @@ def test_a_copy_to_and_from_hadoop(spark, tmp_path, mounted, new_release):
     assert file.read()["review_th"].to_pylist() == [1, 2, 3, 4, 5]
 
 
+def test_a_landing_area_is_built_and_merged_through_hadoop(
+    spark, odd_dir, tmp_path, mounted, new_release, set_option
+):
+    archive = read_export_files(spark, odd_dir)
+    write_files(archive, str(tmp_path / "the [area]"))
+    for path, seconds in archive.select("file_path", F.unix_seconds("modified_at")).collect():
+        os.utime(tmp_path / "the [area]" / path, (seconds, seconds))
+    local, remote = new_release(), Release(spark, f"{mounted}/release")
+    rejected = build_dataset(str(tmp_path / "the [area]/revlogs"), local).collect()
+    rejected_later = merge_landing_area(str(tmp_path / "the [area]"), local).collect()
+
+    set_option(PIECE_BYTES_SETTING, 300)
+    assert_same_rows(build_dataset(f"{mounted}/the [area]/revlogs", remote), rejected)
+    accepted = brute_force.first_delivery(odd_dir)
+    assert_same_rows(remote.read_stacked(), brute_force.release_rows(accepted))
+    assert_same_rows(merge_landing_area(f"{mounted}/the [area]", remote), rejected_later)
+    assert_same_rows(remote.read_stacked(), local.read_stacked())
+
+
+def test_exports_are_scanned_through_hadoop(spark, tmp_path, mounted, set_option):
+    # Made-up payloads, which are only read and never parsed.
+    payloads = {"7": b"a", "007": b"bb", "8": b"", "9": b"too long", "é {1,2}* %41": b"c"}
+    for stem, payload in payloads.items():
+        (tmp_path / f"{stem}.revlog").write_bytes(payload)
+    (tmp_path / "7.txt").write_bytes(b"other")
+    (tmp_path / "6.revlog").mkdir()
+
+    def assert_alike(where, **options):
+        scans = (scan_exports(spark, root, where, **options) for root in (mounted, str(tmp_path)))
+        assert_same_rows(*(scan.drop("modified_at").collect() for scan in scans))
+
+    assert_alike(None)
+    assert scan_exports(spark, f"{mounted}/6.revlog").isEmpty()
+    set_option("spark.sql.sources.binaryFile.maxLength", 2)
+    assert_alike("user_id < 9")
+    assert_alike(None, payloads=False)
+
+
 def test_a_hot_users_csv_file_is_the_same_from_parts(
     spark, odd_dir, tmp_path, mounted, set_option, monkeypatch
 ):
