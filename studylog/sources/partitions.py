@@ -15,6 +15,7 @@ from studylog.session import (
     temporary_defaults,
 )
 from studylog.sources.commits import SHARE, move_partitions
+from studylog.sources.disk_files import stage_user_files, suits_arrow_writer
 
 _WRITE_OPTIONS = {
     # On a local or mounted disk Hadoop would put a hidden checksum file beside every data file,
@@ -71,17 +72,24 @@ def write_user_partitions(
     spark, name, width = rows.sparkSession, f"data.{file_format}", shuffle_width(rows)
     unstored = [order] if order and not store_order else []
 
-    def writer(some: DataFrame, *folder_columns: str) -> DataFrameWriter:
+    def laid_out(some: DataFrame, *folder_columns: str) -> DataFrame:
         dealt = some.repartition(width, "user_id")
         ordered = in_folder_order(dealt, folder_columns, [*filter(None, [order]), *then_by])
-        return folder_writer(ordered.drop(*unstored), folder_columns, file_format, **options)
+        return ordered.drop(*unstored)
+
+    def writer(some: DataFrame, *folder_columns: str) -> DataFrameWriter:
+        ordered = laid_out(some, *folder_columns)
+        return folder_writer(ordered, folder_columns, file_format, **options)
 
     with (
         temporary_defaults(spark, {UNION_PARTITIONING_SETTING: "false"}),
         TemporaryFolder(spark, root, prefix="_staging") as folder,
     ):
         staging, inside_root = f"{folder.path}/table", f"{folder.name}/table"
-        writer(rows, SHARE, "user_id").save(staging)
+        if file_format == "parquet" and not options and suits_arrow_writer(spark, root):
+            stage_user_files(laid_out(rows, "user_id"), staging)
+        else:
+            writer(rows, SHARE, "user_id").save(staging)
         if move_partitions(spark, root, inside_root, name):
             # Partitions that another writer laid out are left to Spark's own partition overwrite.
             schema = rows.drop(*unstored).schema
