@@ -18,8 +18,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylog import folders
 from studylog.llm.anchor_tree import ANY_SCORE, NO_SCORE, AnchorTree, Vectors, WindowSearch
+from studylog.llm.arrays import bounded_slices
 from studylog.llm.corpus import run_steps
 from studylog.operators.lookups import is_among
 from studylog.operators.stacking import empty_table
@@ -118,7 +118,7 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
 
 
 def _anchor_blocks(anchors: DataFrame, n_anchors: int, per_block: int) -> Iterator[pa.Table]:
-    """The anchors, stored as files of at most so many rows, which are fetched one at a time.
+    """The anchors in blocks of at most so many rows, each fetched from consecutive stored files.
 
     Neighbours in the order share their label and the signs of their first components. So a block
     has few labels to find positives for, and short edges, which give tight bounds.
@@ -128,10 +128,11 @@ def _anchor_blocks(anchors: DataFrame, n_anchors: int, per_block: int) -> Iterat
     n_tasks = -(-n_anchors // (per_block * _BLOCKS_PER_TASK))
     in_order = anchors.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     in_order.write.option("maxRecordsPerFile", per_block).parquet(path)
-    for name in sorted(folders.child_names(spark, path)):
-        if name.endswith(".parquet"):
-            if len(block := spark.read.schema(anchors.schema).parquet(f"{path}/{name}").toArrow()):
-                yield block
+    reader = spark.read.schema(anchors.schema)
+    counted = reader.parquet(path).groupBy("_metadata.file_name").count()
+    names, sizes = zip(*sorted(counted.collect()))
+    for files in bounded_slices(np.array(sizes), per_block):
+        yield reader.parquet(*(f"{path}/{name}" for name in names[files])).toArrow()
 
 
 def _as_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> Vectors:

@@ -93,6 +93,13 @@ def test_blocks_never_exceed_their_size_and_keep_labels_together(spark):
     assert sum(len(set(block["label"])) for block in blocks) < len(blocks) + 7
 
 
+def test_a_widely_spread_sort_still_gives_few_blocks(spark):
+    rows = [(n, [1.0], n % 3) for n in range(40)]
+    anchors = hard_negatives._quantised(spark.createDataFrame(rows, SCHEMA), F.lit(True), 256)
+    blocks = hard_negatives._anchor_blocks(anchors, n_anchors=20_000, per_block=25)
+    assert list(map(len, blocks)) == [25, 15]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0)], [(0, [1.0], 0)], [(0, None, None)]])
 def test_nothing_to_mine_gives_an_empty_table(spark, rows):
     triples = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0)
