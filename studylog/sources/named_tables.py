@@ -78,7 +78,8 @@ def read_registered(
     owner = F.substring_index("partition", "=", -1).try_cast("long").alias("user_id")
     stored = spark.sql(f"SHOW PARTITIONS {name}").select(owner)
     found = stored.join(chosen.distinct(), "user_id", "left_semi").toArrow()["user_id"]
-    return spark.table(name).where(is_among("user_id", found.to_pylist()))
+    rows = spark.table(name).where(is_among("user_id", found.to_pylist()))
+    return rows.select("user_id", *rows.drop("user_id").columns)
 
 
 def _identifier(name: str) -> str:
