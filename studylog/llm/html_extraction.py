@@ -4,6 +4,9 @@ A page on its own can mislead: a long discussion or teaser may outweigh a short
 pages of a host share a few templates. So each page votes for the tag-and-class path of its best
 container (`page_outline`), votes are counted per host, and all pages are read again with their
 host's winning paths. Votes are summed before they meet, so a host of any size is no hot spot.
+
+The same ballots find the notices that a template puts inside the article under no telling name:
+paths below the container that hold the very same text in most of the host's stories.
 """
 
 from collections.abc import Iterator
@@ -15,8 +18,10 @@ from pyspark.sql import functions as F
 
 from studylog.llm.columns import unused_name, with_fields
 from studylog.llm.corpus import read_corpus_table, run_steps, spread
-from studylog.llm.page_outline import Outline
+from studylog.llm.page_outline import Outline, inserts, story_mark
 from studylog.llm.tasks import chunk_slices
+from studylog.operators.lookups import join_summary
+from studylog.scratch import stage
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -30,6 +35,10 @@ class Consensus:
     """A further template needs this share of the votes for the host's best path."""
     max_paths: int = 8
     """A page of any rarer template is read by its own best container."""
+    min_notice_stories: int = 5
+    """A text that is set apart is a notice if so many different stories have it at one path, ..."""
+    min_notice_percent: int = 60
+    """... and they are this share of all the stories in that kind of container."""
 
 
 def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
@@ -39,6 +48,8 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     forms, scripts, styles, hidden parts and reader comments are left out. Character references are
     decoded, white space within a block becomes one space, and each block is one line.
     ``content_path`` is the container's path, and ``by_consensus`` says whether the host chose it.
+    A box or classed paragraph that most of a host's stories share word for word is a notice too.
+    Plain paragraphs, headings, lists and tables never are, and versions of a story count once.
 
     Null or empty html, and a page without an article, give an empty text. A page whose url is null
     or names no host, or that has none of the winning paths, is judged on its own. Repeated pages
@@ -50,38 +61,77 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
 def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
     """Each ``host`` with its ``paths``, by falling votes and then in alphabetical order.
 
+    ``notices`` has the marks of the inserts to leave out. Each is in most of the stories of a
+    winning path, so their number follows the size of a page and not that of the host.
+
     The table can be kept, and applied to later crawls of the same hosts by `extract_by_paths`.
     """
 
     def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fields = {"path": pa.string(), "story": pa.int64(), "inserts": pa.list_(pa.int64())}
         for markup in batches:
-            best = (outline.best_container() for outline in _outlines(markup))
-            yield pa.array([container and container.path() for container in best], pa.string())
+            yield pa.array(list(map(_ballot, _outlines(markup))), pa.struct(fields))
 
     def compute() -> DataFrame:
-        ballots = pages.where(_host().isNotNull()).select(
-            _host().alias("host"),
-            F.xxhash64("url", "html").alias("page"),
-            F.arrow_udf(vote, "string")("html").alias("path"),
-        )
-        n_votes = F.count_distinct(F.when(F.isnotnull("path"), F.col("page")))
-        standing = Window.partitionBy("host").orderBy(F.desc("n_votes"), "path")
-        leaders = (
-            ballots.groupBy("host", "path")
-            .agg(n_votes.alias("n_votes"))
-            .where(F.col("n_votes") >= max(1, consensus.min_votes))
-            .withColumn("place", F.row_number().over(standing))
-            .where(F.col("place") <= consensus.max_paths)
+        ballot = F.arrow_udf(vote, "path string, story long, inserts array<long>")
+        voters = pages.where(_host().isNotNull()).select(
+            _host().alias("host"), F.xxhash64("url", "html").alias("page"), "html"
         )
-        winners = leaders.withColumn("best", F.first("n_votes").over(standing)).where(
-            100 * F.col("n_votes") >= consensus.min_percent_of_best * F.col("best")
+        ballots = stage(with_fields(voters, ballot("html")).drop("html")).where("path IS NOT NULL")
+        winners = _winners(ballots, consensus).join(
+            _notices(ballots, consensus), ["host", "path"], "left"
         )
         in_order = F.sort_array(F.collect_list(F.struct("place", "path")))
-        return winners.groupBy("host").agg(in_order["path"].alias("paths"))
+        notices = F.sort_array(F.array_distinct(F.flatten(F.collect_list("notices"))))
+        return winners.groupBy("host").agg(
+            in_order["path"].alias("paths"), notices.alias("notices")
+        )
 
     return run_steps(pages, compute)
 
 
+def _ballot(outline: Outline) -> tuple[str | None, int | None, list[int]]:
+    """A page's best path, its story, and the marks of the inserts that are under half of it."""
+    if not (best := outline.best_container()):
+        return None, None, []
+    lines = outline.lines_of(outline.containers_at(path := best.path()))
+    n_chars = sum(len(line.text) for line in lines)
+    marks = [insert.mark for insert in inserts(lines) if 2 * insert.n_chars < n_chars]
+    return path, story_mark(lines), marks
+
+
+def _winners(ballots: DataFrame, consensus: Consensus) -> DataFrame:
+    """Each winning ``path`` of a ``host``, with its ``place``."""
+    standing = Window.partitionBy("host").orderBy(F.desc("n_votes"), "path")
+    leaders = (
+        ballots.groupBy("host", "path")
+        .agg(F.count_distinct("page").alias("n_votes"))
+        .where(F.col("n_votes") >= consensus.min_votes)
+        .withColumn("place", F.row_number().over(standing))
+        .where(F.col("place") <= consensus.max_paths)
+    )
+    return leaders.withColumn("best", F.first("n_votes").over(standing)).where(
+        100 * F.col("n_votes") >= consensus.min_percent_of_best * F.col("best")
+    )
+
+
+def _notices(ballots: DataFrame, consensus: Consensus) -> DataFrame:
+    """The ``notices`` of each ``host`` and ``path`` that has any."""
+    template, n_stories = ["host", "path"], F.count_distinct("story")
+    frequent = (
+        ballots.select(*template, "story", F.explode("inserts").alias("mark"))
+        .groupBy(*template, "mark")
+        .agg(n_stories.alias("n_with"))
+        .where(F.col("n_with") >= consensus.min_notice_stories)
+    )
+    return (
+        join_summary(frequent, ballots.groupBy(*template).agg(n_stories.alias("n_all")), template)
+        .where(100 * F.col("n_with") >= consensus.min_notice_percent * F.col("n_all"))
+        .groupBy(*template)
+        .agg(F.collect_list("mark").alias("notices"))
+    )
+
+
 def extract_by_paths(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """`extract_main_text` with a stored table of `winning_paths`.
 
@@ -89,18 +139,19 @@ def extract_by_paths(pages: DataFrame, winners: DataFrame) -> DataFrame:
     otherwise splits the partitions of large hosts.
     """
 
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         fields = {"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()}
-        for markup, paths in batches:
+        for markup, *of_host in batches:
             for rows in chunk_slices(markup):
-                found = map(_main_text, _outlines(markup[rows]), paths[rows].to_pylist())
+                lists = (column[rows].to_pylist() for column in of_host)
+                found = map(_main_text, _outlines(markup[rows]), *lists)
                 yield pa.array(list(found), pa.struct(fields))
 
-    host, paths = unused_name(), unused_name()
-    winners = winners.select(F.col("host").alias(host), F.col("paths").alias(paths))
+    host, paths, notices = unused_name(), unused_name(), unused_name()
+    winners = winners.select("host", "paths", "notices").toDF(host, paths, notices)
     result = F.arrow_udf(extract, "text string, content_path string, by_consensus boolean")
     joined = pages.join(winners, _host() == F.col(host), "left")
-    extracted = with_fields(joined, result("html", paths)).drop(host, paths)
+    extracted = with_fields(joined, result("html", paths, notices)).drop(host, paths, notices)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -113,10 +164,12 @@ def _outlines(markup: pa.Array) -> Iterator[Outline]:
         yield Outline((page.as_py() or b"").decode("utf-8-sig", "replace"))
 
 
-def _main_text(outline: Outline, paths: list[str] | None) -> tuple[str, str | None, bool]:
+def _main_text(
+    outline: Outline, paths: list[str] | None, notices: list[int] | None
+) -> tuple[str, str | None, bool]:
     for path in paths or ():
         if containers := outline.containers_at(path):
-            return outline.text_of(containers), path, True
+            return outline.text_of(containers, set(notices)), path, True
     best = outline.best_container()
     if not best:
         return "", None, False

@@ -3,7 +3,10 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from hashlib import blake2b
+from typing import NamedTuple
 
 PATH_SEPARATOR = "/"
 
@@ -20,6 +23,9 @@ _BLOCKS = (_CONTAINERS | _HEADINGS).union(
 _IMPLIED = set("html head body".split())
 _LINK_LISTS = set("div dl ol ul".split())
 
+# Headings, captions, lists and tables belong to an article even if a site words them all alike.
+_STRUCTURE = _HEADINGS | set("dl figcaption ol pre summary table ul".split())
+
 # Start tags that end an open element without its end tag, and the elements that they end.
 _ENDS = {
     "a": {"a"},
@@ -89,6 +95,14 @@ class Element:
         return self.score * (_ARTICLE_BONUS if self.is_article else 1)
 
 
+class Line(NamedTuple):
+    """The text of one block in an article."""
+
+    text: str
+    place: int | None
+    """A hash of its path if a class or a box sets it apart, else 0. None for `_STRUCTURE`."""
+
+
 class Outline:
     """Reads any markup, however broken, in linear time and without recursion."""
 
@@ -131,17 +145,23 @@ class Outline:
         found = [element for element, depth in depths.items() if depth == len(steps)]
         return found if "." in steps[-1] or not found else [max(found, key=Element.merit)]
 
-    def text_of(self, containers: list[Element]) -> str:
-        """The blocks within some containers, without furniture, one to a line."""
-        inside, blocks = set(containers), {}
+    def text_of(self, containers: list[Element], notices: Collection[int] = ()) -> str:
+        """The `lines_of` some containers, but for the `inserts` whose marks are among notices."""
+        lines = self.lines_of(containers)
+        dropped = {insert.place for insert in inserts(lines) if insert.mark in notices}
+        return "\n".join(line.text for line in lines if line.place not in dropped)
+
+    def lines_of(self, containers: list[Element]) -> list[Line]:
+        """The blocks with any text within some containers, without furniture, in page order."""
+        places, blocks = dict.fromkeys(containers, 0), {}
         for element in self._elements:
-            if element.parent in inside and not element.is_furniture:
-                inside.add(element)
+            if element.parent in places and not element.is_furniture:
+                places[element] = _place_of(element, places[element.parent])
         for block, element, text in self._pieces:
-            if element in inside:
-                blocks.setdefault(block, []).append(text)
-        lines = (" ".join("".join(pieces).split()) for pieces in blocks.values())
-        return "\n".join(filter(None, lines))
+            if element in places:
+                blocks.setdefault(block, (places[element], []))[1].append(text)
+        lines = (Line(" ".join("".join(texts).split()), place) for place, texts in blocks.values())
+        return [line for line in lines if line.text]
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -223,6 +243,41 @@ class Outline:
                 element.is_furniture, element.score = True, 0
 
 
+class Insert(NamedTuple):
+    """All of an article's text at one path that is set apart. ``mark`` hashes path and text."""
+
+    place: int
+    mark: int
+    n_chars: int
+
+
+def inserts(lines: list[Line]) -> list[Insert]:
+    """The parts of an article that its site's template may have put there."""
+    texts = {}
+    for text, place in lines:
+        if place:
+            texts.setdefault(place, []).append(text)
+    return [Insert(place, _hash(place, *own), sum(map(len, own))) for place, own in texts.items()]
+
+
+def story_mark(lines: list[Line]) -> int:
+    """What an article's versions likely share: its first heading, or else its longest line."""
+    title = next((line.text for line in lines if line.place is None), None)
+    return _hash(0, title or max((line.text for line in lines), key=len, default=""))
+
+
+def _place_of(element: Element, outer: int | None) -> int | None:
+    if outer is None or element.tag in _STRUCTURE:
+        return None
+    is_set_apart = outer or element.tag in _CONTAINERS or element.step != element.tag
+    return _hash(outer, element.step) if is_set_apart and element.tag in _BLOCKS else outer
+
+
+def _hash(seed: int, *texts: str) -> int:
+    digest = blake2b("\n".join([str(seed), *texts]).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, signed=True)
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """A start tag's step in a path, whether it opens furniture, and whether an article."""
     if not attributes:

@@ -116,7 +116,37 @@ def test_paths_go_by_votes_and_then_by_name(spark):
     names = ["b"] * 3 + ["a"] * 3 + ["c"] * 9 + ["d"] * 2 + ["e"]
     rows = [(n, f"http://h.example/{n}", f"<div class={c}>text") for n, c in enumerate(names)]
     winners = winning_paths(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert winners == [("h.example", ["body/div.c", "body/div.a", "body/div.b"])]
+    assert winners == [("h.example", ["body/div.c", "body/div.a", "body/div.b"], [])]
+
+
+def test_what_most_stories_of_a_host_have_in_one_box_is_a_notice(spark):
+    appeal, closing = "Please support our work.", "The end."
+
+    def page(title, body, boxed):
+        return (
+            f"<article><h1>{title}</h1><div class=k><p>{boxed}</div><h2 class=s>Method</h2>"
+            f"<p class=t>{body}<p>{closing}</article>"
+        )
+
+    def text(title, body, boxed):
+        return "\n".join(filter(None, [title, boxed, "Method", body, closing]))
+
+    stories = [(f"Story {n}", prose(n, 40)) for n in range(10)]
+    # Each case is a host, a story, the text in its box, and whether that stays.
+    cases = [("usual", story, appeal, False) for story in stories[:8]]
+    cases += [("usual", stories[8], "A remark of its own.", True)]
+    cases += [("usual", ("Short", "Hi."), appeal, False)]
+    cases += [("small", story, appeal, True) for story in stories[:4]]
+    cases += [("versions", ("One title", body), appeal, True) for _, body in stories]
+    cases += [("reprints", (title, prose(0, 40)), title, True) for title, _ in stories]
+    cases += [("half", s, appeal if n % 2 else s[0], True) for n, s in enumerate(stories)]
+    rows = [
+        (n, f"http://{host}.example/{n}", page(*story, boxed))
+        for n, (host, story, boxed, _) in enumerate(cases)
+    ]
+    expected = list(enumerate(text(*story, boxed * stays) for _, story, boxed, stays in cases))
+    extracted = extract_main_text(spark.createDataFrame(rows, SCHEMA))
+    assert_rows(extracted.select("page_id", "text"), expected)
 
 
 def test_nulls_empty_tables_and_clashing_columns(spark):
