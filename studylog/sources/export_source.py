@@ -1,8 +1,9 @@
-"""A Spark data source for one flat folder of exports, with filters on the user pushed into it.
+"""A Spark data source for one flat folder of exports, with filters pushed into it.
 
 Without a filter, the folder is cut into ranges of name prefixes, and each task lists and reads its
-own. A filter that names users needs no listing at all, since a user's file can have only a few
-names. A filter that bounds them is applied to the names, so that no other file is opened.
+own. A filter that names files or users needs no listing at all, since a user's file can have only a
+few names. Other filters on the user or name are applied to the names, and the ranges are cut so as
+to share out those that pass. Filters on size and time then decide which files are opened.
 """
 
 import re
@@ -34,7 +35,15 @@ from studylog.sources.files import (
     read_files,
     read_or_none,
 )
-from studylog.sources.name_ranges import Entry, entry_of, list_range, lists_by_prefix, plan_ranges
+from studylog.sources.listing_filters import column_of, may_pass, named_values
+from studylog.sources.name_ranges import (
+    Entry,
+    NameRange,
+    entry_of,
+    list_range,
+    lists_by_prefix,
+    plan_ranges,
+)
 
 ship_with_tasks(__name__)
 
@@ -44,6 +53,9 @@ ALL_COLUMNS = f"{LISTING_COLUMNS}, payload binary"
 _PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 _USER_STEM = f"[0-9]{{1,{MAX_ID_DIGITS}}}"
 
+# A name that any store can be asked for. A backslash may spell out a byte that is not UTF-8.
+_PLAIN_NAME = rb"[^/\\\0]{1,255}"
+
 
 def scan_exports(
     spark: SparkSession, folder: str, where: Column | str | None = None, *, payloads: bool = True
@@ -125,17 +137,17 @@ class FolderReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[datasource.InputPartition]:
         store = connect(self._uri)
-        ranges = plan_ranges(store, "", self._n_partitions)
+        ranges = plan_ranges(store, "", self._n_partitions, self._wants_name)
         if lists_by_prefix(store):
-            return [datasource.InputPartition((_in_range, names)) for names in ranges]
-        by_size = sorted(filter(self._wants, _in_range(store, *ranges)), key=_size)
+            return [datasource.InputPartition((self._in_range, names)) for names in ranges]
+        by_size = sorted(filter(self._wants, self._in_range(store, *ranges)), key=_size)
         return self._dealt(_already_listed, by_size)
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         store, (find, share) = connect(self._uri), partition.value
         rows, n_bytes = [], 0
         for entry in filter(self._wants, find(store, share)):
-            rows.append({**entry._asdict(), "user_id": _user_of(entry)})
+            rows.append({**entry._asdict(), "user_id": _user_of(entry.file_path)})
             if "payload" in self._schema.names:
                 rows[-1]["payload"] = read_or_none(store, entry.file_path)
                 n_bytes += _size(entry)
@@ -145,8 +157,14 @@ class FolderReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
+    def _in_range(self, store: fs.FileSystem, names: NameRange) -> Iterable[Entry]:
+        return list_range(store, "", names, self._wants_name)
+
+    def _wants_name(self, name: str) -> bool:
+        return name.endswith(EXPORT_SUFFIX)
+
     def _wants(self, entry: Entry) -> bool:
-        return entry.file_path.endswith(EXPORT_SUFFIX)
+        return self._wants_name(entry.file_path)
 
     def _dealt(self, find, items: Sequence) -> list[datasource.InputPartition]:
         count = max(1, min(self._n_partitions, len(items)))
@@ -154,17 +172,25 @@ class FolderReader(datasource.DataSourceReader):
 
 
 class UserFilteringReader(FolderReader):
-    """Also takes over the comparisons of ``user_id`` with constants."""
+    """Also takes over the comparisons of ``user_id`` with constants.
+
+    All other filters stay with Spark, but no file is opened that its listing shows to fail one.
+    """
 
     def __init__(self, uri: str, schema: StructType, n_partitions: int) -> None:
         super().__init__(uri, schema, n_partitions)
         self._span: range | None = None
         self._named: set[int] | None = None
+        self._left_to_spark: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        return [condition for condition in filters if not self._take_over(condition)]
+        self._left_to_spark = [condition for condition in filters if not self._take_over(condition)]
+        return self._left_to_spark
 
     def partitions(self) -> list[datasource.InputPartition]:
+        for names in map(named_values, self._filters_on("file_path")):
+            if names is not None and all(re.fullmatch(_PLAIN_NAME, n.encode()) for n in names):
+                return self._dealt(_looked_up, sorted(filter(self._wants_name, names)))
         if self._named is None:
             return super().partitions()
         return self._dealt(_named_after, sorted(user for user in self._named if user in self._span))
@@ -194,14 +220,25 @@ class UserFilteringReader(FolderReader):
             self._named = named if self._named is None else self._named & named
         return True
 
-    def _wants(self, entry: Entry) -> bool:
-        if self._span is None:
-            return super()._wants(entry)
-        return (user := _user_of(entry)) is not None and user in self._span
+    def _filters_on(self, column: str) -> Iterator[datasource.Filter]:
+        return (condition for condition in self._left_to_spark if column_of(condition) == column)
+
+    def _may_have(self, **values: str | int | None) -> bool:
+        return all(
+            may_pass(condition, value)
+            for column, value in values.items()
+            for condition in self._filters_on(column)
+        )
 
+    def _wants_name(self, name: str) -> bool:
+        user = _user_of(name)
+        if self._span is not None and (user is None or user not in self._span):
+            return False
+        return super()._wants_name(name) and self._may_have(file_path=name, user_id=user)
 
-def _in_range(store: fs.FileSystem, names) -> Iterable[Entry]:
-    return list_range(store, "", names)
+    def _wants(self, entry: Entry) -> bool:
+        details = {"n_bytes": entry.n_bytes, "modified_at": entry.modified_at}
+        return super()._wants(entry) and self._may_have(**details)
 
 
 def _already_listed(store: fs.FileSystem, entries: list[Entry]) -> Iterable[Entry]:
@@ -215,13 +252,17 @@ def _named_after(store: fs.FileSystem, users: list[int]) -> Iterator[Entry]:
         for user in users
         for width in range(len(str(user)), MAX_ID_DIGITS + 1)
     )
+    return _looked_up(store, names)
+
+
+def _looked_up(store: fs.FileSystem, names: Iterable[str]) -> Iterator[Entry]:
     for some in batched(names, BATCH_ROWS):
         found = store.get_file_info(list(some))
         yield from (entry_of(info) for info in found if info.type != fs.FileType.NotFound)
 
 
-def _user_of(entry: Entry) -> int | None:
-    named = re.fullmatch(f"({_USER_STEM}){re.escape(EXPORT_SUFFIX)}", entry.file_path)
+def _user_of(name: str) -> int | None:
+    named = re.fullmatch(f"({_USER_STEM}){re.escape(EXPORT_SUFFIX)}", name)
     return named and int(named[1])
 
 

@@ -8,7 +8,7 @@ names and details together, and only for a whole folder, which is then a single
 import os
 import posixpath
 import stat
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 _SAMPLED_NAMES = 50_000
 _MIN_NAMES_PER_RANGE = 32
 
+NameTest = Callable[[str], bool]
+
 
 class NameRange(NamedTuple):
     """The names from the prefix ``low`` up to, but without, the prefix ``high``, if any."""
@@ -48,26 +50,33 @@ def lists_by_prefix(store: fs.SubTreeFileSystem) -> bool:
     return isinstance(store.base_fs, fs.LocalFileSystem)
 
 
-def plan_ranges(store: fs.SubTreeFileSystem, folder: str, most: int) -> list[NameRange]:
-    """Up to so many ranges that hold every possible name once, and about equally many real ones."""
+def plan_ranges(
+    store: fs.SubTreeFileSystem, folder: str, most: int, wanted: NameTest = lambda name: True
+) -> list[NameRange]:
+    """Up to so many ranges that hold any possible name once, and about equally many wanted ones."""
     if not lists_by_prefix(store):
         return [NameRange()]
-    names = sorted(entry.name for entry in islice(_scan(store, folder), _SAMPLED_NAMES))
+    names = (entry.name for entry in _scan(store, folder) if wanted(_spelled(entry.name)))
+    names = sorted(islice(names, _SAMPLED_NAMES))
     n_ranges = min(most, len(names) // _MIN_NAMES_PER_RANGE)
     places = (len(names) * number // n_ranges for number in range(1, n_ranges))
     cuts = [names[at][: len(os.path.commonprefix(names[at - 1 : at + 1])) + 1] for at in places]
     return [NameRange(*edges) for edges in pairwise([b"", *cuts, None])]
 
 
-def list_range(store: fs.SubTreeFileSystem, folder: str, names: NameRange) -> Iterator[Entry]:
-    """What lies directly in a folder under the names of a range. A missing folder holds nothing."""
+def list_range(
+    store: fs.SubTreeFileSystem, folder: str, names: NameRange, wanted: NameTest = lambda name: True
+) -> Iterator[Entry]:
+    """What lies directly in a folder under a range's wanted names. A missing folder has nothing."""
     if not lists_by_prefix(store):
-        found = map(entry_of, store.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
-        yield from (e for e in found if names.holds(posixpath.basename(e.file_path).encode()))
+        for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            name = posixpath.basename((entry := entry_of(info)).file_path)
+            if names.holds(name.encode()) and wanted(name):
+                yield entry
         return
     for found in _scan(store, folder):
-        if names.holds(found.name):
-            path = posixpath.join(folder, found.name.decode(errors="backslashreplace"))
+        if names.holds(found.name) and wanted(name := _spelled(found.name)):
+            path = posixpath.join(folder, name)
             try:
                 status = found.stat()
             except FileNotFoundError:
@@ -82,10 +91,14 @@ def entry_of(info: fs.FileInfo) -> Entry:
     try:
         path = info.path
     except UnicodeDecodeError as error:
-        path = error.object.decode(errors="backslashreplace")
+        path = _spelled(error.object)
     return Entry(path, info.is_file, info.size, info.mtime_ns and info.mtime_ns // 1000)
 
 
+def _spelled(name: bytes) -> str:
+    return name.decode(errors="backslashreplace")
+
+
 def _scan(store: fs.SubTreeFileSystem, folder: str) -> Iterator[os.DirEntry]:
     try:
         entries = os.scandir(os.fsencode(posixpath.join(store.base_path, folder)))

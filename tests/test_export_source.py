@@ -14,7 +14,7 @@ from studylog.plans.publish import build_dataset
 from studylog.sources import export_source, name_ranges
 from studylog.sources.export_source import ALL_COLUMNS, UserFilteringReader, scan_exports
 from studylog.sources.exports import read_export_folder
-from studylog.sources.files import connect, list_folder
+from studylog.sources.files import MAX_PAYLOAD_BYTES, connect, list_folder
 from tests.support.comparison import assert_same_rows
 from tests.support.storage import physical_plan
 from tests.support.tables import WIDE_USER
@@ -122,3 +122,48 @@ def test_an_empty_folder_has_no_rows_and_a_missing_one_is_an_error(spark, tmp_pa
     assert scan_exports(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
         scan_exports(spark, str(tmp_path / "absent"))
+
+
+@pytest.fixture(scope="module")
+def dated_folder(tmp_path_factory):
+    """Made-up files: that of user n has n bytes, and was written n hours into 1970."""
+    folder = tmp_path_factory.mktemp("dated")
+    for user in range(1, 13):
+        (folder / f"{user}.revlog").write_bytes(b"x" * user)
+        os.utime(folder / f"{user}.revlog", (0, 3600 * user))
+    # Opening this sparse file fails the job, since no value can be that large.
+    with open(folder / "huge.revlog", "wb") as huge:
+        huge.truncate(MAX_PAYLOAD_BYTES + 1)
+    os.utime(folder / "huge.revlog", (0, 1))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("condition", "users"),
+    [
+        ("modified_at >= TIMESTAMP '1970-01-01 11:00:00Z'", [11, 12]),
+        ("modified_at > TIMESTAMP '1970-01-01 10:59:59.999999Z' AND n_bytes != 12", [11]),
+        ("n_bytes < 5 AND user_id NOT IN (2, 3) AND length(payload) > 1", [4]),
+        ("n_bytes IS NULL", []),
+        ("file_path LIKE '1%' AND file_path NOT LIKE '%0.%'", [1, 11, 12]),
+        ("file_path IN ('3.revlog', '4.revlog', 'absent.revlog', '..', NULL)", [3, 4]),
+        ("file_path IN ('3.revlog', './4.revlog', '')", [3]),
+        ("file_path < '2' AND NOT n_bytes <=> 10", [1, 11, 12]),
+    ],
+)
+def test_no_file_is_opened_that_its_listing_rules_out(spark, dated_folder, condition, users):
+    files = scan_exports(spark, str(dated_folder), condition)
+    assert_same_rows(files.select("user_id", F.length("payload")), [(n, n) for n in users])
+
+
+def test_named_files_are_found_without_a_listing(spark, folder, monkeypatch):
+    monkeypatch.setattr(name_ranges, "_scan", Mock(side_effect=AssertionError))
+    reader = UserFilteringReader(folder.as_uri(), StructType.fromDDL(ALL_COLUMNS), 4)
+    reader.pushFilters([datasource.In(("file_path",), ("é x.revlog", "notes.txt", "no.revlog"))])
+    [batch] = [batch for part in reader.partitions() for batch in reader.read(part)]
+    assert batch["file_path"].to_pylist() == ["é x.revlog"]
+
+
+def test_tasks_share_the_files_that_pass_a_filter(spark, folder):
+    files = scan_exports(spark, str(folder), F.col("user_id") >= WIDE_USER + 212)
+    assert [n for _, n in files.groupBy(F.spark_partition_id()).count().collect()] == [32] * 4
