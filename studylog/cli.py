@@ -111,7 +111,8 @@ def _scan(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load a release into a warehouse of three tables that are bucketed alike."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
-    load = serving.load_warehouse(Release.existing(spark, args.release), warehouse)
+    job = serving.refresh_warehouse if args.changes else serving.load_warehouse
+    load = job(Release.existing(spark, args.release), warehouse)
     for table, n_rows in load.n_rows.items():
         print(f"{args.database}.{table}: {n_rows} rows in {load.n_buckets} buckets")
 
@@ -258,7 +259,9 @@ def _parser() -> argparse.ArgumentParser:
         users = command.add_mutually_exclusive_group(required=True)
         users.add_argument("--users", nargs="+", type=int)
         users.add_argument("--users-table", help="a Parquet table with a user_id column")
-    add("load", _load, "release", "warehouse").add_argument("--database", default="studylog")
+    command = add("load", _load, "release", "warehouse")
+    command.add_argument("--database", default="studylog")
+    command.add_argument("--changes", action="store_true", help="read only the changed partitions")
     add("export", _export, "release", "target")
     command = add("profile", _profile, "release")
     command.add_argument("--approximate", action="store_true", help="use sketches, in one pass")

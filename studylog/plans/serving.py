@@ -4,13 +4,15 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studylog.operators.stacking import union_all
+from studylog.operators.stacking import stack_tables, union_all
 from studylog.operators.views import number_reviews, review_view
 from studylog.operators.windows import plan_by_user
+from studylog.plans.build import rebuild_users
 from studylog.plans.transfer import write_public_form
 from studylog.schemas import ATTRIBUTE_COLUMNS, REVLOG_COLUMNS, TABLES
-from studylog.scratch import scratch_path
+from studylog.scratch import scratch_path, scratch_scope, stage
 from studylog.session import run_together, shuffle_width
 from studylog.sources.named_tables import create_database, read_registered, register_release
 from studylog.sources.release import Release
@@ -18,11 +20,12 @@ from studylog.sources.tables import (
     import_release,
     open_release,
     read_published,
+    read_raw,
     read_table,
     read_tables,
     scratch_release,
 )
-from studylog.sources.warehouse import Load, Warehouse
+from studylog.sources.warehouse import Change, Load, Warehouse
 
 _NUMBERED = ("user_id", "review_th", *REVLOG_COLUMNS)
 
@@ -37,6 +40,7 @@ def scan_user(release: Release, table: str, users: int | Iterable[int] | DataFra
     return number_reviews(rows).select(*_NUMBERED) if table == "revlogs" else rows
 
 
+@scratch_scope()
 def load_warehouse(release: Release, warehouse: Warehouse) -> Load:
     """Replace a warehouse's tables by those of a release, whose files are only read.
 
@@ -44,8 +48,37 @@ def load_warehouse(release: Release, warehouse: Warehouse) -> Load:
         studylog.sources.warehouse.IncompleteLoadError: The row counts differ, as they may if the
             release is written to meanwhile. The warehouse then keeps what it had.
     """
-    tables = release.read_tables()
-    return warehouse.replace(tables | {"revlogs": number_reviews(tables["revlogs"])})
+    listing, tables = stage(release.data_files()), release.read_tables()
+    return warehouse.replace(tables | {"revlogs": number_reviews(tables["revlogs"])}, listing)
+
+
+@scratch_scope()
+def refresh_warehouse(release: Release, warehouse: Warehouse) -> Load:
+    """Give a warehouse the rows that `load_warehouse` would, reading only what has changed.
+
+    A partition has changed if a file of it has come, gone, or got another size or time since the
+    last load. Files are listed before they are read, so one that is replaced meanwhile is read
+    again by the next refresh. Without a change nothing is written, and without a load all is.
+    """
+    loaded = warehouse.sources()
+    if loaded is None:
+        return load_warehouse(release, warehouse)
+    listing = stage(release.data_files())
+    changed = stage(changed_partitions(loaded, listing))
+    if changed.isEmpty():
+        return warehouse.attach()
+
+    def change(table: str) -> Change:
+        users = changed.where(F.col("table_name") == table).select("user_id")
+        return Change(users, scan_user(release, table, users))
+
+    return warehouse.update(dict(zip(TABLES, run_together(release.spark, change, TABLES))), listing)
+
+
+def changed_partitions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each ``table_name`` and ``user_id`` that two listings of `Release.data_files` disagree on."""
+    sightings = before.unionByName(after).groupBy(*after.columns).count()
+    return sightings.where(F.col("count") == 1).select("table_name", "user_id").distinct()
 
 
 def warehouse_view(warehouse: Warehouse) -> DataFrame:
@@ -95,3 +128,14 @@ def load_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), _scratch_database(spark))
     load_warehouse(release, warehouse)
     return warehouse_view(warehouse)
+
+
+def refresh_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a release, rebuild the raw tables' users into it, and return the refreshed warehouse."""
+    release, published = scratch_release(spark), read_published(spark, data_dir)
+    release.write_tables(published | {"revlogs": number_reviews(published["revlogs"])})
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), _scratch_database(spark))
+    load_warehouse(release, warehouse)
+    rebuild_users(read_raw(spark, data_dir), release)
+    refresh_warehouse(release, warehouse)
+    return stack_tables({table: warehouse.table(table) for table in TABLES})

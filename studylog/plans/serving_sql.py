@@ -1,6 +1,6 @@
 """What readers of a release must get, in plain DuckDB SQL, for the tests to compare with."""
 
-from studylog.plans.build_sql import NUMBERED_REVIEWS
+from studylog.plans.build_sql import NUMBERED_REVIEWS, REBUILT_RELEASE
 from studylog.plans.views_sql import REVIEW_VIEW
 
 REQUESTED_USERS_REVIEWS = f"""
@@ -18,3 +18,8 @@ WHERE user_id IN (
 """
 
 WAREHOUSE_VIEW = f"SELECT user_id, review_th, * EXCLUDE (user_id, review_th) FROM ({REVIEW_VIEW})"
+
+REFRESHED_WAREHOUSE = f"""
+SELECT table_name, user_id, review_th, * EXCLUDE (table_name, user_id, review_th)
+FROM ({REBUILT_RELEASE})
+"""

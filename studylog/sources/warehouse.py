@@ -4,24 +4,31 @@ Bucket n of one table holds the same users as bucket n of the others, so joins,
 aggregations within users need no shuffle. Every load goes to a folder of its own::
 
     <location>/loads/<load>/<table>/*.parquet
+    <location>/loads/<load>/sources/*.parquet
     <location>/current.json
 
 Readers see a load only once ``current.json`` names it. Earlier loads stay for the queries that
-still read them, and may be expired afterwards.
+still read them, and may be expired afterwards, since no load refers to another's files. ``sources``
+lists the files that a load was made from, so that the next one can tell whose rows have changed.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studylog import folders
 from studylog.functions.arithmetic import divide_toward_zero
+from studylog.operators.stacking import empty_table, small_table
 from studylog.schemas import PUBLISHED_COLUMNS, REVLOG_COLUMNS, TABLES, longs
 from studylog.session import UNION_PARTITIONING_SETTING, lasting_default, run_together
+from studylog.sources.files import arrow_can_open, copy_files
 from studylog.sources.named_tables import create_database, forget_name, full_name, name_table
 
 BUCKET_ROWS_SETTING = "spark.studylog.warehouseBucketRows"
@@ -45,6 +52,11 @@ _SERIALS = {"revlogs": "review_th", "cards": "card_id", "decks": "deck_id"}
 # Unless this is off, Spark shuffles for a join that has further keys beside the bucket column.
 _COPARTITION_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
+# How Spark names a file of a bucketed table; the number is its bucket.
+_BUCKET_FILE = re.compile(r"part-.*_(\d+)\.c.*\.parquet")
+
+_COPIES = StructType().add("file_path", "string").add("n_bytes", "long")
+
 
 class IncompleteLoadError(RuntimeError):
     """A loaded table has not as many rows as its source."""
@@ -59,6 +71,21 @@ class Load:
     n_rows: dict[str, int]
 
 
+class Change(NamedTuple):
+    """The ``user_id`` of the users whose rows leave a table, and the rows that take their place."""
+
+    users: DataFrame
+    rows: DataFrame
+
+
+class _Content(NamedTuple):
+    """A table of the next load: rows to write, and the current files to take over, with sizes."""
+
+    n_rows: int
+    rows: DataFrame
+    kept_files: Sequence[tuple[str, int]] = ()
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``location``, known to SQL as ``<database>.revlogs`` and so on."""
@@ -71,11 +98,22 @@ class Warehouse:
         """A table by its name in the catalog. A new session has to `attach` first."""
         return self.spark.table(full_name(self.database, table))
 
-    def attach(self) -> Load:
-        """Name the current load's tables in this session, and let joins use their buckets."""
+    def current(self) -> Load:
+        """The load that readers see."""
         if not folders.exists(self.spark, self._pointer):
             raise FileNotFoundError(f"Nothing has been loaded into {self.location}.")
-        load = Load(**json.loads(folders.read_text(self.spark, self._pointer)))
+        return Load(**json.loads(folders.read_text(self.spark, self._pointer)))
+
+    def sources(self) -> DataFrame | None:
+        """The listing that was stored with the current load, if there is one."""
+        if not folders.exists(self.spark, self._pointer):
+            return None
+        path = self._path(self.current(), "sources")
+        return self.spark.read.parquet(path) if folders.exists(self.spark, path) else None
+
+    def attach(self) -> Load:
+        """Name the current load's tables in this session, and let joins use their buckets."""
+        load = self.current()
         create_database(self.spark, self.database, self.location)
         for table in TABLES:
             layout = (
@@ -88,18 +126,83 @@ class Warehouse:
             lasting_default(self.spark, setting, "false")
         return load
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> Load:
+    def replace(self, tables: Mapping[str, DataFrame], sources: DataFrame | None = None) -> Load:
         """Store three tables as a new load, and make it the current one if no row is missing."""
-        counts = run_together(self.spark, lambda table: tables[table].count(), TABLES)
-        needed = max(MIN_BUCKETS, -(-max(counts) // self._bucket_rows))
-        n_buckets = min(MAX_BUCKETS, 1 << (needed - 1).bit_length())
-        load = Load(uuid.uuid4().hex, n_buckets, dict(zip(TABLES, counts)))
+        contents = run_together(
+            self.spark, lambda table: _Content(tables[table].count(), tables[table]), TABLES
+        )
+        return self._publish(contents, self._buckets_for(contents), sources)
+
+    def update(self, changes: Mapping[str, Change], sources: DataFrame | None = None) -> Load:
+        """Like `replace`, for the current tables with a change to each.
+
+        Only the buckets of the changed users are decoded, shuffled and sorted; the files of all
+        others are copied byte for byte. Everything is rewritten if the tables have outgrown their
+        buckets, or if tasks cannot open the location's files.
+        """
+        old = self.current()
+        contents = run_together(self.spark, lambda t: self._changed(old, t, changes[t]), TABLES)
+        n_buckets = max(old.n_buckets, self._buckets_for(contents))
+        if n_buckets > old.n_buckets or not arrow_can_open(self.spark, self.location):
+            contents = [
+                _Content(n_rows, rows.unionByName(self._read_files(old, table, kept_files)))
+                for table, (n_rows, rows, kept_files) in zip(TABLES, contents)
+            ]
+        return self._publish(contents, n_buckets, sources, old)
+
+    def _changed(self, old: Load, table: str, change: Change) -> _Content:
+        buckets = change.users.select(_bucket(old.n_buckets)).distinct()
+        touched, touched_files, kept_files = {bucket for (bucket,) in buckets.collect()}, [], []
+        stored = folders.HadoopTree(self.spark, self._path(old, table))
+        for name, _, n_bytes, _ in stored.entries(""):
+            if named := _BUCKET_FILE.fullmatch(name):
+                (touched_files if int(named[1]) in touched else kept_files).append((name, n_bytes))
+        before = self._read_files(old, table, touched_files)
+        n_leaving = before.join(change.users, "user_id", "left_semi").count()
+        staying = before.join(change.users, "user_id", "left_anti")
+        rows = staying.unionByName(change.rows.select(*SCHEMAS[table].names))
+        return _Content(old.n_rows[table] - n_leaving + change.rows.count(), rows, kept_files)
+
+    def _read_files(self, load: Load, table: str, files: Sequence[tuple[str, int]]) -> DataFrame:
+        if not files:
+            return empty_table(self.spark, SCHEMAS[table])
+        folder, reader = self._path(load, table), self.spark.read.schema(SCHEMAS[table])
+        return reader.parquet(*(f"{folder}/{name}" for name, _ in files))
+
+    def _buckets_for(self, contents: Sequence[_Content]) -> int:
+        most_rows = max(content.n_rows for content in contents)
+        needed = max(MIN_BUCKETS, -(-most_rows // self._bucket_rows))
+        return min(MAX_BUCKETS, 1 << (needed - 1).bit_length())
+
+    def _publish(
+        self,
+        contents: Sequence[_Content],
+        n_buckets: int,
+        sources: DataFrame | None,
+        old: Load | None = None,
+    ) -> Load:
+        by_table = dict(zip(TABLES, contents))
+        load = Load(uuid.uuid4().hex, n_buckets, {t: by_table[t].n_rows for t in TABLES})
+
+        def store(table: str) -> None:
+            (n_rows, rows, kept_files), path = by_table[table], self._path(load, table)
+            self._write_buckets(load, table, rows)
+            if kept_files:
+                files = small_table(self.spark, _COPIES, kept_files)
+                pairs = files.withColumn("target_path", F.col("file_path"))
+                copy_files(pairs, self._path(old, table), path)
+            n_loaded = self.spark.read.schema(SCHEMAS[table]).parquet(path).count()
+            if n_loaded != n_rows:
+                raise IncompleteLoadError(f"{table} has {n_loaded} rows, not {n_rows}.")
+
         create_database(self.spark, self.database, self.location)
-        run_together(self.spark, lambda table: self._store(load, table, tables[table]), TABLES)
+        run_together(self.spark, store, TABLES)
+        if sources is not None:
+            sources.write.parquet(self._path(load, "sources"))
         folders.write_text(self.spark, self._pointer, json.dumps(asdict(load)))
         return self.attach()
 
-    def _store(self, load: Load, table: str, rows: DataFrame) -> None:
+    def _write_buckets(self, load: Load, table: str, rows: DataFrame) -> None:
         # Spark writes buckets only through the catalog, so the table gets a passing name.
         draft = full_name(self.database, f"{table}_{load.name}")
         try:
@@ -110,20 +213,16 @@ class Warehouse:
                 .sortBy("user_id", _SORT_KEYS[table])
                 .saveAsTable(draft, "parquet", path=self._path(load, table))
             )
-            n_loaded = self.spark.table(draft).count()
         finally:
             forget_name(self.spark, draft)
-        if n_loaded != load.n_rows[table]:
-            raise IncompleteLoadError(f"{table} has {n_loaded} rows, not {load.n_rows[table]}.")
 
     def _writing_task(self, table: str, n_buckets: int) -> Column:
         """One task for each bucket. A user with more rows than a bucket spills into the next tasks.
 
         So a bucket is one file, plus one for each further bucket's worth of a single user's rows.
         """
-        bucket = F.pmod(F.hash("user_id"), F.lit(n_buckets))
         overflow = divide_toward_zero(F.col(_SERIALS[table]), self._bucket_rows) % n_buckets
-        return F.pmod(bucket + overflow, F.lit(n_buckets)).cast("int")
+        return F.pmod(_bucket(n_buckets) + overflow, F.lit(n_buckets)).cast("int")
 
     def _path(self, load: Load, table: str) -> str:
         folder = f"{self.location.rstrip('/')}/loads/{load.name}/{table}"
@@ -136,3 +235,8 @@ class Warehouse:
     @property
     def _bucket_rows(self) -> int:
         return int(self.spark.conf.get(BUCKET_ROWS_SETTING, None) or DEFAULT_BUCKET_ROWS)
+
+
+def _bucket(n_buckets: int) -> Column:
+    """The bucket that Spark puts a row's user in."""
+    return F.pmod(F.hash(F.col("user_id").cast("long")), F.lit(n_buckets))

@@ -63,6 +63,7 @@ SQL_OF_QUERY = {
     serving.scan_user_query: serving_sql.REQUESTED_USERS_REVIEWS,
     serving.scan_registered_users_query: serving_sql.KNOWN_USERS_CARDS,
     serving.load_warehouse_query: serving_sql.WAREHOUSE_VIEW,
+    serving.refresh_warehouse_query: serving_sql.REFRESHED_WAREHOUSE,
     withdrawal.copy_without_users_query: transfer_sql.WITHDRAWAL_RECEIPT,
     landing.user_id_from_path_query: landing_sql.USER_IDS_FROM_PATHS,
     transfer.extract_user_subset_query: transfer_sql.USER_SUBSET,
