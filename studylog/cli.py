@@ -10,6 +10,7 @@ from studylog.audits.release import plan_rebuild
 from studylog.catalog import find_queries
 from studylog.operators.stacking import small_table
 from studylog.plans import (
+    adoption,
     build,
     codes,
     landing,
@@ -37,6 +38,7 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 SHOWN_ROWS = 40
 
 _EXPLAINED_ERRORS = (
+    adoption.AdoptionError,
     FileNotFoundError,
     IncompleteLoadError,
     publish.RejectedExportError,
@@ -87,6 +89,13 @@ def _extend(spark: SparkSession, args: Arguments) -> DataFrame:
     return stable_codes.extend_from_landing_area(args.landing, ids, release)
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Recover a built release's codes into a new dictionary, and list the recoded partitions."""
+    files = read_export_folder(spark, args.landing, recursive=True)
+    ids = stable_codes.IdDictionary(spark, args.dictionary)
+    return adoption.adopt_release(files, ids, Release.existing(spark, args.release))
+
+
 def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Build the users of a data folder's raw tables into a release."""
     raw, release = read_raw(spark, args.data_dir), Release(spark, args.release)
@@ -244,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--users", nargs="+", type=int, help="build only these users")
     add("merge", _merge, "landing", "release")
     add("extend", _extend, "landing", "dictionary", "release")
+    add("adopt", _adopt, "landing", "dictionary", "release")
     command = add("rebuild", _rebuild, "data_dir", "release")
     command.add_argument("--dry-run", action="store_true", help="only show what would change")
     command = add("view", _view, "release", "target")

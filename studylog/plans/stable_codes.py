@@ -55,6 +55,10 @@ class IdDictionary:
         """All entries, or those in the buckets of a table's users."""
         return self._log.read(touching=touching).drop("batch")
 
+    def start(self, entries: DataFrame) -> None:
+        """Store the first entries of a dictionary that does not exist yet, all or none."""
+        self._log.write(0, entries)
+
     def extend(self, offered: DataFrame) -> None:
         """Add the `new_entries` of some exports, all at once or not at all."""
         self._log.write(self._log.next_batch(), new_entries(self.read(offered), offered))
@@ -103,11 +107,16 @@ def _code_and_publish(dictionary: IdDictionary, pages: DataFrame, release: Relea
 def _write_table(
     codes: DataFrame, raw: RawTables, release: Release, table: str, windows: Windows
 ) -> None:
+    release.write(table, coded_table(codes, raw, table, windows))
+
+
+def coded_table(codes: DataFrame, raw: RawTables, table: str, windows: Windows) -> DataFrame:
+    """The rows that a build gives a table, but under a dictionary's codes."""
     if table == "revlogs":
         rows = windows.chain(valid_reviews(raw.reviews), derive_features)
     else:
         rows = getattr(raw, table)
-    release.write(table, look_up_codes(rows, _ID_COLUMNS[table], codes))
+    return look_up_codes(rows, _ID_COLUMNS[table], codes)
 
 
 def code_usage(dictionary: IdDictionary, release: Release) -> DataFrame:

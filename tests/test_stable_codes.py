@@ -1,11 +1,13 @@
 """The dictionary that only grows, against one kept in a Python dict."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
 from studylog.functions.paths import is_first_delivery, is_update
-from studylog.plans.publish import rejected_log
+from studylog.plans.adoption import AdoptionError, adopt_release, adopt_release_query
+from studylog.plans.publish import merge_exports, rejected_log
 from studylog.plans.stable_codes import (
     IdDictionary,
     MissingDictionaryError,
@@ -13,10 +15,12 @@ from studylog.plans.stable_codes import (
     extend_id_dictionary_query,
     extend_release,
 )
+from studylog.schemas import FLAT_TABLES
 from studylog.sources.tables import read_export_files
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows
 from tests.support.storage import data_files
+from tests.support.wire import Card, Deck, Export, encode
 
 KINDS = {
     "card_id": "card",
@@ -27,12 +31,22 @@ KINDS = {
 }
 
 
-def expected(data_dir):
+def by_path(files):
+    return sorted(files, key=lambda file: file.path.encode())
+
+
+def newest_origins_first(files):
+    used = {path for path, _ in brute_force.partitions(files).values()}
+    origins = [file for file in files if file.path in used]
+    return [*{file.user_id: file for file in origins}.values(), *by_path(origins)]
+
+
+def expected(data_dir, in_coding_order=by_path):
     """The dictionary's rows with their uses, and the release's rows."""
     files = [file for file in brute_force.deliveries(data_dir) if file.is_usable]
     own_ids = {file.path: brute_force.coded_ids(file.export) for file in files}
     known, uses, release = defaultdict(dict), Counter(), []
-    for file in sorted(files, key=lambda file: file.path.encode()):
+    for file in in_coding_order(files):
         for kind, raw_ids in own_ids[file.path].items():
             codes = known[file.user_id, kind]
             for raw_id in raw_ids:
@@ -87,3 +101,41 @@ def test_one_run_with_hot_users_gives_the_same_codes(
     dictionary, release = IdDictionary(spark, str(tmp_path / "private")), new_release()
     extend_release(read_export_files(spark, odd_dir), dictionary, release)
     assert_same_rows(code_usage(dictionary, release), expected(odd_dir)[0])
+
+
+def test_adoption_equals_brute_force(spark, data_dir):
+    entries, _ = expected(data_dir, newest_origins_first)
+    assert_same_rows(adopt_release_query(spark, data_dir), entries)
+
+
+def test_an_adopted_release_keeps_its_codes_through_later_exports(spark, new_release, tmp_path):
+    # Made-up exports. The second has no decks, so the deck table stays that of the first.
+    exports = {
+        "revlogs/1.revlog": ([Card(10, 1, 70), Card(11, 2, 71)], [Deck(71, 70, 5)]),
+        "updates/a/1.revlog": ([Card(11, 2, 71), Card(12, 3, 71)], []),
+        "updates/b/1.revlog": ([Card(13, 4, 70), Card(12, 3, 71)], []),
+    }
+    rows = [
+        (path, datetime(2024, 1, day), encode(Export([], *lists, 0)))
+        for day, (path, lists) in enumerate(exports.items(), start=1)
+    ]
+
+    def files(some):
+        return spark.createDataFrame(some, FLAT_TABLES["export_files"])
+
+    dictionary, release = IdDictionary(spark, str(tmp_path / "private")), new_release()
+    merge_exports(files(rows[:2]), release)
+    stored, cards = data_files(release.root), data_files(release.path("cards"))
+    altered = [rows[0], (*rows[1][:2], rows[2][2])]
+    for wrong, partition in [(rows[1:], "decks/user_id=1"), (altered, "cards/user_id=1")]:
+        with pytest.raises(AdoptionError, match=partition):
+            adopt_release(files(wrong), dictionary, release)
+    assert data_files(release.root) == stored and not dictionary.exists()
+
+    assert_same_rows(adopt_release(files(rows), dictionary, release), [("decks", 1)])
+    assert data_files(release.path("cards")) == cards
+    assert_same_rows(release.read("decks"), [(1, 0, 1, 0)])
+    extend_release(files(rows[2:]), dictionary, release)
+    assert_same_rows(release.read("cards"), [(1, 3, 3, 1), (1, 1, 1, 0)])
+    with pytest.raises(AdoptionError, match="already"):
+        adopt_release(files(rows), dictionary, release)
