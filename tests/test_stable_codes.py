@@ -108,6 +108,22 @@ def test_adoption_equals_brute_force(spark, data_dir):
     assert_same_rows(adopt_release_query(spark, data_dir), entries)
 
 
+class UnwritableDictionary(IdDictionary):
+    def start(self, entries):
+        raise OSError("A made-up failure, after the partitions were recoded.")
+
+
+def test_a_stopped_adoption_is_completed_by_a_rerun(spark, odd_dir, new_release, tmp_path):
+    files, release, root = read_export_files(spark, odd_dir), new_release(), str(tmp_path / "ids")
+    merge_exports(files, release)
+    with pytest.raises(OSError, match="made-up"):
+        adopt_release(files, UnwritableDictionary(spark, root), release)
+    assert adopt_release(files, IdDictionary(spark, root), release).isEmpty()
+    entries, rows = expected(odd_dir, newest_origins_first)
+    assert_same_rows(code_usage(IdDictionary(spark, root), release), entries)
+    assert_same_rows(release.read_stacked(), rows)
+
+
 def test_an_adopted_release_keeps_its_codes_through_later_exports(spark, new_release, tmp_path):
     # Made-up exports. The second has no decks, so the deck table stays that of the first.
     exports = {
