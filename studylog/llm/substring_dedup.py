@@ -189,21 +189,23 @@ def _with_company(segments: DataFrame) -> DataFrame:
 def _distinct_segments(suspects: DataFrame, pieces: DataFrame, sparse: bool) -> DataFrame:
     """Each segment once, as a piece with its anchor, cut from the first ``source`` that has it.
 
-    If the suspects are ``sparse``, the pieces without any are kept out of the shuffle.
+    If the suspects are ``sparse``, the pieces without any are kept out of the shuffle. The pieces
+    that `_by_length` makes of one segment share its name, and only ``longest`` tells them apart.
     """
+    source_key = ["piece", "longest"]
     shared = ["anchor", "home", "n_windows", "shortest", "longest"]
     distinct = suspects.groupBy("segment", "size", *shared).agg(
         F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight"),
         F.min(F.struct("piece", "offset")).alias("source"),
     )
-    requests = distinct.groupBy("source.piece").agg(
+    requests = distinct.groupBy("source.piece", "longest").agg(
         F.collect_list(F.struct("source.offset", "size", "segment", "weight", *shared)).alias("all")
     )
-    sources = pieces.select("piece", "data")
+    sources = pieces.select(*source_key, "data")
     if sparse:
         requests = stage(requests)
         sources, _ = sift(sources, requests, "piece")
-    sources = sources.join(requests, "piece").dropDuplicates(["piece"])
+    sources = sources.join(requests, source_key).dropDuplicates(source_key)
 
     def cut_out(request: Column) -> Column:
         return request.withField("data", F.substr("data", request["offset"] + 1, request["size"]))

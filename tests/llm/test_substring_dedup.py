@@ -101,6 +101,17 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark):
     assert found == [(len(data) - len(kept), n) for data, kept, n in brute_force(texts, 8)]
 
 
+def test_long_repeats_around_a_crowded_anchor_are_found_without_broadcast_joins(spark):
+    # Made-up near copies: one text, with a different byte changed in each.
+    template = prose("template", 200)[:900]
+    texts = [f"{template[:at]}#{template[at + 1 :]}" for at in range(0, 900, 23)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = by_id(remove_repeated_passages(frame(session, texts), segments_per_anchor=4))
+    found = [(row.kept_bytes, len(row.removed_spans)) for _, row in sorted(result.items())]
+    assert found == [(kept, n_spans) for _, kept, n_spans in brute_force(texts, 400)]
+
+
 def test_edges_worked_by_hand(spark):
     enough, short, cut = (
         prose(seed, 99)[:size] for seed, size in (("a", 400), ("b", 399), ("c", 400))
