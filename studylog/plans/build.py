@@ -31,15 +31,15 @@ def write_revlogs(raw_reviews: DataFrame, release: Release, windows: Windows) ->
     _write_review_parts(_review_parts(raw_reviews, windows), release)
 
 
-def _review_parts(raw_reviews: DataFrame, windows: Windows) -> list[DataFrame]:
+def _review_parts(raw_reviews: DataFrame, windows: Windows) -> list[tuple[DataFrame, Windows]]:
     columns = ("user_id", *REVLOG_COLUMNS, "review_th", "cid", "pos", "is_start")
     parts = windows.split(valid_reviews(raw_reviews))
-    return [derive_features(*part).select(*columns) for part in parts]
+    return [(derive_features(rows, own).select(*columns), own) for rows, own in parts]
 
 
-def _write_review_parts(parts: list[DataFrame], release: Release) -> None:
+def _write_review_parts(parts: list[tuple[DataFrame, Windows]], release: Release) -> None:
     release = release.ordered_by("review_th")
-    run_together(release.spark, lambda part: release.write("revlogs", part), parts)
+    run_together(release.spark, lambda part: release.write_review_part(*part), parts)
 
 
 @scratch_scope()
@@ -73,13 +73,13 @@ def rebuild_users(
     the first card codes. ``on_stored`` is told the name of each table as soon as it is in place.
     """
     windows = windows or plan_by_user(*raw)
-    parts = [part.persist() for part in _review_parts(raw.reviews, windows)]
+    parts = [(rows.persist(), own) for rows, own in _review_parts(raw.reviews, windows)]
 
     def write(table: str) -> None:
         if table == "revlogs":
             _write_review_parts(parts, release)
         elif table == "cards":
-            starts = union_all(parts).where("is_start")
+            starts = union_all(rows for rows, _ in parts).where("is_start")
             release.write(table, rekey_cards_after(starts, raw.cards, windows))
         else:
             write_table(raw, release, table, windows)
@@ -88,8 +88,8 @@ def rebuild_users(
     try:
         run_together(release.spark, write, TABLES)
     finally:
-        for part in parts:
-            part.unpersist()
+        for rows, _ in parts:
+            rows.unpersist()
 
 
 def _built_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
