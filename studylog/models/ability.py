@@ -145,10 +145,10 @@ def _newton_update(
     answers = grid.answers
     for known in _SIDES.values():
         if known in tables:
-            sent = grid.routes[known].join(
-                tables[known].select(known.key, known.estimate), known.key
-            )
-            answers = answers.join(sent.repartition(grid.width, "block"), ["block", known.key])
+            # Unhinted, Spark would broadcast these, and so gather them anew in every update.
+            estimates = tables[known].select(known.key, known.estimate).hint("merge")
+            sent = grid.routes[known].join(estimates, known.key).repartition(grid.width, "block")
+            answers = answers.join(sent.hint("shuffle_hash"), ["block", known.key])
         else:
             answers = answers.withColumn(known.estimate, F.lit(0.0))
     chance = sigmoid(F.col("ability") - F.col("difficulty"))
