@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studylog.functions.arithmetic import ratio_of_sums, totals
 from studylog.functions.reviews import is_passed_test, is_test
 from studylog.operators.graphs import connected_components, deck_lineage
-from studylog.operators.lookups import join_summary
+from studylog.operators.lookups import join_large, join_summary
 from studylog.operators.measures import previous
 from studylog.operators.stacking import union_all
 from studylog.operators.trees import Forest, deck_forest
@@ -108,25 +108,25 @@ def deck_subtree_totals(revlogs: DataFrame, cards: DataFrame, decks: DataFrame)
     """
     amounts = ("n_decks", "n_cards", "n_reviews", "total_ms")
     nodes, forest = deck_forest(decks)
-    placed = stage(cards.join(nodes, list(DECK)).select(*CARD, "node").distinct())
+    placed = stage(join_large(cards, nodes, list(DECK)).select(*CARD, "node").distinct())
     copies = placed.withColumn("n_cards", F.lit(1)).unionByName(
         _meetings_of_copies(placed, forest).withColumn("n_cards", F.lit(-1))
     )
-    of_cards = copies.join(_card_totals(revlogs), list(CARD), "left").withColumns(
+    of_cards = join_large(copies, _card_totals(revlogs), list(CARD), "left").withColumns(
         {name: F.col("n_cards") * F.col(name) for name in ("n_reviews", "total_ms")}
     )
     sums = forest.sum_below(union_all([nodes.withColumn("n_decks", F.lit(1)), of_cards]), amounts)
-    return join_summary(nodes, sums, ["user_id", "node"]).select(*DECK, *amounts)
+    return join_summary(nodes, sums.hint("merge"), ["user_id", "node"]).select(*DECK, *amounts)
 
 
 def _meetings_of_copies(placed: DataFrame, forest: Forest) -> DataFrame:
     """The ``node`` where each copy of a card meets the one before it in depth-first order."""
     repeated = placed.groupBy(*CARD).count().where(F.col("count") > 1)
-    copies = stage(join_summary(placed, repeated, list(CARD), "left_semi"))
+    copies = stage(join_summary(placed, repeated.hint("merge"), list(CARD), "left_semi"))
     if copies.isEmpty():
         return copies
     ordered = forest.in_depth_first_order()
-    located = copies.join(ordered.nodes, ["user_id", "node"])
+    located = join_large(copies, ordered.nodes, ["user_id", "node"])
     pairs = add_windows(located, CARD, ["place"], earlier_place=previous("place"))
     return ordered.common_ancestors(pairs.dropna(subset=["earlier_place"])).select(*CARD, "node")
 

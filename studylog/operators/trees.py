@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylog.functions.arithmetic import totals
-from studylog.operators.lookups import join_summary
+from studylog.operators.lookups import join_large, join_summary
 from studylog.operators.measures import running_sum
 from studylog.operators.windows import add_windows
 from studylog.schemas import DECK
@@ -32,7 +32,7 @@ class Forest:
         """For each node, the totals of the rows at that node or anywhere below it."""
 
         def lift(sums: DataFrame, level: int) -> DataFrame:
-            lifted = sums.join(self.nodes, _NODE).withColumn("node", _self_and_jump(level))
+            lifted = join_large(sums, self.nodes, _NODE).withColumn("node", _self_and_jump(level))
             return lifted.groupBy(*_NODE).agg(*totals(*amounts))
 
         return _by_level(lift, rows.groupBy(*_NODE).agg(*totals(*amounts)), range(self.n_jumps))
@@ -42,7 +42,7 @@ class Forest:
         sizes = self.sum_below(self.nodes.withColumn("size", F.lit(1)), ["size"])
         parent = F.get("jumps", 0)
         children = stage(
-            sizes.join(self.nodes, _NODE).select(
+            join_large(sizes, self.nodes, _NODE).select(
                 *_NODE,
                 "size",
                 parent.isNull().alias("is_top"),
@@ -58,11 +58,12 @@ class Forest:
             sources = self.nodes.select(
                 "user_id", F.col("node").alias("target"), _self_and_jump(level).alias("node")
             )
-            by_target = join_summary(sources, sums, _NODE).groupBy("user_id", "target")
+            inherited = join_summary(sources, sums.hint("merge"), _NODE)
+            by_target = inherited.groupBy("user_id", "target")
             return by_target.agg(*totals("place")).withColumnRenamed("target", "node")
 
         places = _by_level(inherit, places, range(self.n_jumps))
-        return Forest(stage(self.nodes.join(places, _NODE)), self.n_jumps)
+        return Forest(stage(join_large(self.nodes, places, _NODE)), self.n_jumps)
 
     def common_ancestors(self, pairs: DataFrame) -> DataFrame:
         """Move each row to the lowest ancestor of both its node and the node at ``earlier_place``.
@@ -80,7 +81,7 @@ class Forest:
                 "jumps": F.when(is_below, F.col("target.jumps")).otherwise(F.col("jumps")),
                 "node": F.when(is_below, F.col("node")).otherwise(F.col("from")),
             }
-            joined = rows.withColumns(tried).join(targets, _NODE)
+            joined = join_large(rows.withColumns(tried), targets, _NODE)
             return joined.withColumns(taken).drop("from", "target")
 
         pairs = _by_level(climb, pairs, reversed(range(self.n_jumps)))
@@ -97,8 +98,8 @@ def deck_forest(decks: DataFrame) -> tuple[DataFrame, Forest]:
     walked, n_jumps = _walk_up(links, nodes)
     ends = walked.select("user_id", F.col("next").alias("node")).dropna().distinct()
     if not ends.isEmpty():
-        cycles = walked.join(ends, _NODE, "left_semi").select(*_NODE, "lowest")
-        merged = nodes.join(cycles, _NODE, "left")
+        cycles = join_large(walked, ends, _NODE, "left_semi").select(*_NODE, "lowest")
+        merged = join_large(nodes, cycles, _NODE, "left")
         nodes = stage(merged.select(*DECK, F.coalesce("lowest", "node").alias("node")))
         walked, n_jumps = _walk_up(links, nodes, without_loops=True)
     return nodes, Forest(walked.select(*_NODE, "jumps"), n_jumps)
@@ -113,11 +114,11 @@ def _walk_up(
     null or on a cycle. Also returns the number of doublings.
     """
     parents = nodes.toDF("user_id", "parent_id", "next")
-    walks = links.join(nodes, list(DECK)).where("deck_id = node")
+    walks = join_large(links, nodes, list(DECK)).where("deck_id = node")
     following = F.nullif("next", "node") if without_loops else F.col("next")
     passes, n_ends_before, n_jumps = PassStore(), None, 0
     walks = passes.stage(
-        walks.join(parents, ["user_id", "parent_id"], "left").select(
+        join_large(walks, parents, ["user_id", "parent_id"], "left").select(
             *_NODE,
             following.alias("next"),
             F.col("node").alias("lowest"),
@@ -137,7 +138,7 @@ def _doubled(walks: DataFrame) -> DataFrame:
     onward = walks.select(
         "user_id", F.col("node").alias("next"), F.struct("next", "lowest").alias("onward")
     )
-    extended = walks.join(onward, ["user_id", "next"]).select(
+    extended = join_large(walks, onward, ["user_id", "next"]).select(
         *_NODE,
         F.col("onward.next"),
         F.least("lowest", "onward.lowest").alias("lowest"),

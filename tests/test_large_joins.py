@@ -1,5 +1,6 @@
 """Tables that grow with the input are never gathered for a broadcast. All rows are made up."""
 
+from studylog.analytics.decks import deck_subtree_totals_query
 from studylog.models.ability import fit_ability_difficulty_query
 from tests.support.tables import write_data_folder
 from tests.support.wire import Review
@@ -17,3 +18,17 @@ def test_no_update_of_the_ability_fit_broadcasts_estimates(spark, tmp_path, monk
     updates = [plan for plan in plans if "curvature" in plan]
     assert len(updates) > 1 and not any("Broadcast" in plan for plan in updates)
     assert [(row.n_answers, row.estimate) for row in fit.collect()] == [(4, 0)] * 8
+
+
+def test_subtree_totals_broadcast_neither_cards_nor_decks(spark, tmp_path, monkeypatch):
+    folder = write_data_folder(
+        tmp_path,
+        pub_decks=[(1, 1, 0, 0), (1, 2, 1, 0), (1, 3, 1, 0)],
+        pub_cards=[(1, 7, 7, 2), (1, 7, 7, 3)],
+        pub_revlogs=[(1, 0, 7, 0, 3, 1, 5, 0, 0)],
+    )
+    plans = stored_plans(monkeypatch)
+    totals = deck_subtree_totals_query(spark, folder)
+    assert sorted(totals.collect()) == [(1, 1, 3, 1, 1, 5), (1, 2, 1, 1, 1, 5), (1, 3, 1, 1, 1, 5)]
+    plans.append(totals._jdf.queryExecution().executedPlan().toString())
+    assert not any("Broadcast" in plan for plan in plans)
