@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylog.schemas import TABLES
+from studylog.scratch import stage
 from studylog.sources.release import Release
 from studylog.sources.tables import import_release
 
@@ -30,7 +31,8 @@ def review_file_layout(release: Release) -> DataFrame:
     """Every stored review with ``file_row``, its place in its file, and its user's ``n_files``."""
     reviews = release.read_with_files("revlogs")
     files = reviews.groupBy("user_id").agg(F.count_distinct("file_name").alias("n_files"))
-    return reviews.join(files, "user_id").drop("file_name")
+    # Once stored, the counts are known to be small, and the reviews need no shuffle by user.
+    return reviews.join(stage(files), "user_id").drop("file_name")
 
 
 def write_partitioned_query(spark: SparkSession, data_dir: str) -> DataFrame:

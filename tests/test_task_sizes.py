@@ -3,7 +3,7 @@
 import pytest
 
 from studylog.operators.windows import Windows
-from studylog.plans import build
+from studylog.plans import build, layout
 from studylog.schemas import USER
 from tests.support.tables import write_data_folder
 from tests.support.wire import Review
@@ -37,3 +37,16 @@ def test_a_hot_users_file_is_built_from_slices(spark, tmp_path, separate_tasks):
     assert len(built.inputFiles()) == 1
     stored = [(row.duration, row.review_th) for row in built.collect()]
     assert stored == [(pos, pos + 1) for pos in range(N_ROWS)]
+
+
+def test_compaction_spreads_a_hot_user(spark, new_release, separate_tasks):
+    fragmented, compacted = new_release("fragments"), new_release()
+    rows = spark.range(N_ROWS + 3).selectExpr(f"id div {N_ROWS} AS user_id", "id AS row_pos")
+    rows.repartition(3).write.partitionBy("user_id").parquet(fragmented.path("revlogs"))
+    with shuffles_of(spark) as shuffles:
+        layout.compact_user_files(fragmented, compacted, ["revlogs"])
+        stored = layout.review_file_layout(compacted).collect()
+    assert 0 < shuffles.most_rows_read < N_ROWS
+    assert sorted((row.row_pos, row.user_id, row.file_row, row.n_files) for row in stored) == [
+        (pos, pos // N_ROWS, pos % N_ROWS + 1, 1) for pos in range(N_ROWS + 3)
+    ]
