@@ -50,3 +50,12 @@ def test_compaction_spreads_a_hot_user(spark, new_release, separate_tasks):
     assert sorted((row.row_pos, row.user_id, row.file_row, row.n_files) for row in stored) == [
         (pos, pos // N_ROWS, pos % N_ROWS + 1, 1) for pos in range(N_ROWS + 3)
     ]
+
+
+def test_a_rebuild_spreads_a_hot_user_of_the_old_release(spark, tmp_path, separate_tasks):
+    old = [(1, 2 * pos, pos, 0, 3, 1, 5, 0, 0) for pos in range(N_ROWS)]
+    with shuffles_of(spark) as shuffles:
+        stored = build.rebuild_users_query(spark, write_data_folder(tmp_path, pub_revlogs=old))
+    assert 0 < shuffles.most_rows_read < N_ROWS
+    numbered = [(row.card_id, row.review_th) for row in stored.collect()]
+    assert numbered == [(pos, pos + 1) for pos in range(N_ROWS)]
