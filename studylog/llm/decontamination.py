@@ -2,7 +2,8 @@
 
 Every passage of every document is held against the items in a latent space (`latent_space`). Around
 each candidate, the longest common subsequence with the item and the presence of its answer decide.
-One space is fitted for all items. They are then broadcast in blocks of bounded size, one scan each.
+One space is fitted to all documents and items. The items are then broadcast in blocks of bounded
+size, one scan each.
 """
 
 from collections.abc import Iterator
@@ -16,14 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from studylog.llm.corpus import (
-    attach,
-    document_key,
-    random_share,
-    read_corpus_table,
-    read_documents,
-    run_steps,
-)
+from studylog.llm.corpus import attach, document_key, read_corpus_table, read_documents, run_steps
 from studylog.llm.latent_space import (
     PASSAGE_WORDS,
     STRIDE,
@@ -52,8 +46,6 @@ class LeakSettings:
 
     dimensions: int = 128
     """The rank of the latent space."""
-    fit_passages: int = 30_000
-    """The space is fitted to about this many passages. Frequencies and the search cover all."""
     block_chars: int = 8_000_000
     """How much of the benchmark one scan looks for. It bounds memory, and changes no result."""
     min_cosine: float = 0.4
@@ -93,9 +85,7 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -
         none = F.lit(None).cast(_LEAKS).alias("leaks")
         return texts.select(document_key().alias("doc"), none).limit(0)
     idf, n_passages = inverse_frequencies(texts, hasher)
-    n_sampled = max(1, min(settings.fit_passages, n_passages))
-    sample = texts.where(random_share() * n_passages < n_sampled)
-    space = fit_latent_space(sample, n_sampled, all_items, idf, hasher, settings.dimensions)
+    space = fit_latent_space(texts, n_passages, all_items, idf, hasher, settings.dimensions)
 
     def search(items: list[Row]) -> DataFrame:
         queries, checks = _prepare(items, idf)

@@ -11,9 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studylog.llm.arrays import differs_from_previous, offsets_of, ranges
 from studylog.llm.tasks import WorkerLocal, sum_over_tasks, text_chunks
@@ -31,6 +29,12 @@ _BATCH_PASSAGES = 256
 _BATCH_QUERIES = 2048
 _FIT_PASSAGES_PER_TASK = 5_000
 
+# Few passages have few distinct terms, which keeps their dense matrix narrow.
+_GRAM_PASSAGES = 64
+
+# Added to the diagonal of A'A. It moves no singular vector, and keeps a basis at full rank.
+_SHIFT = 1e-2
+
 
 def terms_of(words: np.ndarray) -> np.ndarray:
     """The term of each word hash."""
@@ -114,49 +118,47 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    sample: DataFrame,
-    n_sampled: int,
+    docs: DataFrame,
+    n_passages: int,
     queries: DataFrame,
     idf: np.ndarray,
     hasher: WorkerLocal[WordHasher],
     dimensions: int,
 ) -> LatentSpace:
-    """The leading right singular vectors of the passages of a sample's texts and of all queries.
+    """The leading right singular vectors of all passages of all texts and of all queries.
 
-    Each passage is a TF-IDF row of unit length. The sample's ``n_sampled`` together weigh as much
-    as the queries', so that the space represents both. This is the randomised subspace iteration of
-    Halko, Martinsson and Tropp (2011). The tall matrix A exists only piece by piece in tasks, which
-    add up its products A'A V with a thin one.
+    Each passage is a TF-IDF row of unit length. The texts' ``n_passages`` together weigh as much as
+    the queries', so that the space represents both. The tall matrix A exists only piece by piece in
+    tasks, which add up its product A'A V with a thin one in a single scan. The vectors follow from
+    that product by the Nyström method of Halko, Martinsson and Tropp (2011). V is random, and first
+    turned towards the queries by subspace iteration.
     """
     counts, n_queries = term_frequencies(queries, hasher)
     terms = np.flatnonzero(counts)
     row_of_term = np.full(len(idf), len(terms), np.int32)
     row_of_term[terms] = np.arange(len(terms))
-    tables = sample.sparkSession.sparkContext.broadcast((idf, row_of_term))
-    weighted = sample.select("text", F.lit(n_queries / n_sampled).alias("weight")).union(
-        queries.select("text", F.lit(1.0))
-    )
-    weighted = stage(weighted.repartition(-(-(n_sampled + n_queries) // _FIT_PASSAGES_PER_TASK)))
+    tables = docs.sparkSession.sparkContext.broadcast((idf, row_of_term))
+    queries = stage(queries.select("text").repartition(-(-n_queries // _FIT_PASSAGES_PER_TASK)))
 
-    def times_gram(basis: np.ndarray) -> np.ndarray:
+    def times_gram(texts: DataFrame, basis: np.ndarray) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros_like(basis)
-            for texts, weights in (batch.columns for batch in batches):
-                for weight in weights.unique().to_pylist():
-                    alike = texts.filter(pc.equal(weights, weight))
-                    for part in _passages_in([alike], hasher.get()):
-                        total += weight * _times_gram(part, basis, *tables.value)
+            for part in _passages_in((batch["text"] for batch in batches), hasher.get()):
+                total += _times_gram(part, basis, *tables.value)
             return total
 
-        return sum_over_tasks(weighted, add_up, basis.shape)
+        return sum_over_tasks(texts.select("text"), add_up, basis.shape)
 
-    product = np.random.default_rng(0).standard_normal((len(terms), dimensions + _OVERSAMPLING))
-    for _ in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(product).Q.astype(np.float32)
-        product = times_gram(basis)
+    start = np.random.default_rng(0).standard_normal((len(terms), dimensions + _OVERSAMPLING))
+    basis = np.linalg.qr(start).Q.astype(np.float32)
+    for _ in range(_POWER_STEPS):
+        basis = np.linalg.qr(times_gram(queries, basis) + _SHIFT * basis).Q.astype(np.float32)
+    product = times_gram(queries, basis) + n_queries / max(1, n_passages) * times_gram(docs, basis)
     tables.destroy()
-    leading = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :dimensions]
-    vectors = basis @ leading * idf[terms, None]
+    product += _SHIFT * basis
+    values, turn = np.linalg.eigh(basis.T @ product)
+    leading = np.linalg.svd(product @ turn / np.sqrt(values.clip(_SHIFT)), full_matrices=False).U
+    vectors = leading[:, :dimensions] * idf[terms, None]
     return LatentSpace(row_of_term, np.pad(vectors, ((0, 1), (0, 0))).astype(np.float32))
 
 
@@ -200,14 +202,15 @@ def _times_gram(
 ) -> np.ndarray:
     """A'A V for these passages, by dense products over the terms that each batch has."""
     rows, terms, counts = passages.term_counts()
-    values = counts * idf[terms] / passages.lengths(idf)[rows]
-    known = row_of_term[terms] < len(basis)
-    rows, columns, values = rows[known], row_of_term[terms[known]], values[known]
+    values, columns = counts * idf.take(terms), row_of_term.take(terms)
+    lengths, known = np.sqrt(np.bincount(rows, values**2)), np.flatnonzero(columns < len(basis))
+    rows, columns = rows[known], columns[known]
+    values = np.float32(values[known] / lengths[rows])
     product = np.zeros_like(basis)
-    for start in range(0, len(passages.owners), _BATCH_PASSAGES):
-        cells = slice(*np.searchsorted(rows, [start, start + _BATCH_PASSAGES]))
+    for start in range(0, len(passages.owners), _GRAM_PASSAGES):
+        cells = slice(*np.searchsorted(rows, [start, start + _GRAM_PASSAGES]))
         used, places = np.unique(columns[cells], return_inverse=True)
-        matrix = np.zeros((_BATCH_PASSAGES, len(used)), np.float32)
+        matrix = np.zeros((_GRAM_PASSAGES, len(used)), np.float32)
         matrix[rows[cells] - start, places] = values[cells]
         product[used] += matrix.T @ (matrix @ basis[used])
     return product
