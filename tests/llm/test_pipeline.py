@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from studylog.llm import decontamination
 from studylog.llm.byte_bpe import DEFAULT_VOCABULARY, decode_documents, encode_documents
 from studylog.llm.corpus import read_corpus_table, tokenizer_path
 from studylog.llm.decontamination import flag_contamination
@@ -18,7 +19,7 @@ from studylog.llm.quality_rules import apply_quality_rules
 from studylog.llm.substring_dedup import remove_repeated_passages
 from studylog.llm.token_files import DEFAULT_TOKENIZER, read_token_files, write_token_files
 from studylog.scratch import scratch_path
-from tests.llm.support import DOCUMENTS, assert_rows, prose, words, write_corpus
+from tests.llm.support import DOCUMENTS, assert_rows, frame, prose, words, write_corpus
 
 CLASHING = """
     doc key line lines words position host range node copy group piece data weight share quality col
@@ -104,6 +105,19 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_corpus, na
         assert lost == expected.get(name, set())
 
 
+def test_decontamination_fits_its_space_to_all_documents(spark, odd_corpus, monkeypatch):
+    fit, n_fitted = decontamination.fit_latent_space, []
+
+    def counting_fit(docs, *arguments):
+        n_fitted.append(docs.count())
+        return fit(docs, *arguments)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", counting_fit)
+    docs = frame(spark, [f"{prose(n, 100)} " * 250 for n in range(40)])
+    dict(corpus_pipeline.STAGES)["benchmark_decontamination"](spark, docs, odd_corpus)
+    assert n_fitted == [40]
+
+
 def test_no_documents_give_no_tokens(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
