@@ -124,8 +124,7 @@ def rebuild_users_query(spark: SparkSession, data_dir: str) -> DataFrame:
     release = scratch_release(spark)
 
     def store_and_rebuild(table: str) -> None:
-        old = published[table]
-        release.write_tables({table: number_reviews(old) if table == "revlogs" else old})
+        release.write_tables({table: published[table]}, number_reviews)
         write_table(raw, release, table)
 
     run_together(spark, store_and_rebuild, TABLES)

@@ -49,7 +49,15 @@ def load_warehouse(release: Release, warehouse: Warehouse) -> Load:
             release is written to meanwhile. The warehouse then keeps what it had.
     """
     listing, tables = stage(release.data_files()), release.read_tables()
-    return warehouse.replace(tables | {"revlogs": number_reviews(tables["revlogs"])}, listing)
+    listed = release.rows_in(listing)
+
+    def count(table: str) -> int:
+        # Rows without a user have a folder of their own, which is read but not listed.
+        return listed[table] + tables[table].where(F.col("user_id").isNull()).count()
+
+    n_rows = listed and dict(zip(TABLES, run_together(release.spark, count, TABLES)))
+    numbered = tables | {"revlogs": number_reviews(tables["revlogs"])}
+    return warehouse.replace(numbered, listing, n_rows)
 
 
 @scratch_scope()
@@ -67,10 +75,11 @@ def refresh_warehouse(release: Release, warehouse: Warehouse) -> Load:
     changed = stage(changed_partitions(loaded, listing))
     if changed.isEmpty():
         return warehouse.attach()
+    n_rows = release.rows_in(listing.join(changed, changed.columns, "left_semi"))
 
     def change(table: str) -> Change:
         users = changed.where(F.col("table_name") == table).select("user_id")
-        return Change(users, scan_user(release, table, users))
+        return Change(users, scan_user(release, table, users), n_rows and n_rows[table])
 
     return warehouse.update(dict(zip(TABLES, run_together(release.spark, change, TABLES))), listing)
 
@@ -133,7 +142,7 @@ def load_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a release, rebuild the raw tables' users into it, and return the refreshed warehouse."""
     release, published = scratch_release(spark), read_published(spark, data_dir)
-    release.write_tables(published | {"revlogs": number_reviews(published["revlogs"])})
+    release.write_tables(published, number_reviews)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), _scratch_database(spark))
     load_warehouse(release, warehouse)
     rebuild_users(read_raw(spark, data_dir), release)

@@ -10,10 +10,14 @@ from studylog import scratch
 
 @dataclass
 class Shuffles:
-    """The rows that each stage wrote to a shuffle, and the most that one task read from any."""
+    """The rows that each stage wrote to a shuffle, and the most that one task read from any.
+
+    ``rows_scanned`` are those that each stage read from its sources.
+    """
 
     rows_written: list[int] = field(default_factory=list)
     most_rows_read: int = 0
+    rows_scanned: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -31,6 +35,7 @@ def shuffles_of(spark) -> Iterator[Shuffles]:
     for number in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
         stage = store.lastStageAttempt(number)
         shuffles.rows_written.append(stage.shuffleWriteRecords())
+        shuffles.rows_scanned.append(stage.inputRecords())
         tasks = store.taskList(number, stage.attemptId(), max(1, stage.numTasks()))
         for metrics in (tasks.apply(at).taskMetrics() for at in range(tasks.size())):
             if metrics.isDefined():

@@ -9,9 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from studylog.plans.serving import load_warehouse, refresh_warehouse, warehouse_view
+from studylog.plans.serving import (
+    load_warehouse,
+    refresh_warehouse,
+    refresh_warehouse_query,
+    warehouse_view,
+)
 from studylog.schemas import PUBLISHED_COLUMNS, TABLES
 from studylog.sources import warehouse as warehouses
+from studylog.sources.release import Release
 from studylog.sources.warehouse import (
     BUCKET_ROWS_SETTING,
     MIN_BUCKETS,
@@ -20,7 +26,8 @@ from studylog.sources.warehouse import (
 )
 from tests.support.comparison import assert_same_rows
 from tests.support.storage import physical_plan
-from tests.support.tables import WIDE_USER
+from tests.support.tables import WIDE_USER, write_data_folder
+from tests.support.work import shuffles_of
 
 USERS = range(24)
 
@@ -117,3 +124,61 @@ def test_a_refresh_that_loses_files_is_not_published_and_can_be_redone(
     monkeypatch.setattr(warehouses, "arrow_can_open", lambda *_: False)
     refresh_warehouse(release, warehouse)
     assert_holds(warehouse, release)
+
+
+def test_large_buckets_and_users_are_sorted_by_several_tasks(spark, warehouse, set_option):
+    set_option("spark.studylog.warehouseTaskRows", 500)
+    names = {name for schema in warehouses.SCHEMAS.values() for name in schema.names[1:]}
+    rows = spark.range(12_000).selectExpr(
+        "if(id < 2000, 0, id div 10) AS user_id", *(f"id AS {name}" for name in names)
+    )
+    tables = dict.fromkeys(TABLES, rows.where("user_id = 200")) | {"revlogs": rows}
+    with shuffles_of(spark) as shuffles:
+        assert warehouse.replace(tables).n_buckets == MIN_BUCKETS
+    assert 0 < shuffles.most_rows_read < 12_000 / MIN_BUCKETS
+    stored = warehouse.table("revlogs")
+    assert_same_rows(stored, rows.select(*stored.columns))
+    sizes = stored.groupBy("user_id").count()
+    assert_same_rows(sizes, rows.groupBy("user_id").count())
+    assert "Exchange" not in physical_plan(sizes)
+
+
+def test_a_load_and_a_refresh_scan_their_partitions_once(spark, release, warehouse):
+    release = Release(spark, release.root, "review_th")
+    store(release, "revlogs", 3, range(1_000))
+    with shuffles_of(spark) as loading:
+        n_reviews = load_warehouse(release, warehouse).n_rows["revlogs"]
+    # The second scan counts what was stored.
+    assert loading.rows_scanned.count(n_reviews) == 2
+    store(release, "revlogs", WIDE_USER, range(10_000))
+    with shuffles_of(spark) as refreshing:
+        assert refresh_warehouse(release, warehouse).n_rows["revlogs"] == n_reviews + 10_000
+    assert sum(n_rows >= 10_000 for n_rows in refreshing.rows_scanned) == 2
+
+
+def test_rows_without_a_user_are_loaded_and_empty_files_skipped(release, warehouse):
+    store(release, "cards", "__HIVE_DEFAULT_PARTITION__", [1, 2])
+    file_of(release, "decks", 3).write_bytes(b"")
+    assert load_warehouse(release, warehouse).n_rows == {"revlogs": 72, "cards": 74, "decks": 69}
+    store(release, "cards", 3, [9])
+    assert refresh_warehouse(release, warehouse).n_rows["cards"] == 72
+    assert_holds(warehouse, release)
+
+
+def test_a_release_that_only_hadoop_opens_is_counted_too(release, warehouse, monkeypatch):
+    monkeypatch.setattr("studylog.sources.release.arrow_can_open", lambda *_: False)
+    assert load_warehouse(release, warehouse).n_rows == dict.fromkeys(TABLES, 72)
+    store(release, "cards", 3, [9])
+    assert refresh_warehouse(release, warehouse).n_rows["cards"] == 70
+    assert_holds(warehouse, release)
+
+
+def test_reviews_are_numbered_in_the_shuffle_that_stores_them(spark, tmp_path, set_option):
+    set_option("spark.studylog.hotGroupRows", 400)
+    places = [(user, pos) for user in range(6) for pos in range(200 if user else 700)]
+    reviews = [(user, 2 * pos, pos, 0, 3, 1, 5, 0, 0) for user, pos in places]
+    with shuffles_of(spark) as shuffles:
+        stored = refresh_warehouse_query(spark, write_data_folder(tmp_path, pub_revlogs=reviews))
+    assert shuffles.rows_written.count(5 * 200) == 1
+    numbered = [(user, pos, pos + 1) for user, pos in places]
+    assert_same_rows(stored.select("user_id", "card_id", "review_th"), numbered)
